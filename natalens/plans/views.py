@@ -1,0 +1,58 @@
+"""Dimensions and facts derived on the fly from the raw tables, for jobs that do not read stored ones."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from natalens.domain import NATIONAL
+from natalens.operators import dimensions
+from natalens.operators.facts import DEATH_KEYS, classify, with_icd_labels, with_place
+from natalens.operators.joins import computed_once
+from natalens.operators.slices import latest_year
+from natalens.selection import Selection
+from natalens.sources.registry import Registry
+
+
+def icd(registry: Registry) -> DataFrame:
+    lists = map(registry.table, ("icd_chapters", "icd_groups", "icd_categories"))
+    return computed_once(dimensions.icd_dimension(*lists))
+
+
+def icd_full(registry: Registry) -> DataFrame:
+    return dimensions.icd_subcategory_dimension(icd(registry), registry.table("icd_subcategories"))
+
+
+def municipalities(registry: Registry) -> DataFrame:
+    return computed_once(dimensions.municipality_dimension(registry.table("births")))
+
+
+def states(registry: Registry) -> DataFrame:
+    return dimensions.state_dimension(registry.table("state_lookup"))
+
+
+def states_for(registry: Registry, level: str) -> DataFrame | None:
+    """The state dimension if places at this level are found through it."""
+    return None if level == NATIONAL else states(registry)
+
+
+def with_default_year(registry: Registry, selection: Selection) -> Selection:
+    """Fill in a missing year with the latest one in which either system has a death."""
+    return selection if selection.year is not None else replace(selection, year=latest_year(deaths(registry)))
+
+
+def deaths(registry: Registry, *systems: str) -> DataFrame:
+    """One classified row per death of the given systems, by default both."""
+    return classify(registry.certificates(*systems))
+
+
+def placed_deaths(registry: Registry, *systems: str) -> DataFrame:
+    """Stands in for the facts where ICD labels are not needed.
+
+    Deaths are left uncounted, with ``obitos`` = 1, so that a job shuffles only once, at its own coarser grain.
+    """
+    return with_place(deaths(registry, *systems).select(*DEATH_KEYS, "obitos"), municipalities(registry))
+
+
+def labelled_deaths(registry: Registry, *systems: str) -> DataFrame:
+    """``placed_deaths`` with ICD labels."""
+    return with_icd_labels(placed_deaths(registry, *systems), icd(registry))
