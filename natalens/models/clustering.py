@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ def cause_profiles(deaths: DataFrame, min_deaths: int) -> DataFrame:
     """Per municipality code with enough deaths, the ``profile``: each main cause's fraction of them."""
     matrix = cause_matrix(deaths.dropna(subset="codmunres"), "codmunres")
     profile = f"transform(array({', '.join(CAUSE_KEYS)}), n -> n / obitos_totais) AS profile"
-    return matrix.where(F.col("obitos_totais") >= min_deaths).selectExpr("codmunres", "obitos_totais AS obitos", profile)
+    large_enough = matrix.where(F.col("obitos_totais") >= min_deaths)
+    return large_enough.selectExpr("codmunres", "obitos_totais AS obitos", profile)
 
 
 def cluster_profiles(profiles: DataFrame, k: int, seed: int = 0) -> tuple[DataFrame, list[Point]]:
@@ -29,7 +31,8 @@ def cluster_profiles(profiles: DataFrame, k: int, seed: int = 0) -> tuple[DataFr
     """
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS cluster_no", "0D AS distance"), []
-    fitted = KMeans(featuresCol="profile", k=k, seed=seed, maxIter=100, tol=_TOLERANCE).fit(profiles)
+    points = profiles.select(array_to_vector("profile").alias("features"))
+    fitted = KMeans(k=k, seed=seed, maxIter=100, tol=_TOLERANCE).fit(points)
     assigned, centres = _settle(profiles, [centre.tolist() for centre in fitted.clusterCenters()], k)
     return assigned.withColumn("distance", F.get(_distances(centres), "cluster_no")), centres
 

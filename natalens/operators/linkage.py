@@ -20,7 +20,8 @@ def link_to_births(infant: DataFrame, births: DataFrame) -> DataFrame:
     """Each death's birth number and how it was found: 'number', 'attributes', 'ambiguous' or 'none'."""
     deaths = infant.select("numerodo", "numerodn", *_BIRTH_ATTRIBUTES)
     registered = births.selectExpr("numerodn", "true AS registered").distinct()
-    lookalikes = _number_span(births.withColumnRenamed("res_codigo_adotado", "codmunres"), _BIRTH_ATTRIBUTES, "numerodn")
+    described = births.withColumnRenamed("res_codigo_adotado", "codmunres")
+    lookalikes = _number_span(described, _BIRTH_ATTRIBUTES, "numerodn")
     numbered = lookup_join(deaths, registered, ["numerodn"])
     return lookup_join(numbered, lookalikes, _BIRTH_ATTRIBUTES, key_source=deaths).selectExpr(
         "numerodo",

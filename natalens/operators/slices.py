@@ -68,8 +68,7 @@ def year_slice(
     return history_slice(facts.where(F.col("ano") == year), selection, hierarchy, states)
 
 
-def require_rows(rows: DataFrame, selection: Selection) -> DataFrame:
+def require_rows(rows: DataFrame, selection: Selection) -> None:
     """Raise the message that users see instead of an empty report."""
     if rows.isEmpty():
         raise NoRecordsError(domain.NO_RECORDS_MESSAGE % selection.death_type.lower())
-    return rows

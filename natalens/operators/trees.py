@@ -1,6 +1,7 @@
 """Drill-down reports: subtotals along a hierarchy, column search and reading order."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from natalens.functions.text import alphabetical
 from natalens.operators.facts import with_cause_labels
 from natalens.operators.slices import year_slice
 from natalens.selection import Selection
+from natalens.sources.scratch import materialize
+
+ORDERS = ("label", "-label", "count", "-count")
 
 # What a summed-over level reads: the first, the second, and any further one.
 _FILL_WORDS = ("Total", "Todos", "Todas")
 _DECLARED_LEVELS = {"faixa_de_peso": domain.WEIGHT_BANDS, "racacor": domain.RACES}
 
 
-def report(
+def drill_down(
     facts: DataFrame,
     selection: Selection,
     hierarchy: Sequence[str],
@@ -57,38 +61,38 @@ def search(rows: DataFrame, terms: Mapping[str, str]) -> DataFrame:
     return rows
 
 
-def in_reading_order(
-    tree: DataFrame, hierarchy: Sequence[str], by_count: bool = False, descending: bool = False
-) -> DataFrame:
+def in_reading_order(tree: DataFrame, hierarchy: Sequence[str], order: str = "label") -> DataFrame:
     """Add ``row_no``: each node is followed by its descendants, and the total comes last as a footer.
 
-    Siblings are ordered by label, or by count and then by ascending label. Each top-level branch is numbered
-    on its own and then shifted by the sizes of the branches before it, so no task sorts the whole report.
+    Siblings follow the ``order`` 'label' or 'count', descending with a leading '-'; equal counts ascend by label.
+    Each chapter is numbered on its own and shifted by the sizes of those before it, so only the few
+    chapter rows meet in one task.
     """
+    if order not in ORDERS:
+        raise ValueError(f"unknown order {order!r}; choose from {list(ORDERS)}")
     depth = F.col("depth")
-    counts = {}
-    order_at_level = []
+    ancestor_counts = {}
+    keys_by_level = []
     for reach, level in enumerate(hierarchy, start=1):
-        order = _label_order(level, descending and not by_count)
-        if by_count:
-            subtree = Window.partitionBy(*hierarchy[:reach], F.least(depth, F.lit(reach)))
-            counts[f"_count_{reach}"] = F.min_by("obitos", depth).over(subtree)
-            order.insert(0, (F.desc if descending else F.asc)(f"_count_{reach}"))
-        order_at_level.append([depth == 0 if reach == 1 else depth >= reach, *order])
-
-    branch = Window.partitionBy(hierarchy[0], depth == 0)
-    inner_order = [key for order in order_at_level for key in order]
-    numbered = tree.withColumns(counts).withColumns(
-        {
-            "_branch": F.struct(hierarchy[0], (depth == 0).alias("is_total")),
-            "_position": F.row_number().over(branch.orderBy(*inner_order)),
-            "_size": F.count("*").over(branch),
-        }
+        keys = _label_order(level, descending=order == "-label")
+        if order.endswith("count"):
+            subtree = Window.partitionBy("_chapter", *hierarchy[1:reach], F.least(depth, F.lit(reach)))
+            ancestor_counts[f"_count_{reach}"] = F.max("obitos").over(subtree)
+            keys.insert(0, (F.desc if order == "-count" else F.asc)(f"_count_{reach}"))
+        keys_by_level.append([depth == 0 if reach == 1 else depth >= reach, *keys])
+
+    chapter = Window.partitionBy("_chapter")
+    in_chapter = chapter.orderBy(*chain.from_iterable(keys_by_level[1:]))
+    numbered = (
+        materialize(tree)
+        .withColumn("_chapter", F.struct(hierarchy[0], (depth == 0).alias("is_total")))
+        .withColumns(ancestor_counts)
+        .withColumns({"_position": F.row_number().over(in_chapter), "_size": F.count("*").over(chapter)})
     )
-    earlier = Window.orderBy(*order_at_level[0]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = numbered.where(depth <= 1).select("_branch", F.sum("_size").over(earlier).alias("_offset"))
+    earlier = Window.orderBy(*keys_by_level[0]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.where(depth <= 1).select("_chapter", F.sum("_size").over(earlier).alias("_offset"))
     row_no = F.coalesce("_offset", F.lit(0)) + F.col("_position")
-    return numbered.join(offsets, "_branch").select(*tree.columns, row_no.alias("row_no"))
+    return numbered.join(offsets, "_chapter").select(*tree.columns, row_no.alias("row_no"))
 
 
 def _label_order(level: str, descending: bool) -> list[Column]:

@@ -4,31 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natalens.domain import PRELIMINARY_YEARS
 from natalens.operators import choices, slices
-from natalens.plans import views
-from natalens.sources.registry import Registry
+from natalens.plans.mart import Mart
 
 
 def state_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the states that can be selected, in Portuguese alphabetical order."""
-    return choices.state_names(views.states(Registry(spark, data_dir)))
+    return choices.state_names(Mart(spark, data_dir).states)
 
 
 def municipality_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each state's municipalities that have a death of any type or year, in alphabetical order."""
-    registry = Registry(spark, data_dir)
-    return choices.municipality_names(views.placed_deaths(registry), views.states(registry))
+    mart = Mart(spark, data_dir)
+    return choices.municipality_names(mart.placed_deaths(), mart.states)
 
 
 def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the first and last year with a death; reports default to the last."""
-    return slices.year_bounds(views.deaths(Registry(spark, data_dir)))
+    return slices.year_bounds(Mart(spark, data_dir).deaths())
 
 
 def selection_availability(spark: SparkSession, data_dir: str, year: int = PRELIMINARY_YEARS[-1]) -> DataFrame:
     """Tell which municipalities and death types have a report for the year, and what to show for the others."""
-    return choices.availability(views.placed_deaths(Registry(spark, data_dir)), year)
+    return choices.availability(Mart(spark, data_dir).placed_deaths(), year)
 
 
 def selection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the footer total of the reports for every place, year, death type, weight band and race."""
-    return choices.all_totals(views.placed_deaths(Registry(spark, data_dir)))
+    return choices.all_totals(Mart(spark, data_dir).placed_deaths())

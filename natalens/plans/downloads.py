@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from natalens.domain import FETAL, MUNICIPAL, NATIONAL, NEONATAL, POST_NEONATAL, STATE
 from natalens.operators.downloads import all_download_rows, download_rows, extract_name
 from natalens.operators.slices import ICD_LEVELS, MAIN_CAUSE_LEVELS, year_slice
-from natalens.plans import views
 from natalens.plans.featured import FEATURED_MUNICIPALITY, FEATURED_STATE
+from natalens.plans.mart import Mart
 from natalens.selection import Selection
 from natalens.sources.delimited import store_csv, write_csv
-from natalens.sources.registry import Registry
 from natalens.sources.scratch import materialize, output_folder
 
 
@@ -22,13 +21,16 @@ def download(
     selection: Selection,
     by_main_cause: bool = False,
     output_dir: str | None = None,
+    facts_dir: str | None = None,
 ) -> DataFrame:
-    """Write the rows behind one ICD or main-cause report to a folder named after type, place and year."""
-    registry = Registry(spark, data_dir)
-    selection = views.with_default_year(registry, selection)
+    """Write the rows behind any ICD or main-cause report to a folder named after its type, place and year.
+
+    With ``facts_dir``, that stored fact table is read instead of the certificates.
+    """
+    mart = Mart(spark, data_dir, facts_dir=facts_dir)
+    selection = mart.with_default_year(selection)
     hierarchy = MAIN_CAUSE_LEVELS if by_main_cause else ICD_LEVELS
-    deaths = views.labelled_deaths(registry, selection.system)
-    rows = year_slice(deaths, selection, hierarchy, views.states_for(registry, selection.level))
+    rows = year_slice(mart.facts_for(selection), selection, hierarchy, mart.states_for(selection))
     folder = f"{output_folder(spark, output_dir)}/{extract_name(selection)}"
     return store_csv(download_rows(rows, selection.death_type), folder, sep=";")
 
@@ -55,7 +57,7 @@ def export_national_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, death_type: str = POST_NEONATAL
 ) -> DataFrame:
     """Replace ``national_extracts`` with the country's main-cause extract of every year, and list them."""
-    deaths = views.labelled_deaths(Registry(spark, data_dir), Selection(death_type).system)
+    deaths = Mart(spark, data_dir).labelled_deaths(Selection(death_type).system)
     rows = materialize(all_download_rows(deaths, death_type, NATIONAL, MAIN_CAUSE_LEVELS))
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/national_extracts", ["file_name"])
     return _listing(rows, "ano")
@@ -65,9 +67,9 @@ def export_state_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, death_type: str = NEONATAL
 ) -> DataFrame:
     """Replace ``state_extracts`` with the ICD extract of every state and year, and list them."""
-    registry = Registry(spark, data_dir)
-    deaths = views.labelled_deaths(registry, Selection(death_type).system)
-    rows = materialize(all_download_rows(deaths, death_type, STATE, ICD_LEVELS, views.states(registry)))
+    mart = Mart(spark, data_dir)
+    deaths = mart.labelled_deaths(Selection(death_type).system)
+    rows = materialize(all_download_rows(deaths, death_type, STATE, ICD_LEVELS, mart.states))
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/state_extracts", ["estado", "file_name"])
     return _listing(rows, "estado", "ano")
 
@@ -79,7 +81,7 @@ def export_municipal_files(
 
     An extract's name does not tell its state, so each state has its own folder to keep namesakes apart.
     """
-    deaths = views.labelled_deaths(Registry(spark, data_dir), Selection(death_type).system)
+    deaths = Mart(spark, data_dir).labelled_deaths(Selection(death_type).system)
     rows = materialize(all_download_rows(deaths.where(F.col("ano") == year), death_type, MUNICIPAL, MAIN_CAUSE_LEVELS))
     folder = f"{output_folder(spark, output_dir)}/municipal_extracts"
     _write_extracts(rows.withColumn("sigla_uf", F.col("uf")), folder, ["sigla_uf", "file_name"])

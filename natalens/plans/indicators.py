@@ -4,41 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natalens.domain import CLOSED_YEARS, INFANT_SYSTEM, PRELIMINARY_YEARS
 from natalens.operators import rates, trends
-from natalens.plans import views
-from natalens.sources.registry import Registry
+from natalens.plans.mart import Mart
 
 
 def mortality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute fetal, neonatal and infant mortality per thousand births for every municipality code and year."""
-    registry = Registry(spark, data_dir)
-    return rates.municipal_rates(views.deaths(registry), registry.table("births"))
+    mart = Mart(spark, data_dir)
+    return rates.municipal_rates(mart.deaths(), mart.table("births"))
 
 
 def weight_race_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare neonatal mortality between races among babies of like weight, per state and year."""
-    registry = Registry(spark, data_dir)
-    return rates.neonatal_rates_by_race(views.deaths(registry, INFANT_SYSTEM), registry.table("births"))
+    mart = Mart(spark, data_dir)
+    return rates.neonatal_rates_by_race(mart.deaths(INFANT_SYSTEM), mart.table("births"))
 
 
 def smoothed_municipal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate municipal infant mortality so that a few deaths in a small place do not make it an outlier."""
-    registry = Registry(spark, data_dir)
-    return rates.smoothed_infant_rates(registry.table("infant_deaths"), registry.table("births"))
+    mart = Mart(spark, data_dir)
+    return rates.smoothed_infant_rates(mart.table("infant_deaths"), mart.table("births"))
 
 
 def leading_causes(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Rank the cause categories with the most deaths in every state, year and death type."""
-    registry = Registry(spark, data_dir)
-    return trends.top_categories(views.placed_deaths(registry), views.icd(registry), top)
+    mart = Mart(spark, data_dir)
+    return trends.top_categories(mart.placed_deaths(), mart.icd, top)
 
 
 def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each main cause's deaths moved from year to year per state and type, flagging preliminary years."""
-    deaths = views.placed_deaths(Registry(spark, data_dir))
+    deaths = Mart(spark, data_dir).placed_deaths()
     return trends.year_over_year(deaths, CLOSED_YEARS[0], PRELIMINARY_YEARS[-1])
 
 
 def cause_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each main cause's share over the closed years per state and type, and project it to the latest year."""
-    deaths = views.placed_deaths(Registry(spark, data_dir)).dropna(subset="racacor")
+    deaths = Mart(spark, data_dir).placed_deaths().dropna(subset="racacor")
     return trends.share_trends(deaths, CLOSED_YEARS, PRELIMINARY_YEARS[-1])

@@ -6,27 +6,26 @@ from pyspark.sql import functions as F
 from natalens.domain import CAUSE_KEYS, INFANT_SYSTEM, PRELIMINARY_YEARS
 from natalens.functions.fields import known_weight, year_of
 from natalens.models import clustering, outcomes, redistribution
-from natalens.plans import views
-from natalens.sources.registry import Registry
+from natalens.plans.mart import Mart
 from natalens.sources.scratch import materialize, output_folder
 from natalens.sources.tables import write_records
 
 
 def redistribute_unknown_weight_race(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Estimate each type's yearly deaths by weight band and race as if every certificate gave both."""
-    return redistribution.spread_unknown_weight_and_race(views.deaths(Registry(spark, data_dir)), iterations)
+    return redistribution.spread_unknown_weight_and_race(Mart(spark, data_dir).deaths(), iterations)
 
 
 def reassign_ill_defined_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many of each year's infant deaths without a real cause belong to each main cause."""
-    return redistribution.reassign_ill_defined(views.deaths(Registry(spark, data_dir), INFANT_SYSTEM))
+    return redistribution.reassign_ill_defined(Mart(spark, data_dir).deaths(INFANT_SYSTEM))
 
 
 def municipality_profile_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, min_deaths: int = 20
 ) -> DataFrame:
     """Sort municipalities into types by their mix of causes; the typical mixes are stored as ``cluster_centres``."""
-    profiles = materialize(clustering.cause_profiles(views.deaths(Registry(spark, data_dir)), min_deaths))
+    profiles = materialize(clustering.cause_profiles(Mart(spark, data_dir).deaths(), min_deaths))
     assigned, centres = clustering.cluster_profiles(profiles, k)
     schema = ", ".join(["cluster_no int", *(f"{cause} double" for cause in CAUSE_KEYS)])
     records = [(number, *centre) for number, centre in enumerate(centres)]
@@ -38,8 +37,8 @@ def infant_death_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, last_training_year: int = 2021
 ) -> DataFrame:
     """Learn the risk of infant death from earlier births and score all others; stores ``death_risk_model``."""
-    registry = Registry(spark, data_dir)
-    births = outcomes.with_outcome(registry.table("births"), registry.table("infant_deaths"))
+    mart = Mart(spark, data_dir)
+    births = outcomes.with_outcome(mart.table("births"), mart.table("infant_deaths"))
     trains = F.coalesce(year_of("dtnasc") <= last_training_year, F.lit(False))
     model = outcomes.fit_death_risk(births.where(trains))
     model.save(spark, f"{output_folder(spark, output_dir)}/death_risk_model")
@@ -52,7 +51,7 @@ def impute_birth_weight(spark: SparkSession, data_dir: str, output_dir: str | No
     The preliminary years are held out of the training, so their known weights show how good the predictions are.
     """
     held_out = F.coalesce(year_of("dtobito").isin(*PRELIMINARY_YEARS), F.lit(False))
-    fetal = Registry(spark, data_dir).table("fetal_deaths").withColumn("held_out", held_out)
+    fetal = Mart(spark, data_dir).table("fetal_deaths").withColumn("held_out", held_out)
     model = outcomes.fit_fetal_weight(fetal.where("NOT held_out"))
     model.save(spark, f"{output_folder(spark, output_dir)}/fetal_weight_model")
     known, predicted = known_weight("peso"), outcomes.fetal_weight(model)

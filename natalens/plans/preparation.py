@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
 from natalens.operators import dimensions, facts
-from natalens.plans import views
+from natalens.plans.mart import Mart
 from natalens.sources import files
 from natalens.sources.delimited import read_csv, store_csv, write_csv
-from natalens.sources.registry import Registry, stack
+from natalens.sources.registry import stack
 from natalens.sources.scratch import output_folder
 from natalens.sources.tables import store_table
 
@@ -17,30 +17,30 @@ FACT_FILES = {FETAL_SYSTEM: "fetal_facts", INFANT_SYSTEM: "infant_facts"}
 
 def build_icd_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every ICD category with the first chapter and group that hold it, as the CSV dataset ``icd``."""
-    return store_csv(views.icd(Registry(spark, data_dir)), f"{output_folder(spark, output_dir)}/icd")
+    return store_csv(Mart(spark, data_dir).icd, f"{output_folder(spark, output_dir)}/icd")
 
 
 def build_icd_subcategory_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every full ICD code under its category, group and chapter, as the CSV dataset ``icd_full``."""
-    return store_csv(views.icd_full(Registry(spark, data_dir)), f"{output_folder(spark, output_dir)}/icd_full")
+    return store_csv(Mart(spark, data_dir).icd_full, f"{output_folder(spark, output_dir)}/icd_full")
 
 
 def build_municipality_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the places named on birth records, in order of their code, as the CSV dataset ``municipalities``."""
-    places = dimensions.municipality_dimension(Registry(spark, data_dir).table("births"))
+    places = dimensions.municipality_dimension(Mart(spark, data_dir).table("births"))
     return store_csv(dimensions.in_code_order(places), f"{output_folder(spark, output_dir)}/municipalities")
 
 
 def classify_fetal_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the certificates of fetal deaths, from 22 weeks or 500 g, with year, cause, weight band and race."""
-    return views.deaths(Registry(spark, data_dir), FETAL_SYSTEM).select("numerodo", *facts.DEATH_KEYS)
+    return Mart(spark, data_dir).deaths(FETAL_SYSTEM).select("numerodo", *facts.DEATH_KEYS)
 
 
 def classify_infant_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all infant certificates with their death type by age, and year, cause, weight band and race."""
-    return views.deaths(Registry(spark, data_dir), INFANT_SYSTEM).select("numerodo", *facts.DEATH_KEYS)
+    return Mart(spark, data_dir).deaths(INFANT_SYSTEM).select("numerodo", *facts.DEATH_KEYS)
 
 
 def build_fetal_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,13 +83,13 @@ def rebuild_all_outputs(
     All inputs are checked before anything is written. With ``resume``, datasets that an earlier run finished
     are kept; turn it off when the raw tables have changed.
     """
-    registry = Registry(spark, data_dir, inspect=True)
+    mart = Mart(spark, data_dir, inspect=True)
     folder = output_folder(spark, output_dir)
-    deaths = {system: views.deaths(registry, system) for system in SYSTEMS}
+    deaths = {system: mart.deaths(system) for system in SYSTEMS}
     dimension_rows = {
-        "municipalities": dimensions.in_code_order(dimensions.municipality_dimension(registry.table("births"))),
-        "icd": (icd := views.icd(registry)),
-        "icd_full": dimensions.icd_subcategory_dimension(icd, registry.table("icd_subcategories")),
+        "municipalities": dimensions.in_code_order(dimensions.municipality_dimension(mart.table("births"))),
+        "icd": (icd := mart.icd),
+        "icd_full": dimensions.icd_subcategory_dimension(icd, mart.table("icd_subcategories")),
     }
 
     def is_due(dataset: str) -> bool:
@@ -107,9 +107,9 @@ def rebuild_all_outputs(
 
 
 def _write_fact_files(spark: SparkSession, data_dir: str, folder: str, *systems: str) -> None:
-    registry = Registry(spark, data_dir)
-    deaths = {system: views.deaths(Registry(spark, data_dir, inspect=True), system) for system in systems}
-    municipalities, icd = views.municipalities(registry), views.icd(registry)
+    mart = Mart(spark, data_dir)
+    deaths = {system: Mart(spark, data_dir, inspect=True).deaths(system) for system in systems}
+    municipalities, icd = mart.municipalities, mart.icd
     for system in systems:
         _write_fact_file(deaths[system], municipalities, icd, folder, system)
 

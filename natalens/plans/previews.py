@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natalens.domain import INFANT_SYSTEM
 from natalens.operators import estimates
-from natalens.plans import views
-from natalens.sources.registry import Registry
+from natalens.plans.mart import Mart
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate weight percentiles of the dead per system, year and state, which the four bands are too coarse for."""
-    return estimates.weight_quantiles(Registry(spark, data_dir).certificates())
+    return estimates.weight_quantiles(Mart(spark, data_dir).certificates())
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each system's distinct certificates, municipalities and cause codes, per year and over all years."""
-    return estimates.distinct_coverage(Registry(spark, data_dir).certificates())
+    return estimates.distinct_coverage(Mart(spark, data_dir).certificates())
 
 
 def approx_frequent_place_causes(spark: SparkSession, data_dir: str, min_share: float = 0.0002) -> DataFrame:
     """Find the combinations of municipality and cause category that weigh noticeably in the national count."""
-    return estimates.frequent_place_causes(Registry(spark, data_dir).certificates(), min_share)
+    return estimates.frequent_place_causes(Mart(spark, data_dir).certificates(), min_share)
 
 
 def sampled_cause_shares(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Show the yearly cause shares of infant deaths as a repeatable random sample of the certificates gives them."""
-    return estimates.sampled_shares(views.deaths(Registry(spark, data_dir), INFANT_SYSTEM), fraction, seed)
+    return estimates.sampled_shares(Mart(spark, data_dir).deaths(INFANT_SYSTEM), fraction, seed)

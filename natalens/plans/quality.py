@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.operators import delays, quality
-from natalens.plans import views
-from natalens.sources.registry import Registry
+from natalens.plans.mart import Mart
 from natalens.sources.scratch import output_folder
 from natalens.sources.tables import store_table
 
@@ -15,9 +14,9 @@ def validate_certificates(spark: SparkSession, data_dir: str, output_dir: str |
 
     All rows are stored whole in ``validated``, under ``verdict=passed`` or ``verdict=quarantined``.
     """
-    registry = Registry(spark, data_dir)
-    certificates = Registry(spark, data_dir, inspect=True).certificates()
-    checked = quality.with_failed_checks(certificates, registry.table("births"), registry.table("icd_categories"))
+    mart = Mart(spark, data_dir)
+    certificates = Mart(spark, data_dir, inspect=True).certificates()
+    checked = quality.with_failed_checks(certificates, mart.table("births"), mart.table("icd_categories"))
     judged = checked.withColumn("verdict", F.expr("if(failed IS NULL, 'passed', 'quarantined')"))
     stored = store_table(judged, f"{output_folder(spark, output_dir)}/validated", ["verdict"], rebalance=False)
     return stored.where("verdict = 'quarantined'").select("sistema", "numerodo", "failed")
@@ -25,38 +24,38 @@ def validate_certificates(spark: SparkSession, data_dir: str, output_dir: str |
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how completely cause, weight, race and pregnancy length are filled in, per system, year and state."""
-    return quality.completeness(Registry(spark, data_dir).certificates())
+    return quality.completeness(Mart(spark, data_dir).certificates())
 
 
 def fetal_inclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fetal certificates by which inclusion tests they pass, to show what the definition keeps and drops."""
-    return quality.inclusion_outcomes(Registry(spark, data_dir).table("fetal_deaths"))
+    return quality.inclusion_outcomes(Mart(spark, data_dir).table("fetal_deaths"))
 
 
 def municipality_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the municipality codes whose deaths the facts leave without a place or count several times."""
-    registry = Registry(spark, data_dir)
-    return quality.place_mismatches(views.deaths(registry), views.municipalities(registry))
+    mart = Mart(spark, data_dir)
+    return quality.place_mismatches(mart.deaths(), mart.municipalities)
 
 
 def unlisted_cause_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cause codes in use that get no labels, and where in the ICD hierarchy they would belong."""
-    registry = Registry(spark, data_dir)
-    lists = map(registry.table, ("icd_chapters", "icd_groups", "icd_categories"))
-    return quality.unlisted_causes(registry.certificates(), *lists)
+    mart = Mart(spark, data_dir)
+    lists = map(mart.table, ("icd_chapters", "icd_groups", "icd_categories"))
+    return quality.unlisted_causes(mart.certificates(), *lists)
 
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each system's yearly count from certificates received to deaths that the national report can show."""
-    registry = Registry(spark, data_dir)
-    return quality.reconcile(registry.certificates(), views.municipalities(registry))
+    mart = Mart(spark, data_dir)
+    return quality.reconcile(mart.certificates(), mart.municipalities)
 
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the days from death to receipt per system, year and state, which shows when a year can be trusted."""
-    return delays.delay_quantiles(Registry(spark, data_dir).certificates())
+    return delays.delay_quantiles(Mart(spark, data_dir).certificates())
 
 
 def nowcast_preliminary_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many certificates each month of the preliminary years will have once the late ones are in."""
-    return delays.nowcast(Registry(spark, data_dir).certificates())
+    return delays.nowcast(Mart(spark, data_dir).certificates())

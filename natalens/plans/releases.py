@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from natalens.domain import PRELIMINARY_YEARS
 from natalens.operators import facts, updates
 from natalens.operators.joins import computed_once
-from natalens.plans import views
+from natalens.plans.mart import Mart
 from natalens.sources import files
 from natalens.sources.merged_table import MergedTable
-from natalens.sources.registry import CONTENT_FIELDS, Registry, stack
+from natalens.sources.registry import CONTENT_FIELDS, stack
 from natalens.sources.scratch import output_folder
 from natalens.sources.tables import read_table, replace_years, write_table
 
@@ -24,13 +24,13 @@ def merge_certificate_updates(
     The table is the original certificates, written once, plus the winning change of each changed one. A merge
     therefore costs as much as the changes, and merging one again, or after a stop, alters nothing.
     """
-    registry = Registry(spark, data_dir)
+    mart = Mart(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/certificates"
-    originals = registry.certificates().select(*updates.CERTIFICATE_KEY, *CONTENT_FIELDS)
+    originals = mart.certificates().select(*updates.CERTIFICATE_KEY, *CONTENT_FIELDS)
     if not files.is_finished(spark, f"{folder}/originals"):
         write_table(originals, f"{folder}/originals")
 
-    winners = updates.latest_changes(_released(registry, through))
+    winners = updates.latest_changes(_released(mart, through))
     changes = MergedTable(spark, f"{folder}/changes", winners.schema, updates.latest_changes)
     changes.merge(winners, changes.last_version() + 1)
     return updates.apply_changes(read_table(spark, f"{folder}/originals", originals.schema), changes.read())
@@ -44,19 +44,19 @@ def monthly_refresh(
     The first run stores the closed years, whose files are never touched again. Every run recounts the preliminary
     years from the raw tables, so it can be repeated after a stop. It never goes back behind ``last_release``.
     """
-    registry = Registry(spark, data_dir)
+    mart = Mart(spark, data_dir)
     folder = output_folder(spark, output_dir)
     table = f"{folder}/current_facts"
     applied = last_release(spark, folder)
-    released = _released(registry, through and max(through, applied or through))
-    labels = views.municipalities(registry), views.icd(registry)
+    released = _released(mart, through and max(through, applied or through))
+    labels = mart.municipalities, mart.icd
 
-    preliminary = _preliminary_deaths(registry, released)
+    preliminary = _preliminary_deaths(mart, released)
     if files.is_finished(spark, table):
         rows = facts.build_facts(preliminary, *labels)
         replace_years(rows, table, PRELIMINARY_YEARS)
     else:
-        rows = facts.build_facts(stack([_closed_deaths(registry), preliminary]), *labels)
+        rows = facts.build_facts(stack([_closed_deaths(mart), preliminary]), *labels)
         write_table(rows, table, ["ano"])
 
     entry = released.agg(F.max("released_on").alias("released_on"), F.current_timestamp().alias("refreshed_at"))
@@ -72,32 +72,32 @@ def last_release(spark: SparkSession, folder: str) -> date | None:
 
 def compare_fact_releases(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
     """Show which rows of the facts a refresh keeps, removes and adds, so that it can be checked before it is run."""
-    registry = Registry(spark, data_dir)
-    deaths = views.deaths(registry)
-    refreshed = _preliminary_deaths(registry, _released(registry, through))
+    mart = Mart(spark, data_dir)
+    deaths = mart.deaths()
+    refreshed = _preliminary_deaths(mart, _released(mart, through))
     compared = updates.compare_counts(deaths.where(_is_preliminary()), refreshed, facts.DEATH_KEYS)
     closed = facts.sum_deaths(deaths.where(~_is_preliminary()), *facts.DEATH_KEYS)
     counts = compared.unionByName(closed.selectExpr("*", "true AS in_old", "true AS in_new"))
-    return facts.label_counts(counts, views.municipalities(registry), views.icd(registry))
+    return facts.label_counts(counts, mart.municipalities, mart.icd)
 
 
 def counts_as_of_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the number of certificates per system and year after each release, to explain figures quoted earlier."""
-    registry = Registry(spark, data_dir)
-    return updates.counts_by_release(registry.certificates(), registry.table("death_updates"))
+    mart = Mart(spark, data_dir)
+    return updates.counts_by_release(mart.certificates(), mart.table("death_updates"))
 
 
-def _released(registry: Registry, through: date | None) -> DataFrame:
-    feed = registry.table("death_updates")
+def _released(mart: Mart, through: date | None) -> DataFrame:
+    feed = mart.table("death_updates")
     return feed if through is None else feed.where(F.col("released_on") <= through)
 
 
-def _closed_deaths(registry: Registry) -> DataFrame:
-    return views.deaths(registry).where(~_is_preliminary())
+def _closed_deaths(mart: Mart) -> DataFrame:
+    return mart.deaths().where(~_is_preliminary())
 
 
-def _preliminary_deaths(registry: Registry, released: DataFrame) -> DataFrame:
-    merged = updates.apply_changes(registry.certificates(), computed_once(updates.latest_changes(released)))
+def _preliminary_deaths(mart: Mart, released: DataFrame) -> DataFrame:
+    merged = updates.apply_changes(mart.certificates(), computed_once(updates.latest_changes(released)))
     return facts.classify(merged).where(_is_preliminary())
 
 

@@ -1,6 +1,6 @@
 """Drill-down reports of deaths by cause, weight band and race.
 
-``icd_report`` and ``main_cause_report`` answer any selection; the jobs after them are the standing reports.
+``report`` answers any selection; the jobs after it are the standing reports.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,47 +17,46 @@ from natalens.operators.dimensions import ICD_LABELS
 from natalens.operators.facts import classify_all, sum_deaths, under_each_choice, with_cause_labels, with_icd_labels
 from natalens.operators.joins import lookup_join
 from natalens.operators.slices import ICD_LEVELS, MAIN_CAUSE_LEVELS
-from natalens.plans import views
 from natalens.plans.featured import FEATURED_MUNICIPALITY, FEATURED_STATE
+from natalens.plans.mart import Mart
 from natalens.selection import Selection
-from natalens.sources.registry import Registry
 from natalens.sources.scratch import output_folder
 from natalens.sources.tables import store_table
 
 
-def icd_report(
+def report(
     spark: SparkSession,
     data_dir: str,
     selection: Selection,
+    by_main_cause: bool = False,
     terms: Mapping[str, str] | None = None,
+    order: str | None = None,
     require_rows: bool = False,
+    facts_dir: str | None = None,
 ) -> DataFrame:
-    """Drill down by ICD chapter, group and category, then weight band and race.
+    """Drill any selection down by ICD chapter, group or main cause, category, weight band and race.
 
-    ``terms`` searches the named columns. With ``require_rows``, an empty report raises ``NoRecordsError``.
+    ``terms`` searches the named columns. ``order`` numbers the rows by 'label' or 'count', with a leading '-'
+    for descending. With ``require_rows``, an empty report raises ``NoRecordsError``. With ``facts_dir``,
+    only the selected year's folder of that stored table is read, instead of the certificates.
     """
-    return _report(Registry(spark, data_dir), selection, ICD_LEVELS, terms, require_rows)
-
-
-def main_cause_report(
-    spark: SparkSession,
-    data_dir: str,
-    selection: Selection,
-    terms: Mapping[str, str] | None = None,
-    require_rows: bool = False,
-) -> DataFrame:
-    """Drill down like ``icd_report``, with the fourteen main causes in place of the ICD groups."""
-    return _report(Registry(spark, data_dir), selection, MAIN_CAUSE_LEVELS, terms, require_rows)
+    mart = Mart(spark, data_dir, facts_dir=facts_dir)
+    selection = mart.with_default_year(selection)
+    hierarchy = MAIN_CAUSE_LEVELS if by_main_cause else ICD_LEVELS
+    tree = trees.drill_down(mart.facts_for(selection), selection, hierarchy, mart.states_for(selection), terms)
+    if require_rows:
+        slices.require_rows(tree, selection)
+    return tree if order is None else trees.in_reading_order(tree, hierarchy, order)
 
 
 def icd_report_national(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Report the country's fetal deaths by ICD hierarchy, by default for the latest year."""
-    return icd_report(spark, data_dir, Selection(FETAL, year))
+    return report(spark, data_dir, Selection(FETAL, year))
 
 
 def icd_report_state(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, year: int = 2023) -> DataFrame:
     """Report a state's early and late neonatal deaths together by ICD hierarchy."""
-    return icd_report(spark, data_dir, Selection(NEONATAL, year, STATE, state))
+    return report(spark, data_dir, Selection(NEONATAL, year, STATE, state))
 
 
 def icd_report_municipal(
@@ -68,12 +67,13 @@ def icd_report_municipal(
     year: int = 2023,
 ) -> DataFrame:
     """Report a municipality's fetal deaths by ICD hierarchy; the state keeps its namesakes out."""
-    return icd_report(spark, data_dir, Selection(FETAL, year, MUNICIPAL, state, municipality))
+    return report(spark, data_dir, Selection(FETAL, year, MUNICIPAL, state, municipality))
 
 
 def main_cause_report_national(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Report the post-neonatal deaths of the North, Northeast and Southeast by main cause."""
-    return main_cause_report(spark, data_dir, Selection(POST_NEONATAL, year, regions=("Norte", "Nordeste", "Sudeste")))
+    selection = Selection(POST_NEONATAL, year, regions=("Norte", "Nordeste", "Sudeste"))
+    return report(spark, data_dir, selection, by_main_cause=True)
 
 
 def main_cause_report_state(
@@ -82,7 +82,8 @@ def main_cause_report_state(
     """Report a state's fetal deaths of low or unknown weight by main cause, leaving out the two rarest races."""
     bands = (*domain.KNOWN_WEIGHT_BANDS[:3], domain.UNKNOWN_WEIGHT_BAND)
     races = ("Branca", "Preta", "Parda", "Ignorado")
-    return main_cause_report(spark, data_dir, Selection(FETAL, year, STATE, state, weight_bands=bands, races=races))
+    selection = Selection(FETAL, year, STATE, state, weight_bands=bands, races=races)
+    return report(spark, data_dir, selection, by_main_cause=True)
 
 
 def main_cause_report_municipal(
@@ -93,13 +94,13 @@ def main_cause_report_municipal(
     year: int = 2022,
 ) -> DataFrame:
     """Report a municipality's early and late neonatal deaths together by main cause."""
-    return main_cause_report(spark, data_dir, Selection(NEONATAL, year, MUNICIPAL, state, municipality))
+    return report(spark, data_dir, Selection(NEONATAL, year, MUNICIPAL, state, municipality), by_main_cause=True)
 
 
 def icd_report_search(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Search the national fetal report for perinatal groups, races with 'ar' and regional sums that start with 1."""
     terms = {"grupo_cid10": "(p", "racacor": "AR", "obitos": "1"}
-    return icd_report(spark, data_dir, Selection(FETAL, year), terms)
+    return report(spark, data_dir, Selection(FETAL, year), terms=terms)
 
 
 def report_order_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,51 +110,38 @@ def report_order_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_order_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of the national main-cause report with the largest sibling first at every level."""
-    report = main_cause_report_national(spark, data_dir)
-    return trees.in_reading_order(report, MAIN_CAUSE_LEVELS, by_count=True, descending=True)
+    return trees.in_reading_order(main_cause_report_national(spark, data_dir), MAIN_CAUSE_LEVELS, "-count")
 
 
 def icd_reports_all_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ICD report of every state, year and death type as ``icd_reports``, in folders by year and type."""
-    return _store_state_reports(Registry(spark, data_dir), ICD_LEVELS, f"{output_folder(spark, output_dir)}/icd_reports")
+    folder = f"{output_folder(spark, output_dir)}/icd_reports"
+    return _store_state_reports(Mart(spark, data_dir), ICD_LEVELS, folder)
 
 
 def main_cause_reports_all_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main-cause report of every state, year and death type as ``main_cause_reports``."""
     folder = f"{output_folder(spark, output_dir)}/main_cause_reports"
-    return _store_state_reports(Registry(spark, data_dir), MAIN_CAUSE_LEVELS, folder)
+    return _store_state_reports(Mart(spark, data_dir), MAIN_CAUSE_LEVELS, folder)
 
 
 def subcategory_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill each year's infant deaths down to the full ICD code, which the facts cut to three characters."""
-    registry = Registry(spark, data_dir)
-    coded = registry.table("infant_deaths").groupBy(year_of("dtobito").alias("ano"), "causabas")
-    labelled = lookup_join(coded.agg(F.count("*").alias("obitos")), views.icd_full(registry), ["causabas"])
+    mart = Mart(spark, data_dir)
+    coded = mart.table("infant_deaths").groupBy(year_of("dtobito").alias("ano"), "causabas")
+    labelled = lookup_join(coded.agg(F.count("*").alias("obitos")), mart.icd_full, ["causabas"])
     return trees.subtotals(labelled, [*ICD_LABELS, "causabas_subcategoria"], within=["ano"])
 
 
 def main_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all certificates received, miscarriages included, under each main cause's key and label."""
-    totals = sum_deaths(classify_all(Registry(spark, data_dir).certificates()), "grupo_principais")
+    totals = sum_deaths(classify_all(Mart(spark, data_dir).certificates()), "grupo_principais")
     return totals.select("grupo_principais", main_cause_label("grupo_principais").alias("label"), "obitos")
 
 
-def _report(
-    registry: Registry,
-    selection: Selection,
-    hierarchy: Sequence[str],
-    terms: Mapping[str, str] | None,
-    require_rows: bool,
-) -> DataFrame:
-    selection = views.with_default_year(registry, selection)
-    facts = views.labelled_deaths(registry, selection.system)
-    report = trees.report(facts, selection, hierarchy, views.states_for(registry, selection.level), terms)
-    return slices.require_rows(report, selection) if require_rows else report
-
-
-def _store_state_reports(registry: Registry, hierarchy: Sequence[str], folder: str) -> DataFrame:
+def _store_state_reports(mart: Mart, hierarchy: Sequence[str], folder: str) -> DataFrame:
     within = ["uf", "ano", "tipo_do_obito"]
-    deaths = under_each_choice(views.placed_deaths(registry).dropna(subset=[*within, "racacor"]))
+    deaths = under_each_choice(mart.placed_deaths().dropna(subset=[*within, "racacor"]))
     leaves = sum_deaths(deaths, *within, "causabas", "grupo_principais", "faixa_de_peso", "racacor")
-    labelled = with_cause_labels(with_icd_labels(leaves, views.icd(registry)))
+    labelled = with_cause_labels(with_icd_labels(leaves, mart.icd))
     return store_table(trees.subtotals(labelled, hierarchy, within), folder, ["ano", "tipo_do_obito"])

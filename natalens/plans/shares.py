@@ -6,17 +6,21 @@ from natalens import domain
 from natalens.domain import FETAL, FETAL_SYSTEM, MUNICIPAL, NEONATAL, POST_NEONATAL, STATE, cause_key
 from natalens.functions.ratios import percent
 from natalens.operators import shares, slices
-from natalens.plans import views
 from natalens.plans.featured import FEATURED_MUNICIPALITY, FEATURED_STATE, NAMESAKE_STATE
+from natalens.plans.mart import Mart
 from natalens.selection import Selection
-from natalens.sources.registry import Registry
 
 
-def share_comparison(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    """Set the selected place's yearly cause shares beside the country's; the selection's year is not used."""
-    registry = Registry(spark, data_dir)
-    deaths = views.placed_deaths(registry, selection.system)
-    return shares.compare_with_country(deaths, selection, views.states_for(registry, selection.level))
+def share_comparison(
+    spark: SparkSession, data_dir: str, selection: Selection, facts_dir: str | None = None
+) -> DataFrame:
+    """Set any selected place's cause shares of all years beside the country's.
+
+    With ``facts_dir``, that stored fact table is read instead of the certificates.
+    """
+    mart = Mart(spark, data_dir, facts_dir=facts_dir)
+    facts = mart.facts_for(selection, icd_labels=False)
+    return shares.compare_with_country(facts, selection, mart.states_for(selection))
 
 
 def share_comparison_state(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
@@ -41,14 +45,14 @@ def share_comparison_municipal(
 def share_comparison_all_municipalities(spark: SparkSession, data_dir: str, death_type: str = FETAL) -> DataFrame:
     """Set every municipality's yearly cause shares beside the country's, so that any chart is a lookup."""
     selection = Selection(death_type)
-    deaths = views.placed_deaths(Registry(spark, data_dir), selection.system)
+    deaths = Mart(spark, data_dir).placed_deaths(selection.system)
     return shares.compare_all_places(deaths, selection, ["uf", "municipio"])
 
 
 def share_comparison_all_states(spark: SparkSession, data_dir: str, death_type: str = NEONATAL) -> DataFrame:
     """Set every state's yearly cause shares beside the country's."""
     selection = Selection(death_type)
-    return shares.compare_all_places(views.placed_deaths(Registry(spark, data_dir), selection.system), selection, ["uf"])
+    return shares.compare_all_places(Mart(spark, data_dir).placed_deaths(selection.system), selection, ["uf"])
 
 
 def stacked_chart_series(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
@@ -58,10 +62,10 @@ def stacked_chart_series(spark: SparkSession, data_dir: str, state: str = FEATUR
 
 def main_cause_history(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
     """Sum a state's early and late neonatal deaths of all years by main cause, category, weight band and race."""
-    registry = Registry(spark, data_dir)
+    mart = Mart(spark, data_dir)
     selection = Selection(NEONATAL, level=STATE, state=state)
-    deaths = views.labelled_deaths(registry, selection.system)
-    return slices.history_slice(deaths, selection, slices.MAIN_CAUSE_LEVELS, views.states(registry))
+    deaths = mart.labelled_deaths(selection.system)
+    return slices.history_slice(deaths, selection, slices.MAIN_CAUSE_LEVELS, mart.states)
 
 
 def yearly_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +88,4 @@ def municipal_cause_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reportable_deaths(spark: SparkSession, data_dir: str, *systems: str) -> DataFrame:
     """No selection of races matches an unlisted race code, so national figures leave such deaths out too."""
-    return views.placed_deaths(Registry(spark, data_dir), *systems).dropna(subset="racacor")
+    return Mart(spark, data_dir).placed_deaths(*systems).dropna(subset="racacor")

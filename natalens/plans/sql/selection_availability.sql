@@ -11,6 +11,7 @@ WITH
     )
 SELECT
     uf, municipio, choice AS tipo_do_obito, coalesce(n, 0) AS obitos,
-    CASE WHEN n IS NULL THEN 'Não existem registros de óbitos ' || lower(choice) || ' para os filtros selecionados.' END
-        AS message
+    CASE
+        WHEN n IS NULL THEN 'Não existem registros de óbitos ' || lower(choice) || ' para os filtros selecionados.'
+    END AS message
 FROM offers LEFT JOIN held USING (uf, municipio, choice)

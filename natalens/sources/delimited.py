@@ -56,7 +56,7 @@ def read_code_list(spark: SparkSession, path: str) -> DataFrame:
 
     A multi-line read never splits a file, so generated ids follow its line order.
     """
-    lines = spark.read.csv(path, sep=";", multiLine=True, **_DIALECT)
+    lines = spark.read.csv(path, sep=";", multiLine=True, **_DIALECT | {"nullValue": ""})
     if len(lines.inputFiles()) != 1:
         raise ValueError(f"a code list must be a single file, since its line order matters: {path}")
     return clean_names(lines).withColumn("ord", F.monotonically_increasing_id() + 1)

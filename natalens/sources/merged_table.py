@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from natalens.sources import files
-from natalens.sources.tables import write_table
+from natalens.sources.tables import no_rows, write_table
 
 
 class MergedTable:
@@ -35,7 +35,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         live = self._live_versions()
         if not live:
-            return self._spark.createDataFrame([], self._schema)
+            return no_rows(self._spark, self._schema)
         rows = self._scan(live)
         return rows if len(live) == 1 else self._combine(rows)
 
@@ -43,11 +43,11 @@ class MergedTable:
         """The number of the latest finished merge, or -1 before the first."""
         return max(map(_version_number, self._live_versions()), default=-1)
 
-    def merge(self, rows: DataFrame, version: int) -> None:
-        """Merge rows that hold each key once, unless this version has been merged before."""
+    def merge(self, rows: DataFrame, version: int) -> bool:
+        """Merge rows that hold each key once. Does nothing and returns False if this version was merged before."""
         live = self._live_versions()
         if live and version <= _version_number(live[-1]):
-            return
+            return False
         if not live:
             self._write(rows, version, "full")
         elif len(live) < self._compact_after:
@@ -55,6 +55,7 @@ class MergedTable:
         else:
             self._write(self._combine(self._scan(live).unionByName(rows)), version, "full")
             self._remove_own_superseded_versions()
+        return True
 
     def _live_versions(self) -> list[str]:
         markers = files.matching_paths(self._spark, self._folder, "[0-9]*-{full,increment}/_SUCCESS")

@@ -21,9 +21,7 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (),
 
 def write_records(spark: SparkSession, records: Sequence[tuple], schema: str, folder: str) -> None:
     """Overwrite a table with a few Python records, such as the parameters of a model."""
-    fields = StructType.fromDDL(schema)
-    rows = [dict(zip(fields.names, record, strict=True)) for record in records]
-    write_table(spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields))).coalesce(1), folder)
+    write_table(_local_frame(spark, records, schema).coalesce(1), folder)
 
 
 def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -51,10 +49,13 @@ def replace_years(rows: DataFrame, folder: str, years: Iterable[int], within: Se
 
 def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read a table with its columns in the schema's order; a table that was never written has no rows."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not files.exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder).select(*_fields(schema).names)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return _local_frame(spark, [], schema)
 
 
 def store_table(
@@ -69,3 +70,14 @@ def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str,
     sized = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
     writer = sized.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(folder)
+
+
+def _local_frame(spark: SparkSession, records: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """Handed over as Arrow, the records need no Python workers."""
+    fields = to_arrow_schema(_fields(schema))
+    rows = [dict(zip(fields.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, fields))
+
+
+def _fields(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,8 +7,8 @@ from natalens.domain import INFANT_SYSTEM
 from natalens.functions.fields import state_code, utc_day, year_of
 from natalens.functions.ratios import rounded_percent
 from natalens.operators import facts
-from natalens.plans import views
-from natalens.sources.registry import DEATH_TABLES, Registry, as_certificates, stack
+from natalens.plans.mart import Mart
+from natalens.sources.registry import DEATH_TABLES, as_certificates, stack
 from natalens.sources.scratch import output_folder
 from natalens.sources.tables import read_table, write_table
 from natalens.streaming.sinks import FILES_PER_BATCH, drain, merge_stream
@@ -18,10 +18,10 @@ def stream_mortality_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Add arriving fetal and infant certificates to the fact table ``live_facts``."""
-    registry = Registry(spark, data_dir)
-    municipalities, icd = views.municipalities(registry), views.icd(registry)
+    mart = Mart(spark, data_dir)
+    municipalities, icd = mart.municipalities, mart.icd
     certificates = stack(
-        as_certificates(registry.stream(table, files_per_batch), system) for system, table in DEATH_TABLES.items()
+        as_certificates(mart.stream(table, files_per_batch), system) for system, table in DEATH_TABLES.items()
     )
     return merge_stream(
         facts.classify(certificates).select(*facts.DEATH_KEYS, "obitos"),
@@ -36,7 +36,7 @@ def stream_cause_shares(
 ) -> DataFrame:
     """Keep the country's main-cause shares of infant deaths per type and year current in ``live_shares``."""
     folder = f"{output_folder(spark, output_dir)}/live_shares"
-    arriving = Registry(spark, data_dir).stream("infant_deaths", files_per_batch)
+    arriving = Mart(spark, data_dir).stream("infant_deaths", files_per_batch)
     deaths = facts.classify(as_certificates(arriving, INFANT_SYSTEM)).dropna(subset=["tipo_do_obito", "racacor"])
     counts = facts.sum_deaths(deaths, "tipo_do_obito", "ano", "grupo_principais")
     share = rounded_percent("obitos", F.sum("obitos").over(Window.partitionBy("tipo_do_obito", "ano")))
@@ -56,7 +56,7 @@ def stream_intake_windows(
 
     A drop shows a state that has stopped reporting; ``earlier_years`` shows one that is catching up.
     """
-    arriving = Registry(spark, data_dir).stream("infant_deaths", files_per_batch)
+    arriving = Mart(spark, data_dir).stream("infant_deaths", files_per_batch)
     is_late = year_of("dtobito") < F.year(utc_day("received_at"))
     receipts = arriving.select("received_at", state_code("codmunres").alias("state_code"), is_late.alias("is_late"))
     # Windows are counted from the Unix epoch, a Thursday.

@@ -29,9 +29,8 @@ def stream_extract_ingest(
     def ingest(delivered: DataFrame, batch_id: int) -> None:
         lines = extracts.parse_lines(delivered).persist()
         try:
-            accepted, rejected = (
-                rows.withColumn("batch", F.lit(batch_id)) for rows in (extracts.accepted(lines), extracts.rejected(lines))
-            )
+            accepted = extracts.accepted(lines).withColumn("batch", F.lit(batch_id))
+            rejected = extracts.rejected(lines).withColumn("batch", F.lit(batch_id))
             overwrite_partitions(accepted, f"{folder}/accepted", ["sistema", "ano", "batch"])
             overwrite_partitions(rejected, f"{folder}/rejected", ["batch"])
             ledger.merge(extracts.ledger(delivered, lines), batch_id)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from natalens.sources.merged_table import MergedTable
+from natalens.sources.tables import no_rows
 
 FILES_PER_BATCH = 1_000
 
@@ -27,6 +28,13 @@ def merge_stream(
     stream: DataFrame, folder: str, summarise: Transform, combine: Transform, output_mode: str = "append"
 ) -> DataFrame:
     """Merge each batch's summary, one row per key, into the folder's ``MergedTable`` and return that table."""
-    table = MergedTable(stream.sparkSession, f"{folder}/table", summarise(stream).schema, combine)
-    drain(stream, folder, lambda batch, batch_id: table.merge(summarise(batch), batch_id), output_mode)
+    spark = stream.sparkSession
+    table = MergedTable(spark, f"{folder}/table", summarise(no_rows(spark, stream.schema)).schema, combine)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if not table.merge(summarise(batch), batch_id):
+            # The table already has this replayed batch, but Spark commits its own state only if the batch is run.
+            batch.write.format("noop").mode("append").save()
+
+    drain(stream, folder, merge_batch, output_mode)
     return table.read()
