@@ -44,7 +44,8 @@ def repaired_day(day_text: Column | str) -> Column:
     """Like ``calendar_day``, but also reads the ISO form, slashes and a lost leading zero."""
     day_first = F.regexp_replace(day_text, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$3$2$1")
     digits = _matching(F.replace(day_first, F.lit("/")), r"^[0-9]{7,8}\z")
-    return F.regexp_replace(F.lpad(digits, 8, "0"), "(..)(..)(....)", "$3-$2-$1").try_cast("date")
+    repaired = F.regexp_replace(F.lpad(digits, 8, "0"), "(..)(..)(....)", "$3-$2-$1").try_cast("date")
+    return F.coalesce(calendar_day(day_text), repaired)
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -19,6 +19,10 @@ from natalens.sources.tables import write_records
 _INTERCEPT = "(intercept)"
 _SCHEMA = "factor string, effects array<double>"
 
+# The ridge penalty keeps the effects of rare levels near zero, and the equations solvable at any size.
+_PENALTY_IN_ROWS = 2
+_LEAST_PENALTY = 1e-5
+
 
 class Factor(NamedTuple):
     """A field cut into ``size`` levels; ``level`` runs from 0 and is never null."""
@@ -48,7 +52,7 @@ class AdditiveModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, factors: Mapping[str, Factor], target: Column, family: str) -> Self:
-        """Fit a 'binomial' or 'gaussian' model. A ridge penalty worth a few rows keeps rare levels near zero."""
+        """Fit a 'binomial' or 'gaussian' model of the target; without rows, every score is zero."""
         levels = [
             factor.level.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": factor.size}})
             for name, factor in factors.items()
@@ -63,8 +67,8 @@ class AdditiveModel:
             total = design.agg(F.sum("n")).first()[0]
             if not total:
                 return cls(0.0, {})
-            regression = GeneralizedLinearRegression(family=family, weightCol="n", regParam=2 / total, tol=1e-3)
-            fitted = regression.fit(design)
+            penalty = max(_PENALTY_IN_ROWS / total, _LEAST_PENALTY)
+            fitted = GeneralizedLinearRegression(family=family, weightCol="n", regParam=penalty, tol=1e-2).fit(design)
         finally:
             design.unpersist()
         coefficients = iter(fitted.coefficients.toArray().tolist())

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalens.functions.fields import known_weight, repaired_day, whole_number
-from natalens.operators.joins import computed_once, lookup_join, salted_join
+from natalens.operators.joins import computed_once, lookup_join
 from natalens.sources.registry import stack
+from natalens.sources.scratch import materialize
 
 FIELDS = ("born_on", "municipality", "grams", "mother_age", "weeks", "race", "sex")
 
@@ -44,18 +45,20 @@ class MatchModel:
     def match_keys(self) -> list[tuple[str, ...]]:
         """All fields together, and those subsets of the key fields on which true pairs often agree and no more."""
         agrees = {field: self.presence[field] * self.true_agreement[field] for field in _KEY_FIELDS}
-        sizes = range(len(_KEY_FIELDS) - _MAX_LEFT_OUT, len(_KEY_FIELDS) + 1)
-        subsets = (subset for size in sizes for subset in combinations(_KEY_FIELDS, size))
-        return [
-            FIELDS,
-            *(s for s in subsets if math.prod(p if f in s else 1 - p for f, p in agrees.items()) >= _MIN_KEY_YIELD),
-        ]
+        keys = [FIELDS]
+        for size in range(len(_KEY_FIELDS) - _MAX_LEFT_OUT, len(_KEY_FIELDS) + 1):
+            for key in combinations(_KEY_FIELDS, size):
+                if math.prod(p if field in key else 1 - p for field, p in agrees.items()) >= _MIN_KEY_YIELD:
+                    keys.append(key)
+        return keys
 
 
 def comparable_births(births: DataFrame) -> DataFrame:
-    """The distinct births with ``FIELDS`` in comparable form and a ``record`` id, as numbers can repeat."""
-    records = births.select("numerodn", *_comparable_fields("res_codigo_adotado")).distinct()
-    return records.withColumn("record", F.xxhash64("numerodn", _null_pattern(), *FIELDS))
+    """One row per distinct ``profile`` of comparable ``FIELDS``; ``numerodn`` is null if several births share it."""
+    only_number = F.expr("if(min(numerodn) = max(numerodn), min(numerodn), NULL) AS numerodn")
+    profiles = births.select("numerodn", *_comparable_fields("res_codigo_adotado")).groupBy(*FIELDS).agg(only_number)
+    # A hash skips nulls, so it must also be told which fields they are in.
+    return profiles.withColumn("profile", F.xxhash64(F.array(*map(F.isnull, FIELDS)), *FIELDS))
 
 
 def comparable_deaths(infant: DataFrame) -> DataFrame:
@@ -65,61 +68,79 @@ def comparable_deaths(infant: DataFrame) -> DataFrame:
 
 def fit(deaths: DataFrame, births: DataFrame) -> MatchModel:
     """Learn from comparable deaths and births. Counts are smoothed, so no agreement is certain or impossible."""
-    one_per_number = births.groupBy("numerodn").agg(*(F.min(field).alias(f"birth_{field}") for field in FIELDS))
-    pairs = lookup_join(deaths.dropna(subset="numerodn"), one_per_number, ["numerodn"], "inner")
+    numbered = deaths.dropna(subset="numerodn")
+    numbers = computed_once(numbered.select("numerodn").distinct())
+    named = lookup_join(births, numbers, ["numerodn"], "left_semi").groupBy("numerodn")
+    described = named.agg(F.count("*").alias("profiles"), *(F.min(field).alias(f"birth_{field}") for field in FIELDS))
+    pairs = lookup_join(numbered, computed_once(described.where("profiles = 1")), ["numerodn"], "inner")
     tallies = pairs.selectExpr(
         "count(*) AS pairs",
-        *(f"array(count({field} = birth_{field}), count_if({field} = birth_{field})) AS {field}" for field in FIELDS),
+        *(f"count({field} = birth_{field}) AS compared_{field}" for field in FIELDS),
+        *(f"count_if({field} = birth_{field}) AS agreed_{field}" for field in FIELDS),
     ).first()
-
-    sides = stack([deaths.withColumn("is_death", F.lit(True)), births.withColumn("is_birth", F.lit(True))])
-    as_text = sides.selectExpr("is_death", "is_birth", *(f"string({field}) AS {field}" for field in FIELDS))
-    values = as_text.unpivot(["is_death", "is_birth"], None, "field", "value").dropna(subset="value")
-    frequencies = values.groupBy("field", "value").agg(
-        F.count("is_death").cast("double").alias("deaths"), F.count("is_birth").alias("births")
-    )
-    by_chance = F.expr("(sum(deaths * births) + 1) / (sum(deaths) * sum(births) + 2)")
-    chance = dict(frequencies.groupBy("field").agg(by_chance).collect())
     return MatchModel(
-        true_agreement={field: (tallies[field][1] + 0.9) / (tallies[field][0] + 1) for field in FIELDS},
-        chance_agreement={field: chance.get(field, 0.5) for field in FIELDS},
-        presence={field: (tallies[field][0] + 0.9) / (tallies["pairs"] + 1) for field in FIELDS},
+        true_agreement={f: (tallies[f"agreed_{f}"] + 0.9) / (tallies[f"compared_{f}"] + 1) for f in FIELDS},
+        chance_agreement=dict.fromkeys(FIELDS, 0.5) | _chance_agreement(deaths, births),
+        presence={f: (tallies[f"compared_{f}"] + 0.9) / (tallies["pairs"] + 1) for f in FIELDS},
         births=births.count(),
     )
 
 
 def link(deaths: DataFrame, births: DataFrame, model: MatchModel, min_probability: float = 0.9) -> DataFrame:
-    """Per certificate number, its likeliest birth and ``link``: 'probable', 'possible' (to review) or 'none'.
+    """Per certificate number, its likeliest birth, the evidence for it and the kind of ``link``.
 
-    ``probability`` weighs the best candidate against the others and against all remaining births, whose
+    A link is 'probable', 'possible' (to be checked by hand), 'ambiguous' (several births look exactly alike) or
+    'none'. ``probability`` weighs the best candidate against the others and against all remaining births, whose
     likelihood ratios average 1. The deaths' own birth numbers are not used.
     """
-    hashed_keys = _hashed_keys(model.match_keys())
-    holders = births.select("record", F.explode(hashed_keys).alias("key")).dropna().groupBy("key")
-    sole_holders = holders.agg(F.min("record").alias("record"), F.max("record").alias("last")).where("record = last")
-
-    keyed = deaths.select("numerodo", *FIELDS, F.explode(hashed_keys).alias("key")).dropna(subset="key")
-    candidates = salted_join(keyed, sole_holders, ["key"], "inner").drop("key", "last").distinct()
+    key = F.explode(_hashed_keys(model.match_keys())).alias("key")
+    death_keys = deaths.select("numerodo", *FIELDS, key).dropna(subset="key")
+    # Most keys of births fit no death, so they are dropped before the aggregation. Both sides come from distinct
+    # profiles, which leaves no key hot. The hint stops a broadcast: Spark does not see that explode adds rows.
+    sought = deaths.select(*FIELDS).distinct().select(key).hint("merge")
+    wanted = births.select("profile", key).join(sought, "key", "left_semi")
+    holders = wanted.groupBy("key").agg(F.min("profile").alias("profile"), F.max("profile").alias("last"))
+    sole_holders = materialize(holders.where("profile = last").drop("last"))
+
+    candidates = computed_once(lookup_join(death_keys, sole_holders, ["key"], "inner").drop("key").distinct())
     described = births.withColumnsRenamed({name: f"birth_{name}" for name in ("numerodn", *FIELDS)})
     scored = (
-        lookup_join(computed_once(candidates), described, ["record"], "inner")
+        lookup_join(candidates, described, ["profile"], "inner")
         .groupBy("numerodo", "birth_numerodn")
         .agg(F.max(_match_weight(model)).alias("match_weight"))
     )
-    best = stack([scored, deaths.select("numerodo")]).groupBy("numerodo").agg(
-        F.expr("max_by(birth_numerodn, struct(match_weight, -birth_numerodn)) AS birth_numerodn"),
-        F.max("match_weight").alias("match_weight"),
-        F.expr(f"pow(2, max(match_weight)) / (sum(pow(2, match_weight)) + {model.births}) AS probability"),
+    best = (
+        stack([scored, deaths.select("numerodo")])
+        .groupBy("numerodo")
+        .agg(
+            F.expr("max_by(birth_numerodn, struct(match_weight, -birth_numerodn)) AS birth_numerodn"),
+            F.max("match_weight").alias("match_weight"),
+            F.expr(f"pow(2, max(match_weight)) / (sum(pow(2, match_weight)) + {model.births}) AS probability"),
+        )
     )
-    probability = F.col("probability")
-    verdict = F.when(probability >= min_probability, "probable").when(probability.isNotNull(), "possible")
-    return best.withColumn("link", verdict.otherwise("none"))
+    kind = (
+        F.when(F.isnull("probability"), "none")
+        .when(F.isnull("birth_numerodn"), "ambiguous")
+        .when(F.col("probability") >= min_probability, "probable")
+        .otherwise("possible")
+    )
+    return best.withColumn("link", kind)
+
+
+def _chance_agreement(deaths: DataFrame, births: DataFrame) -> dict[str, float]:
+    sides = stack([deaths.withColumn("is_death", F.lit(True)), births.withColumn("is_birth", F.lit(True))])
+    values = sides.unpivot(["is_death", "is_birth"], list(FIELDS), "field", "value").dropna(subset="value")
+    frequencies = values.groupBy("field", "value").agg(
+        F.count("is_death").cast("double").alias("deaths"), F.count("is_birth").alias("births")
+    )
+    by_chance = F.expr("(sum(deaths * births) + 1) / (sum(deaths) * sum(births) + 2)")
+    return dict(frequencies.groupBy("field").agg(by_chance).collect())
 
 
 def _comparable_fields(municipality_code: str) -> list[Column]:
     """Repair what differs only in form, such as leading zeros and check digits; codes for unknown become null."""
     values = (
-        repaired_day("dtnasc"),
+        F.unix_date(repaired_day("dtnasc")),
         whole_number(F.substring(municipality_code, 1, 6), 100_000, 999_998),
         known_weight("peso"),
         whole_number("idademae", 8, 70),
@@ -130,10 +151,6 @@ def _comparable_fields(municipality_code: str) -> list[Column]:
     return [value.alias(field) for field, value in zip(FIELDS, values, strict=True)]
 
 
-def _null_pattern() -> Column:
-    return F.array(*map(F.isnull, FIELDS))
-
-
 def _hashed_keys(keys: Sequence[Sequence[str]]) -> Column:
     """One hash per match key, null where the record lacks one of its fields."""
     hashes = (

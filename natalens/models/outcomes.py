@@ -7,16 +7,20 @@ from natalens import domain
 from natalens.functions.classifiers import main_cause
 from natalens.functions.fields import known_weight, whole_number
 from natalens.models.additive import AdditiveModel, Factor, banded, categorical
-from natalens.operators.joins import lookup_join
+from natalens.operators.joins import computed_once, lookup_join
 
 _SEXES = ["1", "2"]
 _PREGNANCY_BANDS = ["1", "2", "3", "4", "5", "6"]
 
 
-def with_outcome(births: DataFrame, infant: DataFrame) -> DataFrame:
-    """Add ``died``: whether an infant death certificate names the birth's number."""
-    dead = infant.dropna(subset="numerodn").selectExpr("numerodn", "true AS died").distinct()
-    return lookup_join(births, dead, ["numerodn"]).fillna(False, "died")
+def numbers_of_the_dead(infant: DataFrame) -> DataFrame:
+    """The distinct birth numbers that infant death certificates name."""
+    return computed_once(infant.select("numerodn").dropna().distinct())
+
+
+def with_outcome(births: DataFrame, dead: DataFrame) -> DataFrame:
+    """Add ``died``: whether the birth is among the ``numbers_of_the_dead``."""
+    return lookup_join(births, dead.withColumn("died", F.lit(True)), ["numerodn"]).fillna(False, "died")
 
 
 def fit_death_risk(births_with_outcome: DataFrame) -> AdditiveModel:

@@ -11,6 +11,8 @@ from natalens.operators.joins import lookup_join
 
 # What a certificate itself says about a death; the dimensions supply the other keys of the facts.
 DEATH_KEYS = ("codmunres", "ano", "tipo_do_obito", "causabas", "grupo_principais", "faixa_de_peso", "racacor")
+# The main cause follows from the category, so counting can do without it.
+COUNT_KEYS = tuple(key for key in DEATH_KEYS if key != "grupo_principais")
 
 # The keys of the facts. The published files of the two systems differ in where the main cause stands.
 _LEADING_KEYS = ("codigo", "ano", "municipio", "uf", "regiao", "tipo_do_obito", "causabas")
@@ -62,15 +64,16 @@ def with_icd_labels(deaths: DataFrame, icd: DataFrame) -> DataFrame:
 
 
 def label_counts(counts: DataFrame, municipalities: DataFrame, icd: DataFrame) -> DataFrame:
-    """Turn rows with ``DEATH_KEYS`` into rows with ``FACT_KEYS``, followed by their other columns."""
-    others = [name for name in counts.columns if name not in DEATH_KEYS]
+    """Turn rows with ``COUNT_KEYS`` into rows with ``FACT_KEYS``, followed by their other columns."""
+    others = [name for name in counts.columns if name not in COUNT_KEYS]
     labelled = with_icd_labels(with_place(counts, municipalities), icd)
-    return labelled.withColumnRenamed("codmunres", "codigo").select(*FACT_KEYS, *others)
+    derived = {"codigo": F.col("codmunres"), "grupo_principais": classifiers.main_cause("causabas")}
+    return labelled.withColumns(derived).select(*FACT_KEYS, *others)
 
 
 def build_facts(deaths: DataFrame, municipalities: DataFrame, icd: DataFrame) -> DataFrame:
     """Count classified deaths into facts. Only short codes are shuffled; the long labels are added afterwards."""
-    return label_counts(sum_deaths(deaths, *DEATH_KEYS), municipalities, icd)
+    return label_counts(sum_deaths(deaths, *COUNT_KEYS), municipalities, icd)
 
 
 def combine_facts(fetal: DataFrame, infant: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalens.sources.scratch import materialize
@@ -22,54 +22,43 @@ def reads_little(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def computed_once(summary: DataFrame) -> DataFrame:
-    """Write down a summary of large inputs, so that its users do not rescan them and its true size is known."""
-    return summary if reads_little(summary) else materialize(summary)
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Write down a result of large inputs, so that its users do not read them again and its true size is known."""
+    return rows if reads_little(rows) else materialize(rows)
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    nulls_match: bool = False,
-    key_source: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
     """Join any number of rows to a lookup that has one or a few rows per key.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The lookup is broadcast if its size allows;
-    otherwise this is a ``salted_join``.
+    otherwise this is a ``split_join``.
     """
     if reads_little(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    return salted_join(rows, lookup, keys, how, nulls_match, key_source)
+    return split_join(rows, lookup, keys, how, nulls_match)
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    nulls_match: bool = False,
-    key_source: DataFrame | None = None,
+def split_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
-    """A ``lookup_join`` that shuffles both sides, splitting each hot key in proportion to its share of the rows.
+    """A ``lookup_join`` of two large tables in which no task receives a hot key.
 
-    ``key_source`` is a cheaper frame with the same keys as ``rows``, in which to look for the hot ones.
+    Rows with ordinary keys are shuffled. Rows with hot keys, null included, stay where they are and meet
+    a broadcast of just their part of the lookup.
     """
-    hot_keys = _hot_keys(rows if key_source is None else key_source, keys)
+    hot_keys = _hot_keys(rows, keys)
     if hot_keys.isEmpty():
         return _join(rows, lookup, keys, how, nulls_match)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = _join(side, F.broadcast(hot_keys), keys, "left", nulls_match=True)
-        return marked.withColumn("_salt", salt).drop("_pieces")
+    def part(side: DataFrame, hot: bool) -> DataFrame:
+        return _join(side, F.broadcast(hot_keys), keys, "left_semi" if hot else "left_anti", nulls_match=True)
 
-    # The input partition spreads even exact copies, and a retried task gives its rows the same salt again.
-    pieces = F.coalesce("_pieces", F.lit(1))
-    spread = salted(rows, F.spark_partition_id() % pieces)
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(spread, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    # Written down rather than hinted, so that Spark broadcasts it by its true size.
+    hot_lookup = materialize(part(lookup, hot=True))
+    shuffled = _join(part(rows, hot=False), lookup, keys, how, nulls_match)
+    return shuffled.unionByName(_join(part(rows, hot=True), hot_lookup, keys, how, nulls_match))
 
 
 def range_join(codes: DataFrame, ranges: DataFrame, code: str, how: str = "inner") -> DataFrame:
@@ -88,15 +77,15 @@ def by_initial(ranges: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that fill over half a shuffle partition, and into how many ``_pieces`` to split each.
+    """The keys that would fill over a quarter of a shuffle partition, so fewer than four per partition.
 
-    There are fewer than two per shuffle partition. The sample steers only where rows go, never the result.
+    They are found in a sample, which steers only where rows go and never what the join returns.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
-    pieces = counts.select(*keys, F.ceil(share * 2 * partitions).cast("int").alias("_pieces"))
-    return materialize(pieces.where("_pieces > 1"))
+    sample = rows.select(*keys).sample(withReplacement=False, fraction=_HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy(*keys).count()
+    sampled = counts.agg(F.sum("count")).scalar()
+    return materialize(counts.where(F.col("count") * 4 * partitions > sampled).drop("count"))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:

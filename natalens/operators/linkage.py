@@ -22,8 +22,8 @@ def link_to_births(infant: DataFrame, births: DataFrame) -> DataFrame:
     registered = births.selectExpr("numerodn", "true AS registered").distinct()
     described = births.withColumnRenamed("res_codigo_adotado", "codmunres")
     lookalikes = _number_span(described, _BIRTH_ATTRIBUTES, "numerodn")
-    numbered = lookup_join(deaths, registered, ["numerodn"])
-    return lookup_join(numbered, lookalikes, _BIRTH_ATTRIBUTES, key_source=deaths).selectExpr(
+    looked_up = computed_once(lookup_join(deaths, registered, ["numerodn"]))
+    return lookup_join(looked_up, lookalikes, _BIRTH_ATTRIBUTES).selectExpr(
         "numerodo",
         "CASE WHEN registered THEN numerodn WHEN first = last THEN first END AS birth_numerodn",
         """CASE WHEN registered THEN 'number' WHEN first = last THEN 'attributes'

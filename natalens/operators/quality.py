@@ -25,7 +25,7 @@ def with_failed_checks(certificates: DataFrame, births: DataFrame, categories: D
     causes = categories.selectExpr("cat AS _category", "true AS _known_cause")
     coded = certificates.withColumn("_category", icd_category("causabas"))
     placed = lookup_join(coded, computed_once(places), ["codmunres"])
-    looked_up = lookup_join(placed, causes, ["_category"], key_source=coded)
+    looked_up = lookup_join(placed, causes, ["_category"])
     failures = {
         "dtobito": F.isnull(calendar_day("dtobito")),
         "codmunres": F.isnull("_known_place"),

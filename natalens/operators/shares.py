@@ -40,8 +40,8 @@ def compare_with_country(facts: DataFrame, selection: Selection, states: DataFra
     The country includes deaths without a place. A local share is 0 if the place has the year and has the
     cause in another year, and null if it lacks either altogether. Both sides come from one scan.
     """
-    sides = F.when(in_place(selection, states), F.lit([True, False])).otherwise(F.lit([False]))
-    sided = _population(facts, selection).withColumn("sides", sides).withColumn("is_local", F.explode("sides"))
+    marked = _population(facts, selection).withColumn("in_place", in_place(selection, states))
+    sided = marked.selectExpr("*", "explode(if(in_place, array(true, false), array(false))) AS is_local")
     shares = yearly_cells(sided, "is_local").withColumn("share", rounded_percent("obitos", "obitos_totais"))
     aligned = shares.groupBy("ano", "grupo_principais").agg(
         F.expr("max(share) FILTER (WHERE is_local) AS porc_obitos"),

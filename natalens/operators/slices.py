@@ -18,12 +18,16 @@ class NoRecordsError(LookupError):
     """A selection holds no deaths."""
 
 
+def hierarchy_of(by_main_cause: bool) -> tuple[str, ...]:
+    return MAIN_CAUSE_LEVELS if by_main_cause else ICD_LEVELS
+
+
 def in_population(selection: Selection) -> Column:
     """Whether a fact has a selected death type, weight band and race. A null never matches."""
     return (
         F.col("tipo_do_obito").isin(*selection.stored_types)
-        & F.col("racacor").isin(*selection.races)
-        & F.col("faixa_de_peso").isin(*selection.weight_bands)
+        & _among("racacor", selection.races, domain.RACES)
+        & _among("faixa_de_peso", selection.weight_bands, domain.WEIGHT_BANDS)
     )
 
 
@@ -72,3 +76,8 @@ def require_rows(rows: DataFrame, selection: Selection) -> None:
     """Raise the message that users see instead of an empty report."""
     if rows.isEmpty():
         raise NoRecordsError(domain.NO_RECORDS_MESSAGE % selection.death_type.lower())
+
+
+def _among(name: str, chosen: Sequence[str], levels: Sequence[str]) -> Column:
+    """Facts hold only declared levels or null, so choosing all levels need not work out which one a row has."""
+    return F.isnotnull(name) if set(chosen) == set(levels) else F.col(name).isin(*chosen)

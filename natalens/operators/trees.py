@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from natalens import domain
 from natalens.functions.classifiers import level_rank
 from natalens.functions.text import alphabetical
-from natalens.operators.facts import with_cause_labels
+from natalens.operators.facts import sum_deaths, with_cause_labels
 from natalens.operators.slices import year_slice
 from natalens.selection import Selection
 from natalens.sources.scratch import materialize
@@ -37,18 +37,16 @@ def drill_down(
 def subtotals(leaves: DataFrame, hierarchy: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """One tree per combination of ``within``: a row for each node, from the total at ``depth`` 0 to the leaves.
 
-    The depth tells a summed-over level from a label that really is null. Every input row is repeated once
-    per depth, so pass sums rather than single deaths.
+    The depth tells a summed-over level from a label that really is null. Every input row is repeated once per
+    depth, so pass sums rather than single deaths. Unlike ``rollup``, this keeps the input's partitioning:
+    rows that are already partitioned by ``within`` are not shuffled again.
     """
-    prefixes = [[*within, *hierarchy[:depth]] for depth in range(len(hierarchy) + 1)]
-    nodes = leaves.groupingSets(prefixes, *within, *hierarchy).agg(
-        (len(hierarchy) - F.bit_count(F.grouping_id())).alias("depth"), F.sum("obitos").alias("obitos")
-    )
     labels = [
-        f"if(depth > {above}, `{level}`, '{_FILL_WORDS[min(above, 2)]}') AS `{level}`"
+        F.expr(f"if(depth > {above}, `{level}`, '{_FILL_WORDS[min(above, 2)]}') AS `{level}`")
         for above, level in enumerate(hierarchy)
     ]
-    return nodes.selectExpr(*within, "depth", *labels, "obitos")
+    at_every_depth = leaves.selectExpr("*", f"explode(sequence(0, {len(hierarchy)})) AS depth")
+    return sum_deaths(at_every_depth, *within, "depth", *labels)
 
 
 def search(rows: DataFrame, terms: Mapping[str, str]) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from natalens.domain import FETAL, MUNICIPAL, NATIONAL, NEONATAL, POST_NEONATAL, STATE
 from natalens.operators.downloads import all_download_rows, download_rows, extract_name
-from natalens.operators.slices import ICD_LEVELS, MAIN_CAUSE_LEVELS, year_slice
+from natalens.operators.slices import hierarchy_of, year_slice
 from natalens.plans.featured import FEATURED_MUNICIPALITY, FEATURED_STATE
 from natalens.plans.mart import Mart
 from natalens.selection import Selection
 from natalens.sources.delimited import store_csv, write_csv
 from natalens.sources.scratch import materialize, output_folder
+from natalens.sources.tables import one_task_per_folder
 
 
 def download(
@@ -29,8 +30,7 @@ def download(
     """
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
-    hierarchy = MAIN_CAUSE_LEVELS if by_main_cause else ICD_LEVELS
-    rows = year_slice(mart.facts_for(selection), selection, hierarchy, mart.states_for(selection))
+    rows = year_slice(mart.facts_for(selection), selection, hierarchy_of(by_main_cause), mart.states_for(selection))
     folder = f"{output_folder(spark, output_dir)}/{extract_name(selection)}"
     return store_csv(download_rows(rows, selection.death_type), folder, sep=";")
 
@@ -54,45 +54,55 @@ def main_cause_download(
 
 
 def export_national_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, death_type: str = POST_NEONATAL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    death_type: str = POST_NEONATAL,
+    by_main_cause: bool = True,
 ) -> DataFrame:
-    """Replace ``national_extracts`` with the country's main-cause extract of every year, and list them."""
-    deaths = Mart(spark, data_dir).labelled_deaths(Selection(death_type).system)
-    rows = materialize(all_download_rows(deaths, death_type, NATIONAL, MAIN_CAUSE_LEVELS))
+    """Replace ``national_extracts`` with the country's download of every year, and list the extracts."""
+    deaths = Mart(spark, data_dir).facts_for(Selection(death_type))
+    rows = materialize(all_download_rows(deaths, death_type, NATIONAL, hierarchy_of(by_main_cause)))
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/national_extracts", ["file_name"])
     return _listing(rows, "ano")
 
 
 def export_state_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, death_type: str = NEONATAL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    death_type: str = NEONATAL,
+    by_main_cause: bool = False,
 ) -> DataFrame:
-    """Replace ``state_extracts`` with the ICD extract of every state and year, and list them."""
+    """Replace ``state_extracts`` with the download of every state and year, and list the extracts."""
     mart = Mart(spark, data_dir)
-    deaths = mart.labelled_deaths(Selection(death_type).system)
-    rows = materialize(all_download_rows(deaths, death_type, STATE, ICD_LEVELS, mart.states))
+    deaths = mart.facts_for(Selection(death_type))
+    rows = materialize(all_download_rows(deaths, death_type, STATE, hierarchy_of(by_main_cause), mart.states))
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/state_extracts", ["estado", "file_name"])
     return _listing(rows, "estado", "ano")
 
 
 def export_municipal_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, death_type: str = FETAL, year: int = 2025
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    death_type: str = FETAL,
+    by_main_cause: bool = True,
+    year: int = 2025,
 ) -> DataFrame:
-    """Replace ``municipal_extracts`` with a year's main-cause extract of every municipality, and list them.
+    """Replace ``municipal_extracts`` with one year's download of every municipality, and list the extracts.
 
     An extract's name does not tell its state, so each state has its own folder to keep namesakes apart.
     """
-    deaths = Mart(spark, data_dir).labelled_deaths(Selection(death_type).system)
-    rows = materialize(all_download_rows(deaths.where(F.col("ano") == year), death_type, MUNICIPAL, MAIN_CAUSE_LEVELS))
+    deaths = Mart(spark, data_dir).facts_for(Selection(death_type)).where(F.col("ano") == year)
+    rows = materialize(all_download_rows(deaths, death_type, MUNICIPAL, hierarchy_of(by_main_cause)))
     folder = f"{output_folder(spark, output_dir)}/municipal_extracts"
     _write_extracts(rows.withColumn("sigla_uf", F.col("uf")), folder, ["sigla_uf", "file_name"])
     return _listing(rows, "uf")
 
 
 def _write_extracts(rows: DataFrame, folder: str, extract_keys: Sequence[str]) -> None:
-    """Write each extract as one file. Its rows are sums, so the code lists limit its size however large the place."""
-    # Creating many small files takes longer than filling them, so the tasks must not be merged by size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    write_csv(rows.repartition(tasks, *extract_keys), folder, sep=";", partition_by=extract_keys)
+    write_csv(one_task_per_folder(rows, extract_keys), folder, sep=";", partition_by=extract_keys)
 
 
 def _listing(rows: DataFrame, *keys: str) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from natalens.domain import CLOSED_YEARS
 from natalens.operators.dimensions import MUNICIPALITY_COLUMNS, in_code_order
+from natalens.operators.facts import build_facts, classify
+from natalens.plans.mart import Mart
 from natalens.sources import extracts, result_sets
 from natalens.sources.delimited import store_csv, write_csv
 from natalens.sources.registry import Registry
-from natalens.sources.scratch import output_folder
+from natalens.sources.scratch import materialize, output_folder
 from natalens.sources.tables import read_table, replace_years
 
 
@@ -29,8 +31,7 @@ def ingest_death_extracts(
     Malformed lines go to ``rejected_lines``. A rerun replaces these years in both and leaves the others.
     """
     folder = output_folder(spark, output_dir)
-    delivered = Registry(spark, data_dir).table("landed_extracts")
-    lines = extracts.parse_lines(delivered.where(F.col("ano").between(first_year, last_year)))
+    lines = _delivered_lines(Registry(spark, data_dir), first_year, last_year)
     years = range(first_year, last_year + 1)
     replace_years(extracts.accepted(lines), f"{folder}/extracts", years, within=["sistema"])
     replace_years(extracts.rejected(lines), f"{folder}/rejected_lines", years)
@@ -46,6 +47,15 @@ def read_extracts(
     return in_years if system is None else in_years.where(F.col("sistema") == system)
 
 
+def facts_from_extracts(
+    spark: SparkSession, data_dir: str, first_year: int = CLOSED_YEARS[0], last_year: int = CLOSED_YEARS[-1]
+) -> DataFrame:
+    """Count the certificates delivered for a range of years into facts, as if they were in the death tables."""
+    mart = Mart(spark, data_dir)
+    certificates = extracts.accepted(_delivered_lines(mart, first_year, last_year))
+    return build_facts(classify(materialize(certificates)), mart.municipalities, mart.icd)
+
+
 def result_set_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten saved result sets of any shape into text cells, each with its row, position and column name."""
     return result_sets.cells(result_sets.parse_responses(Registry(spark, data_dir).table("place_responses")))
@@ -61,3 +71,7 @@ def municipalities_from_responses(spark: SparkSession, data_dir: str, output_dir
     write_csv(result_sets.unusable(parsed), f"{folder}/unusable_responses")
     places = result_sets.as_table(parsed, [*MUNICIPALITY_COLUMNS, "births"]).drop("births").distinct()
     return store_csv(in_code_order(places), f"{folder}/municipalities")
+
+
+def _delivered_lines(registry: Registry, first_year: int, last_year: int) -> DataFrame:
+    return extracts.parse_lines(registry.table("landed_extracts").where(F.col("ano").between(first_year, last_year)))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from natalens.models import matching
 from natalens.operators import linkage, networks
 from natalens.sources.registry import Registry
-from natalens.sources.scratch import materialize
+from natalens.sources.scratch import materialize, output_folder
+from natalens.sources.tables import write_records
 
 
 def link_deaths_to_births(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,12 +15,21 @@ def link_deaths_to_births(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_to_births(registry.table("infant_deaths"), registry.table("births"))
 
 
-def probabilistic_birth_linkage(spark: SparkSession, data_dir: str, min_probability: float = 0.9) -> DataFrame:
-    """Find the likeliest birth of each infant death that names none, allowing for missing and mistyped fields."""
+def probabilistic_birth_linkage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_probability: float = 0.9
+) -> DataFrame:
+    """Find the likeliest birth of each infant death that names none, allowing for missing and mistyped fields.
+
+    What each field's agreement is worth is learned from the deaths that do, and stored as ``match_weights``.
+    """
     registry = Registry(spark, data_dir)
     deaths = materialize(matching.comparable_deaths(registry.table("infant_deaths")))
     births = materialize(matching.comparable_births(registry.table("births")))
-    return matching.link(deaths.where("numerodn IS NULL"), births, matching.fit(deaths, births), min_probability)
+    model = matching.fit(deaths, births)
+    weights = [(field, *model.weights(field)) for field in matching.FIELDS]
+    schema = "field string, agreement double, disagreement double"
+    write_records(spark, weights, schema, f"{output_folder(spark, output_dir)}/match_weights")
+    return matching.link(deaths.where("numerodn IS NULL"), births, model, min_probability)
 
 
 def duplicate_death_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,12 @@ def infant_death_risk(
 ) -> DataFrame:
     """Learn the risk of infant death from earlier births and score all others; stores ``death_risk_model``."""
     mart = Mart(spark, data_dir)
-    births = outcomes.with_outcome(mart.table("births"), mart.table("infant_deaths"))
+    births, dead = mart.table("births"), outcomes.numbers_of_the_dead(mart.table("infant_deaths"))
     trains = F.coalesce(year_of("dtnasc") <= last_training_year, F.lit(False))
-    model = outcomes.fit_death_risk(births.where(trains))
+    model = outcomes.fit_death_risk(outcomes.with_outcome(births.where(trains), dead))
     model.save(spark, f"{output_folder(spark, output_dir)}/death_risk_model")
-    return births.where(~trains).select("numerodn", "died", outcomes.death_risk(model).alias("risk"))
+    scored = outcomes.with_outcome(births.where(~trains), dead)
+    return scored.select("numerodn", "died", outcomes.death_risk(model).alias("risk"))
 
 
 def impute_birth_weight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

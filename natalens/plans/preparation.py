@@ -1,5 +1,10 @@
 """Jobs that turn the raw tables into stored dimensions and facts."""
 
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +13,12 @@ from natalens.operators import dimensions, facts
 from natalens.plans.mart import Mart
 from natalens.sources import files
 from natalens.sources.delimited import read_csv, store_csv, write_csv
-from natalens.sources.registry import stack
+from natalens.sources.registry import DEATH_TABLES, stack
 from natalens.sources.scratch import output_folder
 from natalens.sources.tables import store_table
 
 FACT_FILES = {FETAL_SYSTEM: "fetal_facts", INFANT_SYSTEM: "infant_facts"}
+_INPUT_TABLES = ("births", *DEATH_TABLES.values(), "icd_chapters", "icd_groups", "icd_categories", "icd_subcategories")
 
 
 def build_icd_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,38 +86,51 @@ def rebuild_all_outputs(
 ) -> DataFrame:
     """Store the three dimensions and then the two fact files, and return control totals of what is stored.
 
-    All inputs are checked before anything is written. With ``resume``, datasets that an earlier run finished
-    are kept; turn it off when the raw tables have changed.
+    All inputs are checked before anything is written. With ``resume``, a dataset is kept if an earlier run
+    finished it from the same input files.
     """
     mart = Mart(spark, data_dir, inspect=True)
     folder = output_folder(spark, output_dir)
     deaths = {system: mart.deaths(system) for system in SYSTEMS}
     dimension_rows = {
         "municipalities": dimensions.in_code_order(dimensions.municipality_dimension(mart.table("births"))),
-        "icd": (icd := mart.icd),
-        "icd_full": dimensions.icd_subcategory_dimension(icd, mart.table("icd_subcategories")),
+        "icd": mart.icd,
+        "icd_full": mart.icd_full,
     }
+    marker = f"_BUILT_FROM_{files.fingerprint(spark, map(mart.path, _INPUT_TABLES))}"
+
+    def unless_finished(dataset: str, write: Callable[[], None]) -> None:
+        path = f"{folder}/{dataset}"
+        if not (resume and files.is_finished(spark, path) and files.exists(spark, f"{path}/{marker}")):
+            write()
+            files.touch(spark, f"{path}/{marker}")
+
+    def store_dimension(dataset: str) -> tuple[str, DataFrame]:
+        unless_finished(dataset, partial(write_csv, dimension_rows[dataset], f"{folder}/{dataset}"))
+        return dataset, read_csv(spark, f"{folder}/{dataset}")
 
-    def is_due(dataset: str) -> bool:
-        return not (resume and files.is_finished(spark, f"{folder}/{dataset}"))
-
-    for dataset, rows in dimension_rows.items():
-        if is_due(dataset):
-            write_csv(rows, f"{folder}/{dataset}")
-    stored = {dataset: read_csv(spark, f"{folder}/{dataset}") for dataset in dimension_rows}
-    for system, dataset in FACT_FILES.items():
-        if is_due(dataset):
-            _write_fact_file(deaths[system], stored["municipalities"], stored["icd"], folder, system)
-        stored[dataset] = read_fact_file(spark, folder, system)
+    def store_facts(system: str) -> tuple[str, DataFrame]:
+        labels = stored["municipalities"], stored["icd"]
+        unless_finished(FACT_FILES[system], partial(_write_fact_file, deaths[system], *labels, folder, system))
+        return FACT_FILES[system], read_fact_file(spark, folder, system)
+
+    stored = dict(_side_by_side(spark, store_dimension, dimension_rows))
+    stored.update(_side_by_side(spark, store_facts, SYSTEMS))
     return stack(_control_totals(dataset, rows) for dataset, rows in stored.items())
 
 
+def _side_by_side[T](spark: SparkSession, step: Callable[[str], T], names: Collection[str]) -> list[T]:
+    """Submit independent steps together, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step), name) for name in names]
+        return [future.result() for future in running]
+
+
 def _write_fact_files(spark: SparkSession, data_dir: str, folder: str, *systems: str) -> None:
     mart = Mart(spark, data_dir)
     deaths = {system: Mart(spark, data_dir, inspect=True).deaths(system) for system in systems}
-    municipalities, icd = mart.municipalities, mart.icd
-    for system in systems:
-        _write_fact_file(deaths[system], municipalities, icd, folder, system)
+    labels = mart.municipalities, mart.icd
+    _side_by_side(spark, lambda system: _write_fact_file(deaths[system], *labels, folder, system), systems)
 
 
 def _write_fact_file(deaths: DataFrame, municipalities: DataFrame, icd: DataFrame, folder: str, system: str) -> None:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.domain import PRELIMINARY_YEARS
+from natalens.functions.fields import year_of
 from natalens.operators import facts, updates
 from natalens.operators.joins import computed_once
 from natalens.plans.mart import Mart
 from natalens.sources import files
 from natalens.sources.merged_table import MergedTable
-from natalens.sources.registry import CONTENT_FIELDS, stack
+from natalens.sources.registry import CONTENT_FIELDS
 from natalens.sources.scratch import output_folder
 from natalens.sources.tables import read_table, replace_years, write_table
 
@@ -41,23 +42,21 @@ def monthly_refresh(
 ) -> DataFrame:
     """Refresh the table ``current_facts`` with the releases, all or ``through`` a day, and return it.
 
-    The first run stores the closed years, whose files are never touched again. Every run recounts the preliminary
-    years from the raw tables, so it can be repeated after a stop. It never goes back behind ``last_release``.
+    The first run stores the facts of the original certificates. Every run then recounts the preliminary years
+    from the raw tables, so it can be repeated after a stop, and leaves the files of closed years untouched.
+    It never goes back behind ``last_release``.
     """
     mart = Mart(spark, data_dir)
     folder = output_folder(spark, output_dir)
     table = f"{folder}/current_facts"
-    applied = last_release(spark, folder)
-    released = _released(mart, through and max(through, applied or through))
-    labels = mart.municipalities, mart.icd
-
-    preliminary = _preliminary_deaths(mart, released)
-    if files.is_finished(spark, table):
-        rows = facts.build_facts(preliminary, *labels)
-        replace_years(rows, table, PRELIMINARY_YEARS)
-    else:
-        rows = facts.build_facts(stack([_closed_deaths(mart), preliminary]), *labels)
-        write_table(rows, table, ["ano"])
+    if not files.is_finished(spark, table):
+        write_table(facts.build_facts(mart.deaths(), mart.municipalities, mart.icd), table, ["ano"])
+
+    if through and (applied := last_release(spark, folder)):
+        through = max(through, applied)
+    released = _released(mart, through)
+    rows = facts.build_facts(_refreshed_deaths(mart, released), mart.municipalities, mart.icd)
+    replace_years(rows, table, PRELIMINARY_YEARS)
 
     entry = released.agg(F.max("released_on").alias("released_on"), F.current_timestamp().alias("refreshed_at"))
     entry.write.mode("append").parquet(f"{folder}/refresh_log")
@@ -73,10 +72,9 @@ def last_release(spark: SparkSession, folder: str) -> date | None:
 def compare_fact_releases(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
     """Show which rows of the facts a refresh keeps, removes and adds, so that it can be checked before it is run."""
     mart = Mart(spark, data_dir)
-    deaths = mart.deaths()
-    refreshed = _preliminary_deaths(mart, _released(mart, through))
-    compared = updates.compare_counts(deaths.where(_is_preliminary()), refreshed, facts.DEATH_KEYS)
-    closed = facts.sum_deaths(deaths.where(~_is_preliminary()), *facts.DEATH_KEYS)
+    before = facts.classify(mart.certificates().where(_is_preliminary()))
+    compared = updates.compare_counts(before, _refreshed_deaths(mart, _released(mart, through)), facts.COUNT_KEYS)
+    closed = facts.sum_deaths(facts.classify(mart.certificates().where(~_is_preliminary())), *facts.COUNT_KEYS)
     counts = compared.unionByName(closed.selectExpr("*", "true AS in_old", "true AS in_new"))
     return facts.label_counts(counts, mart.municipalities, mart.icd)
 
@@ -92,15 +90,13 @@ def _released(mart: Mart, through: date | None) -> DataFrame:
     return feed if through is None else feed.where(F.col("released_on") <= through)
 
 
-def _closed_deaths(mart: Mart) -> DataFrame:
-    return mart.deaths().where(~_is_preliminary())
-
-
-def _preliminary_deaths(mart: Mart, released: DataFrame) -> DataFrame:
-    merged = updates.apply_changes(mart.certificates(), computed_once(updates.latest_changes(released)))
-    return facts.classify(merged).where(_is_preliminary())
+def _refreshed_deaths(mart: Mart, released: DataFrame) -> DataFrame:
+    """The deaths of the preliminary years after the changes, which can move a certificate in or out of them."""
+    changes = computed_once(updates.latest_changes(released))
+    merged = updates.apply_changes(mart.certificates().where(_is_preliminary()), changes)
+    return facts.classify(merged.where(_is_preliminary()))
 
 
 def _is_preliminary() -> Column:
-    """A death without a year counts as closed."""
-    return F.coalesce(F.col("ano").isin(*PRELIMINARY_YEARS), F.lit(False))
+    """A certificate without a year counts as closed."""
+    return F.coalesce(year_of("dtobito").isin(*PRELIMINARY_YEARS), F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from natalens import domain
 from natalens.domain import FETAL, MUNICIPAL, NEONATAL, POST_NEONATAL, STATE
-from natalens.functions.classifiers import main_cause_label
+from natalens.functions.classifiers import main_cause, main_cause_label
 from natalens.functions.fields import year_of
 from natalens.operators import slices, trees
 from natalens.operators.dimensions import ICD_LABELS
@@ -21,7 +21,7 @@ from natalens.plans.featured import FEATURED_MUNICIPALITY, FEATURED_STATE
 from natalens.plans.mart import Mart
 from natalens.selection import Selection
 from natalens.sources.scratch import output_folder
-from natalens.sources.tables import store_table
+from natalens.sources.tables import one_task_per_folder, store_table
 
 
 def report(
@@ -42,7 +42,7 @@ def report(
     """
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
-    hierarchy = MAIN_CAUSE_LEVELS if by_main_cause else ICD_LEVELS
+    hierarchy = slices.hierarchy_of(by_main_cause)
     tree = trees.drill_down(mart.facts_for(selection), selection, hierarchy, mart.states_for(selection), terms)
     if require_rows:
         slices.require_rows(tree, selection)
@@ -140,8 +140,11 @@ def main_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_state_reports(mart: Mart, hierarchy: Sequence[str], folder: str) -> DataFrame:
-    within = ["uf", "ano", "tipo_do_obito"]
-    deaths = under_each_choice(mart.placed_deaths().dropna(subset=[*within, "racacor"]))
-    leaves = sum_deaths(deaths, *within, "causabas", "grupo_principais", "faixa_de_peso", "racacor")
-    labelled = with_cause_labels(with_icd_labels(leaves, mart.icd))
-    return store_table(trees.subtotals(labelled, hierarchy, within), folder, ["ano", "tipo_do_obito"])
+    """Sums of short codes move to the task that writes their folder; labels and subtotals are added only there."""
+    folders = ["ano", "tipo_do_obito"]
+    within = ["uf", *folders]
+    deaths = mart.placed_deaths().dropna(subset=[*within, "racacor"])
+    leaves = under_each_choice(sum_deaths(deaths, *within, "causabas", "faixa_de_peso", "racacor"))
+    placed = one_task_per_folder(leaves, folders).withColumn("grupo_principais", main_cause("causabas"))
+    labelled = with_cause_labels(with_icd_labels(placed, mart.icd))
+    return store_table(trees.subtotals(labelled, hierarchy, within), folder, folders, rebalance=False)

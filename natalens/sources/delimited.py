@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from natalens.sources.headers import clean_names
+from natalens.sources.tables import overwriter
 
 _DIALECT = {"header": True, "nullValue": "NA", "escape": '"', "encoding": "UTF-8"}
 _PROTECT_NA = r"if(trim(LEADING '\\' FROM `{0}`) = 'NA', '\\' || `{0}`, `{0}`) AS `{0}`"
@@ -22,8 +23,7 @@ def write_csv(
 ) -> None:
     """Overwrite a dataset with CSV part files, each with its own header."""
     protected = _rewrite_text(rows, _PROTECT_NA, skip=partition_by)
-    writer = protected.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).csv(
+    overwriter(protected, partition_by).option("zlib.compress.level", "BEST_SPEED").csv(
         folder,
         sep=sep,
         compression="gzip" if gzip else "none",
@@ -36,12 +36,12 @@ def write_csv(
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ","
 ) -> DataFrame:
-    """Read a CSV file or folder, gzipped or not.
+    """Read a CSV file or folder, gzipped or not; a malformed line is an error.
 
     With a schema, the header must name its columns in order. Without one, the headers are cleaned and
     every column is text, so that numeric codes keep their digits.
     """
-    rows = spark.read.csv(path, schema=schema, sep=sep, multiLine=True, enforceSchema=False, **_DIALECT)
+    rows = spark.read.csv(path, schema, sep, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     return _rewrite_text(clean_names(rows), _RESTORE_NA)
 
 

@@ -23,7 +23,8 @@ def header_fields(extracts: DataFrame) -> DataFrame:
     """One row per header field, as written and as a snake-case name that is unique within its file."""
     headers = extracts.where(F.col("content") != "").select("file_id", _header().alias("raw_names"))
     named = headers.withColumn("names", F.transform("raw_names", snake_case))
-    fields = named.select("*", F.posexplode("names").alias("position", "name"))
+    # A header always has a field; the outer form only keeps Spark from cleaning it again to test for none.
+    fields = named.select("*", F.posexplode_outer("names").alias("position", "name"))
     field_no = F.col("position") + 1
     use_no = field_no - F.size(F.array_remove(F.slice("names", 1, field_no), F.col("name")))
     return fields.select(

@@ -1,4 +1,7 @@
-"""Questions about paths, answered by the Hadoop file system that Spark itself reads and writes through."""
+"""Paths and marker files, on the Hadoop file system that Spark itself reads and writes through."""
+
+import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,20 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that changes when a file at or under these paths is added, removed or resized."""
+    facts = []
+    for file_system, location in (locate(spark, path) for path in paths):
+        content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+        facts.append((content.getFileCount(), content.getLength(), status.getModificationTime()))
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, sorted."""
     file_system, location = locate(spark, f"{folder}/{pattern}")

@@ -66,14 +66,17 @@ class Registry:
     folder: str
     inspect: bool = False
 
+    def path(self, name: str) -> str:
+        is_csv = name in _CSV_READERS and files.exists(self.spark, f"{self.folder}/{name}.csv")
+        return f"{self.folder}/{name}.{'csv' if is_csv else 'parquet'}"
+
     def table(self, name: str) -> DataFrame:
-        csv_path = f"{self.folder}/{name}.csv"
-        parquet_path = f"{self.folder}/{name}.parquet"
-        if name in _CSV_READERS and files.exists(self.spark, csv_path):
-            return _checked(_CSV_READERS[name](self.spark, csv_path), name)
+        path = self.path(name)
+        if path.endswith(".csv"):
+            return _checked(_CSV_READERS[name](self.spark, path), name)
         if self.inspect:
-            return _checked(self.spark.read.parquet(parquet_path), name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(parquet_path)
+            return _checked(self.spark.read.parquet(path), name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def certificates(self, *systems: str) -> DataFrame:
         """The certificates of the given systems, by default both, told apart by ``sistema``."""

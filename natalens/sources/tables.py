@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,10 +66,21 @@ def store_table(
     return read_table(rows.sparkSession, folder, rows.schema)
 
 
+def one_task_per_folder(sums: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange for each folder to get one file. Only for sums, whose number per folder the code lists limit."""
+    # Creating many small files takes longer than filling them, so the tasks must not be merged by size.
+    return sums.repartition(int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+
+
+def overwriter(rows: DataFrame, partition_by: Sequence[str], mode: str = "static") -> DataFrameWriter:
+    """A writer that overwrites in this mode and marks its success, whatever the session's defaults."""
+    options = {"partitionOverwriteMode": mode, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options).partitionBy(*partition_by)
+
+
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str, rebalance: bool) -> None:
     sized = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-    writer = sized.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partition_by).parquet(folder)
+    overwriter(sized, partition_by, mode).parquet(folder)
 
 
 def _local_frame(spark: SparkSession, records: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -115,10 +115,10 @@ def test_rebuild_keeps_finished_datasets_and_redoes_the_unfinished(spark, odd_di
     assert_matches_sql(preparation.load_fact_files(spark, str(tmp_path)), "mortality_facts", odd_dir)
 
 
-def test_rebuild_without_resume_follows_changed_inputs(spark, odd_dir, editable_dir, tmp_path):
+def test_rebuild_does_not_keep_datasets_of_inputs_that_have_changed(spark, odd_dir, editable_dir, tmp_path):
     preparation.rebuild_all_outputs(spark, odd_dir, str(tmp_path / "out"))
     rewrite(editable_dir, "fetal_deaths", lambda rows: rows.slice(0, 50))
-    totals = preparation.rebuild_all_outputs(spark, str(editable_dir), str(tmp_path / "out"), resume=False)
+    totals = preparation.rebuild_all_outputs(spark, str(editable_dir), str(tmp_path / "out"))
     assert_matches_sql(totals, "rebuild_all_outputs", str(editable_dir))
 
 
