@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple, Self
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalens.sources.scratch import materialize
 from natalens.sources.tables import write_records
 
 _INTERCEPT = "(intercept)"
@@ -23,6 +25,10 @@ _SCHEMA = "factor string, effects array<double>"
 _PENALTY_IN_ROWS = 2
 _LEAST_PENALTY = 1e-5
 
+# A combination of levels has limited say in the fit, so that a record sent over and over cannot bend the model.
+_MAX_CELL_SHARE = 1e-4
+_FULLY_COUNTED_ROWS = 100.0
+
 
 class Factor(NamedTuple):
     """A field cut into ``size`` levels; ``level`` runs from 0 and is never null."""
@@ -58,19 +64,20 @@ class AdditiveModel:
             for name, factor in factors.items()
         ]
         observations = rows.select(*levels, target.cast("double").alias("label"))
-        cells = observations.groupBy(*factors).agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+        cells = materialize(observations.groupBy(*factors).agg(F.avg("label").alias("label"), F.count("*").alias("n")))
+        total = cells.agg(F.sum("n")).first()[0]
+        if not total:
+            return cls(0.0, {})
+
+        weight = F.least("n", F.lit(max(_MAX_CELL_SHARE * total, _FULLY_COUNTED_ROWS)))
+        penalty = max(_PENALTY_IN_ROWS / total, _LEAST_PENALTY)
         encoded = [f"{name}_levels" for name in factors]
-        encoder = OneHotEncoder(inputCols=list(factors), outputCols=encoded, dropLast=False).fit(cells)
-        assembler = VectorAssembler(inputCols=encoded, outputCol="features")
-        design = assembler.transform(encoder.transform(cells)).select("features", "label", "n").persist()
-        try:
-            total = design.agg(F.sum("n")).first()[0]
-            if not total:
-                return cls(0.0, {})
-            penalty = max(_PENALTY_IN_ROWS / total, _LEAST_PENALTY)
-            fitted = GeneralizedLinearRegression(family=family, weightCol="n", regParam=penalty, tol=1e-2).fit(design)
-        finally:
-            design.unpersist()
+        stages = [
+            OneHotEncoder(inputCols=list(factors), outputCols=encoded, dropLast=False),
+            VectorAssembler(inputCols=encoded, outputCol="features"),
+            GeneralizedLinearRegression(family=family, weightCol="n", regParam=penalty, tol=1e-2),
+        ]
+        fitted = Pipeline(stages=stages).fit(cells.withColumn("n", weight)).stages[-1]
         coefficients = iter(fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {name: list(islice(coefficients, f.size)) for name, f in factors.items()})
 

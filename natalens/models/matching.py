@@ -26,6 +26,7 @@ _KEY_FIELDS = FIELDS[:5]
 _MAX_LEFT_OUT = 2
 # A match key must be the best one for at least this share of the true pairs.
 _MIN_KEY_YIELD = 0.002
+_EM_ITERATIONS = 50
 
 
 @dataclass(frozen=True)
@@ -90,41 +91,59 @@ def link(deaths: DataFrame, births: DataFrame, model: MatchModel, min_probabilit
     """Per certificate number, its likeliest birth, the evidence for it and the kind of ``link``.
 
     A link is 'probable', 'possible' (to be checked by hand), 'ambiguous' (several births look exactly alike) or
-    'none'. ``probability`` weighs the best candidate against the others and against all remaining births, whose
-    likelihood ratios average 1. The deaths' own birth numbers are not used.
+    'none'. ``probability`` weighs the best candidate against the others and against the birth not being on
+    record at all. The deaths' own birth numbers are not used.
     """
-    key = F.explode(_hashed_keys(model.match_keys())).alias("key")
-    death_keys = deaths.select("numerodo", *FIELDS, key).dropna(subset="key")
-    # Most keys of births fit no death, so they are dropped before the aggregation. Both sides come from distinct
-    # profiles, which leaves no key hot. The hint stops a broadcast: Spark does not see that explode adds rows.
-    sought = deaths.select(*FIELDS).distinct().select(key).hint("merge")
-    wanted = births.select("profile", key).join(sought, "key", "left_semi")
-    holders = wanted.groupBy("key").agg(F.min("profile").alias("profile"), F.max("profile").alias("last"))
-    sole_holders = materialize(holders.where("profile = last").drop("last"))
-
-    candidates = computed_once(lookup_join(death_keys, sole_holders, ["key"], "inner").drop("key").distinct())
-    described = births.withColumnsRenamed({name: f"birth_{name}" for name in ("numerodn", *FIELDS)})
-    scored = (
-        lookup_join(candidates, described, ["profile"], "inner")
-        .groupBy("numerodo", "birth_numerodn")
-        .agg(F.max(_match_weight(model)).alias("match_weight"))
-    )
-    best = (
-        stack([scored, deaths.select("numerodo")])
-        .groupBy("numerodo")
-        .agg(
+    pairs = _candidate_pairs(deaths, births, model.match_keys())
+    scored = pairs.groupBy("numerodo", "birth_numerodn").agg(F.max(_match_weight(model)).alias("match_weight"))
+    per_death = stack([scored, deaths.select("numerodo")]).groupBy("numerodo")
+    best = materialize(
+        per_death.agg(
             F.expr("max_by(birth_numerodn, struct(match_weight, -birth_numerodn)) AS birth_numerodn"),
             F.max("match_weight").alias("match_weight"),
-            F.expr(f"pow(2, max(match_weight)) / (sum(pow(2, match_weight)) + {model.births}) AS probability"),
+            F.try_divide(F.expr("sum(pow(2, match_weight))"), F.lit(model.births)).alias("evidence"),
         )
     )
+    on_record = _share_on_record(best)
+    rivals = model.births * (F.col("evidence") + (1 - on_record) / on_record)
     kind = (
         F.when(F.isnull("probability"), "none")
         .when(F.isnull("birth_numerodn"), "ambiguous")
         .when(F.col("probability") >= min_probability, "probable")
         .otherwise("possible")
     )
-    return best.withColumn("link", kind)
+    weighed = best.withColumn("probability", F.try_divide(F.expr("pow(2, match_weight)"), rivals))
+    return weighed.withColumn("link", kind).drop("evidence")
+
+
+def _candidate_pairs(deaths: DataFrame, births: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Each death beside the births that alone agree with it on some key: at most one birth per key."""
+    key = F.explode(_hashed_keys(match_keys)).alias("key")
+    # Most keys of births fit no death, so they are dropped before the aggregation. Both sides come from distinct
+    # profiles, which leaves no key hot. The hint stops a broadcast: Spark does not see that explode adds rows.
+    sought = deaths.select(*FIELDS).distinct().select(key).hint("merge")
+    fitting = births.select("profile", key).join(sought, "key", "left_semi")
+    holders = fitting.groupBy("key").agg(F.min("profile").alias("profile"), F.max("profile").alias("last"))
+    sole_holders = materialize(holders.where("profile = last").drop("last"))
+
+    keyed = deaths.select("numerodo", *FIELDS, key).dropna(subset="key")
+    candidates = computed_once(lookup_join(keyed, sole_holders, ["key"], "inner").drop("key").distinct())
+    described = births.withColumnsRenamed({name: f"birth_{name}" for name in ("numerodn", *FIELDS)})
+    return lookup_join(candidates, described, ["profile"], "inner")
+
+
+def _share_on_record(best: DataFrame) -> float:
+    """The share of deaths whose birth is on record, by expectation maximisation on a histogram of the evidence.
+
+    ``evidence`` is how much likelier a death's candidates are if its birth is on record than if it is not.
+    """
+    in_tenths_of_bits = F.expr("coalesce(pow(2, round(log2(evidence), 1)), 0)")
+    histogram = sorted(best.groupBy(in_tenths_of_bits).count().collect())
+    share = 0.5
+    for _ in range(_EM_ITERATIONS):
+        expected = sum(n * share * evidence / (share * evidence + 1 - share) for evidence, n in histogram)
+        share = (expected + 1) / (sum(n for _, n in histogram) + 2)
+    return share
 
 
 def _chance_agreement(deaths: DataFrame, births: DataFrame) -> dict[str, float]:

@@ -38,7 +38,7 @@ class Mart(Registry):
 
     @cached_property
     def states(self) -> DataFrame:
-        return dimensions.state_dimension(self.table("state_lookup"))
+        return computed_once(dimensions.state_dimension(self.table("state_lookup")))
 
     def deaths(self, *systems: str) -> DataFrame:
         """One classified row per death of the given systems, by default both."""

@@ -33,7 +33,7 @@ def merge_certificate_updates(
 
     winners = updates.latest_changes(_released(mart, through))
     changes = MergedTable(spark, f"{folder}/changes", winners.schema, updates.latest_changes)
-    changes.merge(winners, changes.last_version() + 1)
+    changes.merge(winners, changes.next_number())
     return updates.apply_changes(read_table(spark, f"{folder}/originals", originals.schema), changes.read())
 
 

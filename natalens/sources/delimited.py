@@ -54,9 +54,10 @@ def store_csv(rows: DataFrame, folder: str, sep: str = ",", gzip: bool = False)
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:
     """Read one semicolon-separated ICD list and number its lines from 1 as ``ord``.
 
-    A multi-line read never splits a file, so generated ids follow its line order.
+    A multi-line read never splits a file, so generated ids follow its line order. Only a field that holds
+    nothing at all is null, which takes a null marker that no title can equal.
     """
-    lines = spark.read.csv(path, sep=";", multiLine=True, **_DIALECT | {"nullValue": ""})
+    lines = spark.read.csv(path, sep=";", multiLine=True, **_DIALECT | {"nullValue": "\0"})
     if len(lines.inputFiles()) != 1:
         raise ValueError(f"a code list must be a single file, since its line order matters: {path}")
     return clean_names(lines).withColumn("ord", F.monotonically_increasing_id() + 1)

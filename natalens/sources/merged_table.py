@@ -1,4 +1,4 @@
-"""Upserts into plain Parquet that cost as much as the new rows and survive a stop at any point."""
+"""Upserts into plain Parquet that do not rewrite the whole table and survive a stop at any point."""
 
 from collections.abc import Callable
 
@@ -10,11 +10,12 @@ from natalens.sources.tables import no_rows, write_table
 
 
 class MergedTable:
-    """A keyed table stored as one full version and the numbered increments that followed it.
+    """A keyed table stored in folders named ``<first>-<last>`` after the numbered merges that they hold.
 
     ``combine`` reduces rows to one per key, for instance by summing counts or keeping the newest change.
-    Every ``compact_after`` merges the increments are folded into a new full version. A version counts only
-    once its write has finished, and a finished version is never written again, so a merge can be repeated.
+    Every ``fan_in`` folders of equal span are folded into one, so readers combine few folders and a row is
+    rewritten only a logarithmic number of times. A folder counts once its write has finished and is never
+    written again, so a merge can safely be repeated.
     """
 
     def __init__(
@@ -23,60 +24,55 @@ class MergedTable:
         folder: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
-        compact_after: int = 8,
+        fan_in: int = 8,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._combine = combine
-        self._compact_after = compact_after
-        self._written_here: list[str] = []
+        self._fan_in = fan_in
+        self._written_here: set[range] = set()
 
     def read(self) -> DataFrame:
-        live = self._live_versions()
-        if not live:
+        spans = self._live_spans()
+        if not spans:
             return no_rows(self._spark, self._schema)
-        rows = self._scan(live)
-        return rows if len(live) == 1 else self._combine(rows)
+        return self._scan(spans) if len(spans) == 1 else self._combine(self._scan(spans))
 
-    def last_version(self) -> int:
-        """The number of the latest finished merge, or -1 before the first."""
-        return max(map(_version_number, self._live_versions()), default=-1)
+    def next_number(self) -> int:
+        return max((span.stop for span in self._live_spans()), default=0)
 
-    def merge(self, rows: DataFrame, version: int) -> bool:
-        """Merge rows that hold each key once. Does nothing and returns False if this version was merged before."""
-        live = self._live_versions()
-        if live and version <= _version_number(live[-1]):
+    def merge(self, rows: DataFrame, number: int) -> bool:
+        """Merge rows that hold each key once. Does nothing and returns False if this merge was made before."""
+        if number < self.next_number():
             return False
-        if not live:
-            self._write(rows, version, "full")
-        elif len(live) < self._compact_after:
-            self._write(rows, version, "increment")
-        else:
-            self._write(self._combine(self._scan(live).unionByName(rows)), version, "full")
-            self._remove_own_superseded_versions()
-        return True
-
-    def _live_versions(self) -> list[str]:
-        markers = files.matching_paths(self._spark, self._folder, "[0-9]*-{full,increment}/_SUCCESS")
-        finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        start = max((i for i, path in enumerate(finished) if path.endswith("-full")), default=0)
-        return finished[start:]
-
-    def _scan(self, versions: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*versions)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = f"{self._folder}/{version:010d}-{kind}"
-        write_table(rows, path)
-        self._written_here.append(path)
-
-    def _remove_own_superseded_versions(self) -> None:
-        """Versions that earlier runs wrote are left to the folder's owner; readers ignore them."""
-        while len(self._written_here) > 1:
-            file_system, location = files.locate(self._spark, self._written_here.pop(0))
+        length = 1
+        while (number + 1) % (length * self._fan_in) == 0:
+            length *= self._fan_in
+        span = range(number + 1 - length, number + 1)
+        folded = [earlier for earlier in self._live_spans() if earlier.start in span]
+        write_table(self._combine(self._scan(folded).unionByName(rows)) if folded else rows, self._path(span))
+        self._written_here.add(span)
+
+        # Folded folders that an earlier run wrote are left to the table's owner; readers ignore them.
+        for own in self._written_here.intersection(folded):
+            file_system, location = files.locate(self._spark, self._path(own))
             file_system.delete(location, True)
+        return True
 
-
-def _version_number(path: str) -> int:
-    return int(path.rpartition("/")[2].partition("-")[0])
+    def _live_spans(self) -> list[range]:
+        """The finished folders that no later one has absorbed."""
+        markers = files.matching_paths(self._spark, self._folder, "[0-9]*-[0-9]*/_SUCCESS")
+        bounds = (marker.split("/")[-2].split("-") for marker in markers)
+        finished = [range(int(first), int(last) + 1) for first, last in bounds]
+        live = []
+        for span in sorted(finished, key=lambda span: span.stop, reverse=True):
+            if not live or span.stop <= live[-1].start:
+                live.append(span)
+        return live
+
+    def _scan(self, spans: list[range]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, spans))
+
+    def _path(self, span: range) -> str:
+        return f"{self._folder}/{span[0]:06d}-{span[-1]:06d}"

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from natalens.sources import files
 
+_STALE = "_STALE"
+
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
     """Overwrite the whole table.
@@ -32,19 +34,16 @@ def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[st
 def replace_years(rows: DataFrame, folder: str, years: Iterable[int], within: Sequence[str] = ()) -> None:
     """Make the rows the only content of these years, in a table partitioned by ``within`` and then ``ano``.
 
-    Spark only overwrites partitions that receive rows, so any other partition of these years is emptied.
+    Spark overwrites only the partitions that receive rows. The years' partitions are therefore marked first,
+    and those that still have their marker afterwards are overwritten with no rows.
     """
-    wanted = {f"ano={year}" for year in years}
-    pattern = "/".join([*(f"{name}=*" for name in within), "ano=*", "part-*"])
-
-    def files_of_years() -> set[str]:
-        found = files.matching_paths(rows.sparkSession, folder, pattern)
-        return {path for path in found if path.split("/")[-2] in wanted}
-
-    before = files_of_years()
+    spark = rows.sparkSession
+    partitions = "/".join([*(f"{name}=*" for name in within), f"ano={{{','.join(map(str, years))}}}"])
+    for partition in files.matching_paths(spark, folder, partitions):
+        files.touch(spark, f"{partition}/{_STALE}")
     overwrite_partitions(rows, folder, [*within, "ano"])
-    for stale in {path.rpartition("/")[0] for path in before & files_of_years()}:
-        write_table(rows.drop(*within, "ano").limit(0), stale)
+    for marker in files.matching_paths(spark, folder, f"{partitions}/{_STALE}"):
+        write_table(rows.drop(*within, "ano").limit(0), marker.removesuffix(_STALE))
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Running a stream to its current end into a sink that a replayed batch cannot corrupt."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from natalens.sources.merged_table import MergedTable
 from natalens.sources.tables import no_rows
 
 FILES_PER_BATCH = 1_000
+_STATE_STORES = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -17,7 +19,8 @@ def drain(
 ) -> None:
     """Pass every batch that the folder's checkpoint has not seen finished to ``write_batch``, then stop."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
+    with _few_state_stores(stream.sparkSession) if output_mode != "append" else nullcontext():
+        query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -38,3 +41,14 @@ def merge_stream(
 
     drain(stream, folder, merge_batch, output_mode)
     return table.read()
+
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """A query gets a state store per shuffle partition at its start; thousands would dwarf a few running counts."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", _STATE_STORES)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -16,7 +16,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # Not UTC, so that a job that depends on the session's time zone fails its test.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        # These four shorten the start-up of the many tiny queries.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -79,8 +79,12 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)
     assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for actual_row, expected_row in zip(rows_of(actual), rows_of(expected), strict=True):
-        assert all(map(_same_value, actual_row, expected_row)), (actual_row, expected_row)
+    actual, expected = _sorted(actual), _sorted(expected)
+    for column in actual.schema.names:
+        if not actual[column].equals(expected[column]):
+            pairs = enumerate(zip(actual[column].to_pylist(), expected[column].to_pylist(), strict=True))
+            first = [row for row, values in pairs if not _same_value(*values)][:1]
+            assert not first, (actual.take(first).to_pylist(), expected.take(first).to_pylist())
 
 
 def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, kind: str = "string") -> dict:
@@ -109,6 +113,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    """Floats come last among the sort keys, so that their noise cannot reorder rows."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
 def _same_value(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)

@@ -88,7 +88,7 @@ class TestMergedTable:
     SCHEMA = "ano int, obitos bigint"
 
     def open(self, spark, folder: Path) -> MergedTable:
-        return MergedTable(spark, str(folder), self.SCHEMA, lambda rows: sum_deaths(rows, "ano"), compact_after=3)
+        return MergedTable(spark, str(folder), self.SCHEMA, lambda rows: sum_deaths(rows, "ano"), fan_in=3)
 
     def merge(self, spark, table: MergedTable, *versions: int) -> None:
         for version in versions:
@@ -102,19 +102,19 @@ class TestMergedTable:
 
     def test_unfinished_merge_is_invisible_until_redone(self, spark, tmp_path):
         self.merge(spark, self.open(spark, tmp_path), 0, 1)
-        (tmp_path / "0000000001-increment" / "_SUCCESS").unlink()
+        (tmp_path / "000001-000001" / "_SUCCESS").unlink()
         reopened = self.open(spark, tmp_path)
         assert rows_of(reopened.read()) == [(2020, 1), (None, 10)]
         self.merge(spark, reopened, 1)
         assert rows_of(reopened.read()) == [(2020, 2), (None, 20)]
 
-    def test_compaction_keeps_the_counts_and_removes_only_its_own_versions(self, spark, tmp_path):
+    def test_folding_keeps_the_counts_and_removes_only_its_own_folders(self, spark, tmp_path):
         self.merge(spark, self.open(spark, tmp_path), 0)
         table = self.open(spark, tmp_path)
-        self.merge(spark, table, 1, 2, 3, 4)
-        assert rows_of(table.read()) == [(2020, 5), (None, 50)]
+        self.merge(spark, table, *range(1, 13))
+        assert rows_of(table.read()) == [(2020, 13), (None, 130)]
         left = sorted(path.name for path in tmp_path.iterdir())
-        assert left == ["0000000000-full", "0000000003-full", "0000000004-increment"]
+        assert left == ["000000-000000", "000000-000008", "000009-000011", "000012-000012"]
 
 
 def session_like(master: str, settings: dict) -> SimpleNamespace:
