@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments = _job_arguments(jobs[name], options)
         result = jobs[name](SparkSession.builder.appName(f"natalens {name}").getOrCreate(), **arguments)
-    except (ValueError, NoRecordsError) as error:
+    except (ValueError, FileExistsError, NoRecordsError) as error:
         parser.exit(1, f"{error}\n")
     if save:
         result.write.parquet(save)

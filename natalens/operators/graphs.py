@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalens.operators.joins import computed_once, lookup_join
+from natalens.sources.registry import stack
 from natalens.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two columns, each ``node`` that has a neighbour and the least node of its ``component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014) until only stars are left.
+    Alternates the large-star and small-star steps of Kiveris et al. (2014). A component is set aside as soon as
+    it has become a star, so a few long chains do not drag all other edges through their many passes.
     """
     proper = edges.toDF("a", "b").where("a != b")
-    stars = materialize(proper.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while not _only_stars(stars):
-        stars = materialize(_small_star(computed_once(_large_star(stars))))
+    current = materialize(proper.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    set_aside = []
+    while not (unsettled := materialize(_unsettled_centres(current))).isEmpty():
+        set_aside.append(lookup_join(current, unsettled, ["low"], "left_anti"))
+        remaining = computed_once(lookup_join(current, unsettled, ["low"], "left_semi"))
+        current = materialize(_small_star(computed_once(_large_star(remaining))))
+    stars = materialize(stack([*set_aside, current])) if set_aside else current
     centres = stars.selectExpr("low AS node", "low AS component").distinct()
     return centres.union(stars.select("high", "low"))
 
@@ -87,7 +93,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return tied.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether each node that has a lesser neighbour has no other neighbour."""
+def _unsettled_centres(edges: DataFrame) -> DataFrame:
+    """The ``low`` nodes whose edges do not form a star on their own.
+
+    In a star, a node that has a lesser neighbour has no other neighbour.
+    """
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS busy")).where("busy").isEmpty()
+    degrees = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
+    inner = computed_once(degrees.where("is_inner").select("node"))
+    below_inner = lookup_join(edges, inner.toDF("high"), ["high"], "left_semi").select("low")
+    return below_inner.union(inner).distinct()

@@ -7,7 +7,6 @@ from natalens.operators.dimensions import first_ranges
 from natalens.operators.graphs import follow_links
 from natalens.operators.joins import by_initial, computed_once, lookup_join, range_join
 from natalens.operators.quality import certificates_per_category
-from natalens.sources.registry import stack
 from natalens.sources.scratch import materialize
 
 _MENTIONED_CATEGORY = "([^/*]{1,3})[^/*]*"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from natalens.domain import CAUSE_KEYS, INFANT_SYSTEM, PRELIMINARY_YEARS
 from natalens.functions.fields import known_weight, year_of
 from natalens.models import clustering, outcomes, redistribution
+from natalens.models.additive import AdditiveModel
 from natalens.plans.mart import Mart
 from natalens.sources.scratch import materialize, output_folder
 from natalens.sources.tables import write_records
@@ -34,26 +35,38 @@ def municipality_profile_clusters(
 
 
 def infant_death_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_training_year: int = 2021
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = 2021,
+    refit: bool = True,
 ) -> DataFrame:
-    """Learn the risk of infant death from earlier births and score all others; stores ``death_risk_model``."""
+    """Learn the risk of infant death from earlier births, store it as ``death_risk_model`` and score all others.
+
+    Without ``refit``, the model that an earlier run stored in ``output_dir`` scores them.
+    """
     mart = Mart(spark, data_dir)
+    model_dir = f"{output_folder(spark, output_dir)}/death_risk_model"
     births, dead = mart.table("births"), outcomes.numbers_of_the_dead(mart.table("infant_deaths"))
     trains = F.coalesce(year_of("dtnasc") <= last_training_year, F.lit(False))
-    model = outcomes.fit_death_risk(outcomes.with_outcome(births.where(trains), dead))
-    model.save(spark, f"{output_folder(spark, output_dir)}/death_risk_model")
-    scored = outcomes.with_outcome(births.where(~trains), dead)
-    return scored.select("numerodn", "died", outcomes.death_risk(model).alias("risk"))
+    if refit:
+        outcomes.fit_death_risk(outcomes.with_outcome(births.where(trains), dead)).save(spark, model_dir)
+    risk = outcomes.death_risk(AdditiveModel.load(spark, model_dir))
+    return outcomes.with_outcome(births.where(~trains), dead).select("numerodn", "died", risk.alias("risk"))
 
 
-def impute_birth_weight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict every fetal certificate's weight, so that unweighed deaths get a band; stores ``fetal_weight_model``.
+def impute_birth_weight(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
+) -> DataFrame:
+    """Predict every fetal certificate's weight, so that deaths without one can be given a weight band.
 
     The preliminary years are held out of the training, so their known weights show how good the predictions are.
+    The model is stored as ``fetal_weight_model``; without ``refit``, the one in ``output_dir`` is used.
     """
+    model_dir = f"{output_folder(spark, output_dir)}/fetal_weight_model"
     held_out = F.coalesce(year_of("dtobito").isin(*PRELIMINARY_YEARS), F.lit(False))
     fetal = Mart(spark, data_dir).table("fetal_deaths").withColumn("held_out", held_out)
-    model = outcomes.fit_fetal_weight(fetal.where("NOT held_out"))
-    model.save(spark, f"{output_folder(spark, output_dir)}/fetal_weight_model")
-    known, predicted = known_weight("peso"), outcomes.fetal_weight(model)
-    return fetal.select("numerodo", known.alias("known_peso"), "held_out", predicted.alias("predicted_peso"))
+    if refit:
+        outcomes.fit_fetal_weight(fetal.where("NOT held_out")).save(spark, model_dir)
+    predicted = outcomes.fetal_weight(AdditiveModel.load(spark, model_dir)).alias("predicted_peso")
+    return fetal.select("numerodo", known_weight("peso").alias("known_peso"), "held_out", predicted)

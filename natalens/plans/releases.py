@@ -23,7 +23,7 @@ def merge_certificate_updates(
     """Merge the releases, all or ``through`` a day, into the stored table ``certificates`` and return it.
 
     The table is the original certificates, written once, plus the winning change of each changed one. A merge
-    therefore costs as much as the changes, and merging one again, or after a stop, alters nothing.
+    writes only the changes that are new, and repeating it, after a stop or not, gives the same table.
     """
     mart = Mart(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/certificates"
@@ -33,7 +33,7 @@ def merge_certificate_updates(
 
     winners = updates.latest_changes(_released(mart, through))
     changes = MergedTable(spark, f"{folder}/changes", winners.schema, updates.latest_changes)
-    changes.merge(winners, changes.next_number())
+    changes.merge(winners.join(changes.read(), "update_id", "left_anti"), changes.next_number())
     return updates.apply_changes(read_table(spark, f"{folder}/originals", originals.schema), changes.read())
 
 

@@ -1,9 +1,12 @@
 WITH RECURSIVE
+    records AS (
+        SELECT DISTINCT numerodo, numerodn, dtobito, dtnasc, codmunres, sexo, peso, idademae FROM infant_deaths
+    ),
     links AS (
-        SELECT a.numerodo, b.numerodo AS other FROM infant_deaths AS a JOIN infant_deaths AS b USING (numerodn)
+        SELECT a.numerodo, b.numerodo AS other FROM records AS a JOIN records AS b USING (numerodn)
         UNION
         SELECT a.numerodo, b.numerodo
-        FROM infant_deaths AS a JOIN infant_deaths AS b USING (dtobito, dtnasc, codmunres, sexo, peso, idademae)
+        FROM records AS a JOIN records AS b USING (dtobito, dtnasc, codmunres, sexo, peso, idademae)
     ),
     reached AS (
         SELECT numerodo, other FROM links WHERE numerodo <> other

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from natalens.sources.headers import clean_names
-from natalens.sources.tables import overwriter
+from natalens.sources.tables import overwrite
 
 _DIALECT = {"header": True, "nullValue": "NA", "escape": '"', "encoding": "UTF-8"}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _PROTECT_NA = r"if(trim(LEADING '\\' FROM `{0}`) = 'NA', '\\' || `{0}`, `{0}`) AS `{0}`"
 _RESTORE_NA = r"if(trim(LEADING '\\' FROM `{0}`) = 'NA', substr(`{0}`, 2), `{0}`) AS `{0}`"
 
@@ -23,14 +25,8 @@ def write_csv(
 ) -> None:
     """Overwrite a dataset with CSV part files, each with its own header."""
     protected = _rewrite_text(rows, _PROTECT_NA, skip=partition_by)
-    overwriter(protected, partition_by).option("zlib.compress.level", "BEST_SPEED").csv(
-        folder,
-        sep=sep,
-        compression="gzip" if gzip else "none",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
+    options = _DIALECT | _UNTRIMMED | (_FAST_GZIP if gzip else {"compression": "none"})
+    overwrite(protected, folder, "csv", partition_by, sep=sep, **options)
 
 
 def read_csv(

@@ -16,6 +16,17 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    """Raise unless the path is unused or holds only what a Spark write leaves, so that it is safe to overwrite."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise FileExistsError(f"{folder} holds {name}, which is no part of a dataset; it will not be overwritten")
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short text that changes when a file at or under these paths is added, removed or resized."""
     facts = []

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,15 +71,18 @@ def one_task_per_folder(sums: DataFrame, partition_by: Sequence[str]) -> DataFra
     return sums.repartition(int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
 
 
-def overwriter(rows: DataFrame, partition_by: Sequence[str], mode: str = "static") -> DataFrameWriter:
-    """A writer that overwrites in this mode and marks its success, whatever the session's defaults."""
-    options = {"partitionOverwriteMode": mode, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return rows.write.mode("overwrite").options(**options).partitionBy(*partition_by)
+def overwrite(
+    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str], mode: str = "static", **options
+) -> None:
+    """Overwrite a dataset in this partition mode and mark the success, whatever the session's defaults."""
+    files.refuse_foreign_files(rows.sparkSession, folder)
+    fixed = {"partitionOverwriteMode": mode, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.save(folder, file_format, "overwrite", list(partition_by), **fixed, **options)
 
 
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str, rebalance: bool) -> None:
     sized = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-    overwriter(sized, partition_by, mode).parquet(folder)
+    overwrite(sized, folder, "parquet", partition_by, mode)
 
 
 def _local_frame(spark: SparkSession, records: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -84,6 +84,14 @@ def test_overwriting_a_table_ignores_the_sessions_overwrite_mode(spark, tmp_path
     assert rows_of(stored) == [(2023, 1)]
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            delimited.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 class TestMergedTable:
     SCHEMA = "ano int, obitos bigint"
 
