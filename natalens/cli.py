@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from natalens import catalog, domain
@@ -21,8 +22,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     try:
         arguments = _job_arguments(jobs[name], options)
-        result = jobs[name](SparkSession.builder.appName(f"natalens {name}").getOrCreate(), **arguments)
-    except (ValueError, FileExistsError, NoRecordsError) as error:
+        spark = SparkSession.builder.appName(f"natalens {name}").config("spark.ui.enabled", "false").getOrCreate()
+        result = jobs[name](spark, **arguments)
+    except (ValueError, FileExistsError, NoRecordsError, AnalysisException) as error:
         parser.exit(1, f"{error}\n")
     if save:
         result.write.parquet(save)
@@ -36,7 +38,11 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, argument_default=argparse.SUPPRESS
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            argument_default=argparse.SUPPRESS,
         )
         command.add_argument("data_dir", help="folder of the raw tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -1,6 +1,6 @@
 """The cause and place dimensions that label the facts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalens.functions.fields import icd_category
@@ -24,20 +24,20 @@ def first_ranges(codes: DataFrame, code: str, **lists: DataFrame) -> DataFrame:
     return held.groupBy(*codes.columns).agg(*(F.min(name)["value"].alias(name) for name in lists))
 
 
-def icd_dimension(chapters: DataFrame, groups: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every ICD category with the labels of its chapter, its group and itself."""
+def icd_dimension(
+    categories: DataFrame, chapters: DataFrame | None = None, groups: DataFrame | None = None
+) -> DataFrame:
+    """Every ICD category with its own label, and those of its chapter and group if their lists are given."""
     labelled = _respelled(categories, "cat").select(
         F.col("cat").alias("causabas"), code_label("cat", "descricao").alias("causabas_categoria")
     )
-    chapters = _respelled(chapters, "catinic", "catfim")
-    groups = _respelled(groups, "catinic", "catfim")
-    placed = first_ranges(
-        labelled,
-        "causabas",
-        capitulo_cid10=chapters.withColumn("value", chapter_label("descricao")),
-        grupo_cid10=groups.withColumn("value", range_label("catinic", "catfim", "descricao")),
-    )
-    return placed.select("causabas", *ICD_LABELS)
+    lists = {}
+    if chapters is not None:
+        lists["capitulo_cid10"] = _labelled_ranges(chapters, chapter_label("descricao"))
+    if groups is not None:
+        lists["grupo_cid10"] = _labelled_ranges(groups, range_label("catinic", "catfim", "descricao"))
+    placed = first_ranges(labelled, "causabas", **lists) if lists else labelled
+    return placed.select("causabas", *lists, "causabas_categoria")
 
 
 def icd_subcategory_dimension(icd: DataFrame, subcategories: DataFrame) -> DataFrame:
@@ -72,5 +72,9 @@ def state_dimension(state_lookup: DataFrame) -> DataFrame:
     return trimmed.replace(["", "NA"], None).dropna(subset="estado").distinct()
 
 
+def _labelled_ranges(ranges: DataFrame, label: Column) -> DataFrame:
+    return _respelled(ranges, "catinic", "catfim").withColumn("value", label)
+
+
 def _respelled(code_list: DataFrame, *code_columns: str) -> DataFrame:
     return code_list.withColumns({name: modern_spelling(name) for name in (*code_columns, "descricao")})

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from natalens import domain
 from natalens.functions import classifiers
 from natalens.functions.fields import decimal_number, icd_category, year_of
-from natalens.operators.dimensions import ICD_LABELS, MUNICIPALITY_COLUMNS
-from natalens.operators.joins import lookup_join
+from natalens.operators.dimensions import MUNICIPALITY_COLUMNS
+from natalens.operators.joins import computed_once, lookup_join, reads_little
 
 # What a certificate itself says about a death; the dimensions supply the other keys of the facts.
 DEATH_KEYS = ("codmunres", "ano", "tipo_do_obito", "causabas", "grupo_principais", "faixa_de_peso", "racacor")
@@ -56,11 +56,11 @@ def sum_deaths(counts: DataFrame, *keys: Column | str) -> DataFrame:
 
 def with_place(deaths: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add municipality, state and region. A code with two spellings counts under both, an unknown one under null."""
-    return lookup_join(deaths, municipalities.select(*MUNICIPALITY_COLUMNS), ["codmunres"], nulls_match=True)
+    return _with_dimension(deaths, municipalities.select(*MUNICIPALITY_COLUMNS), "codmunres", nulls_match=True)
 
 
 def with_icd_labels(deaths: DataFrame, icd: DataFrame) -> DataFrame:
-    return lookup_join(deaths, icd.select("causabas", *ICD_LABELS), ["causabas"])
+    return _with_dimension(deaths, icd, "causabas", nulls_match=False)
 
 
 def label_counts(counts: DataFrame, municipalities: DataFrame, icd: DataFrame) -> DataFrame:
@@ -104,3 +104,9 @@ def under_each_choice(counts: DataFrame) -> DataFrame:
     is_neonatal = stored.isin(*domain.STORED_TYPES_OF_CHOICE[domain.NEONATAL])
     choices = F.when(is_neonatal, F.array(stored, F.lit(domain.NEONATAL))).otherwise(F.array(stored))
     return counts.withColumn("tipo_do_obito", F.explode(choices))
+
+
+def _with_dimension(counts: DataFrame, dimension: DataFrame, key: str, nulls_match: bool) -> DataFrame:
+    # A join that cannot broadcast reads its rows more than once.
+    rows = counts if reads_little(dimension) else computed_once(counts)
+    return lookup_join(rows, dimension, [key], nulls_match=nulls_match)

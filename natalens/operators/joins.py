@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from natalens.sources.scratch import materialize
 
 _HOT_KEY_SAMPLE = 0.02
+_MAX_HOT_LOOKUP_BYTES = 10 * 2**20
 
 
 def reads_little(rows: DataFrame) -> bool:
@@ -17,9 +18,7 @@ def reads_little(rows: DataFrame) -> bool:
 
     This bounds the frame itself as long as it only filters, labels or aggregates what it reads.
     """
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _bytes_read(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def split_join(
     """A ``lookup_join`` of two large tables in which no task receives a hot key.
 
     Rows with ordinary keys are shuffled. Rows with hot keys, null included, stay where they are and meet
-    a broadcast of just their part of the lookup.
+    a broadcast of just their part of the lookup; should even that be large, Spark's skew join takes over.
     """
     hot_keys = _hot_keys(rows, keys)
     if hot_keys.isEmpty():
@@ -55,8 +54,9 @@ def split_join(
     def part(side: DataFrame, hot: bool) -> DataFrame:
         return _join(side, F.broadcast(hot_keys), keys, "left_semi" if hot else "left_anti", nulls_match=True)
 
-    # Written down rather than hinted, so that Spark broadcasts it by its true size.
     hot_lookup = materialize(part(lookup, hot=True))
+    if _bytes_read(hot_lookup) <= _MAX_HOT_LOOKUP_BYTES:
+        hot_lookup = F.broadcast(hot_lookup)
     shuffled = _join(part(rows, hot=False), lookup, keys, how, nulls_match)
     return shuffled.unionByName(_join(part(rows, hot=True), hot_lookup, keys, how, nulls_match))
 
@@ -76,6 +76,11 @@ def by_initial(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("initial", F.explode(F.sequence(F.ascii("catinic"), F.ascii("catfim"))))
 
 
+def _bytes_read(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill over a quarter of a shuffle partition, so fewer than four per partition.
 

@@ -29,5 +29,9 @@ def selection_availability(spark: SparkSession, data_dir: str, year: int = PRELI
 
 
 def selection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the footer total of the reports for every place, year, death type, weight band and race."""
+    """Precompute the footer total of the reports for every place, year, death type, weight band and race.
+
+    ``nivel`` is the place level. A band or race of 'Todas' sums over all of them; combinations without deaths have
+    no row.
+    """
     return choices.all_totals(Mart(spark, data_dir).placed_deaths())

@@ -30,7 +30,8 @@ def download(
     """
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
-    rows = year_slice(mart.facts_for(selection), selection, hierarchy_of(by_main_cause), mart.states_for(selection))
+    hierarchy = hierarchy_of(by_main_cause)
+    rows = year_slice(mart.facts_for(selection, hierarchy), selection, hierarchy, mart.states_for(selection))
     folder = f"{output_folder(spark, output_dir)}/{extract_name(selection)}"
     return store_csv(download_rows(rows, selection.death_type), folder, sep=";")
 
@@ -61,8 +62,7 @@ def export_national_files(
     by_main_cause: bool = True,
 ) -> DataFrame:
     """Replace ``national_extracts`` with the country's download of every year, and list the extracts."""
-    deaths = Mart(spark, data_dir).facts_for(Selection(death_type))
-    rows = materialize(all_download_rows(deaths, death_type, NATIONAL, hierarchy_of(by_main_cause)))
+    rows = _extract_rows(Mart(spark, data_dir), NATIONAL, death_type, by_main_cause)
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/national_extracts", ["file_name"])
     return _listing(rows, "ano")
 
@@ -75,9 +75,7 @@ def export_state_files(
     by_main_cause: bool = False,
 ) -> DataFrame:
     """Replace ``state_extracts`` with the download of every state and year, and list the extracts."""
-    mart = Mart(spark, data_dir)
-    deaths = mart.facts_for(Selection(death_type))
-    rows = materialize(all_download_rows(deaths, death_type, STATE, hierarchy_of(by_main_cause), mart.states))
+    rows = _extract_rows(Mart(spark, data_dir), STATE, death_type, by_main_cause)
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/state_extracts", ["estado", "file_name"])
     return _listing(rows, "estado", "ano")
 
@@ -94,13 +92,21 @@ def export_municipal_files(
 
     An extract's name does not tell its state, so each state has its own folder to keep namesakes apart.
     """
-    deaths = Mart(spark, data_dir).facts_for(Selection(death_type)).where(F.col("ano") == year)
-    rows = materialize(all_download_rows(deaths, death_type, MUNICIPAL, hierarchy_of(by_main_cause)))
+    rows = _extract_rows(Mart(spark, data_dir), MUNICIPAL, death_type, by_main_cause, year)
     folder = f"{output_folder(spark, output_dir)}/municipal_extracts"
     _write_extracts(rows.withColumn("sigla_uf", F.col("uf")), folder, ["sigla_uf", "file_name"])
     return _listing(rows, "uf")
 
 
+def _extract_rows(mart: Mart, level: str, death_type: str, by_main_cause: bool, year: int | None = None) -> DataFrame:
+    """The rows of all extracts, of one year or all, computed once for both the files and their listing."""
+    hierarchy = hierarchy_of(by_main_cause)
+    facts = mart.facts_for(Selection(death_type), hierarchy)
+    wanted = facts if year is None else facts.where(F.col("ano") == year)
+    states = mart.states if level == STATE else None
+    return materialize(all_download_rows(wanted, death_type, level, hierarchy, states))
+
+
 def _write_extracts(rows: DataFrame, folder: str, extract_keys: Sequence[str]) -> None:
     write_csv(one_task_per_folder(rows, extract_keys), folder, sep=";", partition_by=extract_keys)
 

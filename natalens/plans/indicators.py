@@ -8,27 +8,39 @@ from natalens.plans.mart import Mart
 
 
 def mortality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute fetal, neonatal and infant mortality per thousand births for every municipality code and year."""
+    """Compute fetal, neonatal and infant mortality per thousand births for every municipality code and year.
+
+    The fetal rate is per thousand live births plus fetal deaths, the other two per thousand live births.
+    """
     mart = Mart(spark, data_dir)
     return rates.municipal_rates(mart.deaths(), mart.table("births"))
 
 
 def weight_race_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare neonatal mortality between races among babies of like weight, per state and year."""
+    """Compare neonatal mortality between races among babies of like weight, per state and year.
+
+    ``rate`` is per thousand births, and ``rate_ratio`` sets it against that of race 'Branca' in the same band.
+    """
     mart = Mart(spark, data_dir)
     return rates.neonatal_rates_by_race(mart.deaths(INFANT_SYSTEM), mart.table("births"))
 
 
 def smoothed_municipal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate municipal infant mortality so that a few deaths in a small place do not make it an outlier."""
+    """Estimate municipal infant mortality so that a few deaths in a small place do not make it an outlier.
+
+    ``smoothed_rate`` lies between the municipality's ``raw_rate`` and its state's, by ``own_weight``.
+    """
     mart = Mart(spark, data_dir)
     return rates.smoothed_infant_rates(mart.table("infant_deaths"), mart.table("births"))
 
 
 def leading_causes(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Rank the cause categories with the most deaths in every state, year and death type."""
+    """Rank the cause categories with the most deaths in every state, year and death type.
+
+    Ties go to the lesser code. ``porc_obitos`` is the category's percentage of all deaths in its group.
+    """
     mart = Mart(spark, data_dir)
-    return trends.top_categories(mart.placed_deaths(), mart.icd, top)
+    return trends.top_categories(mart.placed_deaths(), mart.icd_with(["causabas_categoria"]), top)
 
 
 def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +50,9 @@ def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cause_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each main cause's share over the closed years per state and type, and project it to the latest year."""
+    """Fit each main cause's share over the closed years per state and type, and project it to the latest year.
+
+    ``slope`` is in percentage points a year, and null for a state and type with deaths in only one year.
+    """
     deaths = Mart(spark, data_dir).placed_deaths().dropna(subset="racacor")
     return trends.share_trends(deaths, CLOSED_YEARS, PRELIMINARY_YEARS[-1])

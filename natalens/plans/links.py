@@ -10,7 +10,11 @@ from natalens.sources.tables import write_records
 
 
 def link_deaths_to_births(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each infant death's birth record by its number or, failing that, by exactly matching attributes."""
+    """Find each infant death's birth record by its number or, failing that, by exactly matching attributes.
+
+    The attributes are day of birth, sex, weight, mother's age and municipality. ``link`` is 'number', 'attributes',
+    'ambiguous' if several births match, or 'none'.
+    """
     registry = Registry(spark, data_dir)
     return linkage.link_to_births(registry.table("infant_deaths"), registry.table("births"))
 
@@ -33,21 +37,35 @@ def probabilistic_birth_linkage(
 
 
 def duplicate_death_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the infant certificate numbers issued for one death, which the facts count as several deaths."""
+    """Cluster the infant certificate numbers issued for one death, which the facts count as several deaths.
+
+    Numbers are linked if they share a birth number, or agree in both dates, municipality, sex, weight and mother's
+    age; links chain. ``cluster_id`` is the least number. Unlinked numbers are not listed.
+    """
     return linkage.duplicate_clusters(Registry(spark, data_dir).table("infant_deaths"))
 
 
 def cause_co_mentions(spark: SparkSession, data_dir: str, min_together: int = 5) -> DataFrame:
-    """Find causes that certificates name together; the facts keep only the one underlying cause."""
+    """Find causes that certificates name together; the facts keep only the one underlying cause.
+
+    ``lift`` is how many times more often two categories stand together than they would by chance.
+    """
     return networks.co_mentions(Registry(spark, data_dir).certificates(), min_together)
 
 
 def icd_group_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the nesting of ICD groups and count certificates in the inner groups that reports never show."""
+    """Rebuild the nesting of ICD groups and count certificates in the inner groups that reports never show.
+
+    ``held`` counts all certificates in a group's range, ``assigned`` those that the reports file under it.
+    """
     registry = Registry(spark, data_dir)
     return networks.group_tree(registry.table("icd_groups"), registry.certificates())
 
 
 def referral_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group municipalities around the hubs to which their patients are referred, judged by where residents die."""
+    """Group municipalities around the hubs to which their patients are referred, judged by where residents die.
+
+    ``next_codigo`` is where most of a municipality's residents die. Following it ends after ``hops`` steps in a
+    cycle, usually of one place, whose least code is the ``hub``.
+    """
     return networks.catchments(Registry(spark, data_dir).certificates())

@@ -1,5 +1,6 @@
 """The raw tables together with the dimensions and facts that jobs derive from them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from natalens.domain import NATIONAL
 from natalens.operators import dimensions
-from natalens.operators.facts import DEATH_KEYS, classify, with_icd_labels, with_place
-from natalens.operators.joins import computed_once
+from natalens.operators.dimensions import ICD_LABELS
+from natalens.operators.facts import DEATH_KEYS, classify, sum_deaths, with_icd_labels, with_place
+from natalens.operators.joins import computed_once, reads_little
 from natalens.operators.slices import latest_year
 from natalens.selection import Selection
 from natalens.sources.registry import Registry
@@ -25,8 +27,7 @@ class Mart(Registry):
 
     @cached_property
     def icd(self) -> DataFrame:
-        lists = map(self.table, ("icd_chapters", "icd_groups", "icd_categories"))
-        return computed_once(dimensions.icd_dimension(*lists))
+        return self.icd_with(ICD_LABELS)
 
     @cached_property
     def icd_full(self) -> DataFrame:
@@ -40,6 +41,12 @@ class Mart(Registry):
     def states(self) -> DataFrame:
         return computed_once(dimensions.state_dimension(self.table("state_lookup")))
 
+    def icd_with(self, labels: Collection[str]) -> DataFrame:
+        """The ICD dimension with the category's label and, if they are among these, the chapter's and the group's."""
+        chapters = self.table("icd_chapters") if "capitulo_cid10" in labels else None
+        groups = self.table("icd_groups") if "grupo_cid10" in labels else None
+        return computed_once(dimensions.icd_dimension(self.table("icd_categories"), chapters, groups))
+
     def deaths(self, *systems: str) -> DataFrame:
         """One classified row per death of the given systems, by default both."""
         return classify(self.certificates(*systems))
@@ -47,19 +54,19 @@ class Mart(Registry):
     def placed_deaths(self, *systems: str) -> DataFrame:
         """Stands in for the facts where ICD labels are not needed.
 
-        Deaths are left uncounted, with ``obitos`` = 1, so that a job shuffles only sums at its own coarser grain.
+        As long as places can be broadcast, deaths are left uncounted, with ``obitos`` = 1, so that a job shuffles
+        only sums at its own coarser grain.
         """
-        return with_place(self.deaths(*systems).select(*DEATH_KEYS, "obitos"), self.municipalities)
-
-    def labelled_deaths(self, *systems: str) -> DataFrame:
-        """``placed_deaths`` with ICD labels."""
-        return with_icd_labels(self.placed_deaths(*systems), self.icd)
+        deaths = self.deaths(*systems).select(*DEATH_KEYS, "obitos")
+        rows = deaths if reads_little(self.municipalities) else sum_deaths(deaths, *DEATH_KEYS)
+        return with_place(rows, self.municipalities)
 
-    def facts_for(self, selection: Selection, icd_labels: bool = True) -> DataFrame:
-        """The stored facts, or else the deaths of the one system that holds the selected type."""
+    def facts_for(self, selection: Selection, hierarchy: Collection[str] = ()) -> DataFrame:
+        """The stored facts, or else the selected type's ``placed_deaths`` with the ICD labels of the hierarchy."""
         if self.facts_dir:
             return self._stored_facts
-        return self.labelled_deaths(selection.system) if icd_labels else self.placed_deaths(selection.system)
+        deaths = self.placed_deaths(selection.system)
+        return with_icd_labels(deaths, self.icd_with(hierarchy)) if hierarchy else deaths
 
     def states_for(self, selection: Selection) -> DataFrame | None:
         return None if selection.level == NATIONAL else self.states

@@ -13,12 +13,18 @@ from natalens.sources.tables import write_records
 
 
 def redistribute_unknown_weight_race(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Estimate each type's yearly deaths by weight band and race as if every certificate gave both."""
+    """Estimate each type's yearly deaths by weight band and race as if every certificate gave both.
+
+    A death of unknown weight or race is split over the cells that it could be in, in proportion to their size.
+    """
     return redistribution.spread_unknown_weight_and_race(Mart(spark, data_dir).deaths(), iterations)
 
 
 def reassign_ill_defined_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many of each year's infant deaths without a real cause belong to each main cause."""
+    """Estimate how many of each year's infant deaths without a real cause belong to each main cause.
+
+    ``observed`` counts the deaths certified with the cause; ``reassigned`` is its estimated part of the others.
+    """
     return redistribution.reassign_ill_defined(Mart(spark, data_dir).deaths(INFANT_SYSTEM))
 
 

@@ -34,7 +34,10 @@ def build_icd_subcategory_dimension(
 
 
 def build_municipality_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the places named on birth records, in order of their code, as the CSV dataset ``municipalities``."""
+    """Store the places named on birth records, in order of their code, as the CSV dataset ``municipalities``.
+
+    Text compares exactly, so a code that is spelled in two ways has two rows.
+    """
     places = dimensions.municipality_dimension(Mart(spark, data_dir).table("births"))
     return store_csv(dimensions.in_code_order(places), f"{output_folder(spark, output_dir)}/municipalities")
 
@@ -50,21 +53,32 @@ def classify_infant_certificates(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def build_fetal_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count fetal deaths into facts and store them as the gzipped CSV dataset ``fetal_facts``."""
+    """Count fetal deaths into facts and store them as the gzipped CSV dataset ``fetal_facts``.
+
+    There is one row per place, year, cause category, weight band and race, with its deaths in ``obitos``. Unknown
+    places and causes stay, with null labels.
+    """
     folder = output_folder(spark, output_dir)
     _write_fact_files(spark, data_dir, folder, FETAL_SYSTEM)
     return read_fact_file(spark, folder, FETAL_SYSTEM)
 
 
 def build_infant_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count infant deaths into facts and store them as the gzipped CSV dataset ``infant_facts``."""
+    """Count infant deaths into facts and store them as the gzipped CSV dataset ``infant_facts``.
+
+    The rows are like those of the fetal facts, split into early, late and post-neonatal deaths.
+    """
     folder = output_folder(spark, output_dir)
     _write_fact_files(spark, data_dir, folder, INFANT_SYSTEM)
     return read_fact_file(spark, folder, INFANT_SYSTEM)
 
 
 def mortality_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build both fact files and load them into ``mortality_facts``, the one table that serves all reports."""
+    """Build both fact files and load them into ``mortality_facts``, the one table that serves all reports.
+
+    The table is Parquet in folders by year. ``peso_ordem`` and ``raca_ordem`` give the display order of weight
+    bands and races.
+    """
     folder = output_folder(spark, output_dir)
     _write_fact_files(spark, data_dir, folder, *SYSTEMS)
     return load_fact_files(spark, folder)

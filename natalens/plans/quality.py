@@ -28,12 +28,19 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetal_inclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count fetal certificates by which inclusion tests they pass, to show what the definition keeps and drops."""
+    """Count fetal certificates by which inclusion tests they pass, to show what the definition keeps and drops.
+
+    Per year and state, ``by_band``, ``by_weeks`` and ``by_weight`` are the three tests, null where the number is
+    missing, and ``kept`` is true if any of them is.
+    """
     return quality.inclusion_outcomes(Mart(spark, data_dir).table("fetal_deaths"))
 
 
 def municipality_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the municipality codes whose deaths the facts leave without a place or count several times."""
+    """List the municipality codes whose deaths the facts leave without a place or count several times.
+
+    ``matches`` counts the code's rows in the place dimension; ``extra_obitos`` is what they add to the facts.
+    """
     mart = Mart(spark, data_dir)
     return quality.place_mismatches(mart.deaths(), mart.municipalities)
 
@@ -46,7 +53,11 @@ def unlisted_cause_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each system's yearly count from certificates received to deaths that the national report can show."""
+    """Trace each system's yearly count from certificates received to deaths that the national report can show.
+
+    ``kept`` drops miscarriages, ``in_facts`` adds the deaths that several spellings of a place multiply, and
+    ``selectable`` drops those without a type, a listed race or a region.
+    """
     mart = Mart(spark, data_dir)
     return quality.reconcile(mart.certificates(), mart.municipalities)
 
@@ -57,5 +68,9 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nowcast_preliminary_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many certificates each month of the preliminary years will have once the late ones are in."""
+    """Estimate how many certificates each month of the preliminary years will have once the late ones are in.
+
+    ``completeness`` is the share of the closed years' certificates that had arrived within as many months as this
+    month has had, and ``expected`` is ``reported`` divided by it.
+    """
     return delays.nowcast(Mart(spark, data_dir).certificates())

@@ -70,7 +70,10 @@ def last_release(spark: SparkSession, folder: str) -> date | None:
 
 
 def compare_fact_releases(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
-    """Show which rows of the facts a refresh keeps, removes and adds, so that it can be checked before it is run."""
+    """Show which rows of the facts a refresh keeps, removes and adds, so that it can be checked before it is run.
+
+    Each distinct row is flagged ``in_old`` and ``in_new``, so a count that changes gives two rows.
+    """
     mart = Mart(spark, data_dir)
     before = facts.classify(mart.certificates().where(_is_preliminary()))
     compared = updates.compare_counts(before, _refreshed_deaths(mart, _released(mart, through)), facts.COUNT_KEYS)

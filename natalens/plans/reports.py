@@ -43,7 +43,8 @@ def report(
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
     hierarchy = slices.hierarchy_of(by_main_cause)
-    tree = trees.drill_down(mart.facts_for(selection), selection, hierarchy, mart.states_for(selection), terms)
+    facts = mart.facts_for(selection, hierarchy)
+    tree = trees.drill_down(facts, selection, hierarchy, mart.states_for(selection), terms)
     if require_rows:
         slices.require_rows(tree, selection)
     return tree if order is None else trees.in_reading_order(tree, hierarchy, order)
@@ -98,7 +99,10 @@ def main_cause_report_municipal(
 
 
 def icd_report_search(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Search the national fetal report for perinatal groups, races with 'ar' and regional sums that start with 1."""
+    """Search the national fetal report for perinatal groups, races with 'ar' and regional sums that start with 1.
+
+    The search applies to each region's sums before any subtotal, so the totals cover only what it keeps.
+    """
     terms = {"grupo_cid10": "(p", "racacor": "AR", "obitos": "1"}
     return report(spark, data_dir, Selection(FETAL, year), terms=terms)
 
@@ -126,7 +130,10 @@ def main_cause_reports_all_states(spark: SparkSession, data_dir: str, output_dir
 
 
 def subcategory_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill each year's infant deaths down to the full ICD code, which the facts cut to three characters."""
+    """Drill each year's infant deaths down to the full ICD code, which the facts cut to three characters.
+
+    A code that is not in the subcategory list counts under null labels at every level.
+    """
     mart = Mart(spark, data_dir)
     coded = mart.table("infant_deaths").groupBy(year_of("dtobito").alias("ano"), "causabas")
     labelled = lookup_join(coded.agg(F.count("*").alias("obitos")), mart.icd_full, ["causabas"])
@@ -146,5 +153,5 @@ def _store_state_reports(mart: Mart, hierarchy: Sequence[str], folder: str) -> D
     deaths = mart.placed_deaths().dropna(subset=[*within, "racacor"])
     leaves = under_each_choice(sum_deaths(deaths, *within, "causabas", "faixa_de_peso", "racacor"))
     placed = one_task_per_folder(leaves, folders).withColumn("grupo_principais", main_cause("causabas"))
-    labelled = with_cause_labels(with_icd_labels(placed, mart.icd))
+    labelled = with_cause_labels(with_icd_labels(placed, mart.icd_with(hierarchy)))
     return store_table(trees.subtotals(labelled, hierarchy, within), folder, folders, rebalance=False)

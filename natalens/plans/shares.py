@@ -19,8 +19,7 @@ def share_comparison(
     With ``facts_dir``, that stored fact table is read instead of the certificates.
     """
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
-    facts = mart.facts_for(selection, icd_labels=False)
-    return shares.compare_with_country(facts, selection, mart.states_for(selection))
+    return shares.compare_with_country(mart.facts_for(selection), selection, mart.states_for(selection))
 
 
 def share_comparison_state(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
@@ -45,18 +44,21 @@ def share_comparison_municipal(
 def share_comparison_all_municipalities(spark: SparkSession, data_dir: str, death_type: str = FETAL) -> DataFrame:
     """Set every municipality's yearly cause shares beside the country's, so that any chart is a lookup."""
     selection = Selection(death_type)
-    deaths = Mart(spark, data_dir).placed_deaths(selection.system)
+    deaths = Mart(spark, data_dir).facts_for(selection)
     return shares.compare_all_places(deaths, selection, ["uf", "municipio"])
 
 
 def share_comparison_all_states(spark: SparkSession, data_dir: str, death_type: str = NEONATAL) -> DataFrame:
     """Set every state's yearly cause shares beside the country's."""
     selection = Selection(death_type)
-    return shares.compare_all_places(Mart(spark, data_dir).placed_deaths(selection.system), selection, ["uf"])
+    return shares.compare_all_places(Mart(spark, data_dir).facts_for(selection), selection, ["uf"])
 
 
 def stacked_chart_series(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
-    """Give a state's fetal share comparison in the form that a chart of stacked yearly columns draws."""
+    """Give a state's fetal share comparison in the form that a chart of stacked yearly columns draws.
+
+    Rounded shares rarely add up to 100, so ``stacked_percent`` rescales them within each year.
+    """
     return shares.stacked_series(share_comparison_state(spark, data_dir, state))
 
 
@@ -64,7 +66,7 @@ def main_cause_history(spark: SparkSession, data_dir: str, state: str = FEATURED
     """Sum a state's early and late neonatal deaths of all years by main cause, category, weight band and race."""
     mart = Mart(spark, data_dir)
     selection = Selection(NEONATAL, level=STATE, state=state)
-    deaths = mart.labelled_deaths(selection.system)
+    deaths = mart.facts_for(selection, slices.MAIN_CAUSE_LEVELS)
     return slices.history_slice(deaths, selection, slices.MAIN_CAUSE_LEVELS, mart.states)
 
 
@@ -81,7 +83,11 @@ def yearly_cause_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def municipal_cause_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how unusual each municipality's mix of causes is, to point to places worth a closer look."""
+    """Measure how unusual each municipality's mix of causes is, to point to places worth a closer look.
+
+    Per municipality and death type, ``divergence`` runs from 0 (the country's mix) to 100, and ``excess_cause`` is
+    the cause whose share exceeds the country's by most, namely by ``excess_points``.
+    """
     deaths = _reportable_deaths(spark, data_dir).dropna(subset="tipo_do_obito")
     return shares.cause_divergence(deaths, ["uf", "municipio"])
 

@@ -40,7 +40,7 @@ def test_the_first_range_wins_and_a_category_without_one_stays(spark):
     chapters = frame(spark, SCHEMAS["icd_chapters"], [(1, "C00", "D48", "Capítulo II - [tumores]")])
     groups = frame(spark, SCHEMAS["icd_groups"], [(2, "C00", "C14", "estreito"), (1, "C00", "C97", "largo")])
     categories = frame(spark, SCHEMAS["icd_categories"], [("C10", "Seqüela"), ("D00", None), ("Z00", "x")])
-    assert rows_of(dimensions.icd_dimension(chapters, groups, categories)) == [
+    assert rows_of(dimensions.icd_dimension(categories, chapters, groups)) == [
         ("C10", " II - (tumores)", "(C00-C97) largo", "C10 Sequela"),
         ("D00", " II - (tumores)", None, None),
         ("Z00", None, None, "Z00 x"),
