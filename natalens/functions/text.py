@@ -15,13 +15,15 @@ _PLAIN_LETTERS = {
 
 # Replacements that lead from a name to snake case, in order. Python and Java read these patterns alike.
 _SNAKE_CASE_STEPS = (
-    ("[̀-ͯ'\"‘’“”]", ""),
+    ("[\u0300-\u036f'\"‘’“”]", ""),
     ("%", "_percent_"),
     ("#", "_number_"),
     ("(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+", "_"),
     ("^_|_$", ""),
     ("^(?![A-Za-z])", "x"),
 )
+# Most headers are a single word that needs none of these steps.
+_PLAIN_WORD = r"^ *([A-Z]+|[A-Z]?[a-z]+) *\z"
 
 
 def snake_case(name: Column | str) -> Column:
@@ -29,7 +31,7 @@ def snake_case(name: Column | str) -> Column:
     cleaned = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     for pattern, replacement in _SNAKE_CASE_STEPS:
         cleaned = F.regexp_replace(cleaned, pattern, replacement)
-    return F.lower(cleaned)
+    return F.lower(F.when(F.rlike(name, F.lit(_PLAIN_WORD)), F.trim(name)).otherwise(cleaned))
 
 
 def snake_case_name(name: str) -> str:

@@ -1,5 +1,8 @@
 """From death certificates to the fact table: deaths counted by place, year, type, cause, weight and race."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +29,8 @@ FILE_KEYS = {
 
 def classify_all(certificates: DataFrame) -> DataFrame:
     """Set the ``DEATH_KEYS`` of every certificate, ``obitos`` = 1, and ``kept`` if it counts as a death."""
-    parsed = certificates.withColumns({"causabas": icd_category("causabas"), "_grams": decimal_number("peso")})
-    tests = classifiers.fetal_inclusion_tests(F.col("gestacao"), decimal_number("semagestac"), F.col("_grams"))
-    system = F.col("sistema")
-    is_fetal = system == domain.FETAL_SYSTEM
-    included = classifiers.any_true(tests.values())
-    classes = {
-        "kept": F.when(is_fetal, included).otherwise(system == domain.INFANT_SYSTEM),
-        "ano": year_of("dtobito"),
-        "tipo_do_obito": F.when(is_fetal, domain.FETAL).otherwise(
-            classifiers.infant_death_type(decimal_number("idade"))
-        ),
-        "grupo_principais": classifiers.main_cause("causabas"),
-        "faixa_de_peso": classifiers.weight_band("_grams"),
-        "racacor": classifiers.race_label("racacor"),
-        "obitos": F.expr("1L"),
-    }
-    return parsed.withColumns(classes).drop("_grams")
+    parsed, classes = _classifying_columns(certificates.sparkSession.sparkContext)
+    return certificates.withColumns(parsed).withColumns(classes).drop("_grams")
 
 
 def classify(certificates: DataFrame) -> DataFrame:
@@ -106,6 +94,25 @@ def under_each_choice(counts: DataFrame) -> DataFrame:
     return counts.withColumn("tipo_do_obito", F.explode(choices))
 
 
+@lru_cache(maxsize=1)
+def _classifying_columns(_context: SparkContext) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Parsed fields, and the classes that follow from them. Kept per context: building them takes many JVM calls."""
+    parsed = {"causabas": icd_category("causabas"), "_grams": decimal_number("peso")}
+    tests = classifiers.fetal_inclusion_tests(F.col("gestacao"), decimal_number("semagestac"), F.col("_grams"))
+    infant_type = classifiers.infant_death_type(decimal_number("idade"))
+    system = F.col("sistema")
+    is_fetal = system == domain.FETAL_SYSTEM
+    return parsed, {
+        "kept": F.when(is_fetal, classifiers.any_true(tests.values())).otherwise(system == domain.INFANT_SYSTEM),
+        "ano": year_of("dtobito"),
+        "tipo_do_obito": F.when(is_fetal, domain.FETAL).otherwise(infant_type),
+        "grupo_principais": classifiers.main_cause("causabas"),
+        "faixa_de_peso": classifiers.weight_band("_grams"),
+        "racacor": classifiers.race_label("racacor"),
+        "obitos": F.expr("1L"),
+    }
+
+
 def _with_dimension(counts: DataFrame, dimension: DataFrame, key: str, nulls_match: bool) -> DataFrame:
     # A join that cannot broadcast reads its rows more than once.
     rows = counts if reads_little(dimension) else computed_once(counts)

@@ -1,6 +1,6 @@
 """Checks of the raw certificates, and audits of what the facts make of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalens import domain
@@ -118,6 +118,23 @@ def reconcile(certificates: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
+def overcount(certificates: DataFrame) -> DataFrame:
+    """Per death type and year, the deaths when every copy counts and when only each number's last receipt does.
+
+    Of versions received at the same instant, one that counts as a death wins, and then the later year and type.
+    """
+    number = ["sistema", "numerodo"]
+    outcome = ["kept", "ano", "tipo_do_obito"]
+    versions = classify_all(certificates).groupBy(*number, *outcome)
+    versions = versions.agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
+    newest_first = Window.partitionBy(*number).orderBy(*map(F.desc, ["received_at", *outcome]))
+    ranked = versions.withColumn("is_last", F.row_number().over(newest_first) == 1).where("kept")
+    counts = ranked.groupBy("tipo_do_obito", "ano").agg(
+        F.sum("copies").alias("obitos"), F.count_if("is_last").alias("distinct_obitos")
+    )
+    return counts.withColumn("excess_percent", percent(F.expr("obitos - distinct_obitos"), "distinct_obitos"))
+
+
 def _with_matches(counts: DataFrame, municipalities: DataFrame) -> DataFrame:
     matches = municipalities.groupBy("codmunres").agg(
         F.count("*").alias("matches"),

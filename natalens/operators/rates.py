@@ -44,6 +44,21 @@ def municipal_rates(deaths: DataFrame, births: DataFrame) -> DataFrame:
     )
 
 
+def perinatal_rates(deaths: DataFrame, births: DataFrame) -> DataFrame:
+    """Fetal and early neonatal deaths per thousand total births, per state, year and weight band."""
+    keys = ["state_code", "ano", "faixa_de_peso"]
+    death_type = F.col("tipo_do_obito")
+    perinatal = deaths.where(death_type.isin(domain.FETAL, domain.EARLY_NEONATAL))
+    events = stack([classify_births(births), perinatal]).withColumn("state_code", state_code("codmunres"))
+    groups = events.dropna(subset=keys).groupBy(*keys)
+    counts = groups.agg(
+        F.count("is_birth").alias("nascidos"),
+        F.count_if(death_type == domain.FETAL).alias("fetais"),
+        F.count_if(death_type == domain.EARLY_NEONATAL).alias("precoces"),
+    )
+    return counts.withColumn("rate", per_thousand(F.expr("fetais + precoces"), F.expr("nascidos + fetais")))
+
+
 def neonatal_rates_by_race(deaths: DataFrame, births: DataFrame, baseline_race: str = "Branca") -> DataFrame:
     """Neonatal mortality per state, year, weight band and race, and its ratio to that of the baseline race."""
     neonatal = deaths.where(F.col("tipo_do_obito").isin(*_NEONATAL_TYPES))

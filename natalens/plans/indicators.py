@@ -16,6 +16,15 @@ def mortality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.municipal_rates(mart.deaths(), mart.table("births"))
 
 
+def perinatal_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute deaths around birth per thousand births, live or not, for every state, year and weight band.
+
+    States differ in whether they record a brief life as a stillbirth; taking both together makes them comparable.
+    """
+    mart = Mart(spark, data_dir)
+    return rates.perinatal_rates(mart.deaths(), mart.table("births"))
+
+
 def weight_race_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare neonatal mortality between races among babies of like weight, per state and year.
 

@@ -62,6 +62,14 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(mart.certificates(), mart.municipalities)
 
 
+def resend_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much certificates that were sent more than once inflate each type's yearly deaths.
+
+    ``obitos`` counts every copy, as the facts do; ``distinct_obitos`` counts each number once, as last received.
+    """
+    return quality.overcount(Mart(spark, data_dir).certificates())
+
+
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the days from death to receipt per system, year and state, which shows when a year can be trusted."""
     return delays.delay_quantiles(Mart(spark, data_dir).certificates())

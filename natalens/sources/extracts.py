@@ -14,7 +14,7 @@ ACCEPTED_SCHEMA = "file_id bigint, line_no int, sistema string, ano int, " + ",
 UNCLOSED_QUOTE = "unclosed_quote"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
-_FIRST_LINE = r"^﻿?([^\n]*?)(?:\r?\n|\z)"
+_FIRST_LINE = r"^\ufeff?([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AFTER_SEMICOLON = r';((?:[^;"]++|"[^"]*+"?+)*+)'
 _ALL_QUOTES_CLOSED = r'^(?:[^"]++|"[^"]*+")*+\z'
 

@@ -122,9 +122,9 @@ def _update(rng: random.Random, update_id: int) -> dict:
 
 
 def _extracts(rng: random.Random) -> list[dict]:
-    headers = ['﻿"NUMERODO"; Peso ;GESTAÇÃO', "peso;PESO;idadeMae", '"a;b";;2 via', 'idade;"% ""ok""";causabas']
+    headers = ['\ufeff"NUMERODO"; Peso ;GESTAÇÃO', "peso;PESO;idadeMae", '"a;b";;2 via', 'idade;"% ""ok""";causabas']
     lines = ["1;2;3", '"1";"";" x "', '"a""b";"c;d";NA', "1;2", "1;2;3;4", '1;2;"3', "", " ", ";;", '"""";x;y']
-    contents = [None, "", "﻿", "\n1", headers[0], headers[1] + "\r\n", 'a;"b;c\n1;2']
+    contents = [None, "", "\ufeff", "\n1", headers[0], headers[1] + "\r\n", 'a;"b;c\n1;2']
     contents += [rng.choice(["\n", "\r\n"]).join([rng.choice(headers), *rng.choices(lines, k=8)]) for _ in range(30)]
     return [
         {

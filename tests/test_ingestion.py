@@ -10,7 +10,7 @@ def delivery(file_id: int, year: int, content: str, system: str = "SIM-DOFET") -
 
 
 def test_fields_are_found_by_header_and_bad_lines_are_quarantined(spark, tmp_path):
-    content = '﻿ Peso ;"obs";NUMERODO;PESO\r\n 500 ;"a;""b""";"1";9\r\n\r\n"";x;2;9\r\n1;2\r\n1;2;3;"4\r\n'
+    content = '\ufeff Peso ;"obs";NUMERODO;PESO\r\n 500 ;"a;""b""";"1";9\r\n\r\n"";x;2;9\r\n1;2\r\n1;2;3;"4\r\n'
     raw = write_registry(tmp_path / "raw", landed_extracts=[delivery(7, 2020, content)])
 
     accepted = ingestion.ingest_death_extracts(spark, raw, str(tmp_path))

@@ -53,7 +53,7 @@ def test_csv_whose_header_contradicts_the_schema_is_refused(spark, tmp_path):
 
 def test_code_list_is_numbered_in_line_order(spark, tmp_path):
     path = tmp_path / "groups.csv"
-    path.write_text('﻿CATINIC;CATFIM;DESCRICAO\r\nU04;U99;"Tipo ""a""; b"\r\nA00;A09; x \r\n', encoding="utf-8")
+    path.write_text('\ufeffCATINIC;CATFIM;DESCRICAO\r\nU04;U99;"Tipo ""a""; b"\r\nA00;A09; x \r\n', encoding="utf-8")
     assert rows_of(delimited.read_code_list(spark, str(path)).select("ord", "catinic", "catfim", "descricao")) == [
         (1, "U04", "U99", 'Tipo "a"; b'),
         (2, "A00", "A09", " x "),
@@ -134,6 +134,13 @@ def test_scratch_folders_lie_in_the_clusters_shared_folder():
     assert scratch.new_folder(cluster, "x").startswith("hdfs:///shared/natalens-x-")
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    laptop, chosen = session_like("local[2]", {}), [None]
+    laptop.sparkContext.setCheckpointDir, laptop.sparkContext.getCheckpointDir = chosen.append, lambda: chosen[-1]
+    folders = [scratch.new_folder(laptop, "x") for _ in range(2)]
+    assert {str(Path(folder).parent) for folder in folders} == {chosen[1]}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
