@@ -18,7 +18,7 @@ from natalens.sources.registry import Registry
 
 @dataclass(frozen=True)
 class Mart(Registry):
-    """Derives what a job needs on the fly; each dimension is computed at most once per instance.
+    """Derives what a job needs on the fly; a dimension of large inputs is written down once and then reused.
 
     ``facts_dir`` names a stored fact table, from which selections are then answered instead.
     """
