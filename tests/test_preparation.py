@@ -1,4 +1,5 @@
 import csv
+import gzip
 import shutil
 from pathlib import Path
 
@@ -93,6 +94,23 @@ def test_combined_facts_align_by_name_and_drop_undeclared_levels(spark):
     ]
 
 
+def test_fact_files_that_other_tools_wrote_can_be_loaded(spark, tmp_path):
+    for system, dataset in preparation.FACT_FILES.items():
+        keys = facts.FILE_KEYS[system]
+        values = {"codigo": "110001", "ano": "2020", "grupo_principais": f'"{system}"', "capitulo_cid10": '" I - a, b"'}
+        lines = [[*(f'"{key}"' for key in keys), '"obitos"'], [*(values.get(key, "NA") for key in keys), "3"]]
+        (tmp_path / dataset).mkdir()
+        with gzip.open(tmp_path / dataset / "published.csv.gz", "wt", encoding="utf-8", newline="") as file:
+            file.writelines(",".join(line) + "\r\n" for line in lines)
+
+    loaded = preparation.load_fact_files(spark, str(tmp_path))
+
+    assert rows_of(loaded.select("grupo_principais", "codigo", "ano", "capitulo_cid10", "uf", "obitos")) == [
+        ("SIM-DOFET", "110001", 2020, " I - a, b", None, 3),
+        ("SIM-DOINF", "110001", 2020, " I - a, b", None, 3),
+    ]
+
+
 @pytest.mark.parametrize(("table", "column"), [("infant_deaths", "idade"), ("icd_subcategories", "descricao")])
 def test_rebuild_writes_nothing_if_an_input_lacks_a_column(spark, editable_dir, tmp_path, table, column):
     rewrite(editable_dir, table, lambda rows: rows.drop_columns(column))

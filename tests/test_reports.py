@@ -8,6 +8,7 @@ from natalens.operators import shares, trees
 from natalens.operators.facts import FACT_KEYS
 from natalens.operators.slices import ICD_LEVELS, NoRecordsError
 from natalens.plans.preparation import mortality_facts
+from natalens.plans.releases import monthly_refresh
 from natalens.plans.reports import report
 from natalens.plans.shares import share_comparison
 from tests.support import assert_matches_sql, configured, frame, plan_of, rows_of
@@ -113,6 +114,13 @@ def test_stored_facts_give_the_same_answers(spark, odd_dir, facts_dir):
     assert_matches_sql(compared, "share_comparison_state", odd_dir)
 
 
+def test_refreshed_facts_can_serve_reports(spark, odd_dir, tmp_path):
+    monthly_refresh(spark, odd_dir, str(tmp_path))
+    closed_year = Selection("Neonatais", 2023, "Estadual", "São Tervino")
+    tree = report(spark, odd_dir, closed_year, facts_dir=str(tmp_path / "current_facts"))
+    assert_matches_sql(tree, "icd_report_state", odd_dir)
+
+
 def test_a_report_reads_one_year_of_the_stored_facts(spark, odd_dir, facts_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(report(spark, odd_dir, Selection(year=2023), facts_dir=facts_dir))

@@ -63,6 +63,22 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch,
         assert rejected.count() == result.groupBy().sum("rejected").first()[0]
 
 
+@pytest.mark.parametrize(
+    "job", [counts.stream_intake_windows, records.stream_latest_updates], ids=lambda job: job.__name__
+)
+def test_many_batches_are_folded_into_few_folders(spark, tmp_path, job):
+    [table] = STREAMED_TABLES[job]
+    raw, rows = str(tmp_path / "raw"), odd_tables()[table]
+    for ninth in range(9):
+        add_file(raw, table, rows[ninth::9])
+
+    result = job(spark, raw, str(tmp_path / "out"), files_per_batch=1)
+
+    assert_matches_sql(result, job.__name__, raw)
+    assert sorted(path.name for path in tmp_path.glob("out/*/table/*")) == ["000000-000007", "000008-000008"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_run_without_new_files_returns_the_stored_table(spark, odd_dir, tmp_path):
     records.stream_latest_updates(spark, odd_dir, str(tmp_path))
     assert_matches_sql(records.stream_latest_updates(spark, odd_dir, str(tmp_path)), "stream_latest_updates", odd_dir)
