@@ -6,11 +6,15 @@ They outlive any executor, so a lost machine never restarts a long computation f
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from natalens.sources import files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
@@ -24,11 +28,33 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a table that lasts until the application ends, cutting their lineage."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    file_system, location = files.locate(spark, folder)
+    folder = new_folder(rows.sparkSession, "table")
+    table = _write(rows, folder)
+    file_system, location = files.locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
+    return table
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a bulky table that nothing reads after the ``with`` block."""
+    folder = new_folder(rows.sparkSession, "table")
+    try:
+        yield _write(rows, folder)
+    finally:
+        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table, and have Spark free the shuffles behind it now rather than at some later garbage collection."""
+    spark = rows.sparkSession
+    setting = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
