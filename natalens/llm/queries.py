@@ -6,11 +6,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalens.llm import bpe, chat, credentials, exact_dedup, mixing
+from natalens.llm import bpe, chat, credentials, exact_dedup, jaccard, language, mixing, repeats, spotsigs, toxicity
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_TOXICITY_TEST_FOLD = (2, 4)
+_LANGUAGE_TEST_FOLD = (1, 3)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -67,6 +70,61 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, data_dir), SOURCE_WEIGHTS).documents
 
 
+def edit_likeness(versions: DataFrame) -> DataFrame:
+    """Fingerprint each row's ``text``, and say how alike its ``edited`` version and an unrelated ``next_text`` are."""
+    fingerprint = spotsigs.SpotSigs().fingerprint
+    fingerprinted = versions.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+        fingerprint("text").alias("fingerprint"),
+        fingerprint("edited").alias("edited_fingerprint"),
+        fingerprint("next_text").alias("next_fingerprint"),
+    )
+    near = {f"near_{other}": spotsigs.likeness("fingerprint", f"{other}_fingerprint") for other in ("edited", "next")}
+    return fingerprinted.withColumns(near).drop("next_fingerprint")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, by 5-word shingles and a similarity of 0.8, and its number of links."""
+    return jaccard.near_duplicate_classes(read_table(spark, data_dir)).drop("kept", "content_hash")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of three quarters of them; the rest are ``held_out``."""
+    scored = toxicity.classify(read_table(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(*_TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(*_TOXICITY_TEST_FOLD))
+    return toxicity.fit(read_table(spark, data_dir), labels)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of them; the rest are marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(*_LANGUAGE_TEST_FOLD)
+    profiles = language.fit_profiles(docs.where(~held_out))
+    return profiles.identify(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 or more bytes of an earlier one, and a digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.remove_repeats(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, and the one of them that stays."""
     return exact_dedup.duplicate_groups(read_table(spark, data_dir)).drop("content_hash")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of a row's id puts it in this fold. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

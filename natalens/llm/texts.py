@@ -55,6 +55,9 @@ class Texts:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.raw)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def lower(self) -> "Texts":
+        return Texts.of(pc.utf8_lower(self.to_arrow().view(pa.large_string())))
+
     def lower_ascii(self) -> "Texts":
         return Texts(self.raw.lower(), self.bounds)
 
