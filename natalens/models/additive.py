@@ -21,13 +21,8 @@ from natalens.sources.tables import write_records
 _INTERCEPT = "(intercept)"
 _SCHEMA = "factor string, effects array<double>"
 
-# The ridge penalty keeps the effects of rare levels near zero, and the equations solvable at any size.
+# A prior worth two records keeps the effects of rare levels near zero, and the equations solvable.
 _PENALTY_IN_ROWS = 2
-_LEAST_PENALTY = 1e-5
-
-# A combination of levels has limited say in the fit, so that a record sent over and over cannot bend the model.
-_MAX_CELL_SHARE = 1e-4
-_FULLY_COUNTED_ROWS = 100.0
 
 
 class Factor(NamedTuple):
@@ -58,7 +53,7 @@ class AdditiveModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, factors: Mapping[str, Factor], target: Column, family: str) -> Self:
-        """Fit a 'binomial' or 'gaussian' model of the target; without rows, every score is zero."""
+        """Fit a 'binomial' or 'gaussian' model in which every row counts once; without rows, every score is zero."""
         levels = [
             factor.level.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": factor.size}})
             for name, factor in factors.items()
@@ -69,15 +64,13 @@ class AdditiveModel:
         if not total:
             return cls(0.0, {})
 
-        weight = F.least("n", F.lit(max(_MAX_CELL_SHARE * total, _FULLY_COUNTED_ROWS)))
-        penalty = max(_PENALTY_IN_ROWS / total, _LEAST_PENALTY)
         encoded = [f"{name}_levels" for name in factors]
         stages = [
             OneHotEncoder(inputCols=list(factors), outputCols=encoded, dropLast=False),
             VectorAssembler(inputCols=encoded, outputCol="features"),
-            GeneralizedLinearRegression(family=family, weightCol="n", regParam=penalty, tol=1e-2),
+            GeneralizedLinearRegression(family=family, weightCol="n", regParam=_PENALTY_IN_ROWS / total),
         ]
-        fitted = Pipeline(stages=stages).fit(cells.withColumn("n", weight)).stages[-1]
+        fitted = Pipeline(stages=stages).fit(cells).stages[-1]
         coefficients = iter(fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {name: list(islice(coefficients, f.size)) for name, f in factors.items()})
 
