@@ -1,7 +1,8 @@
 """DuckDB SQL that states, independently of Spark, what a job should return from the raw tables.
 
 Each statement is a ``<name>.sql`` file in the ``sql`` folder beside its job, and reads the raw tables as views.
-``${other}`` in a file stands for the text of ``other.sql`` in parentheses.
+``${other}`` in a file stands for the text of ``other.sql`` in parentheses, and ``${other part=another}`` for
+that text with ``another`` wherever it includes ``part``.
 """
 
 import re
@@ -14,6 +15,11 @@ def has_statement(name: str) -> bool:
     return name in _FILES
 
 
-def statement(name: str) -> str:
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda included: f"({statement(included[1])})", text)
+def statement(name: str, **substitutes: str) -> str:
+    def included(mention: re.Match) -> str:
+        other, part, another = mention.groups()
+        if other in substitutes:
+            return f"({statement(substitutes[other])})"
+        return f"({statement(other, **substitutes, **({part: another} if part else {}))})"
+
+    return re.sub(r"\$\{(\w+)(?: (\w+)=(\w+))?\}", included, _FILES[name].read_text(encoding="utf-8"))

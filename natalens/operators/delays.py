@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalens import domain
 from natalens.functions.fields import calendar_day, state_code, utc_day
 
 
@@ -32,7 +31,7 @@ def delay_quantiles(certificates: DataFrame) -> DataFrame:
     )
 
 
-def nowcast(certificates: DataFrame) -> DataFrame:
+def nowcast(certificates: DataFrame, closed_years: range, preliminary_years: range) -> DataFrame:
     """Each preliminary month's certificates, scaled up by the share that had arrived as soon in closed years."""
     months = certificates.groupBy(
         "sistema",
@@ -44,7 +43,7 @@ def nowcast(certificates: DataFrame) -> DataFrame:
     system = Window.partitionBy("sistema")
     timed = months.withColumn("now", F.max("received").over(system)).where("received >= died")
     timed = timed.withColumn("ano", F.expr("int(died div 12)"))
-    is_closed = F.col("ano").isin(*domain.CLOSED_YEARS)
+    is_closed = F.col("ano").isin(*closed_years)
 
     # Closed months stand at their lag and open ones at their age, so one running sum gives the completeness.
     elapsed = F.when(is_closed, F.col("received")).otherwise(F.col("now")) - F.col("died")
@@ -52,7 +51,7 @@ def nowcast(certificates: DataFrame) -> DataFrame:
     completeness = F.try_divide(closed.over(system.orderBy(elapsed)), closed.over(system))
     return (
         timed.withColumn("completeness", completeness)
-        .where(F.col("ano").isin(*domain.PRELIMINARY_YEARS))
+        .where(F.col("ano").isin(*preliminary_years))
         .groupBy("sistema", "ano", F.expr("died % 12 + 1").alias("mes"))
         .agg(F.sum("n").alias("reported"), F.max("completeness").alias("completeness"))
         .withColumn("expected", F.try_divide("reported", "completeness"))

@@ -1,5 +1,6 @@
 """The rows and names of the extracts that users download."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,13 @@ def extract_name(selection: Selection) -> str:
     return _EXTRACT_NAME % (selection.death_type.lower(), snake_case_name(selection.place_name), selection.year)
 
 
+def extract_path(selection: Selection, by_main_cause: bool) -> str:
+    """A relative folder that no other hierarchy or place shares. Punctuation in a place name is written as its code."""
+    places = (name for name in (selection.state, selection.municipality) if name)
+    escaped = (re.sub(r"[^\w ]", lambda mark: f"-{ord(mark[0]):x}-", name) for name in places)
+    return "/".join(["main_cause_downloads" if by_main_cause else "icd_downloads", *escaped, extract_name(selection)])
+
+
 def download_rows(fact_slice: DataFrame, death_type: str) -> DataFrame:
     """A slice as it is published: causes by label and the type as chosen.
 

@@ -1,5 +1,6 @@
 """From death certificates to the fact table: deaths counted by place, year, type, cause, weight and race."""
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -27,6 +28,10 @@ FILE_KEYS = {
 }
 
 
+def fact_schema(keys: Sequence[str] = FACT_KEYS) -> str:
+    return ", ".join([*(f"{key} {'int' if key == 'ano' else 'string'}" for key in keys), "obitos bigint"])
+
+
 def classify_all(certificates: DataFrame) -> DataFrame:
     """Set the ``DEATH_KEYS`` of every certificate, ``obitos`` = 1, and ``kept`` if it counts as a death."""
     parsed, classes = _classifying_columns(certificates.sparkSession.sparkContext)

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -46,6 +47,7 @@ def split_join(
 
     Rows with ordinary keys are shuffled. Rows with hot keys, null included, stay where they are and meet
     a broadcast of just their part of the lookup; should even that be large, Spark's skew join takes over.
+    Both parts read the lookup, so one that takes a shuffle to compute is written down first.
     """
     hot_keys = _hot_keys(rows, keys)
     if hot_keys.isEmpty():
@@ -54,6 +56,7 @@ def split_join(
     def part(side: DataFrame, hot: bool) -> DataFrame:
         return _join(side, F.broadcast(hot_keys), keys, "left_semi" if hot else "left_anti", nulls_match=True)
 
+    lookup = materialize(lookup) if _shuffles(lookup) else lookup
     hot_lookup = materialize(part(lookup, hot=True))
     if _bytes_read(hot_lookup) <= _MAX_HOT_LOOKUP_BYTES:
         hot_lookup = F.broadcast(hot_lookup)
@@ -81,6 +84,10 @@ def _bytes_read(rows: DataFrame) -> int:
     return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
 
 
+def _shuffles(rows: DataFrame) -> bool:
+    return bool(re.search(r"\b(Aggregate|Join|Window) ", rows._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill over a quarter of a shuffle partition, so fewer than four per partition.
 

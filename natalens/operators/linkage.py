@@ -16,19 +16,26 @@ _BIRTH_ATTRIBUTES = ("dtnasc", "sexo", "peso", "idademae", "codmunres")
 _SAME_DEATH_KEYS = (("numerodn",), ("dtobito", *_BIRTH_ATTRIBUTES))
 
 
-def link_to_births(infant: DataFrame, births: DataFrame) -> DataFrame:
-    """Each death's birth number and how it was found: 'number', 'attributes', 'ambiguous' or 'none'."""
-    deaths = infant.select("numerodo", "numerodn", *_BIRTH_ATTRIBUTES)
+def link_to_births(infant: DataFrame, births: DataFrame, keep: Sequence[str] = ("numerodo",)) -> DataFrame:
+    """Each death's ``keep`` columns, its birth number, and the ``link``: 'number', 'attributes', 'ambiguous' or 'none'.
+
+    Births are read twice, for their numbers and for their attributes. Only deaths with a number enter the first
+    join, and only those that it leaves unlinked the second.
+    """
+    deaths = infant.select(*keep, "numerodn", *_BIRTH_ATTRIBUTES)
     registered = births.selectExpr("numerodn", "true AS registered").distinct()
+    numbered = computed_once(lookup_join(deaths.where("numerodn IS NOT NULL"), registered, ["numerodn"]))
+    by_number = numbered.where("registered").selectExpr(*keep, "numerodn AS birth_numerodn", "'number' AS link")
+
+    unlinked = stack([deaths.where("numerodn IS NULL"), numbered.where("registered IS NULL")])
     described = births.withColumnRenamed("res_codigo_adotado", "codmunres")
     lookalikes = _number_span(described, _BIRTH_ATTRIBUTES, "numerodn")
-    looked_up = computed_once(lookup_join(deaths, registered, ["numerodn"]))
-    return lookup_join(looked_up, lookalikes, _BIRTH_ATTRIBUTES).selectExpr(
-        "numerodo",
-        "CASE WHEN registered THEN numerodn WHEN first = last THEN first END AS birth_numerodn",
-        """CASE WHEN registered THEN 'number' WHEN first = last THEN 'attributes'
-            WHEN first < last THEN 'ambiguous' ELSE 'none' END AS link""",
+    by_attributes = lookup_join(unlinked, lookalikes, _BIRTH_ATTRIBUTES).selectExpr(
+        *keep,
+        "CASE WHEN first = last THEN first END AS birth_numerodn",
+        "CASE WHEN first = last THEN 'attributes' WHEN first < last THEN 'ambiguous' ELSE 'none' END AS link",
     )
+    return by_number.unionByName(by_attributes)
 
 
 def duplicate_clusters(infant: DataFrame) -> DataFrame:

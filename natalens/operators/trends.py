@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalens import domain
 from natalens.functions.ratios import percent
 from natalens.operators.facts import sum_deaths, with_icd_labels
 from natalens.operators.shares import yearly_cells
@@ -24,7 +23,7 @@ def top_categories(counts: DataFrame, icd: DataFrame, top: int) -> DataFrame:
     return labelled.select(*keys, "rank_no", "causabas", "causabas_categoria", "obitos", "porc_obitos")
 
 
-def year_over_year(counts: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def year_over_year(counts: DataFrame, first_year: int, last_closed_year: int, last_year: int) -> DataFrame:
     """Each main cause's deaths in every year of the period, zeros included, against the year before."""
     in_period = counts.dropna(subset=list(_SERIES)).where(F.col("ano").between(first_year, last_year))
     by_year = F.map_from_entries(F.collect_list(F.struct("ano", "obitos"))).alias("by_year")
@@ -42,7 +41,7 @@ def year_over_year(counts: DataFrame, first_year: int, last_year: int) -> DataFr
         "obitos",
         change.alias("change"),
         percent(change, "before").alias("change_percent"),
-        F.col("ano").isin(*domain.PRELIMINARY_YEARS).alias("preliminary"),
+        (F.col("ano") > last_closed_year).alias("preliminary"),
     )
 
 

@@ -79,6 +79,17 @@ def compare_counts(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return rows.selectExpr(*keys, "obitos", "obitos <=> old AS in_old", "obitos <=> new AS in_new")
 
 
+def withheld_revisions(stored: DataFrame, recounted: DataFrame, closed_year: int) -> DataFrame:
+    """The stored deaths per year, state, type and main cause, and how far a recount of the closed years exceeds them."""
+    keys = ["ano", "uf", "tipo_do_obito", "grupo_principais"]
+    year = F.col("ano")
+    status = F.when(year > closed_year, "preliminary").when(year == closed_year, "newly closed").otherwise("closed")
+    sides = stack([stored.select(*keys, "obitos"), recounted.selectExpr(*keys, "obitos AS recounted")])
+    groups = sides.fillna(0, ["obitos", "recounted"]).groupBy(*keys, status.alias("status"))
+    withheld = F.when(year > closed_year, 0).otherwise(F.col("recounted") - F.col("obitos"))
+    return groups.agg(F.sum("obitos").alias("obitos"), F.sum(withheld).alias("withheld"))
+
+
 def _versions_by_release(updates: DataFrame) -> DataFrame:
     """Per certificate and release that touches it, the winning change after (``current``) and before it."""
     rows = (F.col("acao") != _EXCLUDE).cast("int").alias("rows")

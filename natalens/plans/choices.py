@@ -1,4 +1,7 @@
-"""Jobs that fill the menus of a front end and tell it which selections have data."""
+"""Jobs that fill the menus of a front end and tell it which selections have data.
+
+Given ``facts_dir``, a job reads that stored fact table instead of the certificates and births.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,26 +15,28 @@ def state_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.state_names(Mart(spark, data_dir).states)
 
 
-def municipality_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_choices(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """List each state's municipalities that have a death of any type or year, in alphabetical order."""
-    mart = Mart(spark, data_dir)
+    mart = Mart(spark, data_dir, facts_dir=facts_dir)
     return choices.municipality_names(mart.placed_deaths(), mart.states)
 
 
-def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_bounds(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Give the first and last year with a death; reports default to the last."""
-    return slices.year_bounds(Mart(spark, data_dir).deaths())
+    return slices.year_bounds(Mart(spark, data_dir, facts_dir=facts_dir).dated_deaths())
 
 
-def selection_availability(spark: SparkSession, data_dir: str, year: int = PRELIMINARY_YEARS[-1]) -> DataFrame:
+def selection_availability(
+    spark: SparkSession, data_dir: str, year: int = PRELIMINARY_YEARS[-1], facts_dir: str | None = None
+) -> DataFrame:
     """Tell which municipalities and death types have a report for the year, and what to show for the others."""
-    return choices.availability(Mart(spark, data_dir).placed_deaths(), year)
+    return choices.availability(Mart(spark, data_dir, facts_dir=facts_dir).placed_deaths(), year)
 
 
-def selection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_totals(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Precompute the footer total of the reports for every place, year, death type, weight band and race.
 
     ``nivel`` is the place level. A band or race of 'Todas' sums over all of them; combinations without deaths have
     no row.
     """
-    return choices.all_totals(Mart(spark, data_dir).placed_deaths())
+    return choices.all_totals(Mart(spark, data_dir, facts_dir=facts_dir).placed_deaths())

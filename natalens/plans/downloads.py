@@ -1,4 +1,7 @@
-"""Jobs that write the rows behind the reports as semicolon-separated extracts."""
+"""Jobs that write the rows behind the reports as semicolon-separated extracts.
+
+Given ``facts_dir``, a job reads that stored fact table instead of the certificates and births.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.domain import FETAL, MUNICIPAL, NATIONAL, NEONATAL, POST_NEONATAL, STATE
-from natalens.operators.downloads import all_download_rows, download_rows, extract_name
+from natalens.operators.downloads import all_download_rows, download_rows, extract_path
 from natalens.operators.slices import hierarchy_of, year_slice
 from natalens.plans.featured import FEATURED_MUNICIPALITY, FEATURED_STATE
 from natalens.plans.mart import Mart
@@ -26,19 +29,22 @@ def download(
 ) -> DataFrame:
     """Write the rows behind any ICD or main-cause report to a folder named after its type, place and year.
 
-    With ``facts_dir``, that stored fact table is read instead of the certificates.
+    The name tells neither hierarchy nor state, so it lies under ``icd_downloads`` or ``main_cause_downloads``,
+    and there under its state and municipality.
     """
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
     hierarchy = hierarchy_of(by_main_cause)
     rows = year_slice(mart.facts_for(selection, hierarchy), selection, hierarchy, mart.states_for(selection))
-    folder = f"{output_folder(spark, output_dir)}/{extract_name(selection)}"
+    folder = f"{output_folder(spark, output_dir)}/{extract_path(selection, by_main_cause)}"
     return store_csv(download_rows(rows, selection.death_type), folder, sep=";")
 
 
-def icd_download(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023) -> DataFrame:
+def icd_download(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023, facts_dir: str | None = None
+) -> DataFrame:
     """Write the country's neonatal deaths of a year by region and ICD hierarchy."""
-    return download(spark, data_dir, Selection(NEONATAL, year), output_dir=output_dir)
+    return download(spark, data_dir, Selection(NEONATAL, year), output_dir=output_dir, facts_dir=facts_dir)
 
 
 def main_cause_download(
@@ -48,10 +54,11 @@ def main_cause_download(
     state: str = FEATURED_STATE,
     municipality: str = FEATURED_MUNICIPALITY,
     year: int = 2023,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Write a municipality's fetal deaths of a year by labelled main cause."""
     selection = Selection(FETAL, year, MUNICIPAL, state, municipality)
-    return download(spark, data_dir, selection, by_main_cause=True, output_dir=output_dir)
+    return download(spark, data_dir, selection, by_main_cause=True, output_dir=output_dir, facts_dir=facts_dir)
 
 
 def export_national_files(
@@ -60,9 +67,10 @@ def export_national_files(
     output_dir: str | None = None,
     death_type: str = POST_NEONATAL,
     by_main_cause: bool = True,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Replace ``national_extracts`` with the country's download of every year, and list the extracts."""
-    rows = _extract_rows(Mart(spark, data_dir), NATIONAL, death_type, by_main_cause)
+    rows = _extract_rows(Mart(spark, data_dir, facts_dir=facts_dir), NATIONAL, death_type, by_main_cause)
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/national_extracts", ["file_name"])
     return _listing(rows, "ano")
 
@@ -73,9 +81,10 @@ def export_state_files(
     output_dir: str | None = None,
     death_type: str = NEONATAL,
     by_main_cause: bool = False,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Replace ``state_extracts`` with the download of every state and year, and list the extracts."""
-    rows = _extract_rows(Mart(spark, data_dir), STATE, death_type, by_main_cause)
+    rows = _extract_rows(Mart(spark, data_dir, facts_dir=facts_dir), STATE, death_type, by_main_cause)
     _write_extracts(rows, f"{output_folder(spark, output_dir)}/state_extracts", ["estado", "file_name"])
     return _listing(rows, "estado", "ano")
 
@@ -87,12 +96,13 @@ def export_municipal_files(
     death_type: str = FETAL,
     by_main_cause: bool = True,
     year: int = 2025,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Replace ``municipal_extracts`` with one year's download of every municipality, and list the extracts.
 
     An extract's name does not tell its state, so each state has its own folder to keep namesakes apart.
     """
-    rows = _extract_rows(Mart(spark, data_dir), MUNICIPAL, death_type, by_main_cause, year)
+    rows = _extract_rows(Mart(spark, data_dir, facts_dir=facts_dir), MUNICIPAL, death_type, by_main_cause, year)
     folder = f"{output_folder(spark, output_dir)}/municipal_extracts"
     _write_extracts(rows.withColumn("sigla_uf", F.col("uf")), folder, ["sigla_uf", "file_name"])
     return _listing(rows, "uf")

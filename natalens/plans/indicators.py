@@ -1,9 +1,14 @@
-"""Jobs that compute public-health indicators: mortality rates, leading causes and trends."""
+"""Jobs that compute public-health indicators: mortality rates, leading causes and trends.
+
+Given ``facts_dir``, a job reads that stored fact table instead of the certificates and births.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from natalens.domain import CLOSED_YEARS, INFANT_SYSTEM, PRELIMINARY_YEARS
-from natalens.operators import rates, trends
+from natalens.operators import rates, survival, trends
 from natalens.plans.mart import Mart
 
 
@@ -43,25 +48,51 @@ def smoothed_municipal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.smoothed_infant_rates(mart.table("infant_deaths"), mart.table("births"))
 
 
-def leading_causes(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def birth_cohort_survival(
+    spark: SparkSession, data_dir: str, follow_up_end: date = date(PRELIMINARY_YEARS[-1], 12, 31)
+) -> DataFrame:
+    """Estimate the share of babies alive after each day of their first year, per year of birth and weight band.
+
+    A baby whose first year is unfinished at ``follow_up_end`` is ``at_risk`` only for the days that it was followed,
+    so the latest cohort can be compared with earlier ones.
+    """
+    mart = Mart(spark, data_dir)
+    return survival.daily_survival(mart.table("births"), mart.table("infant_deaths"), follow_up_end)
+
+
+def leading_causes(spark: SparkSession, data_dir: str, top: int = 5, facts_dir: str | None = None) -> DataFrame:
     """Rank the cause categories with the most deaths in every state, year and death type.
 
     Ties go to the lesser code. ``porc_obitos`` is the category's percentage of all deaths in its group.
     """
-    mart = Mart(spark, data_dir)
+    mart = Mart(spark, data_dir, facts_dir=facts_dir)
     return trends.top_categories(mart.placed_deaths(), mart.icd_with(["causabas_categoria"]), top)
 
 
-def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_change(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = CLOSED_YEARS[0],
+    last_closed_year: int = CLOSED_YEARS[-1],
+    last_year: int = PRELIMINARY_YEARS[-1],
+    facts_dir: str | None = None,
+) -> DataFrame:
     """Show how each main cause's deaths moved from year to year per state and type, flagging preliminary years."""
-    deaths = Mart(spark, data_dir).placed_deaths()
-    return trends.year_over_year(deaths, CLOSED_YEARS[0], PRELIMINARY_YEARS[-1])
-
-
-def cause_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    deaths = Mart(spark, data_dir, facts_dir=facts_dir).placed_deaths()
+    return trends.year_over_year(deaths, first_year, last_closed_year, last_year)
+
+
+def cause_share_trends(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = CLOSED_YEARS[0],
+    last_closed_year: int = CLOSED_YEARS[-1],
+    last_year: int = PRELIMINARY_YEARS[-1],
+    facts_dir: str | None = None,
+) -> DataFrame:
     """Fit each main cause's share over the closed years per state and type, and project it to the latest year.
 
     ``slope`` is in percentage points a year, and null for a state and type with deaths in only one year.
     """
-    deaths = Mart(spark, data_dir).placed_deaths().dropna(subset="racacor")
-    return trends.share_trends(deaths, CLOSED_YEARS, PRELIMINARY_YEARS[-1])
+    deaths = Mart(spark, data_dir, facts_dir=facts_dir).placed_deaths().dropna(subset="racacor")
+    return trends.share_trends(deaths, range(first_year, last_closed_year + 1), last_year)

@@ -10,8 +10,8 @@ from natalens.plans.mart import Mart
 from natalens.sources import extracts, result_sets
 from natalens.sources.delimited import store_csv, write_csv
 from natalens.sources.registry import Registry
-from natalens.sources.scratch import materialize, output_folder
-from natalens.sources.tables import read_table, replace_years
+from natalens.sources.scratch import output_folder, temporary_table
+from natalens.sources.tables import read_table, replace_years, store_table
 
 
 def clean_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +25,23 @@ def ingest_death_extracts(
     output_dir: str | None = None,
     first_year: int = CLOSED_YEARS[0],
     last_year: int = CLOSED_YEARS[-1],
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Stack the files delivered for a range of years into ``extracts``, in folders by system and year.
 
-    Malformed lines go to ``rejected_lines``. A rerun replaces these years in both and leaves the others.
+    The files are the rows of ``landed_extracts`` or, with ``files_dir``, those in its ``sistema=<system>/ano=<year>``
+    folders. Malformed lines go to ``rejected_lines``. A rerun replaces these years in both and leaves the others.
     """
     folder = output_folder(spark, output_dir)
-    lines = _delivered_lines(Registry(spark, data_dir), first_year, last_year)
     years = range(first_year, last_year + 1)
-    replace_years(extracts.accepted(lines), f"{folder}/extracts", years, within=["sistema"])
-    replace_years(extracts.rejected(lines), f"{folder}/rejected_lines", years)
+    if files_dir:
+        parsed = extracts.parse_files(spark, files_dir, years)
+    else:
+        landed = Registry(spark, data_dir).table("landed_extracts")
+        parsed = extracts.parse_lines(landed.where(F.col("ano").between(first_year, last_year)))
+    with temporary_table(parsed) as lines:
+        replace_years(extracts.accepted(lines), f"{folder}/extracts", years, within=["sistema"], rebalance=False)
+        replace_years(extracts.rejected(lines), f"{folder}/rejected_lines", years)
     return read_extracts(spark, folder, first_year, last_year)
 
 
@@ -48,12 +55,26 @@ def read_extracts(
 
 
 def facts_from_extracts(
-    spark: SparkSession, data_dir: str, first_year: int = CLOSED_YEARS[0], last_year: int = CLOSED_YEARS[-1]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_year: int = CLOSED_YEARS[0],
+    last_year: int = CLOSED_YEARS[-1],
+    files_dir: str | None = None,
+    places_dir: str | None = None,
+    ingest: bool = True,
 ) -> DataFrame:
-    """Count the certificates delivered for a range of years into facts, as if they were in the death tables."""
-    mart = Mart(spark, data_dir)
-    certificates = extracts.accepted(_delivered_lines(mart, first_year, last_year))
-    return build_facts(classify(materialize(certificates)), mart.municipalities, mart.icd)
+    """Ingest the files delivered for a range of years, and count them into ``extract_facts`` in folders by year.
+
+    Without ``ingest``, the extracts that an earlier run stored in ``output_dir`` are counted. ``places_dir`` names
+    a stored municipality dimension to use instead of the births. The result can serve any job as ``facts_dir``.
+    """
+    mart = Mart(spark, data_dir, places_dir=places_dir)
+    folder = output_folder(spark, output_dir)
+    if ingest:
+        ingest_death_extracts(spark, data_dir, folder, first_year, last_year, files_dir)
+    deaths = classify(read_extracts(spark, folder, first_year, last_year))
+    return store_table(build_facts(deaths, mart.municipalities, mart.icd), f"{folder}/extract_facts", ["ano"])
 
 
 def result_set_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +88,7 @@ def municipalities_from_responses(spark: SparkSession, data_dir: str, output_dir
     Responses that hold no result set are listed in ``unusable_responses``.
     """
     folder = output_folder(spark, output_dir)
-    parsed = result_sets.parse_responses(Registry(spark, data_dir).table("place_responses"))
-    write_csv(result_sets.unusable(parsed), f"{folder}/unusable_responses")
-    places = result_sets.as_table(parsed, [*MUNICIPALITY_COLUMNS, "births"]).drop("births").distinct()
-    return store_csv(in_code_order(places), f"{folder}/municipalities")
-
-
-def _delivered_lines(registry: Registry, first_year: int, last_year: int) -> DataFrame:
-    return extracts.parse_lines(registry.table("landed_extracts").where(F.col("ano").between(first_year, last_year)))
+    with temporary_table(result_sets.parse_responses(Registry(spark, data_dir).table("place_responses"))) as parsed:
+        write_csv(result_sets.unusable(parsed), f"{folder}/unusable_responses")
+        places = result_sets.as_table(parsed, [*MUNICIPALITY_COLUMNS, "births"]).drop("births").distinct()
+        return store_csv(in_code_order(places), f"{folder}/municipalities")

@@ -5,14 +5,17 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from natalens.domain import NATIONAL
+from natalens.domain import FETAL, FETAL_SYSTEM, NATIONAL
 from natalens.operators import dimensions
-from natalens.operators.dimensions import ICD_LABELS
-from natalens.operators.facts import DEATH_KEYS, classify, sum_deaths, with_icd_labels, with_place
+from natalens.operators.dimensions import ICD_LABELS, MUNICIPALITY_COLUMNS
+from natalens.operators.facts import DEATH_KEYS, classify, fact_schema, sum_deaths, with_icd_labels, with_place
 from natalens.operators.joins import computed_once, reads_little
 from natalens.operators.slices import latest_year
 from natalens.selection import Selection
+from natalens.sources.delimited import read_csv
+from natalens.sources.headers import require_columns
 from natalens.sources.registry import Registry
 
 
@@ -20,10 +23,12 @@ from natalens.sources.registry import Registry
 class Mart(Registry):
     """Derives what a job needs on the fly; a dimension of large inputs is written down once and then reused.
 
-    ``facts_dir`` names a stored fact table, from which selections are then answered instead.
+    ``facts_dir`` names a stored fact table, which then stands in for the certificates. ``places_dir`` names a
+    stored municipality dimension, which then stands in for the births.
     """
 
     facts_dir: str | None = None
+    places_dir: str | None = None
 
     @cached_property
     def icd(self) -> DataFrame:
@@ -35,6 +40,8 @@ class Mart(Registry):
 
     @cached_property
     def municipalities(self) -> DataFrame:
+        if self.places_dir:
+            return require_columns(read_csv(self.spark, self.places_dir), MUNICIPALITY_COLUMNS, self.places_dir)
         return computed_once(dimensions.municipality_dimension(self.table("births")))
 
     @cached_property
@@ -51,13 +58,20 @@ class Mart(Registry):
         """One classified row per death of the given systems, by default both."""
         return classify(self.certificates(*systems))
 
-    def placed_deaths(self, *systems: str) -> DataFrame:
-        """Stands in for the facts where ICD labels are not needed.
+    def dated_deaths(self) -> DataFrame:
+        """The stored facts, or else the deaths: the cheapest way to the years that there are."""
+        return self._stored_facts if self.facts_dir else self.deaths()
+
+    def placed_deaths(self, system: str | None = None) -> DataFrame:
+        """The stored facts of one system or both; or else what stands in for them where ICD labels are not needed.
 
         As long as places can be broadcast, deaths are left uncounted, with ``obitos`` = 1, so that a job shuffles
         only sums at its own coarser grain.
         """
-        deaths = self.deaths(*systems).select(*DEATH_KEYS, "obitos")
+        if self.facts_dir:
+            is_fetal = F.col("tipo_do_obito").eqNullSafe(FETAL)
+            return self._stored_facts.where(is_fetal == (system == FETAL_SYSTEM)) if system else self._stored_facts
+        deaths = (self.deaths(system) if system else self.deaths()).select(*DEATH_KEYS, "obitos")
         rows = deaths if reads_little(self.municipalities) else sum_deaths(deaths, *DEATH_KEYS)
         return with_place(rows, self.municipalities)
 
@@ -75,8 +89,11 @@ class Mart(Registry):
         """Fill in a missing year with the latest one that has a death of any type."""
         if selection.year is not None:
             return selection
-        return replace(selection, year=latest_year(self._stored_facts if self.facts_dir else self.deaths()))
+        return replace(selection, year=latest_year(self.dated_deaths()))
 
     @cached_property
     def _stored_facts(self) -> DataFrame:
-        return self.spark.read.parquet(self.facts_dir)
+        facts = self.spark.read.schema(fact_schema()).parquet(self.facts_dir)
+        if facts.inputFiles():
+            require_columns(self.spark.read.parquet(self.facts_dir), facts.columns, self.facts_dir)
+        return facts

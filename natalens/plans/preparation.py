@@ -1,16 +1,18 @@
-"""Jobs that turn the raw tables into stored dimensions and facts."""
+"""Jobs that turn the raw tables into stored dimensions and facts.
 
-from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
+With ``places_dir``, a job labels its facts from that stored municipality dimension and does not read the births.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
-from natalens.operators import dimensions, facts
+from natalens.operators import dimensions, facts, place_history
 from natalens.plans.mart import Mart
+from natalens.plans.steps import side_by_side
 from natalens.sources import files
 from natalens.sources.delimited import read_csv, store_csv, write_csv
 from natalens.sources.registry import DEATH_TABLES, stack
@@ -42,6 +44,16 @@ def build_municipality_dimension(spark: SparkSession, data_dir: str, output_dir:
     return store_csv(dimensions.in_code_order(places), f"{output_folder(spark, output_dir)}/municipalities")
 
 
+def municipality_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the names, states and regions that each municipality code has had, with the certificates of each period.
+
+    The facts count a death under every spelling of its code; here it counts once, under the one valid on its day.
+    ``valid_to`` is exclusive, and null for the current version.
+    """
+    mart = Mart(spark, data_dir)
+    return place_history.periods_with_deaths(mart.table("births"), mart.certificates())
+
+
 def classify_fetal_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the certificates of fetal deaths, from 22 weeks or 500 g, with year, cause, weight band and race."""
     return Mart(spark, data_dir).deaths(FETAL_SYSTEM).select("numerodo", *facts.DEATH_KEYS)
@@ -52,35 +64,46 @@ def classify_infant_certificates(spark: SparkSession, data_dir: str) -> DataFram
     return Mart(spark, data_dir).deaths(INFANT_SYSTEM).select("numerodo", *facts.DEATH_KEYS)
 
 
-def build_fetal_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_fetal_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, places_dir: str | None = None
+) -> DataFrame:
     """Count fetal deaths into facts and store them as the gzipped CSV dataset ``fetal_facts``.
 
     There is one row per place, year, cause category, weight band and race, with its deaths in ``obitos``. Unknown
     places and causes stay, with null labels.
     """
     folder = output_folder(spark, output_dir)
-    _write_fact_files(spark, data_dir, folder, FETAL_SYSTEM)
+    _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, FETAL_SYSTEM)
     return read_fact_file(spark, folder, FETAL_SYSTEM)
 
 
-def build_infant_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_infant_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, places_dir: str | None = None
+) -> DataFrame:
     """Count infant deaths into facts and store them as the gzipped CSV dataset ``infant_facts``.
 
     The rows are like those of the fetal facts, split into early, late and post-neonatal deaths.
     """
     folder = output_folder(spark, output_dir)
-    _write_fact_files(spark, data_dir, folder, INFANT_SYSTEM)
+    _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, INFANT_SYSTEM)
     return read_fact_file(spark, folder, INFANT_SYSTEM)
 
 
-def mortality_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mortality_facts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    places_dir: str | None = None,
+    rebuild: bool = True,
+) -> DataFrame:
     """Build both fact files and load them into ``mortality_facts``, the one table that serves all reports.
 
     The table is Parquet in folders by year. ``peso_ordem`` and ``raca_ordem`` give the display order of weight
-    bands and races.
+    bands and races. Without ``rebuild``, the fact files that are already in ``output_dir`` are loaded.
     """
     folder = output_folder(spark, output_dir)
-    _write_fact_files(spark, data_dir, folder, *SYSTEMS)
+    if rebuild:
+        _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, *SYSTEMS)
     return load_fact_files(spark, folder)
 
 
@@ -91,8 +114,7 @@ def load_fact_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_fact_file(spark: SparkSession, folder: str, system: str) -> DataFrame:
-    keys = (f"{key} {'int' if key == 'ano' else 'string'}" for key in facts.FILE_KEYS[system])
-    return read_csv(spark, f"{folder}/{FACT_FILES[system]}", f"{', '.join(keys)}, obitos bigint")
+    return read_csv(spark, f"{folder}/{FACT_FILES[system]}", facts.fact_schema(facts.FILE_KEYS[system]))
 
 
 def rebuild_all_outputs(
@@ -103,7 +125,7 @@ def rebuild_all_outputs(
     All inputs are checked before anything is written. With ``resume``, a dataset is kept if an earlier run
     finished it from the same input files.
     """
-    mart = Mart(spark, data_dir, inspect=True)
+    mart = Mart(spark, data_dir)
     folder = output_folder(spark, output_dir)
     deaths = {system: mart.deaths(system) for system in SYSTEMS}
     dimension_rows = {
@@ -111,13 +133,10 @@ def rebuild_all_outputs(
         "icd": mart.icd,
         "icd_full": mart.icd_full,
     }
-    marker = f"_BUILT_FROM_{files.fingerprint(spark, map(mart.path, _INPUT_TABLES))}"
+    inputs = files.fingerprint(spark, map(mart.path, _INPUT_TABLES))
 
     def unless_finished(dataset: str, write: Callable[[], None]) -> None:
-        path = f"{folder}/{dataset}"
-        if not (resume and files.is_finished(spark, path) and files.exists(spark, f"{path}/{marker}")):
-            write()
-            files.touch(spark, f"{path}/{marker}")
+        files.write_unless_current(spark, f"{folder}/{dataset}", inputs, write, force=not resume)
 
     def store_dimension(dataset: str) -> tuple[str, DataFrame]:
         unless_finished(dataset, partial(write_csv, dimension_rows[dataset], f"{folder}/{dataset}"))
@@ -128,23 +147,15 @@ def rebuild_all_outputs(
         unless_finished(FACT_FILES[system], partial(_write_fact_file, deaths[system], *labels, folder, system))
         return FACT_FILES[system], read_fact_file(spark, folder, system)
 
-    stored = dict(_side_by_side(spark, store_dimension, dimension_rows))
-    stored.update(_side_by_side(spark, store_facts, SYSTEMS))
+    stored = dict(side_by_side(spark, store_dimension, dimension_rows))
+    stored.update(side_by_side(spark, store_facts, SYSTEMS))
     return stack(_control_totals(dataset, rows) for dataset, rows in stored.items())
 
 
-def _side_by_side[T](spark: SparkSession, step: Callable[[str], T], names: Collection[str]) -> list[T]:
-    """Submit independent steps together, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(names)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), name) for name in names]
-        return [future.result() for future in running]
-
-
-def _write_fact_files(spark: SparkSession, data_dir: str, folder: str, *systems: str) -> None:
-    mart = Mart(spark, data_dir)
-    deaths = {system: Mart(spark, data_dir, inspect=True).deaths(system) for system in systems}
+def _write_fact_files(mart: Mart, folder: str, *systems: str) -> None:
+    deaths = {system: mart.deaths(system) for system in systems}
     labels = mart.municipalities, mart.icd
-    _side_by_side(spark, lambda system: _write_fact_file(deaths[system], *labels, folder, system), systems)
+    side_by_side(mart.spark, lambda system: _write_fact_file(deaths[system], *labels, folder, system), systems)
 
 
 def _write_fact_file(deaths: DataFrame, municipalities: DataFrame, icd: DataFrame, folder: str, system: str) -> None:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalens.operators import delays, quality
+from natalens.domain import CLOSED_YEARS, PRELIMINARY_YEARS
+from natalens.operators import delays, quality, repairs
 from natalens.plans.mart import Mart
-from natalens.sources.scratch import output_folder
-from natalens.sources.tables import store_table
+from natalens.sources.scratch import output_folder, temporary_table
+from natalens.sources.tables import store_table, write_table
 
 
 def validate_certificates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -15,13 +16,27 @@ def validate_certificates(spark: SparkSession, data_dir: str, output_dir: str |
     All rows are stored whole in ``validated``, under ``verdict=passed`` or ``verdict=quarantined``.
     """
     mart = Mart(spark, data_dir)
-    certificates = Mart(spark, data_dir, inspect=True).certificates()
+    certificates = Mart(spark, data_dir, extra_columns=True).certificates()
     checked = quality.with_failed_checks(certificates, mart.table("births"), mart.table("icd_categories"))
     judged = checked.withColumn("verdict", F.expr("if(failed IS NULL, 'passed', 'quarantined')"))
     stored = store_table(judged, f"{output_folder(spark, output_dir)}/validated", ["verdict"], rebalance=False)
     return stored.where("verdict = 'quarantined'").select("sistema", "numerodo", "failed")
 
 
+def repair_certificates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair malformed dates and codes, and store one record per certificate number as ``repaired_certificates``.
+
+    Each field takes the latest usable value among the number's ``receipts``. Every value that was changed or
+    discarded is listed with its raw text in ``repair_log``. A rerun replaces both.
+    """
+    mart = Mart(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    lists = map(mart.table, ("births", "icd_categories", "icd_subcategories"))
+    with temporary_table(repairs.with_repairs(mart.certificates(), *lists)) as receipts:
+        write_table(repairs.repair_log(receipts), f"{folder}/repair_log")
+        return store_table(repairs.consolidate(receipts), f"{folder}/repaired_certificates")
+
+
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how completely cause, weight, race and pregnancy length are filled in, per system, year and state."""
     return quality.completeness(Mart(spark, data_dir).certificates())
@@ -75,10 +90,17 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_quantiles(Mart(spark, data_dir).certificates())
 
 
-def nowcast_preliminary_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def nowcast_preliminary_years(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = CLOSED_YEARS[0],
+    last_closed_year: int = CLOSED_YEARS[-1],
+    last_year: int = PRELIMINARY_YEARS[-1],
+) -> DataFrame:
     """Estimate how many certificates each month of the preliminary years will have once the late ones are in.
 
     ``completeness`` is the share of the closed years' certificates that had arrived within as many months as this
     month has had, and ``expected`` is ``reported`` divided by it.
     """
-    return delays.nowcast(Mart(spark, data_dir).certificates())
+    closed, preliminary = range(first_year, last_closed_year + 1), range(last_closed_year + 1, last_year + 1)
+    return delays.nowcast(Mart(spark, data_dir).certificates(), closed, preliminary)

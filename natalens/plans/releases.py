@@ -1,20 +1,29 @@
 """Jobs that bring the registry's monthly releases of changes into the stored certificates and facts."""
 
-from datetime import date
+from datetime import MAXYEAR, date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalens.domain import PRELIMINARY_YEARS
+from natalens.domain import CLOSED_YEARS, PRELIMINARY_YEARS
 from natalens.functions.fields import year_of
 from natalens.operators import facts, updates
 from natalens.operators.joins import computed_once
 from natalens.plans.mart import Mart
 from natalens.sources import files
 from natalens.sources.merged_table import MergedTable
-from natalens.sources.registry import CONTENT_FIELDS
+from natalens.sources.registry import CONTENT_FIELDS, DEATH_TABLES
 from natalens.sources.scratch import output_folder
-from natalens.sources.tables import read_table, replace_years, write_table
+from natalens.sources.tables import local_frame, read_table, replace_years, write_table
+
+
+class Closing(NamedTuple):
+    """The last year that is final, and the day up to which releases entered it."""
+
+    year: int
+    closed_on: date
 
 
 def merge_certificate_updates(
@@ -22,45 +31,82 @@ def merge_certificate_updates(
 ) -> DataFrame:
     """Merge the releases, all or ``through`` a day, into the stored table ``certificates`` and return it.
 
-    The table is the original certificates, written once, plus the winning change of each changed one. A merge
-    writes only the changes that are new, and repeating it, after a stop or not, gives the same table.
+    The table is the original certificates plus the winning change of each changed one. The originals are written
+    again only if their files have changed. A merge writes only the changes that are new, and repeating it, after a
+    stop or not, gives the same table.
     """
     mart = Mart(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/certificates"
     originals = mart.certificates().select(*updates.CERTIFICATE_KEY, *CONTENT_FIELDS)
-    if not files.is_finished(spark, f"{folder}/originals"):
-        write_table(originals, f"{folder}/originals")
+    inputs = files.fingerprint(spark, map(mart.path, DEATH_TABLES.values()))
+    stored = f"{folder}/originals"
+    files.write_unless_current(spark, stored, inputs, partial(write_table, originals, stored))
 
     winners = updates.latest_changes(_released(mart, through))
     changes = MergedTable(spark, f"{folder}/changes", winners.schema, updates.latest_changes)
     changes.merge(winners.join(changes.read(), "update_id", "left_anti"), changes.next_number())
-    return updates.apply_changes(read_table(spark, f"{folder}/originals", originals.schema), changes.read())
+    return updates.apply_changes(read_table(spark, stored, originals.schema), changes.read())
 
 
 def monthly_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    through: date | None = None,
+    last_closed_year: int = CLOSED_YEARS[-1],
+    last_year: int = PRELIMINARY_YEARS[-1],
+    places_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the table ``current_facts`` with the releases, all or ``through`` a day, and return it.
 
-    The first run stores the facts of the original certificates. Every run then recounts the preliminary years
-    from the raw tables, so it can be repeated after a stop, and leaves the files of closed years untouched.
-    It never goes back behind ``last_release``.
+    The years after ``last_closed_year`` up to ``last_year`` are preliminary. Once ``close_preliminary_year`` has
+    run on this folder, its record decides instead: all years after the closed one are. Other years are stored once,
+    from the original certificates, and their files stay untouched. Every run recounts the preliminary years, so it
+    can be repeated after a stop; it never goes back behind ``last_release``. ``places_dir`` names a stored
+    municipality dimension to use instead of the births.
     """
-    mart = Mart(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    table = f"{folder}/current_facts"
-    if not files.is_finished(spark, table):
-        write_table(facts.build_facts(mart.deaths(), mart.municipalities, mart.icd), table, ["ano"])
+    closing = last_closing(spark, folder)
+    years = _years_after(closing.year) if closing else range(last_closed_year + 1, last_year + 1)
+    return _refresh(Mart(spark, data_dir, places_dir=places_dir), folder, years, through)
+
+
+def close_preliminary_year(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = PRELIMINARY_YEARS[0],
+    closing_day: date = date(2026, 6, 26),
+    last_closed_year: int = CLOSED_YEARS[-1],
+    places_dir: str | None = None,
+) -> DataFrame:
+    """Freeze the years up to ``year`` in ``current_facts`` as they stood on the closing day, and refresh all later.
 
-    if through and (applied := last_release(spark, folder)):
-        through = max(through, applied)
-    released = _released(mart, through)
-    rows = facts.build_facts(_refreshed_deaths(mart, released), mart.municipalities, mart.icd)
-    replace_years(rows, table, PRELIMINARY_YEARS)
+    The closing is recorded, and later runs go by that record rather than by ``last_closed_year``. Returns the stored
+    deaths per year, state, type and main cause with the year's ``status``; ``withheld`` is the net revision that a
+    closed year no longer takes.
+    """
+    mart = Mart(spark, data_dir, places_dir=places_dir)
+    folder = output_folder(spark, output_dir)
+    closing, previous = Closing(year, closing_day), last_closing(spark, folder)
+    if previous != closing:
+        years = range((previous.year if previous else last_closed_year) + 1, year + 1)
+        if not years:
+            raise ValueError(f"{year} is already closed")
+        _store_years(mart, folder, years, _released(mart, closing_day))
+        local_frame(spark, [closing], "year int, closed_on date").write.mode("append").parquet(f"{folder}/closing_log")
+    stored = _refresh(mart, folder, _years_after(year), through=None)
 
-    entry = released.agg(F.max("released_on").alias("released_on"), F.current_timestamp().alias("refreshed_at"))
-    entry.write.mode("append").parquet(f"{folder}/refresh_log")
-    return read_table(spark, table, rows.schema)
+    # Later years were just refreshed, so only closed ones need a recount to compare with.
+    is_closed = ~_died_in(_years_after(year))
+    latest = facts.sum_deaths(_changed_deaths(mart, _released(mart, None), is_closed), *facts.DEATH_KEYS)
+    return updates.withheld_revisions(stored, facts.with_place(latest, mart.municipalities), year)
+
+
+def last_closing(spark: SparkSession, folder: str) -> Closing | None:
+    """The latest closing that ``close_preliminary_year`` recorded in this output folder."""
+    log = f"{folder}/closing_log"
+    return Closing(*spark.read.parquet(log).orderBy(F.desc("year")).first()) if files.is_finished(spark, log) else None
 
 
 def last_release(spark: SparkSession, folder: str) -> date | None:
@@ -75,9 +121,11 @@ def compare_fact_releases(spark: SparkSession, data_dir: str, through: date | No
     Each distinct row is flagged ``in_old`` and ``in_new``, so a count that changes gives two rows.
     """
     mart = Mart(spark, data_dir)
-    before = facts.classify(mart.certificates().where(_is_preliminary()))
-    compared = updates.compare_counts(before, _refreshed_deaths(mart, _released(mart, through)), facts.COUNT_KEYS)
-    closed = facts.sum_deaths(facts.classify(mart.certificates().where(~_is_preliminary())), *facts.COUNT_KEYS)
+    is_preliminary = _died_in(PRELIMINARY_YEARS)
+    before = facts.classify(mart.certificates().where(is_preliminary))
+    after = _changed_deaths(mart, _released(mart, through), is_preliminary)
+    compared = updates.compare_counts(before, after, facts.COUNT_KEYS)
+    closed = facts.sum_deaths(facts.classify(mart.certificates().where(~is_preliminary)), *facts.COUNT_KEYS)
     counts = compared.unionByName(closed.selectExpr("*", "true AS in_old", "true AS in_new"))
     return facts.label_counts(counts, mart.municipalities, mart.icd)
 
@@ -93,13 +141,37 @@ def _released(mart: Mart, through: date | None) -> DataFrame:
     return feed if through is None else feed.where(F.col("released_on") <= through)
 
 
-def _refreshed_deaths(mart: Mart, released: DataFrame) -> DataFrame:
-    """The deaths of the preliminary years after the changes, which can move a certificate in or out of them."""
+def _refresh(mart: Mart, folder: str, years: range, through: date | None) -> DataFrame:
+    if through and (applied := last_release(mart.spark, folder)):
+        through = max(through, applied)
+    released = _released(mart, through)
+    _store_years(mart, folder, years, released)
+    entry = released.agg(F.max("released_on").alias("released_on"), F.current_timestamp().alias("refreshed_at"))
+    entry.write.mode("append").parquet(f"{folder}/refresh_log")
+    return read_table(mart.spark, f"{folder}/current_facts", facts.fact_schema())
+
+
+def _store_years(mart: Mart, folder: str, years: range, released: DataFrame) -> None:
+    """Recount these years after the changes. A new table also gets all other years, without any change."""
+    table, is_open = f"{folder}/current_facts", _died_in(years)
+    deaths = _changed_deaths(mart, released, is_open)
+    if files.is_finished(mart.spark, table):
+        replace_years(facts.build_facts(deaths, mart.municipalities, mart.icd), table, years)
+    else:
+        deaths = deaths.unionByName(facts.classify(mart.certificates().where(~is_open)), allowMissingColumns=True)
+        write_table(facts.build_facts(deaths, mart.municipalities, mart.icd), table, ["ano"])
+
+
+def _changed_deaths(mart: Mart, released: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted deaths after the changes, which can move a certificate into or out of them."""
     changes = computed_once(updates.latest_changes(released))
-    merged = updates.apply_changes(mart.certificates().where(_is_preliminary()), changes)
-    return facts.classify(merged.where(_is_preliminary()))
+    return facts.classify(updates.apply_changes(mart.certificates().where(wanted), changes).where(wanted))
+
+
+def _died_in(years: range) -> Column:
+    """A certificate without a year is in no range."""
+    return F.coalesce(year_of("dtobito").between(years.start, years.stop - 1), F.lit(False))
 
 
-def _is_preliminary() -> Column:
-    """A certificate without a year counts as closed."""
-    return F.coalesce(year_of("dtobito").isin(*PRELIMINARY_YEARS), F.lit(False))
+def _years_after(year: int) -> range:
+    return range(year + 1, MAXYEAR + 1)

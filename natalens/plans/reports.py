@@ -1,6 +1,7 @@
 """Drill-down reports of deaths by cause, weight band and race.
 
-``report`` answers any selection; the jobs after it are the standing reports.
+``report`` answers any selection; the jobs after it are the standing reports. Given ``facts_dir``, a job reads that
+stored fact table instead of the certificates and births, and so shows the latest refresh.
 """
 
 from collections.abc import Mapping, Sequence
@@ -50,14 +51,18 @@ def report(
     return tree if order is None else trees.in_reading_order(tree, hierarchy, order)
 
 
-def icd_report_national(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def icd_report_national(
+    spark: SparkSession, data_dir: str, year: int | None = None, facts_dir: str | None = None
+) -> DataFrame:
     """Report the country's fetal deaths by ICD hierarchy, by default for the latest year."""
-    return report(spark, data_dir, Selection(FETAL, year))
+    return report(spark, data_dir, Selection(FETAL, year), facts_dir=facts_dir)
 
 
-def icd_report_state(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, year: int = 2023) -> DataFrame:
+def icd_report_state(
+    spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, year: int = 2023, facts_dir: str | None = None
+) -> DataFrame:
     """Report a state's early and late neonatal deaths together by ICD hierarchy."""
-    return report(spark, data_dir, Selection(NEONATAL, year, STATE, state))
+    return report(spark, data_dir, Selection(NEONATAL, year, STATE, state), facts_dir=facts_dir)
 
 
 def icd_report_municipal(
@@ -66,25 +71,28 @@ def icd_report_municipal(
     state: str = FEATURED_STATE,
     municipality: str = FEATURED_MUNICIPALITY,
     year: int = 2023,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Report a municipality's fetal deaths by ICD hierarchy; the state keeps its namesakes out."""
-    return report(spark, data_dir, Selection(FETAL, year, MUNICIPAL, state, municipality))
+    return report(spark, data_dir, Selection(FETAL, year, MUNICIPAL, state, municipality), facts_dir=facts_dir)
 
 
-def main_cause_report_national(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+def main_cause_report_national(
+    spark: SparkSession, data_dir: str, year: int = 2023, facts_dir: str | None = None
+) -> DataFrame:
     """Report the post-neonatal deaths of the North, Northeast and Southeast by main cause."""
     selection = Selection(POST_NEONATAL, year, regions=("Norte", "Nordeste", "Sudeste"))
-    return report(spark, data_dir, selection, by_main_cause=True)
+    return report(spark, data_dir, selection, by_main_cause=True, facts_dir=facts_dir)
 
 
 def main_cause_report_state(
-    spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, year: int = 2022
+    spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, year: int = 2022, facts_dir: str | None = None
 ) -> DataFrame:
     """Report a state's fetal deaths of low or unknown weight by main cause, leaving out the two rarest races."""
     bands = (*domain.KNOWN_WEIGHT_BANDS[:3], domain.UNKNOWN_WEIGHT_BAND)
     races = ("Branca", "Preta", "Parda", "Ignorado")
     selection = Selection(FETAL, year, STATE, state, weight_bands=bands, races=races)
-    return report(spark, data_dir, selection, by_main_cause=True)
+    return report(spark, data_dir, selection, by_main_cause=True, facts_dir=facts_dir)
 
 
 def main_cause_report_municipal(
@@ -93,40 +101,47 @@ def main_cause_report_municipal(
     state: str = FEATURED_STATE,
     municipality: str = FEATURED_MUNICIPALITY,
     year: int = 2022,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Report a municipality's early and late neonatal deaths together by main cause."""
-    return report(spark, data_dir, Selection(NEONATAL, year, MUNICIPAL, state, municipality), by_main_cause=True)
+    selection = Selection(NEONATAL, year, MUNICIPAL, state, municipality)
+    return report(spark, data_dir, selection, by_main_cause=True, facts_dir=facts_dir)
 
 
-def icd_report_search(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+def icd_report_search(spark: SparkSession, data_dir: str, year: int = 2023, facts_dir: str | None = None) -> DataFrame:
     """Search the national fetal report for perinatal groups, races with 'ar' and regional sums that start with 1.
 
     The search applies to each region's sums before any subtotal, so the totals cover only what it keeps.
     """
     terms = {"grupo_cid10": "(p", "racacor": "AR", "obitos": "1"}
-    return report(spark, data_dir, Selection(FETAL, year), terms=terms)
+    return report(spark, data_dir, Selection(FETAL, year), terms=terms, facts_dir=facts_dir)
 
 
-def report_order_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_order_by_label(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Number the rows of the national ICD report in its default reading order, siblings by label."""
-    return trees.in_reading_order(icd_report_national(spark, data_dir), ICD_LEVELS)
+    return trees.in_reading_order(icd_report_national(spark, data_dir, facts_dir=facts_dir), ICD_LEVELS)
 
 
-def report_order_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_order_by_count(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Number the rows of the national main-cause report with the largest sibling first at every level."""
-    return trees.in_reading_order(main_cause_report_national(spark, data_dir), MAIN_CAUSE_LEVELS, "-count")
+    tree = main_cause_report_national(spark, data_dir, facts_dir=facts_dir)
+    return trees.in_reading_order(tree, MAIN_CAUSE_LEVELS, "-count")
 
 
-def icd_reports_all_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def icd_reports_all_states(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, facts_dir: str | None = None
+) -> DataFrame:
     """Store the ICD report of every state, year and death type as ``icd_reports``, in folders by year and type."""
     folder = f"{output_folder(spark, output_dir)}/icd_reports"
-    return _store_state_reports(Mart(spark, data_dir), ICD_LEVELS, folder)
+    return _store_state_reports(Mart(spark, data_dir, facts_dir=facts_dir), ICD_LEVELS, folder)
 
 
-def main_cause_reports_all_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def main_cause_reports_all_states(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, facts_dir: str | None = None
+) -> DataFrame:
     """Store the main-cause report of every state, year and death type as ``main_cause_reports``."""
     folder = f"{output_folder(spark, output_dir)}/main_cause_reports"
-    return _store_state_reports(Mart(spark, data_dir), MAIN_CAUSE_LEVELS, folder)
+    return _store_state_reports(Mart(spark, data_dir, facts_dir=facts_dir), MAIN_CAUSE_LEVELS, folder)
 
 
 def subcategory_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,11 +162,12 @@ def main_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_state_reports(mart: Mart, hierarchy: Sequence[str], folder: str) -> DataFrame:
-    """Sums of short codes move to the task that writes their folder; labels and subtotals are added only there."""
+    """Sums move to the task that writes their folder; subtotals, and labels not yet stored, are added only there."""
     folders = ["ano", "tipo_do_obito"]
     within = ["uf", *folders]
     deaths = mart.placed_deaths().dropna(subset=[*within, "racacor"])
-    leaves = under_each_choice(sum_deaths(deaths, *within, "causabas", "faixa_de_peso", "racacor"))
-    placed = one_task_per_folder(leaves, folders).withColumn("grupo_principais", main_cause("causabas"))
-    labelled = with_cause_labels(with_icd_labels(placed, mart.icd_with(hierarchy)))
-    return store_table(trees.subtotals(labelled, hierarchy, within), folder, folders, rebalance=False)
+    grain = hierarchy if mart.facts_dir else ["causabas", "faixa_de_peso", "racacor"]
+    leaves = one_task_per_folder(under_each_choice(sum_deaths(deaths, *within, *grain)), folders)
+    if not mart.facts_dir:
+        leaves = with_icd_labels(leaves, mart.icd_with(hierarchy)).withColumn("grupo_principais", main_cause("causabas"))
+    return store_table(trees.subtotals(with_cause_labels(leaves), hierarchy, within), folder, folders, rebalance=False)

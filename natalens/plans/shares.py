@@ -1,4 +1,7 @@
-"""Jobs on the yearly shares of the main causes. ``share_comparison`` answers any selection."""
+"""Jobs on the yearly shares of the main causes. ``share_comparison`` answers any selection.
+
+Given ``facts_dir``, a job reads that stored fact table instead of the certificates and births.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,84 +17,99 @@ from natalens.selection import Selection
 def share_comparison(
     spark: SparkSession, data_dir: str, selection: Selection, facts_dir: str | None = None
 ) -> DataFrame:
-    """Set any selected place's cause shares of all years beside the country's.
-
-    With ``facts_dir``, that stored fact table is read instead of the certificates.
-    """
+    """Set any selected place's cause shares of all years beside the country's."""
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     return shares.compare_with_country(mart.facts_for(selection), selection, mart.states_for(selection))
 
 
-def share_comparison_state(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
+def share_comparison_state(
+    spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, facts_dir: str | None = None
+) -> DataFrame:
     """Set a state's yearly cause shares of fetal deaths beside the country's."""
-    return share_comparison(spark, data_dir, Selection(FETAL, level=STATE, state=state))
+    return share_comparison(spark, data_dir, Selection(FETAL, level=STATE, state=state), facts_dir)
 
 
-def share_comparison_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_comparison_regions(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Set the North and Northeast beside the country on infectious, respiratory and congenital post-neonatal deaths."""
     causes = (cause_key("A00", "B99"), cause_key("J00", "J99"), cause_key("Q00", "Q99"))
-    return share_comparison(spark, data_dir, Selection(POST_NEONATAL, regions=("Norte", "Nordeste"), causes=causes))
+    selection = Selection(POST_NEONATAL, regions=("Norte", "Nordeste"), causes=causes)
+    return share_comparison(spark, data_dir, selection, facts_dir)
 
 
 def share_comparison_municipal(
-    spark: SparkSession, data_dir: str, state: str = NAMESAKE_STATE, municipality: str = FEATURED_MUNICIPALITY
+    spark: SparkSession,
+    data_dir: str,
+    state: str = NAMESAKE_STATE,
+    municipality: str = FEATURED_MUNICIPALITY,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Set a municipality's yearly cause shares of neonatal deaths under 2000 g beside the country's."""
     selection = Selection(NEONATAL, None, MUNICIPAL, state, municipality, weight_bands=domain.WEIGHT_BANDS[:2])
-    return share_comparison(spark, data_dir, selection)
+    return share_comparison(spark, data_dir, selection, facts_dir)
 
 
-def share_comparison_all_municipalities(spark: SparkSession, data_dir: str, death_type: str = FETAL) -> DataFrame:
+def share_comparison_all_municipalities(
+    spark: SparkSession, data_dir: str, death_type: str = FETAL, facts_dir: str | None = None
+) -> DataFrame:
     """Set every municipality's yearly cause shares beside the country's, so that any chart is a lookup."""
     selection = Selection(death_type)
-    deaths = Mart(spark, data_dir).facts_for(selection)
+    deaths = Mart(spark, data_dir, facts_dir=facts_dir).facts_for(selection)
     return shares.compare_all_places(deaths, selection, ["uf", "municipio"])
 
 
-def share_comparison_all_states(spark: SparkSession, data_dir: str, death_type: str = NEONATAL) -> DataFrame:
+def share_comparison_all_states(
+    spark: SparkSession, data_dir: str, death_type: str = NEONATAL, facts_dir: str | None = None
+) -> DataFrame:
     """Set every state's yearly cause shares beside the country's."""
     selection = Selection(death_type)
-    return shares.compare_all_places(Mart(spark, data_dir).facts_for(selection), selection, ["uf"])
+    deaths = Mart(spark, data_dir, facts_dir=facts_dir).facts_for(selection)
+    return shares.compare_all_places(deaths, selection, ["uf"])
 
 
-def stacked_chart_series(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
+def stacked_chart_series(
+    spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, facts_dir: str | None = None
+) -> DataFrame:
     """Give a state's fetal share comparison in the form that a chart of stacked yearly columns draws.
 
     Rounded shares rarely add up to 100, so ``stacked_percent`` rescales them within each year.
     """
-    return shares.stacked_series(share_comparison_state(spark, data_dir, state))
+    return shares.stacked_series(share_comparison_state(spark, data_dir, state, facts_dir))
 
 
-def main_cause_history(spark: SparkSession, data_dir: str, state: str = FEATURED_STATE) -> DataFrame:
+def main_cause_history(
+    spark: SparkSession, data_dir: str, state: str = FEATURED_STATE, facts_dir: str | None = None
+) -> DataFrame:
     """Sum a state's early and late neonatal deaths of all years by main cause, category, weight band and race."""
-    mart = Mart(spark, data_dir)
+    mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = Selection(NEONATAL, level=STATE, state=state)
     deaths = mart.facts_for(selection, slices.MAIN_CAUSE_LEVELS)
     return slices.history_slice(deaths, selection, slices.MAIN_CAUSE_LEVELS, mart.states)
 
 
-def yearly_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_cause_matrix(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Tabulate the country's fetal deaths with a row per year, a column per main cause and a total."""
-    return shares.cause_matrix(_reportable_deaths(spark, data_dir, FETAL_SYSTEM), "ano")
+    return shares.cause_matrix(_reportable_deaths(spark, data_dir, facts_dir, FETAL_SYSTEM), "ano")
 
 
-def yearly_cause_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_cause_percentages(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Give each main cause's unrounded percentage of the country's fetal deaths in each year, zeros included."""
-    cells = shares.yearly_cells(_reportable_deaths(spark, data_dir, FETAL_SYSTEM))
+    cells = shares.yearly_cells(_reportable_deaths(spark, data_dir, facts_dir, FETAL_SYSTEM))
     share = percent("obitos", "obitos_totais").alias("porc_obitos")
     return cells.select("ano", "grupo_principais", "obitos_totais", share)
 
 
-def municipal_cause_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipal_cause_divergence(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Measure how unusual each municipality's mix of causes is, to point to places worth a closer look.
 
     Per municipality and death type, ``divergence`` runs from 0 (the country's mix) to 100, and ``excess_cause`` is
     the cause whose share exceeds the country's by most, namely by ``excess_points``.
     """
-    deaths = _reportable_deaths(spark, data_dir).dropna(subset="tipo_do_obito")
+    deaths = _reportable_deaths(spark, data_dir, facts_dir).dropna(subset="tipo_do_obito")
     return shares.cause_divergence(deaths, ["uf", "municipio"])
 
 
-def _reportable_deaths(spark: SparkSession, data_dir: str, *systems: str) -> DataFrame:
+def _reportable_deaths(
+    spark: SparkSession, data_dir: str, facts_dir: str | None, system: str | None = None
+) -> DataFrame:
     """No selection of races matches an unlisted race code, so national figures leave such deaths out too."""
-    return Mart(spark, data_dir).placed_deaths(*systems).dropna(subset="racacor")
+    return Mart(spark, data_dir, facts_dir=facts_dir).placed_deaths(system).dropna(subset="racacor")

@@ -1,10 +1,11 @@
-"""Delivered text files of certificates, held one file to a row, whose headers drift from file to file."""
+"""Delivered text files of certificates, held in a table or in folders, whose headers drift from file to file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalens.functions.text import snake_case
 from natalens.sources.registry import CONTENT_FIELDS, stack
+from natalens.sources.scratch import materialize
 
 FIELDS = ("numerodo", *CONTENT_FIELDS)
 LINE_KEYS = ("file_id", "line_no", "sistema", "ano")
@@ -14,6 +15,7 @@ ACCEPTED_SCHEMA = "file_id bigint, line_no int, sistema string, ano int, " + ",
 UNCLOSED_QUOTE = "unclosed_quote"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
+_LINES_PER_TASK = 100_000
 _FIRST_LINE = r"^\ufeff?([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AFTER_SEMICOLON = r';((?:[^;"]++|"[^"]*+"?+)*+)'
 _ALL_QUOTES_CLOSED = r'^(?:[^"]++|"[^"]*+")*+\z'
@@ -35,24 +37,37 @@ def header_fields(extracts: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(extracts: DataFrame) -> DataFrame:
-    """One row per non-empty data line: its ``FIELDS``, its raw ``line`` and the ``reason`` to reject it.
+def parse_lines(extracts: DataFrame, lines_per_task: int = _LINES_PER_TASK) -> DataFrame:
+    """One row per non-empty data line: its ``FIELDS``, or the ``reason`` to reject it and the raw ``line``.
 
-    Each header is read once per file and reduced to the positions of the wanted fields.
+    Each header is read once per file and reduced to the positions of the wanted fields. Before they are parsed,
+    lines are gathered by system and year, and those of a large file are dealt out over several tasks.
     """
-    named = extracts.withColumn("names", F.transform(_header(), snake_case))
-    positions = F.transform(F.lit(list(FIELDS)), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = named.withColumns({"width": F.size("names"), "positions": positions})
-    lines = (
-        layouts.select("*", F.posexplode(F.split("content", r"\r?\n")).alias("offset", "line"))
-        .where("offset > 0 AND line != ''")
-        .withColumns({"line_no": F.col("offset") + 1, "values": _split_fields(F.col("line"))})
+    lines = _with_layout(extracts).select("*", F.posexplode(F.split("content", r"\r?\n")).alias("offset", "line"))
+    stretches = lines.drop("content").withColumn("stretch", F.expr(f"offset div {lines_per_task}"))
+    return _parsed(stretches.hint("rebalance", "sistema", "ano", "stretch"))
+
+
+def parse_files(spark: SparkSession, folder: str, years: range) -> DataFrame:
+    """Like ``parse_lines``, for text files in ``sistema=<system>/ano=<year>`` folders; ``file_id`` hashes their name.
+
+    Spark splits a large file over tasks. A first pass counts the lines of each split and picks up the headers.
+    """
+    text = spark.read.schema("line string, sistema string, ano int").text(folder)
+    numbered = text.where(F.col("ano").between(years[0], years[-1])).select(
+        "*",
+        F.xxhash64("sistema", "ano", "_metadata.file_name").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    reason = F.when(~F.col("line").rlike(_ALL_QUOTES_CLOSED), UNCLOSED_QUOTE).when(
-        F.size("values") != F.col("width"), WRONG_FIELD_COUNT
+    splits = numbered.groupBy("file_id", "split").agg(
+        F.count("*").alias("n"), F.min("serial").alias("first"), F.min_by("line", "serial").alias("first_line")
     )
-    fields = [F.expr(f"nullif(get(values, positions[{i}]), '') AS {name}") for i, name in enumerate(FIELDS)]
-    return lines.select(*LINE_KEYS, *fields, "line", reason.alias("reason"))
+    in_file = Window.partitionBy("file_id").orderBy("split")
+    shift = F.sum("n").over(in_file) - F.col("n") - F.col("first")
+    headed = splits.select("file_id", "split", shift.alias("shift"), F.first("first_line").over(in_file).alias("content"))
+    lines = numbered.join(materialize(_with_layout(headed).drop("content")), ["file_id", "split"])
+    return _parsed(lines.withColumn("offset", F.expr("int(serial + shift)")))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -76,6 +91,24 @@ def ledger(extracts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    named = files.withColumn("names", F.transform(_header(), snake_case))
+    positions = F.transform(F.lit(list(FIELDS)), lambda name: F.array_position("names", name).cast("int") - 1)
+    return named.withColumns({"width": F.size("names"), "positions": positions}).drop("names")
+
+
+def _parsed(all_lines: DataFrame) -> DataFrame:
+    lines = all_lines.where("offset > 0 AND line != ''").withColumns(
+        {"line_no": F.col("offset") + 1, "values": _split_fields(F.col("line"))}
+    )
+    reason = F.when(~F.col("line").rlike(_ALL_QUOTES_CLOSED), UNCLOSED_QUOTE).when(
+        F.size("values") != F.col("width"), WRONG_FIELD_COUNT
+    )
+    fields = [F.expr(f"nullif(get(values, positions[{i}]), '') AS {name}") for i, name in enumerate(FIELDS)]
+    judged = lines.withColumn("reason", reason)
+    return judged.select(*LINE_KEYS, *fields, F.expr("if(reason IS NULL, NULL, line) AS line"), "reason")
+
+
 def _header() -> Column:
     return _split_quoted_fields(F.regexp_extract("content", _FIRST_LINE, 1))
 

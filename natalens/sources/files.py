@@ -1,9 +1,9 @@
 """Paths and marker files, on the Hadoop file system that Spark itself reads and writes through."""
 
-import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,12 +28,20 @@ def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short text that changes when a file at or under these paths is added, removed or resized."""
-    facts = []
-    for file_system, location in (locate(spark, path) for path in paths):
-        content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-        facts.append((content.getFileCount(), content.getLength(), status.getModificationTime()))
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+    """A short text that changes when a file at or under these paths is added, removed or rewritten."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    combined = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(combined or 0) % 2**64:016x}"
+
+
+def write_unless_current(
+    spark: SparkSession, folder: str, inputs: str, write: Callable[[], None], force: bool = False
+) -> None:
+    """Call ``write`` unless an earlier run finished the folder from inputs with this ``fingerprint``."""
+    marker = f"{folder}/_BUILT_FROM_{inputs}"
+    if force or not (is_finished(spark, folder) and exists(spark, marker)):
+        write()
+        touch(spark, marker)
 
 
 def touch(spark: SparkSession, path: str) -> None:

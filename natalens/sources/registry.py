@@ -1,13 +1,15 @@
 """The registry's raw tables: one Parquet file or folder named ``<table>.parquet`` for each."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
+from natalens.functions.text import snake_case_name
 from natalens.sources import files
 from natalens.sources.delimited import read_code_list, read_padded_csv
 from natalens.sources.headers import clean_names, require_columns
@@ -58,39 +60,71 @@ _CSV_READERS = {
 class Registry:
     """A folder of raw tables. The ICD lists and the state lookup may also be ``<table>.csv``.
 
-    By default tables are read with their declared schemas, which costs no Spark job. With ``inspect`` the
-    files' own schemas are read: headers are cleaned, extra columns stay and a missing column is an error.
+    Every read, streams included, goes by the files' own headers: they are cleaned to snake case, and a needed column
+    that is missing is an error. Undeclared columns are left out unless ``extra_columns`` is set.
     """
 
     spark: SparkSession
     folder: str
-    inspect: bool = False
+    extra_columns: bool = False
+    _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         is_csv = name in _CSV_READERS and files.exists(self.spark, f"{self.folder}/{name}.csv")
         return f"{self.folder}/{name}.{'csv' if is_csv else 'parquet'}"
 
     def table(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path.endswith(".csv"):
-            return _checked(_CSV_READERS[name](self.spark, path), name)
-        if self.inspect:
-            return _checked(self.spark.read.parquet(path), name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        if name not in self._tables:
+            self._tables[name] = self._conformed(self._as_written(name), name)
+        return self._tables[name]
 
     def certificates(self, *systems: str) -> DataFrame:
-        """The certificates of the given systems, by default both, told apart by ``sistema``."""
-        return stack(as_certificates(self.table(DEATH_TABLES[name]), name) for name in systems or SYSTEMS)
+        """The certificates of the given systems, by default both, told apart by ``sistema``.
+
+        An optional column that one table lacks is left out for all, so that a job cannot take it for null.
+        """
+        names = {system: DEATH_TABLES[system] for system in systems or SYSTEMS}
+        lacking = {column for name in names.values() for column in _declared(name).keys() - self.table(name).columns}
+        rows = stack(as_certificates(self.table(name), system) for system, name in names.items())
+        return rows.drop(*lacking.difference(CONTENT_FIELDS))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files. The braces make a glob, which may also match a lone file."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        reader = self.spark.readStream.schema(self._as_written(name).schema)
+        arriving = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._conformed(arriving, name)
 
-
-def as_certificates(raw: DataFrame, system: str) -> DataFrame:
-    """Give one system's rows the layout that both share: clean headers, ``sistema`` and all content fields."""
-    rows = _checked(raw, DEATH_TABLES[system])
+    def _as_written(self, name: str) -> DataFrame:
+        path = self.path(name)
+        if path.endswith(".csv"):
+            return _CSV_READERS[name](self.spark, path)
+        try:
+            return self.spark.read.parquet(path, mergeSchema=True)
+        except AnalysisException as error:
+            # A folder in which no file has landed yet is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def _conformed(self, raw: DataFrame, name: str) -> DataFrame:
+        """The declared columns under their declared names and types. Files may spell one header in several ways."""
+        declared = _declared(name)
+        if raw.dtypes == list(declared.items()):
+            return raw
+        cleaned = require_columns(clean_names(raw), _NEEDED_COLUMNS.get(name, declared), name)
+        spellings = {column: [] for column in declared if column in cleaned.columns}
+        extras = []
+        for header, column in zip(raw.columns, cleaned.columns, strict=True):
+            spellings.get(snake_case_name(header), extras).append(column)
+        columns = [
+            F.coalesce(*(F.col(spelling).cast(declared[column]) for spelling in found)).alias(column)
+            for column, found in spellings.items()
+        ]
+        return cleaned.select(*columns, *(extras if self.extra_columns else ()))
+
+
+def as_certificates(rows: DataFrame, system: str) -> DataFrame:
+    """Give one system's rows the layout that both share: ``sistema`` and all content fields."""
     absent = {name: F.expr("CAST(NULL AS string)") for name in CONTENT_FIELDS if name not in rows.columns}
     return rows.withColumns({"sistema": F.lit(system), **absent})
 
@@ -100,6 +134,5 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
-def _checked(table: DataFrame, name: str) -> DataFrame:
-    declared = [field.split()[0] for field in SCHEMAS[name].split(",")]
-    return require_columns(clean_names(table), _NEEDED_COLUMNS.get(name, declared), name)
+def _declared(name: str) -> dict[str, str]:
+    return dict(column.split() for column in SCHEMAS[name].split(","))

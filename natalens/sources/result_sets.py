@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A body is parsed inside an envelope. The parser stops at the end of the first JSON value, so only reaching
-# the envelope's last member shows that nothing trails the body.
-_ENVELOPE = """result struct<columns: array<struct<name: string>>, rows: array<array<string>>>,
-    complete boolean, malformed string"""
+# The parser stops at the end of the first JSON value and would overlook text after it. So a body is parsed as the
+# first of two items, and is whole only if the second is a seal that no body can forge: the body's own hash.
+_ENVELOPE = """items array<struct<columns: array<struct<name: string>>, rows: array<array<string>>, seal: string>>,
+    malformed string"""
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -14,7 +14,7 @@ _STRICT_JSON = {
 }
 _PROBLEM = """CASE
     WHEN body IS NULL THEN 'no_body'
-    WHEN malformed IS NOT NULL OR complete IS NULL THEN 'malformed'
+    WHEN malformed IS NOT NULL OR (size(items) = 2 AND get(items, 1).seal = seal) IS NOT TRUE THEN 'malformed'
     WHEN forall(result.columns, c -> c IS NOT NULL) AND forall(result.rows, r -> r IS NOT NULL) THEN NULL
     ELSE 'no_result_set'
 END"""
@@ -22,10 +22,11 @@ END"""
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response's column ``names`` and ``rows`` of text cells, or the ``problem`` that makes it unusable."""
-    wrapped = F.concat(F.lit('{"result": '), "body", F.lit(', "complete": true}'))
+    sealed = responses.withColumn("seal", F.xxhash64("body").cast("string"))
+    wrapped = F.concat(F.lit('{"items": ['), "body", F.lit(', {"seal": "'), "seal", F.lit('"}]}'))
     # Unpacked by a generator, so that later filters cannot be pushed down and parse each body again.
-    parsed = responses.select("*", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
-    return parsed.selectExpr(
+    parsed = sealed.select("*", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+    return parsed.withColumn("result", F.get("items", 0)).selectExpr(
         "response_id", "result.columns.name AS names", "result.rows", f"{_PROBLEM} AS problem"
     )
 

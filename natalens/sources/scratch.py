@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from natalens.sources import files
+from natalens.sources.settings import session_setting
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -49,12 +50,8 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     """Write a table, and have Spark free the shuffles behind it now rather than at some later garbage collection."""
     spark = rows.sparkSession
-    setting = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with session_setting(spark, _FREE_SHUFFLES, "true"):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,6 +1,6 @@
 """Parquet tables stored in folders by the columns that their readers filter on."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,27 +23,34 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (),
 
 def write_records(spark: SparkSession, records: Sequence[tuple], schema: str, folder: str) -> None:
     """Overwrite a table with a few Python records, such as the parameters of a model."""
-    write_table(_local_frame(spark, records, schema).coalesce(1), folder)
+    write_table(local_frame(spark, records, schema).coalesce(1), folder)
 
 
-def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
     """Overwrite the partitions that the rows fall into and leave all others untouched."""
-    _write(rows, folder, partition_by, "dynamic", rebalance=True)
+    _write(rows, folder, partition_by, "dynamic", rebalance)
 
 
-def replace_years(rows: DataFrame, folder: str, years: Iterable[int], within: Sequence[str] = ()) -> None:
+def replace_years(
+    rows: DataFrame, folder: str, years: Container[int], within: Sequence[str] = (), rebalance: bool = True
+) -> None:
     """Make the rows the only content of these years, in a table partitioned by ``within`` and then ``ano``.
 
     Spark overwrites only the partitions that receive rows. The years' partitions are therefore marked first,
     and those that still have their marker afterwards are overwritten with no rows.
     """
     spark = rows.sparkSession
-    partitions = "/".join([*(f"{name}=*" for name in within), f"ano={{{','.join(map(str, years))}}}"])
-    for partition in files.matching_paths(spark, folder, partitions):
+    partitions = "/".join([*(f"{name}=*" for name in within), "ano=[0-9]*"])
+
+    def of_these_years(suffix: str = "") -> list[str]:
+        found = (path.removesuffix(suffix) for path in files.matching_paths(spark, folder, partitions + suffix))
+        return [partition for partition in found if int(partition.rpartition("=")[2]) in years]
+
+    for partition in of_these_years():
         files.touch(spark, f"{partition}/{_STALE}")
-    overwrite_partitions(rows, folder, [*within, "ano"])
-    for marker in files.matching_paths(spark, folder, f"{partitions}/{_STALE}"):
-        write_table(rows.drop(*within, "ano").limit(0), marker.removesuffix(_STALE))
+    overwrite_partitions(rows, folder, [*within, "ano"], rebalance)
+    for partition in of_these_years(f"/{_STALE}"):
+        write_table(rows.drop(*within, "ano").limit(0), partition)
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -54,7 +61,14 @@ def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> Da
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return _local_frame(spark, [], schema)
+    return local_frame(spark, [], schema)
+
+
+def local_frame(spark: SparkSession, records: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few Python records as a frame. Handed over as Arrow, they need no Python workers."""
+    fields = to_arrow_schema(_fields(schema))
+    rows = [dict(zip(fields.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, fields))
 
 
 def store_table(
@@ -85,12 +99,5 @@ def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str,
     overwrite(sized, folder, "parquet", partition_by, mode)
 
 
-def _local_frame(spark: SparkSession, records: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """Handed over as Arrow, the records need no Python workers."""
-    fields = to_arrow_schema(_fields(schema))
-    rows = [dict(zip(fields.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, fields))
-
-
 def _fields(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,15 +10,20 @@ from natalens.operators import facts
 from natalens.plans.mart import Mart
 from natalens.sources.registry import DEATH_TABLES, as_certificates, stack
 from natalens.sources.scratch import output_folder
-from natalens.sources.tables import read_table, write_table
-from natalens.streaming.sinks import FILES_PER_BATCH, drain, merge_stream
+from natalens.streaming.sinks import FILES_PER_BATCH, STATE_PARTITIONS, merge_stream
+
+_SHARE_KEYS = ("tipo_do_obito", "ano", "grupo_principais")
 
 
 def stream_mortality_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    places_dir: str | None = None,
 ) -> DataFrame:
     """Add arriving fetal and infant certificates to the fact table ``live_facts``."""
-    mart = Mart(spark, data_dir)
+    mart = Mart(spark, data_dir, places_dir=places_dir)
     municipalities, icd = mart.municipalities, mart.icd
     certificates = stack(
         as_certificates(mart.stream(table, files_per_batch), system) for system, table in DEATH_TABLES.items()
@@ -32,25 +37,32 @@ def stream_mortality_facts(
 
 
 def stream_cause_shares(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the country's main-cause shares of infant deaths per type and year current in ``live_shares``."""
     folder = f"{output_folder(spark, output_dir)}/live_shares"
     arriving = Mart(spark, data_dir).stream("infant_deaths", files_per_batch)
     deaths = facts.classify(as_certificates(arriving, INFANT_SYSTEM)).dropna(subset=["tipo_do_obito", "racacor"])
-    counts = facts.sum_deaths(deaths, "tipo_do_obito", "ano", "grupo_principais")
-    share = rounded_percent("obitos", F.sum("obitos").over(Window.partitionBy("tipo_do_obito", "ano")))
-
-    def publish(all_counts: DataFrame, _batch_id: int) -> None:
-        write_table(facts.with_cause_labels(all_counts).withColumn("br_porc_obitos", share), f"{folder}/table")
-
-    drain(counts, folder, publish, "complete")
-    schema = "tipo_do_obito string, ano int, grupo_principais string, obitos bigint, br_porc_obitos double"
-    return read_table(spark, f"{folder}/table", schema)
+    return merge_stream(
+        facts.sum_deaths(deaths, *_SHARE_KEYS),
+        folder,
+        summarise=lambda counts: _latest_shares(facts.with_cause_labels(counts)),
+        combine=_latest_shares,
+        output_mode="complete",
+        state_partitions=state_partitions,
+    )
 
 
 def stream_intake_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> DataFrame:
     """Count infant certificates received per state in the four weeks from each Friday, in ``intake_windows``.
 
@@ -70,9 +82,16 @@ def stream_intake_windows(
         summarise=lambda changed: changed.selectExpr("window.start AS window_start", "*").drop("window"),
         combine=_latest_window_counts,
         output_mode="update",
+        state_partitions=state_partitions,
     )
 
 
+def _latest_shares(counts: DataFrame) -> DataFrame:
+    """Each key's greatest running count, which is its latest, as a share of its type and year."""
+    share = rounded_percent("obitos", F.sum("obitos").over(Window.partitionBy("tipo_do_obito", "ano")))
+    return counts.groupBy(*_SHARE_KEYS).agg(F.max("obitos").alias("obitos")).withColumn("br_porc_obitos", share)
+
+
 def _latest_window_counts(rows: DataFrame) -> DataFrame:
     """Running counts only grow, so the greatest is the latest."""
     return rows.groupBy("window_start", "state_code").agg(

@@ -1,25 +1,35 @@
 """Running a stream to its current end into a sink that a replayed batch cannot corrupt."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from natalens.sources.merged_table import MergedTable
+from natalens.sources.settings import session_setting
 from natalens.sources.tables import no_rows
 
 FILES_PER_BATCH = 1_000
-_STATE_STORES = 4
+STATE_PARTITIONS = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def drain(
-    stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    write_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass every batch that the folder's checkpoint has not seen finished to ``write_batch``, then stop."""
+    """Pass every batch that the folder's checkpoint has not seen finished to ``write_batch``, then stop.
+
+    Running counts are kept in ``state_partitions`` stores, by default one per shuffle partition of the session.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with _few_state_stores(stream.sparkSession) if output_mode != "append" else nullcontext():
+    # A query has no option for its number of state stores; it reads this setting when it first starts.
+    stores = session_setting(stream.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions))
+    with stores if state_partitions else nullcontext():
         query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -28,7 +38,12 @@ def drain(
 
 
 def merge_stream(
-    stream: DataFrame, folder: str, summarise: Transform, combine: Transform, output_mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    summarise: Transform,
+    combine: Transform,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Merge each batch's summary, one row per key, into the folder's ``MergedTable`` and return that table."""
     spark = stream.sparkSession
@@ -39,16 +54,5 @@ def merge_stream(
             # The table already has this replayed batch, but Spark commits its own state only if the batch is run.
             batch.write.format("noop").mode("append").save()
 
-    drain(stream, folder, merge_batch, output_mode)
+    drain(stream, folder, merge_batch, output_mode, state_partitions)
     return table.read()
-
-
-@contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """A query gets a state store per shuffle partition at its start; thousands would dwarf a few running counts."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", _STATE_STORES)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -28,8 +28,19 @@ def test_neonatal_rows_are_relabelled_but_not_summed(spark):
 def test_downloads_are_named_after_type_place_and_year(spark, odd_dir, tmp_path):
     national = downloads.icd_download(spark, odd_dir, str(tmp_path))
     municipal = downloads.main_cause_download(spark, odd_dir, str(tmp_path))
-    assert len(lines_of(tmp_path / "obitos_neonatais_nacional2023")) == national.count() > 0
-    assert len(lines_of(tmp_path / "obitos_fetais_vila_brandelia2023")) == municipal.count() > 0
+    assert len(lines_of(tmp_path / "icd_downloads/obitos_neonatais_nacional2023")) == national.count() > 0
+    folder = tmp_path / "main_cause_downloads/São Tervino/Vila Brandélia/obitos_fetais_vila_brandelia2023"
+    assert len(lines_of(folder)) == municipal.count() > 0
+
+
+def test_downloads_of_one_name_do_not_overwrite_each_other(spark, odd_dir, tmp_path):
+    places = [("São Tervino", "Vila Brandélia"), ("São Tervino", "VILA BRANDÉLIA"), ("Galvínia", "Vila Brandélia")]
+    requests = [(place, False) for place in places] + [(places[0], True)]
+    sizes = [
+        downloads.download(spark, odd_dir, Selection("Fetais", 2023, "Municipal", *place), by_cause, str(tmp_path)).count()
+        for place, by_cause in requests
+    ]
+    assert sorted(len(lines_of(folder)) for folder in tmp_path.rglob("obitos_fetais_vila_brandelia2023")) == sorted(sizes)
 
 
 def test_state_extracts_match_their_listing_and_the_single_download(spark, odd_dir, tmp_path):
@@ -45,7 +56,8 @@ def test_state_extracts_match_their_listing_and_the_single_download(spark, odd_d
     name = "obitos_neonatais_galvinia2023"
     selection = Selection("Neonatais", 2023, "Estadual", "Galvínia")
     downloads.download(spark, odd_dir, selection, output_dir=str(tmp_path))
-    assert extracts[tmp_path / "state_extracts" / "estado=Galvínia" / f"file_name={name}"] == lines_of(tmp_path / name)
+    single = lines_of(tmp_path / "icd_downloads" / "Galvínia" / name)
+    assert extracts[tmp_path / "state_extracts" / "estado=Galvínia" / f"file_name={name}"] == single
 
 
 def test_municipal_extracts_keep_namesakes_apart_and_a_rerun_leaves_no_stale_ones(spark, odd_dir, tmp_path):

@@ -1,8 +1,12 @@
 """Delivered files and saved responses. The broken contents here are made up for the tests."""
 
-from natalens.plans import ingestion
+from pyspark.sql import functions as F
+
+from natalens.plans import ingestion, reports
+from natalens.sources import extracts
 from natalens.sources.delimited import read_csv
-from tests.support import file_stamps, rows_of, write_registry
+from natalens.sources.registry import SCHEMAS
+from tests.support import configured, file_stamps, frame, rows_of, write_registry
 
 
 def delivery(file_id: int, year: int, content: str, system: str = "SIM-DOFET") -> dict:
@@ -66,3 +70,44 @@ def test_unusable_responses_are_reported(spark, tmp_path):
         ("2", "no_result_set"),
         ("3", "no_body"),
     ]
+
+
+def test_only_a_body_that_is_one_json_object_gives_cells(spark, tmp_path):
+    sound = '{"columns": [{"name": "a"}, {"name": "b"}], "rows": [[1], [null, " x", "beyond"]]}'
+    trailers = [" \n", ', "x": 1', ", {}", "]}", ', {"seal": "0"}]}', ', "complete": true}', " x"]
+    responses = [{"response_id": number, "body": sound + trailer} for number, trailer in enumerate(trailers)]
+    assert rows_of(ingestion.result_set_cells(spark, write_registry(tmp_path, place_responses=responses))) == [
+        (0, 1, 1, "a", "1"),
+        (0, 1, 2, "b", None),
+        (0, 2, 1, "a", None),
+        (0, 2, 2, "b", " x"),
+    ]
+
+
+def test_the_lines_of_a_large_delivery_are_parsed_by_several_tasks(spark):
+    landed = frame(spark, SCHEMAS["landed_extracts"], [delivery(1, 2020, "numerodo" + "\n7" * 5_000)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = extracts.parse_lines(landed, lines_per_task=100).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4
+    assert sum(lines for _, lines in tasks) == 5_000
+
+
+def test_yearly_files_and_saved_places_lead_to_a_report_without_any_births(spark, tmp_path):
+    lines = ["\ufeffPeso;DTOBITO;CODMUNRES;numerodo", *(f"900;01012020;12;{n}" for n in range(2, 3_002)), "", "bad"]
+    for year, content in {2020: "\r\n".join(lines), 2021: "dtobito;peso\n01012021;600", 2030: "peso\n700"}.items():
+        folder = tmp_path / "delivered" / "sistema=SIM-DOFET" / f"ano={year}"
+        folder.mkdir(parents=True)
+        (folder / "deaths.csv").write_bytes(content.encode())
+    body = '{"columns": [{}, {}, {}, {}, {}], "rows": [[12, "Vila", "ST", "Sul", 5]]}'
+    raw, out = write_registry(tmp_path / "raw", place_responses=[{"response_id": 1, "body": body}]), tmp_path / "out"
+    ingestion.municipalities_from_responses(spark, raw, str(out))
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        sources = {"files_dir": str(tmp_path / "delivered"), "places_dir": str(out / "municipalities")}
+        facts = ingestion.facts_from_extracts(spark, raw, str(out), **sources)
+
+    assert rows_of(facts.select("ano", "municipio", "obitos")) == [(2020, "Vila", 3_000), (2021, None, 1)]
+    assert ingestion.read_extracts(spark, str(out), 2020, 2020).where("line_no = numerodo").count() == 3_000
+    assert rows_of(spark.read.parquet(str(out / "rejected_lines")).select("line_no", "line")) == [(3_003, "bad")]
+    report = reports.icd_report_national(spark, raw, 2020, facts_dir=str(out / "extract_facts"))
+    assert report.where("depth = 0").first().obitos == 3_000

@@ -1,20 +1,32 @@
 import csv
 import gzip
+import os
 import shutil
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from natalens.domain import FETAL_SYSTEM
 from natalens.operators import dimensions, facts
-from natalens.plans import choices, preparation, quality
+from natalens.plans import choices, links, preparation, quality, releases, reports
+from natalens.sources import files
 from natalens.sources.headers import MissingColumnsError
 from natalens.sources.registry import SCHEMAS, as_certificates
+from natalens.streaming import counts
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, file_stamps, frame, rows_of
 
+READERS_OF_FETAL_DEATHS = [
+    preparation.classify_fetal_certificates,
+    preparation.build_fetal_facts,
+    reports.icd_report_national,
+    releases.monthly_refresh,
+    counts.stream_mortality_facts,
+]
+
 
 @pytest.fixture
 def editable_dir(odd_dir, tmp_path) -> Path:
@@ -71,13 +83,44 @@ def test_municipalities_are_written_in_code_order_with_nulls_last(spark, data_di
     assert codes == sorted(codes, key=lambda code: (code == "NA", code))
 
 
-def test_certificates_may_have_other_headers_and_extra_columns(spark, odd_dir, editable_dir):
+@pytest.mark.parametrize("job", READERS_OF_FETAL_DEATHS)
+def test_certificates_may_have_other_headers_and_extra_columns(spark, odd_dir, editable_dir, job):
     def disguise(table: pa.Table) -> pa.Table:
         names = [name.upper().replace("GESTACAO", "GESTAÇÃO") for name in table.column_names]
         return table.rename_columns(names).append_column("ANO", table["sexo"]).drop_columns("ATESTADO")
 
     rewrite(editable_dir, "fetal_deaths", disguise)
-    assert_matches_sql(preparation.build_fetal_facts(spark, str(editable_dir)), "build_fetal_facts", odd_dir)
+    assert_matches_sql(job(spark, str(editable_dir)), job.__name__, odd_dir)
+
+
+def test_the_files_of_one_table_may_spell_a_header_differently(spark, odd_dir, editable_dir):
+    whole = pq.read_table(editable_dir / "fetal_deaths.parquet")
+    rewrite(editable_dir, "fetal_deaths", lambda rows: rows[:50])
+    respelled = whole[50:].rename_columns({"gestacao": "GESTAÇÃO", "peso": "PESO"})
+    pq.write_table(respelled, editable_dir / "fetal_deaths.parquet" / "part-001.parquet")
+    classified = preparation.classify_fetal_certificates(spark, str(editable_dir))
+    assert_matches_sql(classified, "classify_fetal_certificates", odd_dir)
+
+
+def test_a_missing_column_is_an_error_and_never_read_as_null(spark, editable_dir):
+    rewrite(editable_dir, "fetal_deaths", lambda rows: rows.drop_columns("atestado"))
+    with pytest.raises(AnalysisException, match="atestado"):
+        links.cause_co_mentions(spark, str(editable_dir))
+    rewrite(editable_dir, "fetal_deaths", lambda rows: rows.drop_columns("gestacao"))
+    for job in READERS_OF_FETAL_DEATHS:
+        with pytest.raises(MissingColumnsError, match="gestacao"):
+            job(spark, str(editable_dir))
+
+
+def test_a_nested_file_that_is_rewritten_at_the_same_size_counts_as_changed(spark, tmp_path):
+    nested = tmp_path / "year=2020" / "part-0"
+    nested.parent.mkdir()
+    nested.write_text("old")
+    os.utime(nested, (1, 1))
+    before = files.fingerprint(spark, [str(tmp_path)])
+    assert files.fingerprint(spark, [str(tmp_path)]) == before
+    nested.write_text("new")
+    assert files.fingerprint(spark, [str(tmp_path)]) != before
 
 
 def test_combined_facts_align_by_name_and_drop_undeclared_levels(spark):

@@ -3,7 +3,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from natalens.plans import releases
-from tests.support import assert_matches_sql, file_stamps, rows_of, write_registry
+from tests.support import add_file, assert_matches_sql, file_stamps, rows_of, write_registry
 
 FEBRUARY, MARCH, APRIL = date(2026, 2, 27), date(2026, 3, 27), date(2026, 4, 24)
 
@@ -85,3 +85,44 @@ def test_a_refresh_stopped_between_two_years_can_be_rerun(spark, odd_dir, tmp_pa
 
     assert_matches_sql(releases.monthly_refresh(spark, odd_dir, str(tmp_path)), "monthly_refresh", odd_dir)
     assert releases.last_release(spark, str(tmp_path)) == APRIL
+
+
+def test_a_merge_takes_up_certificates_that_arrived_since_the_last(spark, raw, tmp_path):
+    releases.merge_certificate_updates(spark, raw, str(tmp_path))
+    add_file(raw, "infant_deaths", [{"numerodo": 4}, {"numerodo": 5}])
+    merged = releases.merge_certificate_updates(spark, raw, str(tmp_path))
+    assert rows_of(merged.select("numerodo")) == [(1,), (2,), (3,), (5,)]
+
+
+def test_the_preliminary_years_can_move_on(spark, raw):
+    add_file(raw, "death_updates", [update(13, 9, "I", 25, APRIL, dtobito="01012026")])
+    refreshed = releases.monthly_refresh(spark, raw, last_closed_year=2024, last_year=2026)
+    assert rows_of(refreshed.select("ano", "obitos")) == [(2023, 2), (2024, 1), (2026, 1)]
+
+
+def test_a_closed_year_takes_no_more_revisions_and_later_years_do(spark, raw, tmp_path, monkeypatch):
+    def close(day: date = MARCH) -> list[tuple]:
+        report = releases.close_preliminary_year(spark, raw, str(tmp_path), 2024, day)
+        return rows_of(report.select("ano", "status", "obitos", "withheld"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    add_file(raw, "death_updates", [update(13, 3, "E", 25, APRIL), update(14, 8, "I", 25, APRIL, dtobito="01012026")])
+    releases.monthly_refresh(spark, raw, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(releases, "local_frame", stop)
+        close()
+
+    expected = [(2023, "closed", 2, -1), (2024, "newly closed", 2, -1), (2026, "preliminary", 1, 0)]
+    assert close() == expected
+    assert releases.last_closing(spark, str(tmp_path)) == (2024, MARCH)
+    frozen = file_stamps(tmp_path / "current_facts" / "ano=2024")
+    assert close() == expected
+    with pytest.raises(ValueError, match="already closed"):
+        close(APRIL)
+
+    add_file(raw, "death_updates", [update(15, 8, "A", 26, APRIL, dtobito="01012027")])
+    refreshed = releases.monthly_refresh(spark, raw, str(tmp_path))
+    assert rows_of(refreshed.select("ano", "obitos")) == [(2023, 2), (2024, 2), (2027, 1)]
+    assert frozen and file_stamps(tmp_path / "current_facts" / "ano=2024") == frozen
