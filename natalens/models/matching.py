@@ -1,15 +1,14 @@
 """Probabilistic linkage of infant deaths to births, after Fellegi and Sunter (1969).
 
 Deaths that name their birth show how often each field agrees in a true pair; the fields' value frequencies show
-how often it agrees by chance. Blocking on dates or places would compare ever larger blocks pair by pair as the
-registry grows. Instead, a birth becomes a candidate when it is the only one that agrees with a death on some
-match key, a subset of the fields, so the work stays linear in the number of records.
+how often it agrees by chance. The weight of a pair depends only on which fields agree and which are missing. So
+pairs are never formed: births are counted per match key, a set of fields with their values, and a death looks up
+these counts. They give its best birth and, by inclusion and exclusion, the summed weight of all rivals.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,48 +17,49 @@ from natalens.functions.fields import known_weight, repaired_day, whole_number
 from natalens.operators.joins import computed_once, lookup_join
 from natalens.sources.registry import stack
 from natalens.sources.scratch import materialize
+from natalens.sources.tables import local_frame
 
 FIELDS = ("born_on", "municipality", "grams", "mother_age", "weeks", "race", "sex")
 
-# Race and sex tell too little to be worth match keys of their own; they still count in the score.
-_KEY_FIELDS = FIELDS[:5]
-_MAX_LEFT_OUT = 2
-# A match key must be the best one for at least this share of the true pairs.
-_MIN_KEY_YIELD = 0.002
+# A set of fields is a number with one bit per field.
+_FIELD_SETS = range(1, 2 ** len(FIELDS))
+_PRESENT = " + ".join(f"if({field} IS NULL, 0, {1 << bit})" for bit, field in enumerate(FIELDS))
 _EM_ITERATIONS = 50
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """Per field, how often true and random pairs agree when both have it, and how often a true pair has it."""
+    """Per field, how often true and random pairs agree when both have it; and the number of births."""
 
     true_agreement: Mapping[str, float]
     chance_agreement: Mapping[str, float]
-    presence: Mapping[str, float]
     births: int
 
     def weights(self, field: str) -> tuple[float, float]:
-        """The evidence in bits of an agreement and of a disagreement in the field."""
-        true, chance = self.true_agreement[field], self.chance_agreement[field]
+        """The evidence in bits of an agreement and of a disagreement; none if true pairs agree only by chance."""
+        true = self.true_agreement[field]
+        chance = min(self.chance_agreement[field], true)
         return math.log2(true / chance), math.log2((1 - true) / (1 - chance))
 
-    def match_keys(self) -> list[tuple[str, ...]]:
-        """All fields together, and those subsets of the key fields on which true pairs often agree and no more."""
-        agrees = {field: self.presence[field] * self.true_agreement[field] for field in _KEY_FIELDS}
-        keys = [FIELDS]
-        for size in range(len(_KEY_FIELDS) - _MAX_LEFT_OUT, len(_KEY_FIELDS) + 1):
-            for key in combinations(_KEY_FIELDS, size):
-                if math.prod(p if field in key else 1 - p for field, p in agrees.items()) >= _MIN_KEY_YIELD:
-                    keys.append(key)
-        return keys
+    def pair_weight(self, agreed: int, compared: int) -> float:
+        """The evidence of a pair that agrees in some of the fields that both records have."""
+        return sum(self.weights(field)[field not in _members(agreed)] for field in _members(compared))
+
+    def match_keys(self, min_probability: float) -> list[int]:
+        """Every set of fields whose agreement reaches this probability, at even odds that the birth is on record.
+
+        Agreement in all fields but one always makes a candidate, even where no evidence could be that strong.
+        """
+        needed = math.log2(max(self.births, 1) * min_probability / (1 - min_probability))
+        return [
+            key for key in _FIELD_SETS if self.pair_weight(key, key) >= needed or key.bit_count() >= len(FIELDS) - 1
+        ]
 
 
 def comparable_births(births: DataFrame) -> DataFrame:
-    """One row per distinct ``profile`` of comparable ``FIELDS``; ``numerodn`` is null if several births share it."""
-    only_number = F.expr("if(min(numerodn) = max(numerodn), min(numerodn), NULL) AS numerodn")
-    profiles = births.select("numerodn", *_comparable_fields("res_codigo_adotado")).groupBy(*FIELDS).agg(only_number)
-    # A hash skips nulls, so it must also be told which fields they are in.
-    return profiles.withColumn("profile", F.xxhash64(F.array(*map(F.isnull, FIELDS)), *FIELDS))
+    """One row per distinct combination of ``FIELDS``, with its number of ``holders`` and, if one, its ``numerodn``."""
+    profiles = births.select("numerodn", *_comparable_fields("res_codigo_adotado")).distinct().groupBy(*FIELDS)
+    return profiles.agg(F.count("*").alias("holders"), F.expr("if(count(*) = 1, min(numerodn), NULL) AS numerodn"))
 
 
 def comparable_deaths(infant: DataFrame) -> DataFrame:
@@ -75,35 +75,33 @@ def fit(deaths: DataFrame, births: DataFrame) -> MatchModel:
     described = named.agg(F.count("*").alias("profiles"), *(F.min(field).alias(f"birth_{field}") for field in FIELDS))
     pairs = lookup_join(numbered, computed_once(described.where("profiles = 1")), ["numerodn"], "inner")
     tallies = pairs.selectExpr(
-        "count(*) AS pairs",
         *(f"count({field} = birth_{field}) AS compared_{field}" for field in FIELDS),
         *(f"count_if({field} = birth_{field}) AS agreed_{field}" for field in FIELDS),
     ).first()
     return MatchModel(
         true_agreement={f: (tallies[f"agreed_{f}"] + 0.9) / (tallies[f"compared_{f}"] + 1) for f in FIELDS},
         chance_agreement=dict.fromkeys(FIELDS, 0.5) | _chance_agreement(deaths, births),
-        presence={f: (tallies[f"compared_{f}"] + 0.9) / (tallies["pairs"] + 1) for f in FIELDS},
-        births=births.count(),
+        births=births.agg(F.sum("holders")).first()[0] or 0,
     )
 
 
 def link(deaths: DataFrame, births: DataFrame, model: MatchModel, min_probability: float = 0.9) -> DataFrame:
     """Per certificate number, its likeliest birth, the evidence for it and the kind of ``link``.
 
-    A link is 'probable', 'possible' (to be checked by hand), 'ambiguous' (several births look exactly alike) or
-    'none'. ``probability`` weighs the best candidate against the others and against the birth not being on
-    record at all. The deaths' own birth numbers are not used.
+    A link is 'probable', 'possible' (to be checked by hand), 'ambiguous' (several births fit equally well) or
+    'none'. ``probability`` weighs the best candidate against all others and against the birth not being on record
+    at all. Of several versions of a certificate, the one that fits a birth best decides. The deaths' own birth
+    numbers are not used.
     """
-    pairs = _candidate_pairs(deaths, births, model.match_keys())
-    scored = pairs.groupBy("numerodo", "birth_numerodn").agg(F.max(_match_weight(model)).alias("match_weight"))
-    per_death = stack([scored, deaths.select("numerodo")]).groupBy("numerodo")
-    best = materialize(
-        per_death.agg(
-            F.expr("max_by(birth_numerodn, struct(match_weight, -birth_numerodn)) AS birth_numerodn"),
-            F.max("match_weight").alias("match_weight"),
-            F.try_divide(F.expr("sum(pow(2, match_weight))"), F.lit(model.births)).alias("evidence"),
-        )
-    )
+    if not 0 < min_probability < 1:
+        raise ValueError("min_probability must lie between 0 and 1")
+    versions = _with_profile(deaths.select("numerodo", *FIELDS))
+    profiles = computed_once(versions.drop("numerodo").distinct())
+    verdicts = materialize(_weigh_candidates(profiles, _with_profile(births), model, model.match_keys(min_probability)))
+    verdict = F.max(F.struct("match_weight", "birth_numerodn", "evidence")).alias("verdict")
+    per_death = lookup_join(versions, verdicts, ["profile"]).groupBy("numerodo").agg(verdict)
+    best = materialize(per_death.select("numerodo", "verdict.*"))
+
     on_record = _share_on_record(best)
     rivals = model.births * (F.col("evidence") + (1 - on_record) / on_record)
     kind = (
@@ -113,23 +111,70 @@ def link(deaths: DataFrame, births: DataFrame, model: MatchModel, min_probabilit
         .otherwise("possible")
     )
     weighed = best.withColumn("probability", F.try_divide(F.expr("pow(2, match_weight)"), rivals))
-    return weighed.withColumn("link", kind).drop("evidence")
+    return weighed.select("numerodo", "birth_numerodn", "match_weight", "probability", kind.alias("link"))
+
+
+def _weigh_candidates(deaths: DataFrame, births: DataFrame, model: MatchModel, keys: Sequence[int]) -> DataFrame:
+    """Per death ``profile``: the best weight, the birth that alone has it, and the ``evidence`` of all candidates.
+
+    All records try the minimal keys. They go on to a longer key only if every minimal key within it has met a
+    record of the other side, which for most births is never.
+    """
+    minimal = [key for key in keys if not any(other != key and other & key == other for other in keys)]
+    tried = F.posexplode(F.expr(f"array({', '.join(map(_hashed, minimal))})")).alias("bit", "key")
+
+    def meeting(records: DataFrame, others: DataFrame) -> DataFrame:
+        # The hint stops a broadcast: Spark does not see that explode adds rows.
+        sought = others.select("key").distinct().hint("merge")
+        return materialize(records.select("profile", tried).join(sought, "key", "left_semi"))
+
+    def refined(records: DataFrame, hits: DataFrame) -> DataFrame:
+        met = hits.groupBy("profile").agg(F.expr("bit_or(shiftleft(1L, bit)) AS met"))
+        within = {key: sum(1 << bit for bit, part in enumerate(minimal) if part & key == part) for key in keys}
+        entries = (f"{key}, if(met & {bits}L = {bits}L, {_hashed(key)}, NULL)" for key, bits in within.items())
+        keyed = records.join(met, "profile").selectExpr("*", f"explode(map({', '.join(entries)})) AS (agreed, key)")
+        return keyed.dropna(subset="key")
+
+    birth_hits = meeting(births, deaths.select(tried))
+    counts = (
+        refined(births, birth_hits)
+        .groupBy("key", F.col("present").alias("in_birth"))
+        .agg(F.sum("holders").alias("holders"), _only_number("numerodn"))
+    )
+    found = refined(deaths, meeting(deaths, birth_hits)).join(counts.hint("merge"), "key")
+    # At most three to the power of the number of fields rows.
+    patterns = F.broadcast(local_frame(deaths.sparkSession, *_pattern_table(model, keys)))
+    weighed = found.withColumn("compared", F.expr("present & in_birth")).join(patterns, ["agreed", "compared"])
+    levels = weighed.groupBy("profile", "match_weight").agg(
+        _only_number("birth_numerodn"), F.expr("sum(holders * increment) AS odds")
+    )
+    return levels.groupBy("profile").agg(
+        F.max("match_weight").alias("match_weight"),
+        F.max_by("birth_numerodn", "match_weight").alias("birth_numerodn"),
+        F.try_divide(F.sum("odds"), F.lit(model.births)).alias("evidence"),
+    )
+
 
+def _pattern_table(model: MatchModel, keys: Sequence[int]) -> tuple[list[tuple], str]:
+    """The weight of each pattern of agreement, and its ``increment``.
+
+    A birth is counted under every key within the fields that it agrees in. The increments of these keys add up to
+    the birth's likelihood ratio, so counts times increments sum the ratios of all candidates.
+    """
+    records = []
+    for compared in _FIELD_SETS:
+        increments = {}
+        for key in (key for key in sorted(keys) if key & compared == key):
+            weight = model.pair_weight(key, compared)
+            increments[key] = 2**weight - sum(value for part, value in increments.items() if part & key == part)
+            records.append((key, compared, round(weight, 12), increments[key]))
+    return records, "agreed int, compared int, match_weight double, increment double"
 
-def _candidate_pairs(deaths: DataFrame, births: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each death beside the births that alone agree with it on some key: at most one birth per key."""
-    key = F.explode(_hashed_keys(match_keys)).alias("key")
-    # Most keys of births fit no death, so they are dropped before the aggregation. Both sides come from distinct
-    # profiles, which leaves no key hot. The hint stops a broadcast: Spark does not see that explode adds rows.
-    sought = deaths.select(*FIELDS).distinct().select(key).hint("merge")
-    fitting = births.select("profile", key).join(sought, "key", "left_semi")
-    holders = fitting.groupBy("key").agg(F.min("profile").alias("profile"), F.max("profile").alias("last"))
-    sole_holders = materialize(holders.where("profile = last").drop("last"))
 
-    keyed = deaths.select("numerodo", *FIELDS, key).dropna(subset="key")
-    candidates = computed_once(lookup_join(keyed, sole_holders, ["key"], "inner").drop("key").distinct())
-    described = births.withColumnsRenamed({name: f"birth_{name}" for name in ("numerodn", *FIELDS)})
-    return lookup_join(candidates, described, ["profile"], "inner")
+def _only_number(name: str) -> Column:
+    """The birth number of a group in which all rows have the same one, else null."""
+    is_single = "count(numerodn) = count(*) AND min(numerodn) = max(numerodn)"
+    return F.expr(f"if({is_single}, min(numerodn), NULL) AS {name}")
 
 
 def _share_on_record(best: DataFrame) -> float:
@@ -170,19 +215,15 @@ def _comparable_fields(municipality_code: str) -> list[Column]:
     return [value.alias(field) for field, value in zip(FIELDS, values, strict=True)]
 
 
-def _hashed_keys(keys: Sequence[Sequence[str]]) -> Column:
-    """One hash per match key, null where the record lacks one of its fields."""
-    hashes = (
-        f"if({' OR '.join(f'{field} IS NULL' for field in key)}, NULL, xxhash64({number}, {', '.join(key)}))"
-        for number, key in enumerate(keys)
-    )
-    return F.expr(f"array({', '.join(hashes)})")
+def _with_profile(records: DataFrame) -> DataFrame:
+    """Add the set of ``present`` fields, and ``profile``, a hash of them and their values."""
+    return records.withColumn("present", F.expr(_PRESENT)).withColumn("profile", F.xxhash64("present", *FIELDS))
 
 
-def _match_weight(model: MatchModel) -> Column:
-    """The sum of the fields' weights; a field that either record lacks is no evidence."""
-    terms = (
-        "CASE {0} = birth_{0} WHEN true THEN {1}D WHEN false THEN {2}D ELSE 0 END".format(field, *model.weights(field))
-        for field in FIELDS
-    )
-    return F.expr(" + ".join(terms))
+def _hashed(key: int) -> str:
+    """SQL for the hash of a record's values in the key's fields, null if it lacks one."""
+    return f"if(present & {key} = {key}, xxhash64({key}, {', '.join(_members(key))}), NULL)"
+
+
+def _members(field_set: int) -> list[str]:
+    return [field for bit, field in enumerate(FIELDS) if field_set >> bit & 1]
