@@ -1,12 +1,13 @@
 """Summaries for a first look at the certificates, built from mergeable sketches and samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalens.domain import CAUSE_KEYS
 from natalens.functions.fields import icd_category, known_weight, year_digits
 from natalens.functions.ratios import percent
 from natalens.operators.quality import with_year_and_state
+from natalens.sources.scratch import materialize
 
 _QUANTILE_ACCURACY = 1_000
 _SKETCH_BITS = 14
@@ -47,28 +48,25 @@ def frequent_place_causes(certificates: DataFrame, min_share: float) -> DataFram
     """
     complete = certificates.dropna(subset=["codmunres", "causabas"])
     pairs = complete.groupBy("codmunres", icd_category("causabas").alias("causabas"))
-    total = complete.agg(F.count("*")).scalar()
-    return pairs.agg(F.count("*").alias("obitos")).where(F.try_divide("obitos", total) >= min_share)
+    counts = materialize(pairs.agg(F.count("*").alias("obitos")))
+    return counts.where(F.try_divide("obitos", counts.agg(F.sum("obitos")).scalar()) >= min_share)
 
 
-def repeatable_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each distinct row with its number of ``copies`` and how many of them are ``sampled``.
+def is_drawn(fraction: float, seed: int) -> Column:
+    """Whether a row of a Parquet table of certificates is in a random sample.
 
-    The draw is a hash of the row, so it does not depend on file layout, partitioning or task retries. Copies
-    share one draw but are sampled systematically, so a large group of them is never all in or all out.
+    The draw is a hash of where the row lies in its file. So every copy of a certificate has its own, and neither
+    the split into tasks nor a retry changes it.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**40)) / 2**40
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return counted.withColumn("sampled", F.floor(F.col("copies") * fraction + draw))
+    place = F.xxhash64(F.lit(seed), "numerodo", "_metadata.file_name", "_metadata.row_index")
+    return F.pmod(place, F.lit(2**40)) < fraction * 2**40
 
 
 def sampled_shares(deaths: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """The yearly percentages of all fourteen main causes in a ``repeatable_sample`` of the deaths."""
-    sample = repeatable_sample(deaths.select("numerodo", "ano", "grupo_principais"), fraction, seed)
-    per_cause = [F.expr(f"sum(if(grupo_principais = '{key}', sampled, 0)) AS {key}") for key in CAUSE_KEYS]
-    years = sample.groupBy("ano").agg(
-        F.sum("copies").alias("n_total"), F.sum("sampled").alias("n_sampled"), *per_cause
-    )
+    """The yearly percentages of all fourteen main causes among the deaths that are drawn. Only sums are shuffled."""
+    drawn = deaths.select("ano", F.when(is_drawn(fraction, seed), F.col("grupo_principais")).alias("cause"))
+    per_cause = [F.count_if(F.col("cause") == key).alias(key) for key in CAUSE_KEYS]
+    years = drawn.groupBy("ano").agg(F.count("*").alias("n_total"), F.count("cause").alias("n_sampled"), *per_cause)
     cells = years.unpivot(["ano", "n_total", "n_sampled"], None, "grupo_principais", "obitos")
     share = percent("obitos", "n_sampled").alias("porc_obitos")
     return cells.select("ano", "grupo_principais", "n_total", "n_sampled", share)

@@ -1,45 +1,45 @@
 """Structure among causes and places: causes written together, nested ICD groups and referral catchments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalens.operators.dimensions import first_ranges
 from natalens.operators.graphs import follow_links
 from natalens.operators.joins import by_initial, computed_once, lookup_join, range_join
 from natalens.operators.quality import certificates_per_category
+from natalens.sources.registry import stack
 from natalens.sources.scratch import materialize
 
 _MENTIONED_CATEGORY = "([^/*]{1,3})[^/*]*"
+_PAIR = ("category_a", "category_b")
 
 
-def co_mentions(certificates: DataFrame, min_together: int) -> DataFrame:
+def co_mentions(certificates: DataFrame, min_together: int, short_set: int = 16) -> DataFrame:
     """Pairs of cause categories that enough certificates mention together, with their lift.
 
-    As in FP-growth, certificates are merged by the set that they mention, rare categories are pruned, and
-    equal tails of the sorted sets are merged again. Only the remaining distinct tails are expanded.
+    Certificates are merged by the set that they mention. Sets of up to ``short_set`` categories are expanded into
+    pairs. A longer set leaves out each category for which it is among the very longest (see ``_set_aside``) and is
+    probed for those instead, so a few huge certificates cost their length and not its square. Counts are exact.
     """
     mentioned = F.sort_array(F.array_distinct(F.regexp_extract_all("atestado", F.lit(_MENTIONED_CATEGORY), 1)))
     sets = certificates.where(F.rlike("atestado", F.lit(_MENTIONED_CATEGORY))).groupBy(mentioned.alias("categories"))
-    sets = computed_once(sets.agg(F.count("*").alias("n")))
+    sets = materialize(sets.agg(F.count("*").alias("n")).withColumn("set_no", F.monotonically_increasing_id()))
+    members = sets.select("set_no", "n", F.size("categories").alias("size"), F.explode("categories").alias("category"))
 
-    heads = sets.select("*", F.posexplode("categories").alias("position", "category_a"))
-    mentions = heads.groupBy("category_a").agg(F.sum("n").alias("mentions_a"))
-    frequent = computed_once(mentions.where(F.col("mentions_a") >= min_together))
-    tails = (
-        lookup_join(heads, frequent, ["category_a"], "inner")
-        .groupBy("category_a", "mentions_a", F.expr("slice(categories, position + 2, size(categories)) AS tail"))
-        .agg(F.sum("n").alias("n"))
-    )
-    pairs = (
-        tails.withColumn("category_b", F.explode("tail"))
-        .groupBy("category_a", "category_b", "mentions_a")
-        .agg(F.sum("n").alias("together"))
-        .where(F.col("together") >= min_together)
-    )
-    total = sets.agg(F.sum("n")).scalar()
-    lift = total * F.expr("together / mentions_a / mentions_b")
-    counted = lookup_join(pairs, frequent.toDF("category_b", "mentions_b"), ["category_b"], "inner")
-    return counted.select("category_a", "category_b", "together", "mentions_a", "mentions_b", lift.alias("lift"))
+    long_members = materialize(members.where(F.col("size") > short_set))
+    aside = materialize(_set_aside(long_members, min_together))
+    remaining = lookup_join(long_members, aside, ["set_no", "category"], "left_anti").groupBy("set_no", "n")
+    trimmed = remaining.agg(F.sort_array(F.collect_list("category")).alias("categories"))
+    expanded = materialize(_count_pairs(stack([sets.where(F.size("categories") <= short_set), trimmed])))
+    counts = stack([expanded, _pairs_set_aside(expanded, aside, long_members)]).groupBy(*_PAIR)
+    pairs = counts.agg(F.sum("n").alias("together")).where(F.col("together") >= min_together)
+
+    mentions = materialize(members.groupBy("category").agg(F.sum("n").alias("mentions")))
+    for side in "ab":
+        named = mentions.toDF(f"category_{side}", f"mentions_{side}")
+        pairs = lookup_join(pairs, named, [f"category_{side}"], "inner")
+    lift = sets.agg(F.sum("n")).scalar() * F.expr("together / mentions_a / mentions_b")
+    return pairs.select(*_PAIR, "together", "mentions_a", "mentions_b", lift.alias("lift"))
 
 
 def group_tree(groups: DataFrame, certificates: DataFrame) -> DataFrame:
@@ -76,6 +76,37 @@ def catchments(certificates: DataFrame) -> DataFrame:
     return lookup_join(members, totals, ["hub"], "inner").select(*members.columns, "catchment_obitos")
 
 
+def _set_aside(members: DataFrame, min_together: int) -> DataFrame:
+    """Each category's longest sets, as long as they stand for fewer than ``min_together`` certificates.
+
+    A pair that reaches that number is therefore still whole in the shortest of its sets, and is found there.
+    """
+    longest_first = Window.partitionBy("category").orderBy(F.desc("size"), "set_no")
+    longest = members.withColumn("place", F.row_number().over(longest_first)).where(F.col("place") < min_together)
+    counted = longest.withColumn("so_far", F.sum("n").over(longest_first))
+    return counted.where(F.col("so_far") < min_together).select("set_no", "category")
+
+
+def _count_pairs(sets: DataFrame) -> DataFrame:
+    """As in FP-growth, equal tails of the sorted sets are merged before they are expanded."""
+    heads = sets.select("*", F.posexplode("categories").alias("position", "category_a"))
+    tails = heads.groupBy("category_a", F.expr("slice(categories, position + 2, size(categories)) AS tail"))
+    pairs = tails.agg(F.sum("n").alias("n")).withColumn("category_b", F.explode("tail"))
+    return pairs.groupBy(*_PAIR).agg(F.sum("n").alias("n"))
+
+
+def _pairs_set_aside(pairs: DataFrame, aside: DataFrame, long_members: DataFrame) -> DataFrame:
+    """One row for each of the pairs and each set that holds it but was expanded without one of its categories."""
+    lists = materialize(aside.groupBy("category").agg(F.collect_list("set_no").alias("sets")))
+    probes = pairs.select(*_PAIR)
+    for side in "ab":
+        probes = lookup_join(probes, lists.toDF(f"category_{side}", f"sets_{side}"), [f"category_{side}"])
+    probes = probes.selectExpr("*", "explode(array_union(nvl(sets_a, array()), nvl(sets_b, array()))) AS set_no")
+    in_doubt = "if(array_contains(sets_a, set_no), category_b, category_a) AS category"
+    held = lookup_join(probes.selectExpr(*_PAIR, "set_no", in_doubt), long_members, ["set_no", "category"], "inner")
+    return held.select(*_PAIR, "n")
+
+
 def _parent_groups(groups: DataFrame) -> DataFrame:
     """Each group's ``parent_ord``: the last earlier group whose range contains its own."""
     inner = by_initial(groups.select("ord", "catinic", "catfim"))

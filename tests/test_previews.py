@@ -1,16 +1,19 @@
 """Sketches and samples against the exact figures."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from natalens import expected_sql
 from natalens.domain import CAUSE_KEYS
-from natalens.operators.estimates import repeatable_sample
+from natalens.operators.estimates import is_drawn
 from natalens.plans import previews
-from tests.support import query, rows_of
+from tests.support import configured, plan_of, query, rows_of
 
 CERTIFICATES = f"({expected_sql.statement('certificates')})"
 YEAR = expected_sql.statement("year_of_death")
@@ -62,10 +65,19 @@ def test_sampled_shares_are_near_the_true_ones(spark, folder):
             assert abs(share - 100 * per_cause[year, cause] / n_total) <= 300 / math.sqrt(n_sampled)
 
 
-def test_the_sample_ignores_partitioning_and_takes_its_share_of_copies(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS number")
-    sample = rows_of(repeatable_sample(rows, 0.1, seed=1))
-    assert sample == rows_of(repeatable_sample(rows.repartition(5), 0.1, seed=1))
-    assert sample != rows_of(repeatable_sample(rows, 0.1, seed=2))
-    assert sample[0] == (0, 10_000, 1_000)
-    assert sum(sampled for _, _, sampled in sample) == pytest.approx(3_000, abs=150)
+def test_the_sample_ignores_partitioning_and_takes_its_share_of_copies(spark, tmp_path):
+    numbers = pa.table({"numerodo": [number if number % 3 else 0 for number in range(30_000)]})
+    pq.write_table(numbers, tmp_path / "rows.parquet", row_group_size=1_000)
+
+    def sample(seed: int) -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path)).where(is_drawn(0.1, seed)))
+
+    drawn = sample(1)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert drawn == sample(1) != sample(2)
+    assert drawn.count((0,)) == pytest.approx(1_000, abs=90)
+    assert len(drawn) == pytest.approx(3_000, abs=150)
+
+
+def test_the_sample_is_drawn_before_the_only_shuffle(spark, odd_dir):
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(previews.sampled_cause_shares(spark, odd_dir))) == ["ano"]
