@@ -18,7 +18,9 @@ _DAY_FORMS = {
 }
 
 
-def with_repairs(certificates: DataFrame, births: DataFrame, categories: DataFrame, subcategories: DataFrame) -> DataFrame:
+def with_repairs(
+    certificates: DataFrame, births: DataFrame, categories: DataFrame, subcategories: DataFrame
+) -> DataFrame:
     """Each receipt's raw fields, and the struct ``repaired`` of their values: null for what no rule can read.
 
     Outer spaces go. A municipality loses its check digit and must have births. A cause is capitalised, loses its

@@ -80,7 +80,7 @@ def compare_counts(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def withheld_revisions(stored: DataFrame, recounted: DataFrame, closed_year: int) -> DataFrame:
-    """The stored deaths per year, state, type and main cause, and how far a recount of the closed years exceeds them."""
+    """The stored deaths per year, state, type and main cause, and how far a recount of closed years exceeds them."""
     keys = ["ano", "uf", "tipo_do_obito", "grupo_principais"]
     year = F.col("ano")
     status = F.when(year > closed_year, "preliminary").when(year == closed_year, "newly closed").otherwise("closed")

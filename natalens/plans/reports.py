@@ -169,5 +169,6 @@ def _store_state_reports(mart: Mart, hierarchy: Sequence[str], folder: str) -> D
     grain = hierarchy if mart.facts_dir else ["causabas", "faixa_de_peso", "racacor"]
     leaves = one_task_per_folder(under_each_choice(sum_deaths(deaths, *within, *grain)), folders)
     if not mart.facts_dir:
-        leaves = with_icd_labels(leaves, mart.icd_with(hierarchy)).withColumn("grupo_principais", main_cause("causabas"))
+        grouped = leaves.withColumn("grupo_principais", main_cause("causabas"))
+        leaves = with_icd_labels(grouped, mart.icd_with(hierarchy))
     return store_table(trees.subtotals(with_cause_labels(leaves), hierarchy, within), folder, folders, rebalance=False)

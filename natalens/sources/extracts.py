@@ -65,7 +65,8 @@ def parse_files(spark: SparkSession, folder: str, years: range) -> DataFrame:
     )
     in_file = Window.partitionBy("file_id").orderBy("split")
     shift = F.sum("n").over(in_file) - F.col("n") - F.col("first")
-    headed = splits.select("file_id", "split", shift.alias("shift"), F.first("first_line").over(in_file).alias("content"))
+    header = F.first("first_line").over(in_file)
+    headed = splits.select("file_id", "split", shift.alias("shift"), header.alias("content"))
     lines = numbered.join(materialize(_with_layout(headed).drop("content")), ["file_id", "split"])
     return _parsed(lines.withColumn("offset", F.expr("int(serial + shift)")))
 

@@ -35,12 +35,11 @@ def test_downloads_are_named_after_type_place_and_year(spark, odd_dir, tmp_path)
 
 def test_downloads_of_one_name_do_not_overwrite_each_other(spark, odd_dir, tmp_path):
     places = [("São Tervino", "Vila Brandélia"), ("São Tervino", "VILA BRANDÉLIA"), ("Galvínia", "Vila Brandélia")]
-    requests = [(place, False) for place in places] + [(places[0], True)]
-    sizes = [
-        downloads.download(spark, odd_dir, Selection("Fetais", 2023, "Municipal", *place), by_cause, str(tmp_path)).count()
-        for place, by_cause in requests
-    ]
-    assert sorted(len(lines_of(folder)) for folder in tmp_path.rglob("obitos_fetais_vila_brandelia2023")) == sorted(sizes)
+    selections = [Selection("Fetais", 2023, "Municipal", *place) for place in places]
+    requests = [(selection, False) for selection in selections] + [(selections[0], True)]
+    sizes = [downloads.download(spark, odd_dir, *request, str(tmp_path)).count() for request in requests]
+    folders = tmp_path.rglob("obitos_fetais_vila_brandelia2023")
+    assert sorted(len(lines_of(folder)) for folder in folders) == sorted(sizes)
 
 
 def test_state_extracts_match_their_listing_and_the_single_download(spark, odd_dir, tmp_path):

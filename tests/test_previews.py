@@ -80,4 +80,5 @@ def test_the_sample_ignores_partitioning_and_takes_its_share_of_copies(spark, tm
 
 
 def test_the_sample_is_drawn_before_the_only_shuffle(spark, odd_dir):
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(previews.sampled_cause_shares(spark, odd_dir))) == ["ano"]
+    plan = plan_of(previews.sampled_cause_shares(spark, odd_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["ano"]

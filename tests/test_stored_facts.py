@@ -52,11 +52,11 @@ def test_a_table_that_holds_no_facts_is_refused(spark, odd_dir):
 
 def test_a_new_edition_shows_the_refresh_and_leaves_nothing_of_the_last(spark, tmp_path):
     place = {"res_sigla_uf": "ST", "res_regiao": "Sul"}
-    died = [(1, "A", 2025), (2, "B", 2025), (3, "B", 2024)]
+    died = [(1, "A", "01012025"), (2, "B", "01012025"), (3, "B", "01012024")]
     raw = write_registry(
         tmp_path / "raw",
         births=[{"res_codigo_adotado": name, "res_munnome": name, **place} for name in "AB"],
-        fetal_deaths=[{"numerodo": n, "codmunres": code, "dtobito": f"0101{year}", "peso": "900"} for n, code, year in died],
+        fetal_deaths=[{"numerodo": n, "codmunres": code, "dtobito": day, "peso": "900"} for n, code, day in died],
         state_lookup=[{"uf": "São Tervino", "sigla_uf": "ST"}],
     )
     out, edition, released = str(tmp_path), tmp_path / "edition", date(2026, 2, 27)
@@ -69,7 +69,8 @@ def test_a_new_edition_shows_the_refresh_and_leaves_nothing_of_the_last(spark, t
     assert len(folders("municipal_extracts/*/file*")) == 2
 
     exclusion = {"sistema": "SIM-DOFET", "acao": "E", "changed_at": datetime(2026, 1, 1, tzinfo=UTC)}
-    add_file(raw, "death_updates", [{"update_id": n, "numerodo": n, "released_on": released, **exclusion} for n in (2, 3)])
+    changes = [{"update_id": n, "numerodo": n, "released_on": released, **exclusion} for n in (2, 3)]
+    add_file(raw, "death_updates", changes)
     releases.monthly_refresh(spark, raw, out)
     lookups = copy_of_tables(raw, tmp_path / "lookups", "state_lookup")
     totals = rows_of(editions.publish_refreshed_outputs(spark, lookups, out, refresh=False))

@@ -14,11 +14,11 @@ LIGHT, HEAVY, UNWEIGHED = "< 1500 g", "≥ 2500 g", "Sem informação"
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a job on these tables. Returns its sorted rows, or those of a ``where`` and ``select``; floats are rounded."""
+    """Run a job on these tables. Returns its sorted rows, or those of a ``where`` and ``select``, rounded."""
 
     def run_job(job, where="true", select="*", **tables) -> list[tuple]:
         result = job(spark, write_registry(tmp_path / job.__name__, **tables)).where(where).select(*select.split())
-        return [tuple(round(value, 3) if isinstance(value, float) else value for value in row) for row in rows_of(result)]
+        return [tuple(round(cell, 3) if isinstance(cell, float) else cell for cell in row) for row in rows_of(result)]
 
     return run_job
 
@@ -29,8 +29,8 @@ def birth(code="110001", name="Vila", uf="ST", region="Sul", **fields) -> dict:
 
 
 def death(year=2020, cause=None, **fields) -> dict:
-    usual = {"numerodo": 0, "dtobito": f"0101{year}", "codmunres": "110001", "peso": "900", "received_at": at(2020, 2, 1)}
-    return {**usual, "causabas": cause, **fields}
+    usual = {"numerodo": 0, "codmunres": "110001", "peso": "900", "received_at": at(2020, 2, 1)}
+    return {**usual, "dtobito": f"0101{year}", "causabas": cause, **fields}
 
 
 def at(*parts: int) -> datetime:
@@ -56,7 +56,8 @@ def test_rates_have_their_own_denominators_and_none_without_one(run):
 
 
 def test_rate_ratios_need_a_baseline_above_zero(run):
-    births = [birth(peso="900", racacor=race) for race in "111122"] + [birth(peso="3000", racacor=race) for race in "12"]
+    births = [birth(peso="900", racacor=race) for race in "111122"]
+    births += [birth(peso="3000", racacor=race) for race in "12"]
     deaths = [death(idade="201", racacor=race) for race in "1247"] + [death(idade="201", racacor="2", peso="3000")]
     shown = "faixa_de_peso racacor rate rate_ratio"
     assert run(indicators.weight_race_mortality, select=shown, births=births, infant_deaths=deaths) == [
@@ -81,7 +82,8 @@ def test_smoothing_moves_rates_towards_the_states(run):
 
 def test_leading_causes_break_ties_by_code_and_count_missing_causes_in_the_total(run):
     deaths = [death(cause=cause) for cause in ("Q00", "Q00", "B00", "A00", *[None] * 4)]
-    ranked = run(indicators.leading_causes, select="rank_no causabas porc_obitos", births=[birth()], fetal_deaths=deaths)
+    shown = "rank_no causabas porc_obitos"
+    ranked = run(indicators.leading_causes, select=shown, births=[birth()], fetal_deaths=deaths)
     assert ranked == [(1, "Q00", 25), (2, "A00", 12.5), (3, "B00", 12.5)]
 
 
@@ -138,7 +140,8 @@ def test_nowcast_divides_by_the_share_that_had_arrived_as_soon(run):
 
 def test_completeness_tells_missing_from_unknown(run):
     deaths = [death(peso=grams, racacor="9") for grams in (None, "  ", "9999", "XXXX")]
-    assert run(quality.field_completeness, select="field n_missing n_unknown complete_percent", fetal_deaths=deaths) == [
+    shown = "field n_missing n_unknown complete_percent"
+    assert run(quality.field_completeness, select=shown, fetal_deaths=deaths) == [
         ("causabas", 4, 0, 0),
         ("peso", 2, 1, 25),
         ("racacor", 0, 4, 0),
@@ -164,8 +167,11 @@ def test_audits_trace_where_deaths_are_lost_and_doubled(run):
 
 
 def test_a_resent_certificate_counts_once_under_its_last_year(run):
-    deaths = [death(numerodo=1), death(numerodo=1), death(2019, numerodo=2, received_at=at(2019, 5, 1)), death(numerodo=2)]
-    assert run(quality.resend_overcount, fetal_deaths=deaths) == [("Fetais", 2019, 1, 0, None), ("Fetais", 2020, 3, 2, 50)]
+    deaths = [death(numerodo=number) for number in (1, 1, 2)] + [death(2019, numerodo=2, received_at=at(2019, 5, 1))]
+    assert run(quality.resend_overcount, fetal_deaths=deaths) == [
+        ("Fetais", 2019, 1, 0, None),
+        ("Fetais", 2020, 3, 2, 50),
+    ]
 
 
 def test_nested_groups_hold_certificates_that_only_the_first_is_assigned(run):
