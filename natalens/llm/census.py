@@ -61,8 +61,8 @@ def take_census[Found: Occurrences](
         keys, entries, _, _ = _own_tally(block, find_keys(Texts.of(block["text"])))
         buckets = ((keys >> 32) * n_blocks >> 32).view(np.int64)
         starts, lengths = runs(buckets)
-        sender = pa.repeat(block["block"][0], len(starts))
-        return pa.table({"bucket": buckets[starts], "block": sender, "start": starts, "parcel": _pack(entries, lengths)})
+        sender, packed = pa.repeat(block["block"][0], len(starts)), _pack(entries, lengths)
+        return pa.table({"bucket": buckets[starts], "block": sender, "start": starts, "parcel": packed})
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = Texts.of(block["text"])

@@ -82,7 +82,8 @@ class RunLengthIndex:
         upper_sample, upper_length = try_run(below - 1, self._last_samples)
         lower_sample, lower_length = try_run(below, self._first_samples)
         up = upper_length >= lower_length
-        return self._targets[below] - up, np.where(up, upper_sample, lower_sample), np.maximum(upper_length, lower_length)
+        sample = np.where(up, upper_sample, lower_sample)
+        return self._targets[below] - up, sample, np.maximum(upper_length, lower_length)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

@@ -25,7 +25,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def prose(seed: int, length: int, vocabulary: int = 5_000) -> list[str]:
     """Random words, among them some English articles."""
     draw = random.Random(seed)
-    return [draw.choice(["the", "a"]) if draw.random() < 0.15 else f"w{draw.randrange(vocabulary)}" for _ in range(length)]
+    return [
+        draw.choice(["the", "a"]) if draw.random() < 0.15 else f"w{draw.randrange(vocabulary)}" for _ in range(length)
+    ]
 
 
 def edited(words: Sequence[str], seed: int, edits: int) -> list[str]:

@@ -47,7 +47,8 @@ def test_hostile_texts_and_roles_read_back_unchanged(spark, template):
 def test_nulls_ties_repeats_and_a_long_turn(spark):
     long_text = "<[é " * 100_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
-    rows += [(1, 2, "assistant", "x"), (1, 2, "assistant", "x"), (1, 3, "assistant", None), (None, 0, "user", long_text)]
+    rows += [(1, 2, "assistant", "x"), (1, 2, "assistant", "x"), (1, 3, "assistant", None)]
+    rows.append((None, 0, "user", long_text))
     in_order = "user\na\nuser\nb\n\n\nassistant\nx\nassistant\nx\nassistant\n\nuser\nlast\n"
 
     digests = queries.chat_digests(turns(spark, rows))
@@ -67,7 +68,10 @@ def test_formatting_is_one_shuffle_without_python(spark):
 
 def test_a_long_conversation_can_be_cut_into_parts(spark):
     parts = chat.format_conversations(turns(spark, [(1, n, "user", str(n)) for n in range(3)]), turns_per_part=2)
-    assert rows_of(parts.select("part", "formatted")) == [(0, "<s>[INST]0[/INST][INST]1[/INST]"), (1, "<s>[INST]2[/INST]")]
+    assert rows_of(parts.select("part", "formatted")) == [
+        (0, "<s>[INST]0[/INST][INST]1[/INST]"),
+        (1, "<s>[INST]2[/INST]"),
+    ]
 
 
 @pytest.mark.parametrize("begin", ["", "&go", "[INST]", "[INST"])

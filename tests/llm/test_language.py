@@ -29,7 +29,8 @@ def test_trigrams_are_counted_per_text():
 
     counted = zip(*language.count_trigrams(pa.array(texts), np.arange(len(texts))))
 
-    assert {(row, "".join(chr(gram >> bits & 2**21 - 1) for bits in (42, 21, 0))): n for gram, row, n in counted} == expected
+    spelled = {(row, "".join(chr(gram >> bits & 2**21 - 1) for bits in (42, 21, 0))): n for gram, row, n in counted}
+    assert spelled == expected
 
 
 def test_trigrams_of_the_same_letters_in_another_order_are_nearly_orthogonal():

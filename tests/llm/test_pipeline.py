@@ -12,9 +12,10 @@ from tests.support import rows_of
 def test_every_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     labelled = queries.read_table(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     toxic = " ".join(text for (text,) in rows_of(labelled.where("toxic = 1").select("text")))
-    story, near_story, long_text = (" ".join(w) for w in (prose(1, 300), edited(prose(1, 300), 1, 3), prose(2, 100_000)))
+    story, near_story, long_text = map(" ".join, (prose(1, 300), edited(prose(1, 300), 1, 3), prose(2, 100_000)))
     rows = [(1, toxic, "a"), (2, story, "a"), (3, story.upper(), "a"), (4, near_story, "a"), (5, None, None)]
-    rows += [(6, "", "a"), (7, "w1 w2", None), (7, "w1 w2", None), (None, "w3", "a"), (None, "w4", "a"), (8, long_text, "b")]
+    rows += [(6, "", "a"), (7, "w1 w2", None), (7, "w1 w2", None), (None, "w3", "a"), (None, "w4", "a")]
+    rows.append((8, long_text, "b"))
     docs = first = documents(spark, rows, ", source string")
 
     kept = []

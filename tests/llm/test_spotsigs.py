@@ -22,7 +22,8 @@ def plain_likeness(one: str | None, other: str | None) -> float:
 
 
 def test_likeness_is_the_jaccard_similarity_of_plainly_made_signatures(spark):
-    texts = [None, "", "?!", "...", "the", "of the", "no anchor here", "No anchor there", "L'ÉTÉ est là", "l'été est là"]
+    texts = [None, "", "?!", "...", "the", "of the", "no anchor here", "No anchor there"]
+    texts += ["L'ÉTÉ est là", "l'été est là"]
     texts += [" ".join(edited(prose(1, 150), seed, 8 * seed))[: 900 - 60 * seed] for seed in range(8)]
     pairs = list(combinations(texts, 2))
     fingerprints = [spotsigs.SpotSigs().fingerprint(name) for name in ("one", "other")]
@@ -43,7 +44,8 @@ def test_menus_and_formatting_do_not_change_a_fingerprint(spark):
 
     result = queries.edit_likeness(with_clashing_columns(versions.coalesce(1)))
 
-    assert rows_of(result.selectExpr("doc_id", "fingerprint = edited_fingerprint", "near_edited > 0.99", "near_next")) == [
+    shown = result.selectExpr("doc_id", "fingerprint = edited_fingerprint", "near_edited > 0.99", "near_next")
+    assert rows_of(shown) == [
         (1, True, True, 0.0),
         (1, True, True, 0.0),
         (2, False, True, 1.0),
