@@ -1,8 +1,8 @@
 """Exact deduplication by recipes of content-defined chunks, in built-in Spark functions only.
 
-A text is cut wherever the hash of two neighbouring words says so. Each distinct chunk is shuffled once, to prove
-that its identifier stands for no other bytes. From then on a text is its recipe, the ordered list of its chunks'
-identifiers, about a hundredth of its size. Equality never rests on a hash alone.
+A text is cut after each sentence whose hash says so, so an edit moves only the cuts next to it. Each distinct chunk
+is shuffled once, to prove that its identifier stands for no other bytes. From then on a text is its recipe, the
+ordered list of its chunks' identifiers, about a hundredth of its size. Equality never rests on a hash alone.
 """
 
 import string
@@ -14,18 +14,21 @@ from natalens.llm.rows import content_hash, kept_documents
 from natalens.operators.joins import lookup_join
 from natalens.sources.scratch import materialize
 
+# A sentence runs to the next stop or line end, or for 256 characters.
+_SENTENCE = r"(?s)[^.\n]{0,255}+.?"
 
-def duplicate_groups(docs: DataFrame, chunk_words: int = 128, id_bits: int = 64) -> DataFrame:
+
+def duplicate_groups(docs: DataFrame, chunk_sentences: int = 8, id_bits: int = 64) -> DataFrame:
     """Group the texts that are identical after lower-casing A-Z; the row with the largest ``doc_id`` stays.
 
     Returns for every row ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (of the lower-cased
-    text) and ``content_hash``. Chunks have ``chunk_words`` words on average and identifiers of ``id_bits`` bits;
-    neither affects the result.
+    text) and ``content_hash``. Chunks have ``chunk_sentences`` sentences on average and identifiers of ``id_bits``
+    bits; neither affects the result.
 
     A null text equals the empty text, and a null id is smaller than any other. A repeated row counts each time
     and gets the same answer each time. Other columns are ignored, and no rows give no rows.
     """
-    recipes = _recipes(_chunked(docs, chunk_words), id_bits)
+    recipes = _recipes(_chunked(docs, chunk_sentences), id_bits)
     row = F.struct("doc_id", "content_hash")
     groups = recipes.groupBy("recipe").agg(F.max(row).alias("keeper"), F.count("*").alias("group_size"))
     keeper = F.coalesce("keeper", row)
@@ -50,21 +53,22 @@ def _lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
-def _chunked(docs: DataFrame, chunk_words: int) -> DataFrame:
-    """Each row's ``chunks``, which joined by spaces give its lower-cased text."""
-    words, ends = F.col("words"), F.col("ends")
+def _chunked(docs: DataFrame, chunk_sentences: int) -> DataFrame:
+    """Each row's ``chunks``, which together give its lower-cased text."""
+    sentences, ends = F.col("sentences"), F.col("ends")
 
     def ends_chunk(count: Column) -> Column:
-        return (count == F.size(words)) | (F.hash(words[count - 1], F.get(words, count)) % chunk_words == 0)
+        return (count == F.size(sentences)) | (F.hash(sentences[count - 1]) % chunk_sentences == 0)
 
     def chunk(end: Column, index: Column) -> Column:
         start = F.coalesce(F.get(ends, index - 1), F.lit(0))
-        return F.concat_ws(" ", F.slice(words, start + 1, end - start))
+        return F.concat_ws("", F.slice(sentences, start + 1, end - start))
 
     return (
         docs.select("doc_id", content_hash(), _lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
-        .select("doc_id", "content_hash", F.sha2("text", 256).alias("text_sha256"), F.split("text", " ").alias("words"))
-        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(words)), ends_chunk))
+        .withColumn("text_sha256", F.sha2("text", 256))
+        .withColumn("sentences", F.regexp_extract_all("text", F.lit(_SENTENCE), 0))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(sentences)), ends_chunk))
         .select("doc_id", "content_hash", "text_sha256", F.transform(ends, chunk).alias("chunks"))
     )
 

@@ -8,16 +8,16 @@ from tests.llm.corpora import documents, edited, prose
 from tests.support import plan_of, rows_of
 
 
-@pytest.mark.parametrize(("chunk_words", "id_bits"), [(128, 64), (2, 64), (8, 1)])
-def test_groups_are_exact_even_if_most_chunk_identifiers_collide(spark, chunk_words, id_bits):
-    texts = [" ".join(edited(prose(seed % 9, 20), seed % 31, seed % 2)) for seed in range(300)]
+@pytest.mark.parametrize(("chunk_sentences", "id_bits"), [(8, 64), (1, 64), (8, 1)])
+def test_groups_are_exact_even_if_most_chunk_identifiers_collide(spark, chunk_sentences, id_bits):
+    texts = [". ".join(edited(prose(seed % 9, 20), seed % 31, seed % 2)) for seed in range(300)]
     texts = [text.upper() if n % 5 == 0 else text for n, text in enumerate(texts)]
     texts += ["a b", "b a", "a  b", "a b ", " a b", "a\nb", "ab", "Éa", "éa", "ÉA", "K", "k", " ", ""]
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):
         groups[text.encode().lower()].append(doc_id)
 
-    found = exact_dedup.duplicate_groups(documents(spark, enumerate(texts)), chunk_words, id_bits)
+    found = exact_dedup.duplicate_groups(documents(spark, enumerate(texts)), chunk_sentences, id_bits)
 
     assert "Python" not in plan_of(found)
     assert rows_of(found.drop("content_hash")) == sorted(
