@@ -7,29 +7,33 @@ from pyspark.sql import DataFrame
 
 from natalens.llm.arrays import chain_hashes, expand, offsets_of
 from natalens.llm.rows import kept_documents
-from natalens.llm.set_join import TILE_TOKENS, Tokens, similarity_classes
+from natalens.llm.set_join import SLICE_TOKENS, Tokens, similarity_classes
 from natalens.llm.texts import NOT_SPACE, Texts
 
 
 def near_duplicate_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_tokens: int = TILE_TOKENS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    slice_tokens: int = SLICE_TOKENS,
 ) -> DataFrame:
     """Link documents whose sets of shingles overlap by ``percent`` of their union, and follow the links.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
     shingle. Shingles are compared by 64-bit hashes; no pair is sampled away or estimated. Returns for every row
-    ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``kept`` and ``content_hash``.
+    ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` (with ``count_links``), ``kept`` and ``content_hash``.
 
     A text that is null or has no words is linked with nothing. Repeated rows are linked with each other, and a
     null id names a component only if all its rows lack one. Other columns are ignored, and no rows give no rows.
     """
-    classes = similarity_classes(docs, partial(shingles, width=shingle_words), percent, tile_tokens)
+    classes = similarity_classes(docs, partial(shingles, width=shingle_words), percent, count_links, slice_tokens)
     return classes.withColumnRenamed("set_size", "n_shingles")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The row with the least id of each class of ``near_duplicate_classes``, with all its columns."""
-    return kept_documents(docs, near_duplicate_classes(docs, shingle_words, percent))
+    return kept_documents(docs, near_duplicate_classes(docs, shingle_words, percent, count_links=False))
 
 
 def shingles(texts: Texts, width: int) -> Tokens:

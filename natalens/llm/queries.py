@@ -86,8 +86,8 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of near copies, by 5-word shingles and a similarity of 0.8, and its number of links."""
-    return jaccard.near_duplicate_classes(read_table(spark, data_dir)).drop("kept", "content_hash")
+    """Every document's class of near copies, by 5-word shingles and a similarity of 0.8."""
+    return jaccard.near_duplicate_classes(read_table(spark, data_dir), count_links=False).drop("kept", "content_hash")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

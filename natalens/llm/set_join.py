@@ -4,9 +4,9 @@
 2. Sets that are interchangeable in every comparison, such as copies, become one set with a weight.
 3. Each token belongs to the group of the first document that has it, and a set visits the groups of its prefix.
    Near copies got their tokens from the same few documents, so a set travels a few times, not once per token.
-4. A group is joined in one task by ``skipping``. A large group is cut into slices, and each two slices make a tile
-   of bounded size. A tile returns one row per set: its number of links, and the least set connected to it.
-5. Connected components join up what the tiles found.
+4. A group is joined in one task by ``skipping``; ``crowds`` cuts a large one into tiles of bounded size. A task
+   returns one row per set: its number of links, and the least set connected to it.
+5. Connected components join up what the tasks found.
 """
 
 import hashlib
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natalens.llm import crowds
 from natalens.llm.arrays import list_array, offsets_of, part_sums, ranges
 from natalens.llm.census import Tally, take_census
 from natalens.llm.rows import content_hash
@@ -29,9 +30,7 @@ from natalens.operators.graphs import connected_components
 from natalens.operators.joins import lookup_join
 from natalens.sources.scratch import materialize
 
-TILE_TOKENS = 2**18
-# Small sets count as this many tokens, which also bounds the number of sets in a tile.
-_LEAST_LOAD = 512
+SLICE_TOKENS = 2**18
 
 
 class Tokens(NamedTuple):
@@ -42,14 +41,21 @@ class Tokens(NamedTuple):
 
 
 def similarity_classes(
-    docs: DataFrame, tokenize: Callable[[Texts], Tokens], percent: int, tile_tokens: int = TILE_TOKENS
+    docs: DataFrame,
+    tokenize: Callable[[Texts], Tokens],
+    percent: int,
+    count_links: bool = True,
+    slice_tokens: int = SLICE_TOKENS,
 ) -> DataFrame:
     """Link the rows whose token sets have a Jaccard similarity of at least ``percent`` hundredths.
 
     Returns for every row ``doc_id``, ``set_size``, ``component_id`` (the least id that links lead to, its own
     included), ``n_links`` (the other rows linked to it), ``kept`` (whether it is the first row of its component)
     and ``content_hash``. An empty set has no links. Every row is a document of its own: ids are only labels, and a
-    null id comes after all others. ``tile_tokens`` is the size of a slice and does not affect the result.
+    null id comes after all others. ``slice_tokens`` is half the size of a task and does not affect the result.
+
+    Without ``count_links`` there is no ``n_links``. The classes are the same, but members of a large family that
+    are known to be connected are not compared with each other.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -57,22 +63,23 @@ def similarity_classes(
         docs.select(F.col("doc_id").cast("long"), content_hash(), "text"),
         tokenize,
         partial(_profiles, percent=percent),
-        "doc_id long, content_hash long, set_size long, digest binary, tokens array<long>, owners array<long>",
+        """doc_id long, content_hash long, set_size long, digest binary, family long, tokens array<long>,
+        owners array<long>""",
     ).withColumn("row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content_hash"))
     linkable = profiles.where("digest IS NOT NULL")
     sets = materialize(
         linkable.groupBy("digest").agg(
             F.min("row").alias("node"),
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("set_size", "tokens", "owners")),
+            *(F.first(name).alias(name) for name in ("set_size", "family", "tokens", "owners")),
         )
     )
 
-    node = sets.schema["node"].dataType.simpleString()
-    tiles = _in_tiles(sets, tile_tokens).groupBy("owner", "low", "high")
-    found = materialize(
-        tiles.applyInArrow(lambda tile: _join_tile(tile, percent), f"node {node}, root {node}, links long")
-    )
+    sets = crowds.with_bundles(sets, percent, slice_tokens, all_linked=count_links)
+    tile = ["owner", "low", "high"]
+    tiles = crowds.in_tiles(sets, percent, slice_tokens).select(*tile, "slice", *sets.columns).groupBy(tile)
+    bundled = crowds.bundle_links(sets)
+    found = materialize(tiles.applyInArrow(lambda rows: _join_tile(rows, percent), bundled.schema).union(bundled))
     classes = materialize(
         sets.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found.select("node", "root")), "node", "left")
@@ -84,13 +91,15 @@ def similarity_classes(
         return rows.select("doc_id", "set_size", *labels, "content_hash")
 
     linked = described(lookup_join(linkable, classes, ["digest"]), F.col("first"), F.col("n_links"))
-    return linked.union(described(profiles.where("digest IS NULL"), F.col("row"), F.lit(0)))
+    result = linked.union(described(profiles.where("digest IS NULL"), F.col("row"), F.lit(0)))
+    return result if count_links else result.drop("n_links")
 
 
 def _profiles(block: pa.Table, texts: Texts, found: Tokens, tally: Tally, percent: int) -> pa.Table:
     """Each row's set size; if it can have partners, also its shared tokens in order and the owners of its prefix.
 
-    Rows get one ``digest`` if they have the same size and shared tokens and these suffice to link them.
+    Rows get one ``digest`` if they have the same size and shared tokens and these suffice to link them. The
+    ``family`` is the median owner of the tokens: for a near copy, the first document with most of its text.
     """
     is_shared = ~tally.repeated & (tally.holders > 1)
     sizes = np.bincount(found.rows[~tally.repeated], minlength=len(texts))
@@ -103,39 +112,29 @@ def _profiles(block: pa.Table, texts: Texts, found: Tokens, tally: Tally, percen
 
     whole_set = part_sums(found.keys[~tally.repeated], sizes).view(np.int64)
     marks = np.stack([sizes, np.where(counts < least_overlap(sizes, sizes, percent), whole_set, 0)], axis=1)
-    digests = [
-        hashlib.blake2b(mark.tobytes() + tokens[start:end].tobytes(), digest_size=16).digest() if start < end else None
-        for mark, start, end in zip(marks, bounds, bounds[1:])
-    ]
+    owners, digests, families = tally.first[chosen], [None] * len(texts), np.zeros(len(texts), np.int64)
+    for row in np.flatnonzero(counts):
+        own = slice(bounds[row], bounds[row + 1])
+        digests[row] = hashlib.blake2b(marks[row].tobytes() + tokens[own].tobytes(), digest_size=16).digest()
+        families[row] = np.sort(owners[own])[counts[row] // 2]
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "content_hash": block["content_hash"],
             "set_size": sizes,
             "digest": pa.array(digests, pa.binary()),
+            "family": families,
             "tokens": list_array(tokens, counts),
-            "owners": list_array(tally.first[chosen[ranges(bounds[:-1], prefixes)]], prefixes),
+            "owners": list_array(owners[ranges(bounds[:-1], prefixes)], prefixes),
         }
     )
 
 
-def _in_tiles(sets: DataFrame, tile_tokens: int) -> DataFrame:
-    """Send each set to the tiles, named by ``owner`` and the slices ``low`` and ``high``, that hold its ``slice``."""
-    visits = sets.withColumn("owner", F.explode(F.array_distinct("owners")))
-    load = F.sum(F.greatest("set_size", F.lit(_LEAST_LOAD)))
-    groups = visits.groupBy("owner").agg(F.least(F.ceil(load / tile_tokens), F.count("*")).alias("slices"))
-    sliced = (
-        lookup_join(visits, materialize(groups.where("slices > 2")), ["owner"])
-        .fillna({"slices": 1})
-        .withColumn("slice", F.pmod(F.xxhash64("digest"), F.col("slices")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    )
-    named = sliced.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-    return named.drop("digest", "slices", "partner")
-
-
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """For each set with links here: the least set connected to it, and the number of documents linked to it."""
+    """For each set with links here: the least set connected to it, and the number of documents linked to it.
+
+    Links within a bundle are counted elsewhere, and so are those within one of two slices.
+    """
     tile = tile.sort_by("set_size")
     counts, prefixes = (pc.list_value_length(tile[name]).to_numpy() for name in ("tokens", "owners"))
     tokens, owners = (pc.list_flatten(tile[name]).to_numpy() for name in ("tokens", "owners"))
@@ -143,12 +142,15 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     owned[ranges(offsets_of(counts)[:-1], prefixes)] = owners == tile["owner"][0].as_py()
     sets = Sets(tile["set_size"].to_numpy(), counts, tokens, owned)
     copies, slices = tile["copies"].to_numpy(), tile["slice"].to_numpy()
+    bundles = tile["bundle"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     has_two_slices = tile["low"][0] != tile["high"][0]
 
     links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for member, partners in SkippingJoin(sets, percent).links() if len(tile) > 1 else ():
         if has_two_slices:
             partners = partners[slices[partners] != slices[member]]
+        if bundles[member] >= 0:
+            partners = partners[bundles[partners] != bundles[member]]
         links[member] += copies[partners].sum()
         links[partners] += copies[member]
         joined = np.zeros(len(tile), bool)

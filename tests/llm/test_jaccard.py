@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from natalens.llm import jaccard
+from natalens.llm import crowds, jaccard
 from natalens.llm.skipping import Sets, SkippingJoin
 from tests.llm.corpora import documents, edited, prose
 from tests.support import in_order, rows_of
@@ -45,20 +45,36 @@ def test_tasks_that_share_out_the_tokens_report_every_similar_pair_once(percent)
         for partner in partners
     ]
 
-    assert sorted(found) == [(a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b], percent)]
+    pairs = combinations(range(len(sets)), 2)
+    assert sorted(found) == [(a, b) for a, b in pairs if are_similar(sets[a], sets[b], percent)]
 
 
-@pytest.mark.parametrize(("width", "percent", "tile_tokens"), [(5, 80, 2**18), (5, 80, 8_000), (2, 55, 20_000)])
-def test_classes_and_link_counts_equal_brute_force(spark, width, percent, tile_tokens):
+@pytest.mark.parametrize(
+    ("width", "percent", "count_links", "slice_tokens"),
+    [(5, 80, True, 2**18), (5, 80, True, 5_000), (5, 80, False, 5_000), (2, 55, True, 20_000)],
+)
+def test_classes_and_link_counts_equal_brute_force(spark, width, percent, count_links, slice_tokens):
     texts = [edited(prose(0, 100), seed, seed % 7) for seed in range(120)]
     texts += [edited(prose(1 + seed % 20, 10 + 9 * (seed % 20)), seed, seed % 3) for seed in range(100)]
     texts += [prose(50, 40) + prose(seed, seed % 12) for seed in range(100, 160)]
     texts += [prose(99, 400)[start : start + 80] for start in range(0, 320, 8)]
     rows = [(doc_id, " ".join(words)) for doc_id, words in zip(random.Random(0).sample(range(-500, 500), 320), texts)]
 
-    classes = jaccard.near_duplicate_classes(documents(spark, rows), width, percent, tile_tokens)
+    classes = jaccard.near_duplicate_classes(documents(spark, rows), width, percent, count_links, slice_tokens)
 
-    assert rows_of(classes.drop("kept", "content_hash")) == by_brute_force(rows, width, percent)
+    expected = [row if count_links else row[:-1] for row in by_brute_force(rows, width, percent)]
+    assert rows_of(classes.drop("kept", "content_hash")) == expected
+
+
+def test_thousands_of_near_copies_are_counted_without_comparing_them_pairwise(spark, monkeypatch):
+    base, in_tiles, visits = prose(0, 200), crowds.in_tiles, []
+    texts = [[f"first{n % 71}", *base[:100], f"middle{n % 73}", *base[100:]] for n in range(5_000)]
+    monkeypatch.setattr(crowds, "in_tiles", lambda *given: visits.append(in_tiles(*given)) or visits[0])
+
+    classes = jaccard.near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
+
+    assert rows_of(classes.groupBy("component_id", "n_links").count()) == [(0, 4_999, 5_000)]
+    assert visits[0].count() <= 2 * 5_000
 
 
 def test_odd_rows(spark, nothing_is_small):
@@ -72,5 +88,6 @@ def test_odd_rows(spark, nothing_is_small):
     assert rows_of(classes.selectExpr("doc_id", "least(n_shingles, 99)", "component_id", "n_links", "kept")) == [
         *[(1, 0, 1, 0, True), (2, 0, 2, 0, True), (3, 0, 3, 0, True), (4, 1, 4, 2, True), (4, 1, 4, 2, True)],
         *[(5, 1, 5, 0, True), (6, 1, 6, 0, True), (7, 99, 7, 1, True), (8, 99, 7, 1, False)],
-        *[(9, 5, 9, 1, True), (10, 4, 9, 1, False), (11, 3, 11, 0, True), (None, 1, 4, 2, False), (None, 1, None, 0, True)],
+        *[(9, 5, 9, 1, True), (10, 4, 9, 1, False), (11, 3, 11, 0, True)],
+        *[(None, 1, 4, 2, False), (None, 1, None, 0, True)],
     ]

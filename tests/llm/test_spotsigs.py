@@ -1,8 +1,6 @@
 import re
 from itertools import combinations
 
-import pytest
-
 from natalens.llm import queries, spotsigs
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support import frame, rows_of
