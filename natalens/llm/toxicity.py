@@ -87,8 +87,7 @@ def fit(
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    spread = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    with temporary_table(spread.distinct()) as sample:
+    with temporary_table(examples.distinct()) as sample:
         grams, rates = _telling_grams(sample, most_grams)
         bags = sample.mapInArrow(
             lambda batches: (_bags(part, grams) for part in _small_batches(batches)),
