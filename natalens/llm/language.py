@@ -74,10 +74,11 @@ def fit_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfile
                 grams, groups, counts = count_trigrams(batch["text"][part], languages.indices[part].to_numpy())
                 yield pa.record_batch({"lang": languages.dictionary.take(groups), "gram": grams, "count": counts})
 
-    def bundle_part(part: pa.Table) -> pa.Table:
-        grams, counts = part["gram"].to_numpy(), part["count"].to_numpy()
-        (vector,) = bundle(grams, np.zeros_like(grams), counts, 1, dimensions)
-        return pa.table({"lang": pa.repeat(part["lang"][0], dimensions), "axis": np.arange(dimensions), "sum": vector})
+    def bundle_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, counts, name = batch["gram"].to_numpy(), batch["count"].to_numpy(), batch["lang"][0]
+            (vector,) = bundle(grams, np.zeros_like(grams), counts, 1, dimensions)
+            yield pa.record_batch({"lang": pa.repeat(name, dimensions), "axis": np.arange(dimensions), "sum": vector})
 
     texts = labelled.select("lang", "text").where("lang IS NOT NULL")
     counts = texts.mapInArrow(count, "lang string, gram long, count long")
@@ -127,7 +128,7 @@ def bind(grams: np.ndarray, dimensions: int) -> np.ndarray:
 def bundle(grams: np.ndarray, groups: np.ndarray, counts: np.ndarray, n_groups: int, dimensions: int) -> np.ndarray:
     """Add up each group's trigram vectors. They weigh the root of their count, so a few common ones do not dominate.
 
-    Weights are rounded to whole numbers, which keeps the sums exact and so independent of how rows are batched.
+    Weights are rounded to whole numbers, which keeps a text's sums exact and so independent of how rows are batched.
     """
     vectors = np.zeros((n_groups, dimensions))
     starts, lengths = runs(grams)
