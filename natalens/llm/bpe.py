@@ -24,6 +24,7 @@ from natalens.llm.merge_tree import MergeTable, merge_words
 from natalens.llm.texts import Texts, portions
 
 _PORTION_BYTES = 2 * 2**20
+_DECODED_ROWS = 512
 _REMEMBERED_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 130
 
@@ -70,21 +71,24 @@ class Vocabulary:
         )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of every row's whole text, as the ``tokenizers`` library gives them.
 
-    No special tokens are added; one that is spelled out in a text gets its id. Null and empty texts have no
-    tokens. Rows are encoded one by one, whatever their ids. Other columns are ignored, and no rows give no rows.
+    With ``round_trip`` the same Python worker also adds ``decoded``, which takes far less memory than a second one
+    running ``decode``. No special tokens are added; one that is spelled out in a text gets its id.
+
+    Null and empty texts have no tokens. Rows are encoded one by one, whatever their ids. Other columns are ignored,
+    and no rows give no rows.
     """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            for portion in portions(texts, _PORTION_BYTES):
-                yield encoder.encode(texts[portion])
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        for rows in (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES)):
+            encoded = pa.record_batch({"doc_id": rows["doc_id"], "token_ids": encoder.encode(rows["text"])})
+            yield encoded.append_column("decoded", decoder.decode(encoded["token_ids"])) if round_trip else encoded
 
-    return docs.select("doc_id", token_ids("text").alias("token_ids"))
+    schema = "doc_id long, token_ids array<int>" + (", decoded string" if round_trip else "")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_batches, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -95,7 +99,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Decoder(vocabulary).decode, batches)
+        decoder = Decoder(vocabulary)
+        for ids in batches:
+            for start in range(0, len(ids), _DECODED_ROWS):
+                yield decoder.decode(ids[start : start + _DECODED_ROWS])
 
     return encoded.withColumn("decoded", text("token_ids"))
 

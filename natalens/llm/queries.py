@@ -26,7 +26,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_with_digests(docs: DataFrame) -> DataFrame:
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

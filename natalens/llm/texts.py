@@ -14,6 +14,8 @@ from natalens.llm.arrays import expand, offsets_of, part_sums, ranges, runs, scr
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
+_SPANS_AT_ONCE = 2**14
+
 
 class Words(NamedTuple):
     """Where the words of a batch start and end in its bytes, and how many of them each text has."""
@@ -76,14 +78,11 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all the bytes of each span."""
-        lengths = ends - starts
-        limb_counts = (lengths + 7) // 8
-        span, place = expand(limb_counts)
-        at = starts[span] + 8 * place
-        overhang = 8 * np.maximum(at + 8 - ends[span], 0)
-        limbs = octets(self.raw)[at] << overhang.view(np.uint64)
-        placed = scramble(scramble(limbs) + place.view(np.uint64))
-        return scramble(part_sums(placed, limb_counts) + lengths.view(np.uint64))
+        limbs, hashes = octets(self.raw), np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _SPANS_AT_ONCE):
+            part = slice(first, first + _SPANS_AT_ONCE)
+            hashes[part] = _span_hashes(limbs, starts[part], ends[part])
+        return hashes
 
 
 def octets(raw: bytes) -> np.ndarray:
@@ -96,3 +95,14 @@ def portions(column: pa.Array | pa.ChunkedArray, size: int) -> Iterator[slice]:
     lengths = pc.binary_length(column).fill_null(0).to_numpy() + 1
     for start, count in zip(*runs(offsets_of(lengths)[:-1] // size)):
         yield slice(start, start + count)
+
+
+def _span_hashes(limbs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Add up the hashes of each span's limbs of eight bytes, each mixed with its place in the span."""
+    lengths = ends - starts
+    limb_counts = (lengths + 7) // 8
+    span, place = expand(limb_counts)
+    at = starts[span] + 8 * place
+    overhang = 8 * np.maximum(at + 8 - ends[span], 0)
+    placed = scramble(scramble(limbs[at] << overhang.view(np.uint64)) + place.view(np.uint64))
+    return scramble(part_sums(placed, limb_counts) + lengths.view(np.uint64))
