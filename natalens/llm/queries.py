@@ -11,6 +11,8 @@ from natalens.llm import bpe, chat, credentials, exact_dedup, jaccard, language,
 VOCABULARY_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Unrelated texts share up to about this much through stock phrases.
+_CHANCE_LIKENESS = 0.02
 _TOXICITY_TEST_FOLD = (2, 4)
 _LANGUAGE_TEST_FOLD = (1, 3)
 
@@ -81,7 +83,10 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
         fingerprint("edited").alias("edited_fingerprint"),
         fingerprint("next_text").alias("next_fingerprint"),
     )
-    near = {f"near_{other}": spotsigs.likeness("fingerprint", f"{other}_fingerprint") for other in ("edited", "next")}
+    near = {
+        f"near_{other}": spotsigs.likeness("fingerprint", f"{other}_fingerprint", floor=_CHANCE_LIKENESS)
+        for other in ("edited", "next")
+    }
     return fingerprinted.withColumns(near).drop("next_fingerprint")
 
 
