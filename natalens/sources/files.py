@@ -27,6 +27,15 @@ def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"{folder} holds {name}, which is no part of a dataset; it will not be overwritten")
 
 
+def summary(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """The number and total size of the files at or under a path and its time of change; nothing if it is absent."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return ()
+    content = file_system.getContentSummary(location)
+    return content.getFileCount(), content.getLength(), file_system.getFileStatus(location).getModificationTime()
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short text that changes when a file at or under these paths is added, removed or rewritten."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)

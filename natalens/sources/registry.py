@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
 from natalens.functions.text import snake_case_name
@@ -98,13 +99,8 @@ class Registry:
         path = self.path(name)
         if path.endswith(".csv"):
             return _CSV_READERS[name](self.spark, path)
-        try:
-            return self.spark.read.parquet(path, mergeSchema=True)
-        except AnalysisException as error:
-            # A folder in which no file has landed yet is an empty table.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        schema = _written_schema(self.spark, path, files.summary(self.spark, path))
+        return self.spark.read.schema(schema or SCHEMAS[name]).parquet(path)
 
     def _conformed(self, raw: DataFrame, name: str) -> DataFrame:
         """The declared columns under their declared names and types. Files may spell one header in several ways."""
@@ -136,3 +132,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def _declared(name: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[name].split(","))
+
+
+@lru_cache(maxsize=64)
+def _written_schema(spark: SparkSession, path: str, _summary: tuple) -> StructType | None:
+    """The columns of all a table's files, if any has landed. It takes a job, so it is kept until the files change."""
+    try:
+        return spark.read.parquet(path, mergeSchema=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
