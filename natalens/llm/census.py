@@ -16,7 +16,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from natalens.llm.arrays import expand, offsets_of, runs
@@ -54,12 +54,12 @@ def take_census[Found: Occurrences](
     """Count the keys of every ``text`` over all rows, and write down what ``respond`` makes of each block's tally."""
     n_blocks = group_count(docs, docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0, block_bytes)
 
-    def blocks() -> DataFrame:
-        return docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n_blocks)))
+    def blocks() -> GroupedData:
+        return dealt_by(docs.withColumn("block", F.pmod(F.hash(*docs.columns), F.lit(n_blocks))), "block", n_blocks)
 
     def send(block: pa.Table) -> pa.Table:
         keys, entries, _, _ = _own_tally(block, find_keys(Texts.of(block["text"])))
-        buckets = ((keys >> 32) * n_blocks >> 32).view(np.int64)
+        buckets = ((keys >> 32) * n_blocks >> 32).astype(np.int32)
         starts, lengths = runs(buckets)
         sender, packed = pa.repeat(block["block"][0], len(starts)), _pack(entries, lengths)
         return pa.table({"bucket": buckets[starts], "block": sender, "start": starts, "parcel": packed})
@@ -72,9 +72,10 @@ def take_census[Found: Occurrences](
         entries[shared["key"]] = shared
         return respond(block, texts, found, Tally(entries["holders"][numbers], entries["first"][numbers], repeated))
 
-    parcels = blocks().groupBy("block").applyInArrow(send, "bucket long, block long, start long, parcel binary")
-    with temporary_table(parcels.groupBy("bucket").applyInArrow(_answer, "block long, parcel binary")) as answers:
-        return materialize(blocks().groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema))
+    parcels = blocks().applyInArrow(send, "bucket int, block int, start long, parcel binary")
+    totals = dealt_by(parcels, "bucket", n_blocks).applyInArrow(_answer, "block int, parcel binary")
+    with temporary_table(totals) as answers:
+        return materialize(blocks().cogroup(dealt_by(answers, "block", n_blocks)).applyInArrow(receive, schema))
 
 
 def group_count(rows: DataFrame, total_bytes: int, group_bytes: int) -> int:
@@ -82,6 +83,12 @@ def group_count(rows: DataFrame, total_bytes: int, group_bytes: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / group_bytes))
 
 
+def dealt_by(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
+    """Deal numbered groups of equal size to the tasks in turn; hashing would give some tasks thrice their share."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, column).groupBy(column)
+
+
 def _own_tally(block: pa.Table, found: Occurrences) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The block's distinct keys in order and their entries; per occurrence, its key's number and if it repeats."""
     order = np.argsort(found.keys, kind="stable")

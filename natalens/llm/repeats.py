@@ -21,11 +21,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from natalens.llm.arrays import GOLDEN, expand, list_array, offsets_of, ranges, runs, scramble
-from natalens.llm.census import BLOCK_BYTES, Tally, group_count, take_census
+from natalens.llm.census import BLOCK_BYTES, Tally, dealt_by, group_count, take_census
 from natalens.llm.rows import content_hash
 from natalens.llm.run_index import RunLengthIndex
 from natalens.llm.texts import Texts, octets, portions
@@ -69,7 +69,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 2 * 2**
         find_anchors = partial(_anchors, window=window, anchor=anchor, seed=attempt)
         cut = partial(_passages, window=window)
         passages = take_census(pieces, find_anchors, cut, f"{_PIECE}, owner long", block_bytes)
-        shards = _in_shards(passages, shard_bytes).groupBy("shard")
+        shards = _in_shards(passages, shard_bytes)
         verdicts.append(materialize(shards.applyInArrow(lambda shard: _match(shard, window), f"{_PIECE}, end long")))
         pieces = verdicts[-1].where("text IS NOT NULL").drop("end")
         if pieces.isEmpty():
@@ -140,8 +140,8 @@ def _passages(block: pa.Table, texts: Texts, anchors: Anchors, tally: Tally, win
     return passages.append_column("owner", [tally.first[firsts]])
 
 
-def _in_shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Give passages the ``shard`` of their owner. A much-copied owner gets several, each with its own passages."""
+def _in_shards(passages: DataFrame, shard_bytes: int) -> GroupedData:
+    """Group passages by the shard of their owner. A much-copied owner gets several, each with its own passages."""
     size, is_own = F.octet_length("text"), F.col("doc_id") == F.col("owner")
     n_shards = group_count(passages, passages.agg(F.sum(size)).first()[0] or 0, shard_bytes)
     room = F.greatest(F.sum(F.when(is_own, size)), F.lit(shard_bytes // 4))
@@ -150,8 +150,8 @@ def _in_shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
     every_split = F.sequence(F.lit(0), F.col("splits") - 1)
     one_split = F.array(F.pmod(F.xxhash64("doc_id", "start"), F.col("splits")))
     spread = salted.withColumn("split", F.explode(F.when(is_own, every_split).otherwise(one_split)))
-    shard = F.pmod(F.hash("owner") + F.col("split"), F.lit(n_shards))
-    return spread.withColumn("shard", shard).drop("splits", "split")
+    shard = F.pmod(F.hash("owner") + F.col("split"), F.lit(n_shards)).cast("int")
+    return dealt_by(spread.withColumn("shard", shard).drop("splits", "split"), "shard", n_shards)
 
 
 def _match(shard: pa.Table, window: int) -> pa.Table:
