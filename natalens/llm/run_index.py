@@ -24,12 +24,15 @@ class RunLengthIndex:
         self._text = np.append(np.insert(_symbols(texts.data), texts.bounds[1:], _SEPARATOR), np.uint16(_END))
         suffixes = suffix_array(self._text)
         transform = self._text[suffixes - 1]
-        self._starts, lengths = runs(transform)
-        self._heads = transform[self._starts]
+        starts, lengths = runs(transform)
+        self._heads = transform[starts]
+        self._start_bits = np.zeros(len(transform) // 64 + 1, np.uint64)
+        np.add.at(self._start_bits, starts >> 6, np.uint64(1) << (starts & 63).view(np.uint64))
+        self._runs_before = offsets_of(np.bitwise_count(self._start_bits))
 
         # From here on runs are ordered by symbol, which is their order in the first column.
         by_symbol = np.argsort(self._heads, kind="stable")
-        starts, lengths = self._starts[by_symbol], lengths[by_symbol]
+        starts, lengths = starts[by_symbol], lengths[by_symbol]
         self._run_keys = self._heads[by_symbol].astype(np.int64) * len(self._text) + starts
         self._first_samples, self._last_samples = suffixes[starts], suffixes[starts + lengths - 1]
         self._targets = offsets_of(lengths)
@@ -38,7 +41,7 @@ class RunLengthIndex:
 
     @property
     def run_count(self) -> int:
-        return len(self._starts)
+        return len(self._heads)
 
     def matching_statistics(self, query: np.ndarray, longest: int) -> np.ndarray:
         """For each position of a byte array, how many bytes from there on occur in the index, up to ``longest``.
@@ -55,7 +58,7 @@ class RunLengthIndex:
         row, length = np.zeros((2, n_lanes), np.int64)
         position = np.full(n_lanes, len(self._text) - 1)
         for step in reversed(range(len(lanes))):
-            run = self._starts.searchsorted(row, "right") - 1
+            run = self._run_of(row)
             stuck = np.flatnonzero(self._heads[run] != lanes[step])
             jumped = self._jump(lanes[step, stuck], row[stuck], position[stuck], length[stuck], contexts)
             row += self._shifts[run]
@@ -64,6 +67,11 @@ class RunLengthIndex:
             lengths[step] = length = np.minimum(length + 1, longest)
         return lengths[:_LANE_SYMBOLS].T.ravel()[: len(query)]
 
+    def _run_of(self, row: np.ndarray) -> np.ndarray:
+        """Count the runs that start up to each row, in a vector with one bit per row."""
+        word = row >> 6
+        return self._runs_before[word] + np.bitwise_count(self._start_bits[word] << (~row & 63).view(np.uint64)) - 1
+
     def _jump(
         self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray, length: np.ndarray, contexts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
