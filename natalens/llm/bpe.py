@@ -86,6 +86,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
         for rows in (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES)):
             encoded = pa.record_batch({"doc_id": rows["doc_id"], "token_ids": encoder.encode(rows["text"])})
             yield encoded.append_column("decoded", decoder.decode(encoded["token_ids"])) if round_trip else encoded
+        # The worker lives on, and its allocators would keep this task's memory from the executor's later stages.
+        del encoder, decoder
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     schema = "doc_id long, token_ids array<int>" + (", decoded string" if round_trip else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_batches, schema)
