@@ -133,11 +133,14 @@ def format_conversations(
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add what a reader finds in formatted conversations: their ``turns``, and the unescaped ``loss_text``."""
 
-    def under(span: Column) -> Column:
-        raw = F.col("formatted").cast("binary")
-        return template.unescape(F.substring(raw, span["start"] + 1, span["end"] - span["start"]).cast("string"))
+    def under_mask(raw: Column) -> Column:
+        def text(span: Column) -> Column:
+            return template.unescape(F.substring(raw, span["start"] + 1, span["end"] - span["start"]).cast("string"))
 
-    masked = F.concat_ws("", F.transform("loss_spans", under))
+        return F.concat_ws("", F.transform("loss_spans", text))
+
+    # Bound to a lambda's argument, the bytes are copied out of the row once rather than once per span.
+    masked = F.transform(F.array(F.col("formatted").cast("binary")), under_mask)[0]
     return formatted.withColumns({"turns": template.parse(F.col("formatted")), "loss_text": masked})
 
 

@@ -60,6 +60,15 @@ def test_nulls_ties_repeats_and_a_long_turn(spark):
     assert queries.chat_digests(turns(spark, [])).isEmpty()
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"{'word ' * 40}</s>{n}") for n in range(40_000)]
+    answers = "".join(text for _, _, role, text in rows if role == "assistant")
+
+    digests = queries.chat_digests(turns(spark, rows))
+
+    assert rows_of(digests.select("n_turns", "loss_sha256")) == [(40_000, hashlib.sha256(answers.encode()).hexdigest())]
+
+
 def test_formatting_is_one_shuffle_without_python(spark):
     plan = plan_of(queries.chat_digests(turns(spark, [(1, 0, "user", "hi")])))
     assert plan.count("Exchange") == 1
