@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalens.domain import CAUSE_KEYS, INFANT_SYSTEM, PRELIMINARY_YEARS
+from natalens.domain import CAUSE_KEYS, CLOSED_YEARS, INFANT_SYSTEM, PRELIMINARY_YEARS
 from natalens.functions.fields import known_weight, year_of
 from natalens.models import clustering, outcomes, redistribution
 from natalens.models.additive import AdditiveModel
@@ -62,15 +62,21 @@ def infant_death_risk(
 
 
 def impute_birth_weight(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refit: bool = True,
+    last_closed_year: int = CLOSED_YEARS[-1],
+    last_year: int = PRELIMINARY_YEARS[-1],
 ) -> DataFrame:
     """Predict every fetal certificate's weight, so that deaths without one can be given a weight band.
 
-    The preliminary years are held out of the training, so their known weights show how good the predictions are.
-    The model is stored as ``fetal_weight_model``; without ``refit``, the one in ``output_dir`` is used.
+    The preliminary years, those after ``last_closed_year`` up to ``last_year``, are held out of the training, so
+    their known weights show how good the predictions are. The model is stored as ``fetal_weight_model``; without
+    ``refit``, the one in ``output_dir`` is used.
     """
     model_dir = f"{output_folder(spark, output_dir)}/fetal_weight_model"
-    held_out = F.coalesce(year_of("dtobito").isin(*PRELIMINARY_YEARS), F.lit(False))
+    held_out = F.coalesce(year_of("dtobito").between(last_closed_year + 1, last_year), F.lit(False))
     fetal = Mart(spark, data_dir).table("fetal_deaths").withColumn("held_out", held_out)
     if refit:
         outcomes.fit_fetal_weight(fetal.where("NOT held_out")).save(spark, model_dir)
