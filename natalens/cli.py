@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments = _job_arguments(jobs[name], options)
         spark = SparkSession.builder.appName(f"natalens {name}").config("spark.ui.enabled", "false").getOrCreate()
         result = jobs[name](spark, **arguments)
-    except (ValueError, FileExistsError, NoRecordsError, AnalysisException) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, NoRecordsError, AnalysisException) as error:
         parser.exit(1, f"{error}\n")
     if save:
         result.write.parquet(save)

@@ -26,16 +26,21 @@ _STATUS_SCHEMA = "released_on date, complete boolean"
 
 
 def publish_refreshed_outputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh: bool = True,
+    places_dir: str | None = None,
+    certificates_dir: str | None = None,
 ) -> DataFrame:
     """Run the monthly refresh, publish ``edition`` from its facts, and return control totals per product and year.
 
     Without ``refresh``, the facts that are already in ``output_dir`` are published, and ``data_dir`` needs to hold
-    only the state lookup.
+    only the state lookup. ``places_dir`` and ``certificates_dir`` are passed on to the refresh.
     """
     folder = output_folder(spark, output_dir)
     if refresh:
-        releases.monthly_refresh(spark, data_dir, folder)
+        releases.monthly_refresh(spark, data_dir, folder, places_dir=places_dir, certificates_dir=certificates_dir)
     released_on = releases.last_release(spark, folder)
     return publish_edition(spark, f"{folder}/current_facts", data_dir, f"{folder}/edition", released_on)
 

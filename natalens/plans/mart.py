@@ -4,19 +4,23 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalens.domain import FETAL, FETAL_SYSTEM, NATIONAL
+from natalens.functions.fields import year_of
 from natalens.operators import dimensions
 from natalens.operators.dimensions import ICD_LABELS, MUNICIPALITY_COLUMNS
 from natalens.operators.facts import DEATH_KEYS, classify, fact_schema, sum_deaths, with_icd_labels, with_place
 from natalens.operators.joins import computed_once, reads_little
 from natalens.operators.slices import latest_year
 from natalens.selection import Selection
+from natalens.sources import files
 from natalens.sources.delimited import read_csv
 from natalens.sources.headers import require_columns
-from natalens.sources.registry import Registry
+from natalens.sources.registry import CONTENT_FIELDS, Registry
+
+_CERTIFICATE_TYPES = {"sistema": "string", "numerodo": "bigint"} | dict.fromkeys(CONTENT_FIELDS, "string")
 
 
 @dataclass(frozen=True)
@@ -24,11 +28,13 @@ class Mart(Registry):
     """Derives what a job needs on the fly; a dimension of large inputs is written down once and then reused.
 
     ``facts_dir`` names a stored fact table, which then stands in for the certificates. ``places_dir`` names a
-    stored municipality dimension, which then stands in for the births.
+    stored municipality dimension, which then stands in for the births. ``certificates_dir`` names the original
+    certificates stored in folders by year, of which ``certificates_of`` then reads only those that it needs.
     """
 
     facts_dir: str | None = None
     places_dir: str | None = None
+    certificates_dir: str | None = None
 
     @cached_property
     def icd(self) -> DataFrame:
@@ -54,6 +60,15 @@ class Mart(Registry):
         groups = self.table("icd_groups") if "grupo_cid10" in labels else None
         return computed_once(dimensions.icd_dimension(self.table("icd_categories"), chapters, groups))
 
+    def certificates_of(self, years: Column) -> DataFrame:
+        """The certificates of both systems whose year of death, added as ``ano``, meets a condition."""
+        if not self.certificates_dir:
+            return self.certificates().withColumn("ano", year_of("dtobito")).where(years)
+        if not files.is_finished(self.spark, self.certificates_dir):
+            raise FileNotFoundError(f"{self.certificates_dir} holds no finished table of certificates")
+        schema = ", ".join([*map(" ".join, _CERTIFICATE_TYPES.items()), "ano int"])
+        return self._stored(self.certificates_dir, schema).where(years)
+
     def deaths(self, *systems: str) -> DataFrame:
         """One classified row per death of the given systems, by default both."""
         return classify(self.certificates(*systems))
@@ -93,7 +108,10 @@ class Mart(Registry):
 
     @cached_property
     def _stored_facts(self) -> DataFrame:
-        facts = self.spark.read.schema(fact_schema()).parquet(self.facts_dir)
-        if facts.inputFiles():
-            require_columns(self.spark.read.parquet(self.facts_dir), facts.columns, self.facts_dir)
-        return facts
+        return self._stored(self.facts_dir, fact_schema())
+
+    def _stored(self, folder: str, schema: str) -> DataFrame:
+        table = self.spark.read.schema(schema).parquet(folder)
+        if table.inputFiles():
+            require_columns(self.spark.read.parquet(folder), table.columns, folder)
+        return table

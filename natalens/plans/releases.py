@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.domain import CLOSED_YEARS, PRELIMINARY_YEARS
-from natalens.functions.fields import year_of
 from natalens.operators import facts, updates
 from natalens.operators.joins import computed_once
 from natalens.plans.mart import Mart
@@ -31,16 +30,16 @@ def merge_certificate_updates(
 ) -> DataFrame:
     """Merge the releases, all or ``through`` a day, into the stored table ``certificates`` and return it.
 
-    The table is the original certificates plus the winning change of each changed one. The originals are written
-    again only if their files have changed. A merge writes only the changes that are new, and repeating it, after a
-    stop or not, gives the same table.
+    The table is the original certificates plus the winning change of each changed one. The originals lie in
+    folders by year and are written again only if their files have changed. A merge writes only the changes that are
+    new, and repeating it, after a stop or not, gives the same table.
     """
     mart = Mart(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/certificates"
-    originals = mart.certificates().select(*updates.CERTIFICATE_KEY, *CONTENT_FIELDS)
+    originals = mart.certificates_of(F.lit(True)).select(*updates.CERTIFICATE_KEY, *CONTENT_FIELDS, "ano")
     inputs = files.fingerprint(spark, map(mart.path, DEATH_TABLES.values()))
     stored = f"{folder}/originals"
-    files.write_unless_current(spark, stored, inputs, partial(write_table, originals, stored))
+    files.write_unless_current(spark, stored, inputs, partial(write_table, originals, stored, ["ano"], rebalance=False))
 
     winners = updates.latest_changes(_released(mart, through))
     changes = MergedTable(spark, f"{folder}/changes", winners.schema, updates.latest_changes)
@@ -56,6 +55,7 @@ def monthly_refresh(
     last_closed_year: int = CLOSED_YEARS[-1],
     last_year: int = PRELIMINARY_YEARS[-1],
     places_dir: str | None = None,
+    certificates_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the table ``current_facts`` with the releases, all or ``through`` a day, and return it.
 
@@ -63,12 +63,14 @@ def monthly_refresh(
     run on this folder, its record decides instead: all years after the closed one are. Other years are stored once,
     from the original certificates, and their files stay untouched. Every run recounts the preliminary years, so it
     can be repeated after a stop; it never goes back behind ``last_release``. ``places_dir`` names a stored
-    municipality dimension to use instead of the births.
+    municipality dimension to use instead of the births. ``certificates_dir`` names the ``certificates/originals``
+    of the latest ``merge_certificate_updates``; a refresh then reads no certificate of a closed year.
     """
+    mart = Mart(spark, data_dir, places_dir=places_dir, certificates_dir=certificates_dir)
     folder = output_folder(spark, output_dir)
     closing = last_closing(spark, folder)
     years = _years_after(closing.year) if closing else range(last_closed_year + 1, last_year + 1)
-    return _refresh(Mart(spark, data_dir, places_dir=places_dir), folder, years, through)
+    return _refresh(mart, folder, years, through)
 
 
 def close_preliminary_year(
@@ -115,17 +117,25 @@ def last_release(spark: SparkSession, folder: str) -> date | None:
     return spark.read.parquet(log).agg(F.max("released_on")).first()[0] if files.is_finished(spark, log) else None
 
 
-def compare_fact_releases(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+def compare_fact_releases(
+    spark: SparkSession,
+    data_dir: str,
+    through: date | None = None,
+    last_closed_year: int = CLOSED_YEARS[-1],
+    last_year: int = PRELIMINARY_YEARS[-1],
+    places_dir: str | None = None,
+) -> DataFrame:
     """Show which rows of the facts a refresh keeps, removes and adds, so that it can be checked before it is run.
 
-    Each distinct row is flagged ``in_old`` and ``in_new``, so a count that changes gives two rows.
+    Each distinct row is flagged ``in_old`` and ``in_new``, so a count that changes gives two rows. The options are
+    those of ``monthly_refresh``.
     """
-    mart = Mart(spark, data_dir)
-    is_preliminary = _died_in(PRELIMINARY_YEARS)
-    before = facts.classify(mart.certificates().where(is_preliminary))
+    mart = Mart(spark, data_dir, places_dir=places_dir)
+    is_preliminary = _died_in(range(last_closed_year + 1, last_year + 1))
+    before = facts.classify(mart.certificates_of(is_preliminary))
     after = _changed_deaths(mart, _released(mart, through), is_preliminary)
     compared = updates.compare_counts(before, after, facts.COUNT_KEYS)
-    closed = facts.sum_deaths(facts.classify(mart.certificates().where(~is_preliminary)), *facts.COUNT_KEYS)
+    closed = facts.sum_deaths(facts.classify(mart.certificates_of(~is_preliminary)), *facts.COUNT_KEYS)
     counts = compared.unionByName(closed.selectExpr("*", "true AS in_old", "true AS in_new"))
     return facts.label_counts(counts, mart.municipalities, mart.icd)
 
@@ -158,19 +168,19 @@ def _store_years(mart: Mart, folder: str, years: range, released: DataFrame) ->
     if files.is_finished(mart.spark, table):
         replace_years(facts.build_facts(deaths, mart.municipalities, mart.icd), table, years)
     else:
-        deaths = deaths.unionByName(facts.classify(mart.certificates().where(~is_open)), allowMissingColumns=True)
+        deaths = deaths.unionByName(facts.classify(mart.certificates_of(~is_open)), allowMissingColumns=True)
         write_table(facts.build_facts(deaths, mart.municipalities, mart.icd), table, ["ano"])
 
 
 def _changed_deaths(mart: Mart, released: DataFrame, wanted: Column) -> DataFrame:
     """The wanted deaths after the changes, which can move a certificate into or out of them."""
     changes = computed_once(updates.latest_changes(released))
-    return facts.classify(updates.apply_changes(mart.certificates().where(wanted), changes).where(wanted))
+    return facts.classify(updates.apply_changes(mart.certificates_of(wanted), changes)).where(wanted)
 
 
 def _died_in(years: range) -> Column:
     """A certificate without a year is in no range."""
-    return F.coalesce(year_of("dtobito").between(years.start, years.stop - 1), F.lit(False))
+    return F.coalesce(F.col("ano").between(years.start, years.stop - 1), F.lit(False))
 
 
 def _years_after(year: int) -> range:

@@ -1,9 +1,12 @@
+import re
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from natalens.plans import releases
-from tests.support import add_file, assert_matches_sql, file_stamps, rows_of, write_registry
+from natalens.plans.mart import Mart
+from tests.support import add_file, assert_matches_sql, file_stamps, plan_of, rows_of, write_registry
 
 FEBRUARY, MARCH, APRIL = date(2026, 2, 27), date(2026, 3, 27), date(2026, 4, 24)
 
@@ -100,6 +103,45 @@ def test_the_preliminary_years_can_move_on(spark, raw):
     assert rows_of(refreshed.select("ano", "obitos")) == [(2023, 2), (2024, 1), (2026, 1)]
 
 
+def test_the_preview_of_a_refresh_follows_the_preliminary_years(spark, raw):
+    compared = releases.compare_fact_releases(spark, raw, last_closed_year=2024, last_year=2026)
+    assert rows_of(compared.select("ano", "obitos", "in_old", "in_new")) == [
+        (2023, 2, True, True),
+        (2024, 1, True, True),
+        (2025, 1, True, False),
+    ]
+
+
+def test_a_refresh_from_stored_certificates_equals_one_from_the_raw_tables(spark, odd_dir, tmp_path):
+    releases.merge_certificate_updates(spark, odd_dir, str(tmp_path))
+    stored = str(tmp_path / "certificates" / "originals")
+
+    releases.monthly_refresh(spark, odd_dir, str(tmp_path), FEBRUARY, certificates_dir=stored)
+    refreshed = releases.monthly_refresh(spark, odd_dir, str(tmp_path), certificates_dir=stored)
+
+    assert_matches_sql(refreshed, "monthly_refresh", odd_dir)
+    plan = plan_of(Mart(spark, odd_dir, certificates_dir=stored).certificates_of(F.col("ano") > 2023))
+    assert re.search(r"PartitionFilters: \[[^]]*ano#\d+ > 2023", plan)
+
+
+def test_a_refresh_does_not_scan_the_stored_certificates_of_closed_years(spark, raw, tmp_path):
+    releases.merge_certificate_updates(spark, raw, str(tmp_path))
+    releases.monthly_refresh(spark, raw, str(tmp_path), FEBRUARY)
+    stored = tmp_path / "certificates" / "originals"
+    # A corrupt file, made up for the test: a scan of its folder would fail.
+    (stored / "ano=2023" / "part-spoiled.parquet").write_text("not Parquet")
+
+    refreshed = releases.monthly_refresh(spark, raw, str(tmp_path), certificates_dir=str(stored))
+
+    assert rows_of(refreshed.select("ano", "obitos")) == [(2023, 2), (2024, 2)]
+
+
+def test_a_refresh_refuses_certificates_whose_writing_was_stopped(spark, raw, tmp_path):
+    (tmp_path / "originals").mkdir()
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        releases.monthly_refresh(spark, raw, str(tmp_path), certificates_dir=str(tmp_path / "originals"))
+
+
 def test_a_closed_year_takes_no_more_revisions_and_later_years_do(spark, raw, tmp_path, monkeypatch):
     def close(day: date = MARCH) -> list[tuple]:
         report = releases.close_preliminary_year(spark, raw, str(tmp_path), 2024, day)
