@@ -3,10 +3,12 @@
 A leaf holds the rank of the pair that starts at its position, with the position in its low bits. Every inner node
 holds the minimum of its children, so the root names the leftmost pair of the lowest rank. A merge changes three
 leaves, and each change climbs to the root: a word of n symbols takes O(n log n) steps. Words of similar length are
-merged side by side, one tree per array row.
+merged side by side, one tree per array row. Where they are too few for array operations to pay, as very long words
+are, each is merged alone.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -16,6 +18,7 @@ from natalens.llm.arrays import expand, offsets_of, part_sums
 _GONE = -1
 _POSITION_BITS = 32
 _NO_PAIR = np.iinfo(np.int64).max
+_LEAST_SIDE_BY_SIDE = 8
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,14 @@ class MergeTable:
         at = self.pairs.searchsorted(wanted)
         return np.where(self.pairs[at] == wanted, self.ranks[at] << _POSITION_BITS | positions, _NO_PAIR)
 
+    def leaf(self, left: int, right: int, position: int) -> int:
+        rank = self._rank_of.get(left << 32 | right)
+        return _NO_PAIR if rank is None else rank << _POSITION_BITS | position
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
     """Merge words that are laid end to end until no pair merges. Returns their tokens and their new lengths."""
@@ -68,7 +79,19 @@ def _merge_rows(grid: np.ndarray, depth: int, table: MergeTable) -> None:
     for level in reversed(range(depth)):
         children = trees[:, 2 << level : 4 << level]
         trees[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
-    nodes = trees.reshape(-1)
+
+    if len(grid) >= _LEAST_SIDE_BY_SIDE:
+        _merge_side_by_side(trees, depth, symbols, following, preceding, table)
+    else:
+        for tree in trees:
+            _merge_alone(*map(memoryview, (tree, symbols, following, preceding)), table)
+
+
+def _merge_side_by_side(
+    trees: np.ndarray, depth: int, symbols: np.ndarray, following: np.ndarray, preceding: np.ndarray, table: MergeTable
+) -> None:
+    """Each step makes one merge in every word that has one left."""
+    width, nodes = 1 << depth, trees.reshape(-1)
     levels = np.arange(depth + 1)[:, None]
 
     def update(cell: np.ndarray, leaf: np.ndarray | int) -> None:
@@ -77,7 +100,7 @@ def _merge_rows(grid: np.ndarray, depth: int, table: MergeTable) -> None:
         values[0], values[1:] = leaf, nodes[path[:-1] ^ 1]
         nodes[path] = np.minimum.accumulate(values)
 
-    roots = np.arange(len(grid)) * 2 * width + 1
+    roots = np.arange(len(trees)) * 2 * width + 1
     while (roots := roots[nodes[roots] != _NO_PAIR]).size:
         rank, left = np.divmod(nodes[roots], 1 << _POSITION_BITS)
         before, right = preceding[left], following[left]
@@ -88,3 +111,28 @@ def _merge_rows(grid: np.ndarray, depth: int, table: MergeTable) -> None:
         update(right, _NO_PAIR)
         update(left, table.leaves(product, symbols[after], left))
         update(before, table.leaves(symbols[before], product, before))
+
+
+def _merge_alone(
+    tree: memoryview, symbols: memoryview, following: memoryview, preceding: memoryview, table: MergeTable
+) -> None:
+    """The same steps for one word, on plain numbers. An update ends at the first node that it leaves unchanged."""
+    width, products = len(tree) // 2, memoryview(table.products)
+
+    def update(cell: int, least: int) -> None:
+        node = width + cell % width
+        while node and tree[node] != least:
+            tree[node] = least
+            if tree[node ^ 1] < least:
+                least = tree[node ^ 1]
+            node >>= 1
+
+    while tree[1] != _NO_PAIR:
+        rank, left = divmod(tree[1], 1 << _POSITION_BITS)
+        before, right = preceding[left], following[left]
+        after, product = following[right], products[rank]
+        symbols[left], symbols[right] = product, _GONE
+        following[left], preceding[after] = after, left
+        update(right, _NO_PAIR)
+        update(before, table.leaf(symbols[before], product, before))
+        update(left, table.leaf(product, symbols[after], left))

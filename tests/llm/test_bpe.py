@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -33,18 +34,20 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("copies", [1, 10], ids=["alone", "side by side"])
 @settings(deadline=None)
 @given(
     pairs=st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), unique=True, max_size=12),
     words=st.lists(st.lists(st.integers(0, 2), max_size=40), max_size=8),
 )
-def test_trees_merge_the_leftmost_pair_of_lowest_rank(pairs, words):
+def test_trees_merge_the_leftmost_pair_of_lowest_rank(copies, pairs, words):
     def by_scanning(word: list[int]) -> list[int]:
         while found := [(pairs.index(pair), at) for at, pair in enumerate(zip(word, word[1:])) if pair in pairs]:
             rank, at = min(found)
             word = [*word[:at], 3 + rank, *word[at + 2 :]]
         return word
 
+    words = words * copies
     table = MergeTable.of([(*pair, 3 + rank) for rank, pair in enumerate(pairs)])
     tokens, lengths = merge_words(np.array(sum(words, []), int), np.array([len(word) for word in words], int), table)
 
@@ -53,6 +56,13 @@ def test_trees_merge_the_leftmost_pair_of_lowest_rank(pairs, words):
     assert lengths.tolist() == [len(word) for word in expected]
 
 
+def test_very_long_words_are_encoded_as_by_the_library(codecs):
+    encoder, _, library = codecs
+    words = ["a" * 100_000, "".join(random.Random(0).choices("etaoinshré", k=100_000))]
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert encoder.encode(pa.array(words)).to_pylist() == expected
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY_PARTS + SPECIAL_PARTS)).map("".join), min_size=1))
 def test_any_text_is_encoded_and_decoded_as_by_the_library(codecs, texts):
