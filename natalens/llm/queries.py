@@ -74,20 +74,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_likeness(versions: DataFrame) -> DataFrame:
     """Fingerprint each row's ``text``, and say how alike its ``edited`` version and an unrelated ``next_text`` are."""
-    fingerprint = spotsigs.SpotSigs().fingerprint
-    fingerprinted = versions.select(
+    described = versions.select(
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        fingerprint("text").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"),
-        fingerprint("next_text").alias("next_fingerprint"),
+        "text",
+        "edited",
+        F.col("next_text").alias("next"),
     )
-    near = {
-        f"near_{other}": spotsigs.likeness("fingerprint", f"{other}_fingerprint", floor=_CHANCE_LIKENESS)
-        for other in ("edited", "next")
-    }
-    return fingerprinted.withColumns(near).drop("next_fingerprint")
+    return spotsigs.SpotSigs().compare(described, ["edited", "next"], _CHANCE_LIKENESS).drop("next_fingerprint")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

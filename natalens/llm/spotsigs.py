@@ -4,6 +4,7 @@ Articles and auxiliaries are frequent in prose and rare in menus and adverts. Ea
 content words that follows it, is a signature, and a document's fingerprint is the set of its signatures.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,10 +53,30 @@ class SpotSigs:
 
         @F.arrow_udf("string")
         def fingerprint(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._fingerprints(texts[part]) for part in portions(texts, _PORTION_BYTES)])
+            return self._fingerprints(texts)
 
         return fingerprint(text)
 
+    def compare(self, rows: DataFrame, others: Sequence[str], floor: float = 0.0) -> DataFrame:
+        """Compare each row's ``text`` with its texts in the columns ``others``, all in one Python worker.
+
+        The texts give way to ``fingerprint``, and for each other one to ``<name>_fingerprint`` and its ``likeness``,
+        ``near_<name>``. Columns that already have these names are replaced; all further ones pass through. Null is
+        the empty text, rows are judged one by one, and no rows give no rows.
+        """
+        texts = ["text", *others]
+        added = dict.fromkeys(["fingerprint", *(f"{name}_fingerprint" for name in others)], F.lit(None).cast("string"))
+        added |= dict.fromkeys((f"near_{name}" for name in others), F.lit(None).cast("double"))
+        schema = rows.drop(*texts, *added).withColumns(added).schema
+
+        def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES)):
+                own, *theirs = (self._fingerprints(some[name]) for name in texts)
+                near = (_pruned_jaccard(own, other, floor) for other in theirs)
+                yield pa.record_batch([*some.drop_columns(texts).columns, own, *theirs, *near], schema.names)
+
+        return rows.drop(*added).mapInArrow(compare_batches, schema)
+
     def signatures(self, texts: Texts) -> Tokens:
         lowered = texts.lower()
         words = lowered.words(ALPHANUMERIC)
@@ -76,6 +97,9 @@ class SpotSigs:
         return Tokens(np.insert(keys, at, whole), np.insert(rows, at, wordless))
 
     def _fingerprints(self, column: pa.Array) -> pa.StringArray:
+        return pa.concat_arrays([self._in_digits(column[part]) for part in portions(column, _PORTION_BYTES)])
+
+    def _in_digits(self, column: pa.Array) -> pa.StringArray:
         keys, rows = self.signatures(Texts.of(column))
         order = np.lexsort((keys, rows))
         distinct = order[runs(rows[order], keys[order])[0]]
@@ -90,20 +114,9 @@ def likeness(one: Column | str, other: Column | str, floor: float = 0.0) -> Colu
     Sets whose lengths are too far apart to reach ``floor`` are not intersected. Null is the empty fingerprint.
     """
 
-    def jaccard(shorter: str, longer: str) -> float:
-        if shorter == longer:
-            return 1.0
-        if not shorter or len(shorter) < floor * len(longer):
-            return 0.0
-        few, many = (np.frombuffer(bytes.fromhex(digits), _SIGNATURE) for digits in (shorter, longer))
-        common = np.count_nonzero(many.take(many.searchsorted(few), mode="clip") == few)
-        similarity = common / (len(few) + len(many) - common)
-        return similarity if similarity >= floor else 0.0
-
     @F.arrow_udf("double")
     def pruned_jaccard(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = (sorted((a.as_py() or "", b.as_py() or ""), key=len) for a, b in zip(ones, others))
-        return pa.array([jaccard(*pair) for pair in pairs], pa.float64())
+        return _pruned_jaccard(ones, others, floor)
 
     return pruned_jaccard(one, other)
 
@@ -116,6 +129,21 @@ def matching_classes(docs: DataFrame, method: SpotSigs = SpotSigs(), percent: in
     return similarity_classes(docs, method.signatures, percent)
 
 
+def _pruned_jaccard(ones: pa.Array, others: pa.Array, floor: float) -> pa.Array:
+    def jaccard(shorter: str, longer: str) -> float:
+        if shorter == longer:
+            return 1.0
+        if not shorter or len(shorter) < floor * len(longer):
+            return 0.0
+        few, many = (np.frombuffer(bytes.fromhex(digits), _SIGNATURE) for digits in (shorter, longer))
+        common = np.count_nonzero(many.take(many.searchsorted(few), mode="clip") == few)
+        similarity = common / (len(few) + len(many) - common)
+        return similarity if similarity >= floor else 0.0
+
+    pairs = (sorted((a.as_py() or "", b.as_py() or ""), key=len) for a, b in zip(ones, others))
+    return pa.array([jaccard(*pair) for pair in pairs], pa.float64())
+
+
 def _among(hashes: np.ndarray, words: tuple[str, ...]) -> np.ndarray:
     listed = Texts.of(pa.array(words, pa.string())).lower()
     wanted = pa.array(listed.hashes(listed.bounds[:-1], listed.bounds[1:]))

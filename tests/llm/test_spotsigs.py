@@ -3,7 +3,7 @@ from itertools import combinations
 
 from natalens.llm import queries, spotsigs
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def plain_signatures(text: str | None) -> set:
@@ -52,6 +52,20 @@ def test_menus_and_formatting_do_not_change_a_fingerprint(spark):
     assert queries.edit_likeness(versions.limit(0)).isEmpty()
 
 
+def test_one_pass_gives_what_the_column_functions_give(spark):
+    story, method = prose(3, 200), spotsigs.SpotSigs()
+    pairs = [(" ".join(story), " ".join(edited(story, 1, 20))), (None, ""), ("the end", None)]
+    schema = "near_draft int, text string, n int, draft string"
+    rows = frame(spark, schema, [(7, text, 1, draft) for text, draft in pairs]).coalesce(1)
+    fingerprints = [method.fingerprint(name) for name in ("text", "draft")]
+
+    compared = method.compare(rows, ["draft"])
+
+    assert plan_of(compared).count("Arrow") == 1
+    assert compared.columns == ["n", "fingerprint", "draft_fingerprint", "near_draft"]
+    assert rows_of(compared) == rows_of(rows.select("n", *fingerprints, spotsigs.likeness(*fingerprints)))
+
+
 def test_matching_finds_every_pair_that_brute_force_finds(spark):
     texts = [" ".join(edited(prose(seed % 5, 120), seed, seed // 3)) for seed in range(60)]
     links = [sum(plain_likeness(text, other) >= 0.8 for other in texts) - 1 for text in texts]
