@@ -44,6 +44,33 @@ class Tally(NamedTuple):
     repeated: np.ndarray
 
 
+class Blocks(NamedTuple):
+    """``n_bytes`` of ``rows``, each with the number of its ``block``, which is below ``count``."""
+
+    rows: DataFrame
+    count: int
+    n_bytes: int
+
+    def grouped(self) -> GroupedData:
+        return dealt_by(self.rows, "block", self.count)
+
+
+def in_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
+    """Hash rows into blocks of about ``block_bytes`` of ``text``, by their other columns.
+
+    Where the repeats of one row would overfill its block, rows are dealt by their position instead, and written down
+    so that every pass and retry finds them in the same block.
+    """
+    labels, size = [name for name in docs.columns if name != "text"], F.coalesce(F.octet_length("text"), F.lit(0)) + 64
+    equal_rows = docs.groupBy(labels).agg(F.sum(size).alias("total"), F.max(size).alias("single"))
+    n_bytes, repeated = equal_rows.selectExpr("nvl(sum(total), 0)", "nvl(max(total - single), 0)").first()
+    count = group_count(docs, n_bytes, block_bytes)
+    if repeated > block_bytes:
+        dealt = materialize(docs.withColumn("block", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(count))))
+        return Blocks(dealt, count, n_bytes)
+    return Blocks(docs.withColumn("block", F.pmod(F.hash(*labels), F.lit(count))), count, n_bytes)
+
+
 def take_census[Found: Occurrences](
     docs: DataFrame,
     find_keys: Callable[[Texts], Found],

@@ -1,12 +1,33 @@
 """Audit jobs: each applies one operator to a whole table and reduces its texts, ids and spans to counts and digests.
 
-``data_dir`` holds ``documents.parquet`` and, where a job needs it, ``labels.parquet``.
+``data_dir`` holds ``documents.parquet`` and, where a job needs them, ``labels.parquet`` or ``embeddings.parquet``.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalens.llm import bpe, chat, credentials, exact_dedup, jaccard, language, mixing, repeats, spotsigs, toxicity
+from natalens.llm import (
+    bpe,
+    chat,
+    credentials,
+    exact_dedup,
+    jaccard,
+    language,
+    mixing,
+    prefix_trie,
+    repeats,
+    spotsigs,
+    substrings,
+    toxicity,
+    whitening,
+)
+from natalens.sources.scratch import temporary_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -15,6 +36,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 _CHANCE_LIKENESS = 0.02
 _TOXICITY_TEST_FOLD = (2, 4)
 _LANGUAGE_TEST_FOLD = (1, 3)
+_IDS_PER_RUN = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -110,11 +132,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 50 or more bytes of an earlier one, and a digest of what is left."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return repeats.remove_repeats(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        _covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -125,6 +146,86 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(read_table(spark, data_dir)).drop("content_hash")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's first four whitened coordinates, with the figures that vouch for them."""
+    return whitening_audit(read_table(spark, data_dir, "embeddings"))
+
+
+def whitening_audit(embeddings: DataFrame, grid: int = 256, n_components: int = 4) -> DataFrame:
+    """Round vectors down to whole multiples of ``1 / grid``, fit on each different one once, and whiten them all.
+
+    There is a row per usable vector and ``component``, numbered from 1, with its ``whitened`` coordinate and the
+    component's ``explained`` share of the variance. ``n`` vectors were fitted, and their whitened covariance misses the
+    identity by ``identity_error``. ``deviation`` is the vector's squared distance from the mean, in grid steps, times
+    ``n`` squared: a whole number, exact, or null if it is too large for 64 bits.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * grid))
+    rows = whitening.usable_rows(embeddings).select("vec_id", steps.alias("embedding"))
+    with temporary_table(rows.select("embedding").distinct()) as different:
+        model = whitening.fit(different, n_components=n_components)
+        error = whitening.identity_error(different, model)
+        entries = different.select(F.posexplode("embedding").alias("place", "entry")).groupBy("place")
+        sums = entries.agg(F.sum(F.col("entry").cast("decimal(28)")).try_cast("long")).collect()
+
+    def squared_gap(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(entry, F.lit(model.n)), total)
+        return F.try_multiply(gap, gap)
+
+    totals = F.lit([total for _, total in sorted(sums)]).cast("array<long>")
+    deviation = F.aggregate(F.zip_with("embedding", totals, squared_gap), F.lit(0).cast("long"), F.try_add)
+    measured = rows.select("vec_id", deviation.alias("deviation"), model.whiten("embedding").alias("coordinates"))
+    return measured.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words lie in a run of 35 that occurs again anywhere, and a digest of the rest."""
+    return substrings.remove_repeated_windows(read_table(spark, data_dir)).select(
+        "doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of every node of the conversations' prefix trie, and a digest of the ids that end there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    figures = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    digest = F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(_id_digests(trie.ends), "node_id", "left").select(*figures, digest)
+
+
+def _id_digests(ends: DataFrame) -> DataFrame:
+    """The SHA-256 of each node's ascending ids. Runs of them are spelled out in parallel and streamed into the hash."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for node_id, runs in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("node_id")):
+            digest = hashlib.sha256(next(runs)["ids"].encode())
+            for run in runs:
+                digest.update(f",{run['ids']}".encode())
+            yield {"node_id": node_id, "digest": digest.hexdigest()}
+
+    ids = F.concat_ws(",", F.sort_array(F.collect_list("conv_id")).cast("array<string>")).alias("ids")
+    spelled = ends.dropna().groupBy("node_id", F.expr(f"conv_id div {_IDS_PER_RUN} AS run")).agg(ids)
+    return (
+        spelled.repartition("node_id")
+        .sortWithinPartitions("node_id", "run")
+        .mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(digests(batches), 10_000)),
+            "node_id binary, digest string",
+        )
+    )
+
+
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of a row's id puts it in this fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -6,6 +6,8 @@ from natalens.llm import queries
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("job", [queries.exact_duplicates, queries.near_duplicates, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "job", [queries.exact_duplicates, queries.near_duplicates, queries.repeated_passages, queries.repeated_windows]
+)
 def test_on_sample_documents(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), job.__name__, data_dir)
