@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from natalens.sources import split_csv
 from natalens.sources.headers import clean_names
 from natalens.sources.tables import overwrite
 
@@ -30,14 +31,20 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ","
+    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",", escape: str = '"'
 ) -> DataFrame:
     """Read a CSV file or folder, gzipped or not; a malformed line is an error.
 
     With a schema, the header must name its columns in order. Without one, the headers are cleaned and
-    every column is text, so that numeric codes keep their digits.
+    every column is text, so that numeric codes keep their digits. ``escape`` precedes a quote within a text: another
+    quote or a backslash. A file that would keep one task busy while the others idle is parsed by many.
     """
-    rows = spark.read.csv(path, schema, sep, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    dialect = _DIALECT | {"sep": sep, "escape": escape}
+    if split_csv.is_lopsided(spark, path):
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        rows = split_csv.read_in_stretches(spark, path, fields, dialect)
+    else:
+        rows = spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **dialect)
     return _rewrite_text(clean_names(rows), _RESTORE_NA)
 
 
