@@ -63,7 +63,7 @@ def consolidate(receipts: DataFrame) -> DataFrame:
 
     def latest(field: str) -> Column:
         value = F.col("repaired")[field]
-        newest_first = F.struct((-F.unix_micros("received_at")).alias("age"), value.alias("value"))
+        newest_first = F.struct(F.isnull("received_at"), -F.unix_micros("received_at"), value.alias("value"))
         return F.min(F.when(value.isNotNull(), newest_first))["value"].alias(field)
 
     records = receipts.groupBy(*CERTIFICATE_KEY).agg(F.count("*").alias("receipts"), *map(latest, CONTENT_FIELDS))
