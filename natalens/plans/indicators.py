@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from natalens.domain import CLOSED_YEARS, INFANT_SYSTEM, PRELIMINARY_YEARS
-from natalens.operators import rates, survival, trends
+from natalens.operators import alerts, rates, survival, trends
 from natalens.plans.mart import Mart
 
 
@@ -60,6 +60,26 @@ def birth_cohort_survival(
     return survival.daily_survival(mart.table("births"), mart.table("infant_deaths"), follow_up_end)
 
 
+def excess_mortality_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = CLOSED_YEARS[0],
+    last_closed_year: int = CLOSED_YEARS[-1],
+    last_year: int = PRELIMINARY_YEARS[-1],
+    ratio: float = 2.0,
+    threshold: float = 5.0,
+) -> DataFrame:
+    """Watch every municipality month by month for more infant deaths than its births and their weights explain.
+
+    ``expected`` gives each birth the country's death rate of its weight band in the closed years. ``score`` gathers
+    the evidence that mortality is ``ratio`` times that, and starts afresh when it falls to zero. ``alert_months``
+    counts the months in a row for which it has been at ``threshold`` or above.
+    """
+    mart = Mart(spark, data_dir)
+    years, baseline = range(first_year, last_year + 1), range(first_year, last_closed_year + 1)
+    return alerts.excess_scores(mart.table("births"), mart.table("infant_deaths"), years, baseline, ratio, threshold)
+
+
 def leading_causes(spark: SparkSession, data_dir: str, top: int = 5, facts_dir: str | None = None) -> DataFrame:
     """Rank the cause categories with the most deaths in every state, year and death type.
 

@@ -347,3 +347,35 @@ def test_referrals_end_in_the_least_code_of_their_cycle(run):
         ("x", 1, "y", "y", 1, 1),
         ("y", 0, "y", "y", 0, 1),
     ]
+
+
+def test_a_receipt_without_a_time_loses_to_a_dated_one(run):
+    receipts = [death(racacor="1", received_at=None), death(racacor="2", received_at=at(2020, 3, 1))]
+    assert run(quality.repair_certificates, select="racacor", fetal_deaths=receipts) == [("2",)]
+
+
+def test_an_alert_lasts_while_the_evidence_stays_at_five(run):
+    def born(code: str, day: str, grams: str = "900") -> dict:
+        return {"res_codigo_adotado": code, "dtnasc": day, "peso": grams}
+
+    def died(code: str | None, day: str, grams: str = "900") -> dict:
+        return {"codmunres": code, "dtobito": day, "peso": grams}
+
+    # Half of the light babies of the closed years die. No heavy one is born then, so none is expected to.
+    births = [born("A", "01012012")] * 2 + [born("A", "01042024")] * 2 + [born("A", "01052024", "3000")]
+    births += [born("A", "01062024")] * 20 + [born("B", "31022020"), born("B", "01012011")]
+    deaths = [died("C", "01012013"), died(None, "01012013"), died("A", "1012024"), died("C", "01012013", "3000")]
+    deaths += [died("A", "15022024")] * 8 + [died("A", "31052024")]
+    tables = {"births": births, "infant_deaths": deaths}
+
+    rows = run(indicators.excess_mortality_alerts, **tables)
+
+    assert len(rows) == 168
+    assert [row for row in rows if any(row[3:])] == [
+        ("A", 2012, 1, 0, 1, 0, 0),
+        ("A", 2024, 2, 8, 0, 5.545, 1),
+        ("A", 2024, 3, 0, 0, 5.545, 2),
+        ("A", 2024, 4, 0, 1, 4.545, 0),
+        ("A", 2024, 5, 1, 0, 5.238, 1),
+        ("A", 2024, 6, 0, 10, 0, 0),
+    ]
