@@ -1,7 +1,7 @@
 """From death certificates to the fact table: deaths counted by place, year, type, cause, weight and race."""
 
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -69,8 +69,8 @@ def build_facts(deaths: DataFrame, municipalities: DataFrame, icd: DataFrame) ->
     return label_counts(sum_deaths(deaths, *COUNT_KEYS), municipalities, icd)
 
 
-def combine_facts(fetal: DataFrame, infant: DataFrame) -> DataFrame:
-    """Both systems' facts as one table, with bands and races held to their levels and ranked for display.
+def combine_facts(*systems: DataFrame) -> DataFrame:
+    """The systems' facts as one table, with bands and races held to their levels and ranked for display.
 
     The systems share no death type, so no two rows can merge.
     """
@@ -81,7 +81,8 @@ def combine_facts(fetal: DataFrame, infant: DataFrame) -> DataFrame:
         "peso_ordem": classifiers.level_rank(band, domain.WEIGHT_BANDS),
         "raca_ordem": classifiers.level_rank(race, domain.RACES),
     }
-    return fetal.unionByName(infant).select(*FACT_KEYS, "obitos").withColumns(levelled)
+    stacked = reduce(lambda above, below: above.unionByName(below), systems)
+    return stacked.select(*FACT_KEYS, "obitos").withColumns(levelled)
 
 
 def with_cause_labels(counts: DataFrame) -> DataFrame:

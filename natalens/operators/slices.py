@@ -32,12 +32,16 @@ def in_population(selection: Selection) -> Column:
 
 
 def in_place(selection: Selection, states: DataFrame | None) -> Column:
-    """Whether a fact lies in the selected place; ``states`` is needed below the national level."""
+    """Whether a fact lies in the selected place; ``states`` is needed below the national level.
+
+    The state's one or few abbreviations are looked up first, because only literal values reach a Parquet reader.
+    """
     if selection.level == domain.NATIONAL:
         return F.col("regiao").isin(*selection.regions)
     if states is None:
         raise ValueError(f"level {selection.level!r} needs the state dimension")
-    in_state = F.col("uf").isin(states.where(F.col("estado") == selection.state).select("uf"))
+    abbreviations = states.where(F.col("estado") == selection.state).select("uf").dropna().collect()
+    in_state = F.col("uf").isin(sorted(uf for (uf,) in abbreviations))
     if selection.level == domain.STATE:
         return in_state
     return in_state & (F.col("municipio") == selection.municipality)

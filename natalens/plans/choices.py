@@ -6,7 +6,7 @@ Given ``facts_dir``, a job reads that stored fact table instead of the certifica
 from pyspark.sql import DataFrame, SparkSession
 
 from natalens.domain import PRELIMINARY_YEARS
-from natalens.operators import choices, slices
+from natalens.operators import choices
 from natalens.plans.mart import Mart
 
 
@@ -23,7 +23,7 @@ def municipality_choices(spark: SparkSession, data_dir: str, facts_dir: str | No
 
 def year_bounds(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Give the first and last year with a death; reports default to the last."""
-    return slices.year_bounds(Mart(spark, data_dir, facts_dir=facts_dir).dated_deaths())
+    return Mart(spark, data_dir, facts_dir=facts_dir).year_bounds()
 
 
 def selection_availability(

@@ -35,7 +35,7 @@ def download(
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
     hierarchy = hierarchy_of(by_main_cause)
-    rows = year_slice(mart.facts_for(selection, hierarchy), selection, hierarchy, mart.states_for(selection))
+    rows = year_slice(mart.year_facts_for(selection, hierarchy), selection, hierarchy, mart.states_for(selection))
     folder = f"{output_folder(spark, output_dir)}/{extract_path(selection, by_main_cause)}"
     return store_csv(download_rows(rows, selection.death_type), folder, sep=";")
 
@@ -111,8 +111,8 @@ def export_municipal_files(
 def _extract_rows(mart: Mart, level: str, death_type: str, by_main_cause: bool, year: int | None = None) -> DataFrame:
     """The rows of all extracts, of one year or all, computed once for both the files and their listing."""
     hierarchy = hierarchy_of(by_main_cause)
-    facts = mart.facts_for(Selection(death_type), hierarchy)
-    wanted = facts if year is None else facts.where(F.col("ano") == year)
+    selection = Selection(death_type, year)
+    wanted = mart.facts_for(selection, hierarchy) if year is None else mart.year_facts_for(selection, hierarchy)
     states = mart.states if level == STATE else None
     return materialize(all_download_rows(wanted, death_type, level, hierarchy, states))
 

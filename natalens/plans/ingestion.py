@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.domain import CLOSED_YEARS
+from natalens.operators import screening
 from natalens.operators.dimensions import MUNICIPALITY_COLUMNS, in_code_order
 from natalens.operators.facts import build_facts, classify
+from natalens.plans.fact_store import store_facts
 from natalens.plans.mart import Mart
-from natalens.sources import extracts, result_sets
+from natalens.sources import extracts, files, result_sets
 from natalens.sources.delimited import store_csv, write_csv
-from natalens.sources.registry import Registry
+from natalens.sources.registry import SCHEMAS, Registry
 from natalens.sources.scratch import output_folder, temporary_table
 from natalens.sources.tables import read_table, replace_years, store_table
 
@@ -19,6 +21,31 @@ def clean_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.header_fields(Registry(spark, data_dir).table("landed_extracts"))
 
 
+def screen_extract_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Check each delivered file's header before loading, and list the verdicts with the drift of the layouts.
+
+    A file that lacks a column which the facts of its system need is refused, with these as ``missing``.
+    ``certificates`` counts its sound lines either way. ``added`` and ``dropped`` compare its columns with those of
+    ``previous_file_id``, the last admitted file of its system before it.
+
+    The files are the rows of ``landed_extracts`` or, with ``files_dir``, those in its ``sistema=<system>/ano=<year>``
+    folders. One write puts each of them, whole and unchanged, into ``screened_files/status=admitted`` or into the
+    quarantine ``screened_files/status=refused``. The ingesting jobs take that table as ``screened_dir``.
+    """
+    landed = extracts.whole_files(spark, files_dir) if files_dir else Registry(spark, data_dir).table("landed_extracts")
+    folder = f"{output_folder(spark, output_dir)}/screened_files"
+    return screening.with_drift(store_table(screening.judge(landed), folder, ["status"], rebalance=False))
+
+
+def admitted_files(spark: SparkSession, screened_dir: str) -> DataFrame:
+    """The files that ``screen_extract_files`` passed on, as rows of ``landed_extracts``."""
+    if not files.is_finished(spark, screened_dir):
+        raise FileNotFoundError(f"{screened_dir} holds no finished screening")
+    return read_table(spark, f"{screened_dir}/status={screening.ADMITTED}", SCHEMAS["landed_extracts"])
+
+
 def ingest_death_extracts(
     spark: SparkSession,
     data_dir: str,
@@ -26,18 +53,21 @@ def ingest_death_extracts(
     first_year: int = CLOSED_YEARS[0],
     last_year: int = CLOSED_YEARS[-1],
     files_dir: str | None = None,
+    screened_dir: str | None = None,
 ) -> DataFrame:
     """Stack the files delivered for a range of years into ``extracts``, in folders by system and year.
 
     The files are the rows of ``landed_extracts`` or, with ``files_dir``, those in its ``sistema=<system>/ano=<year>``
-    folders. Malformed lines go to ``rejected_lines``. A rerun replaces these years in both and leaves the others.
+    folders; a column that one lacks is null. With ``screened_dir``, they are those that a screening admitted.
+    Malformed lines go to ``rejected_lines``. A rerun replaces these years in both and leaves the others.
     """
     folder = output_folder(spark, output_dir)
     years = range(first_year, last_year + 1)
     if files_dir:
         parsed = extracts.parse_files(spark, files_dir, years)
     else:
-        landed = Registry(spark, data_dir).table("landed_extracts")
+        registry = Registry(spark, data_dir)
+        landed = admitted_files(spark, screened_dir) if screened_dir else registry.table("landed_extracts")
         parsed = extracts.parse_lines(landed.where(F.col("ano").between(first_year, last_year)))
     with temporary_table(parsed) as lines:
         replace_years(extracts.accepted(lines), f"{folder}/extracts", years, within=["sistema"], rebalance=False)
@@ -63,18 +93,20 @@ def facts_from_extracts(
     files_dir: str | None = None,
     places_dir: str | None = None,
     ingest: bool = True,
+    screened_dir: str | None = None,
 ) -> DataFrame:
     """Ingest the files delivered for a range of years, and count them into ``extract_facts`` in folders by year.
 
     Without ``ingest``, the extracts that an earlier run stored in ``output_dir`` are counted. ``places_dir`` names
     a stored municipality dimension to use instead of the births. The result can serve any job as ``facts_dir``.
+    ``files_dir`` and ``screened_dir`` are passed on to the ingestion.
     """
     mart = Mart(spark, data_dir, places_dir=places_dir)
     folder = output_folder(spark, output_dir)
     if ingest:
-        ingest_death_extracts(spark, data_dir, folder, first_year, last_year, files_dir)
+        ingest_death_extracts(spark, data_dir, folder, first_year, last_year, files_dir, screened_dir)
     deaths = classify(read_extracts(spark, folder, first_year, last_year))
-    return store_table(build_facts(deaths, mart.municipalities, mart.icd), f"{folder}/extract_facts", ["ano"])
+    return store_facts(build_facts(deaths, mart.municipalities, mart.icd), f"{folder}/extract_facts")
 
 
 def result_set_cells(spark: SparkSession, data_dir: str) -> DataFrame:

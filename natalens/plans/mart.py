@@ -11,14 +11,16 @@ from natalens.domain import FETAL, FETAL_SYSTEM, NATIONAL
 from natalens.functions.fields import year_of
 from natalens.operators import dimensions
 from natalens.operators.dimensions import ICD_LABELS, MUNICIPALITY_COLUMNS
-from natalens.operators.facts import DEATH_KEYS, classify, fact_schema, sum_deaths, with_icd_labels, with_place
+from natalens.operators.facts import DEATH_KEYS, classify, sum_deaths, with_icd_labels, with_place
 from natalens.operators.joins import computed_once, reads_little
-from natalens.operators.slices import latest_year
+from natalens.operators.slices import latest_year, year_bounds
+from natalens.plans.fact_store import FactStore
 from natalens.selection import Selection
 from natalens.sources import files
 from natalens.sources.delimited import read_csv
 from natalens.sources.headers import require_columns
 from natalens.sources.registry import CONTENT_FIELDS, Registry
+from natalens.sources.tables import local_frame
 
 _CERTIFICATE_TYPES = {"sistema": "string", "numerodo": "bigint"} | dict.fromkeys(CONTENT_FIELDS, "string")
 
@@ -27,7 +29,7 @@ _CERTIFICATE_TYPES = {"sistema": "string", "numerodo": "bigint"} | dict.fromkeys
 class Mart(Registry):
     """Derives what a job needs on the fly; a dimension of large inputs is written down once and then reused.
 
-    ``facts_dir`` names a stored fact table, which then stands in for the certificates. ``places_dir`` names a
+    ``facts_dir`` names a ``FactStore``, which then stands in for the certificates. ``places_dir`` names a
     stored municipality dimension, which then stands in for the births. ``certificates_dir`` names the original
     certificates stored in folders by year, of which ``certificates_of`` then reads only those that it needs.
     """
@@ -73,9 +75,12 @@ class Mart(Registry):
         """One classified row per death of the given systems, by default both."""
         return classify(self.certificates(*systems))
 
-    def dated_deaths(self) -> DataFrame:
-        """The stored facts, or else the deaths: the cheapest way to the years that there are."""
-        return self._stored_facts if self.facts_dir else self.deaths()
+    def year_bounds(self) -> DataFrame:
+        """The first and last year with a death. Stored facts answer from the names of their folders."""
+        if not self.facts_dir:
+            return year_bounds(self.deaths())
+        bounds = self._store.first_year(), self._store.last_year()
+        return local_frame(self.spark, [bounds], "first_year int, last_year int")
 
     def placed_deaths(self, system: str | None = None) -> DataFrame:
         """The stored facts of one system or both; or else what stands in for them where ICD labels are not needed.
@@ -84,8 +89,8 @@ class Mart(Registry):
         only sums at its own coarser grain.
         """
         if self.facts_dir:
-            is_fetal = F.col("tipo_do_obito").eqNullSafe(FETAL)
-            return self._stored_facts.where(is_fetal == (system == FETAL_SYSTEM)) if system else self._stored_facts
+            facts, is_fetal = self._store.all_years, F.col("tipo_do_obito").eqNullSafe(FETAL)
+            return facts.where(is_fetal == (system == FETAL_SYSTEM)) if system else facts
         deaths = (self.deaths(system) if system else self.deaths()).select(*DEATH_KEYS, "obitos")
         rows = deaths if reads_little(self.municipalities) else sum_deaths(deaths, *DEATH_KEYS)
         return with_place(rows, self.municipalities)
@@ -93,10 +98,16 @@ class Mart(Registry):
     def facts_for(self, selection: Selection, hierarchy: Collection[str] = ()) -> DataFrame:
         """The stored facts, or else the selected type's ``placed_deaths`` with the ICD labels of the hierarchy."""
         if self.facts_dir:
-            return self._stored_facts
+            return self._store.all_years
         deaths = self.placed_deaths(selection.system)
         return with_icd_labels(deaths, self.icd_with(hierarchy)) if hierarchy else deaths
 
+    def year_facts_for(self, selection: Selection, hierarchy: Collection[str] = ()) -> DataFrame:
+        """``facts_for`` in the selected year. Of stored facts, only that year's folder is opened."""
+        if self.facts_dir:
+            return self._store.of_year(selection.year)
+        return self.facts_for(selection, hierarchy).where(F.col("ano") == selection.year)
+
     def states_for(self, selection: Selection) -> DataFrame | None:
         return None if selection.level == NATIONAL else self.states
 
@@ -104,11 +115,11 @@ class Mart(Registry):
         """Fill in a missing year with the latest one that has a death of any type."""
         if selection.year is not None:
             return selection
-        return replace(selection, year=latest_year(self.dated_deaths()))
+        return replace(selection, year=self._store.last_year() if self.facts_dir else latest_year(self.deaths()))
 
     @cached_property
-    def _stored_facts(self) -> DataFrame:
-        return self._stored(self.facts_dir, fact_schema())
+    def _store(self) -> FactStore:
+        return FactStore(self.spark, self.facts_dir)
 
     def _stored(self, folder: str, schema: str) -> DataFrame:
         table = self.spark.read.schema(schema).parquet(folder)

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
 from natalens.operators import dimensions, facts, place_history
+from natalens.plans.fact_store import FACT_FILES, FactStore, store_facts
 from natalens.plans.mart import Mart
 from natalens.plans.steps import side_by_side
 from natalens.sources import files
 from natalens.sources.delimited import read_csv, store_csv, write_csv
 from natalens.sources.registry import DEATH_TABLES, stack
 from natalens.sources.scratch import output_folder
-from natalens.sources.tables import store_table
 
-FACT_FILES = {FETAL_SYSTEM: "fetal_facts", INFANT_SYSTEM: "infant_facts"}
 _INPUT_TABLES = ("births", *DEATH_TABLES.values(), "icd_chapters", "icd_groups", "icd_categories", "icd_subcategories")
 
 
@@ -95,13 +94,20 @@ def mortality_facts(
     output_dir: str | None = None,
     places_dir: str | None = None,
     rebuild: bool = True,
+    fact_files_dir: str | None = None,
+    backslash_quotes: bool = False,
 ) -> DataFrame:
     """Build both fact files and load them into ``mortality_facts``, the one table that serves all reports.
 
-    The table is Parquet in folders by year. ``peso_ordem`` and ``raca_ordem`` give the display order of weight
-    bands and races. Without ``rebuild``, the fact files that are already in ``output_dir`` are loaded.
+    The table is Parquet in folders by year, sorted by place. ``peso_ordem`` and ``raca_ordem`` give the display order
+    of weight bands and races. Without ``rebuild``, the fact files that are already in ``output_dir`` are loaded.
+    ``fact_files_dir`` names a folder of ``*.csv.gz`` files from other tools to load instead; ``backslash_quotes`` is
+    for those that put a backslash before a quote instead of doubling it.
     """
     folder = output_folder(spark, output_dir)
+    if fact_files_dir:
+        published = FactStore(spark, fact_files_dir, backslash_quotes).all_years
+        return store_facts(facts.combine_facts(published), f"{folder}/mortality_facts")
     if rebuild:
         _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, *SYSTEMS)
     return load_fact_files(spark, folder)
@@ -110,7 +116,7 @@ def mortality_facts(
 def load_fact_files(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the folder's two fact files into its Parquet table ``mortality_facts``, partitioned by year."""
     combined = facts.combine_facts(*(read_fact_file(spark, folder, system) for system in SYSTEMS))
-    return store_table(combined, f"{folder}/mortality_facts", ["ano"])
+    return store_facts(combined, f"{folder}/mortality_facts")
 
 
 def read_fact_file(spark: SparkSession, folder: str, system: str) -> DataFrame:

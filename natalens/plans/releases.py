@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from natalens.domain import CLOSED_YEARS, PRELIMINARY_YEARS
 from natalens.operators import facts, updates
 from natalens.operators.joins import computed_once
+from natalens.plans.fact_store import PLACE_ORDER
 from natalens.plans.mart import Mart
 from natalens.sources import files
 from natalens.sources.merged_table import MergedTable
@@ -166,10 +167,10 @@ def _store_years(mart: Mart, folder: str, years: range, released: DataFrame) ->
     table, is_open = f"{folder}/current_facts", _died_in(years)
     deaths = _changed_deaths(mart, released, is_open)
     if files.is_finished(mart.spark, table):
-        replace_years(facts.build_facts(deaths, mart.municipalities, mart.icd), table, years)
+        replace_years(facts.build_facts(deaths, mart.municipalities, mart.icd), table, years, sort_by=PLACE_ORDER)
     else:
         deaths = deaths.unionByName(facts.classify(mart.certificates_of(~is_open)), allowMissingColumns=True)
-        write_table(facts.build_facts(deaths, mart.municipalities, mart.icd), table, ["ano"])
+        write_table(facts.build_facts(deaths, mart.municipalities, mart.icd), table, ["ano"], sort_by=PLACE_ORDER)
 
 
 def _changed_deaths(mart: Mart, released: DataFrame, wanted: Column) -> DataFrame:

@@ -1,11 +1,15 @@
 """Delivered text files of certificates, held in a table or in folders, whose headers drift from file to file."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalens.functions.text import snake_case
+from natalens.sources.files import empty_files
 from natalens.sources.registry import CONTENT_FIELDS, stack
 from natalens.sources.scratch import materialize
+from natalens.sources.tables import local_frame
 
 FIELDS = ("numerodo", *CONTENT_FIELDS)
 LINE_KEYS = ("file_id", "line_no", "sistema", "ano")
@@ -28,15 +32,58 @@ def header_fields(extracts: DataFrame) -> DataFrame:
     # A header always has a field; the outer form only keeps Spark from cleaning it again to test for none.
     fields = named.select("*", F.posexplode_outer("names").alias("position", "name"))
     field_no = F.col("position") + 1
-    use_no = field_no - F.size(F.array_remove(F.slice("names", 1, field_no), F.col("name")))
     return fields.select(
         "file_id",
         field_no.alias("field_no"),
         F.get("raw_names", "position").alias("raw_name"),
-        F.concat_ws("_", "name", F.nullif(use_no, F.lit(1)).cast("string")).alias("clean_name"),
+        _numbered(F.col("name"), F.col("names"), field_no).alias("clean_name"),
     )
 
 
+def whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in ``sistema=<system>/ano=<year>`` folders as rows of ``landed_extracts``, with their ``file_name``.
+
+    A file is one value with its bytes as they are, so it must fit in a task. It landed when it was last changed.
+    """
+    columns = "path string, modificationTime timestamp, length bigint, content binary, sistema string, ano int"
+    filled = spark.read.load(folder, "binaryFile", columns).selectExpr(
+        "sistema",
+        "ano",
+        "substring_index(path, '/', -1) AS file_name",
+        "unix_millis(modificationTime) AS millis",
+        "string(content) AS content",
+    )
+
+    def described(path: str, changed: int) -> tuple:
+        *_, system, year, name = path.split("/")
+        return unquote(system.removeprefix("sistema=")), int(year.removeprefix("ano=")), name, changed, ""
+
+    empty = [described(*found) for found in empty_files(spark, folder, "sistema=*/ano=[0-9]*/[!_.]*")]
+    return filled.union(local_frame(spark, empty, filled.schema)).selectExpr(
+        "xxhash64(sistema, ano, file_name) AS file_id",
+        "sistema",
+        "ano",
+        "timestamp_millis(millis) AS landed_at",
+        "content",
+        "file_name",
+    )
+
+
+def surveyed(files: DataFrame) -> DataFrame:
+    """Add each file's clean header ``names`` and its number of sound lines, ``certificates``, without a shuffle."""
+
+    def unique(stem: Column, position: Column) -> Column:
+        return _numbered(stem, F.col("stems"), position + 1)
+
+    def is_sound(line: Column, offset: Column) -> Column:
+        return (offset > 0) & (line != "") & F.isnull(_reason(line, _split_fields(line), F.size("stems")))
+
+    stems = F.when(F.col("content") != "", F.transform(_header(), snake_case)).otherwise(F.array())
+    certificates = F.size(F.filter(F.split(F.coalesce("content", F.lit("")), r"\r?\n"), is_sound)).cast("long")
+    named = files.withColumn("stems", stems)
+    return named.withColumns({"names": F.transform("stems", unique), "certificates": certificates}).drop("stems")
+
+
 def parse_lines(extracts: DataFrame, lines_per_task: int = _LINES_PER_TASK) -> DataFrame:
     """One row per non-empty data line: its ``FIELDS``, or the ``reason`` to reject it and the raw ``line``.
 
@@ -92,6 +139,12 @@ def ledger(extracts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(name: Column, names: Column, field_no: Column) -> Column:
+    """The name of a field, with '_2' if it is the second of that name, and so on."""
+    use_no = field_no - F.size(F.array_remove(F.slice(names, 1, field_no), name))
+    return F.concat_ws("_", name, F.when(use_no > 1, use_no.cast("string")))
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     named = files.withColumn("names", F.transform(_header(), snake_case))
     positions = F.transform(F.lit(list(FIELDS)), lambda name: F.array_position("names", name).cast("int") - 1)
@@ -102,14 +155,15 @@ def _parsed(all_lines: DataFrame) -> DataFrame:
     lines = all_lines.where("offset > 0 AND line != ''").withColumns(
         {"line_no": F.col("offset") + 1, "values": _split_fields(F.col("line"))}
     )
-    reason = F.when(~F.col("line").rlike(_ALL_QUOTES_CLOSED), UNCLOSED_QUOTE).when(
-        F.size("values") != F.col("width"), WRONG_FIELD_COUNT
-    )
     fields = [F.expr(f"nullif(get(values, positions[{i}]), '') AS {name}") for i, name in enumerate(FIELDS)]
-    judged = lines.withColumn("reason", reason)
+    judged = lines.withColumn("reason", _reason(F.col("line"), F.col("values"), F.col("width")))
     return judged.select(*LINE_KEYS, *fields, F.expr("if(reason IS NULL, NULL, line) AS line"), "reason")
 
 
+def _reason(line: Column, values: Column, width: Column) -> Column:
+    return F.when(~line.rlike(_ALL_QUOTES_CLOSED), UNCLOSED_QUOTE).when(F.size(values) != width, WRONG_FIELD_COUNT)
+
+
 def _header() -> Column:
     return _split_quoted_fields(F.regexp_extract("content", _FIRST_LINE, 1))
 

@@ -64,6 +64,13 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int]]:
+    """The matching files of no bytes, which Spark's readers pass over, and when they changed in epoch milliseconds."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    empty = (status for status in file_system.globStatus(location) or [] if not status.getLen() and status.isFile())
+    return [(status.getPath().toString(), status.getModificationTime()) for status in empty]
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -13,10 +13,13 @@ from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
 from natalens.functions.text import snake_case_name
 from natalens.sources import files
 from natalens.sources.delimited import read_code_list, read_padded_csv
-from natalens.sources.headers import clean_names, require_columns
+from natalens.sources.footers import column_gaps
+from natalens.sources.headers import MissingColumnsError, clean_names, require_columns
 
 # The fields that decide how a death is counted. Only fetal certificates have `gestacao`, only infant `idade`.
-CONTENT_FIELDS = ("dtobito", "codmunres", "causabas", "peso", "racacor", "gestacao", "semagestac", "idade")
+COMMON_FIELDS = ("dtobito", "codmunres", "causabas", "peso", "racacor")
+OWN_FIELDS = {FETAL_SYSTEM: ("gestacao", "semagestac"), INFANT_SYSTEM: ("idade",)}
+CONTENT_FIELDS = (*COMMON_FIELDS, *OWN_FIELDS[FETAL_SYSTEM], *OWN_FIELDS[INFANT_SYSTEM])
 DEATH_TABLES = {FETAL_SYSTEM: "fetal_deaths", INFANT_SYSTEM: "infant_deaths"}
 
 SCHEMAS = {
@@ -44,8 +47,7 @@ SCHEMAS = {
 # Tables that the preparation can use without all their declared columns, and the columns it does need.
 _NEEDED_COLUMNS = {
     "births": ("res_codigo_adotado", "res_munnome", "res_sigla_uf", "res_regiao"),
-    "fetal_deaths": ("dtobito", "codmunres", "causabas", "peso", "racacor", "gestacao", "semagestac"),
-    "infant_deaths": ("dtobito", "codmunres", "causabas", "peso", "racacor", "idade"),
+    **{table: (*COMMON_FIELDS, *OWN_FIELDS[system]) for system, table in DEATH_TABLES.items()},
 }
 
 _CSV_READERS = {
@@ -61,8 +63,9 @@ _CSV_READERS = {
 class Registry:
     """A folder of raw tables. The ICD lists and the state lookup may also be ``<table>.csv``.
 
-    Every read, streams included, goes by the files' own headers: they are cleaned to snake case, and a needed column
-    that is missing is an error. Undeclared columns are left out unless ``extra_columns`` is set.
+    Every read, streams included, goes by the files' own headers: they are cleaned to snake case, and a file that
+    lacks a needed column is refused by name. An optional column that some file lacks is left out, so that no job takes
+    it for null. Undeclared columns are left out unless ``extra_columns`` is set.
     """
 
     spark: SparkSession
@@ -99,7 +102,7 @@ class Registry:
         path = self.path(name)
         if path.endswith(".csv"):
             return _CSV_READERS[name](self.spark, path)
-        schema = _written_schema(self.spark, path, files.summary(self.spark, path))
+        schema = _written_schema(self.spark, name, path, files.summary(self.spark, path))
         return self.spark.read.schema(schema or SCHEMAS[name]).parquet(path)
 
     def _conformed(self, raw: DataFrame, name: str) -> DataFrame:
@@ -135,11 +138,20 @@ def _declared(name: str) -> dict[str, str]:
 
 
 @lru_cache(maxsize=64)
-def _written_schema(spark: SparkSession, path: str, _summary: tuple) -> StructType | None:
-    """The columns of all a table's files, if any has landed. It takes a job, so it is kept until the files change."""
+def _written_schema(spark: SparkSession, name: str, path: str, summary: tuple) -> StructType | None:
+    """The checked columns of a table's files, if any has landed. It takes jobs, so it is kept until they change."""
     try:
-        return spark.read.parquet(path, mergeSchema=True).schema
+        merged = spark.read.parquet(path, mergeSchema=True).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return None
+    n_files, *_ = summary
+    if n_files == 1:
+        return merged
+    columns = {header: snake_case_name(header) for header in merged.names}
+    spellings = {column: [header for header in columns if columns[header] == column] for column in _declared(name)}
+    gaps, needed = column_gaps(spark, path, merged, spellings), _NEEDED_COLUMNS.get(name, spellings)
+    if refusals := [f"{column} in {file}" for column, file in gaps.items() if column in needed]:
+        raise MissingColumnsError(f"{name} lacks the columns {', '.join(refusals)}")
+    return StructType([field for field in merged if columns[field.name] not in gaps])

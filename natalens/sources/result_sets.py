@@ -27,7 +27,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # Unpacked by a generator, so that later filters cannot be pushed down and parse each body again.
     parsed = sealed.select("*", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
     return parsed.withColumn("result", F.get("items", 0)).selectExpr(
-        "response_id", "result.columns.name AS names", "result.rows", f"{_PROBLEM} AS problem"
+        "response_id", "fetched_at", "result.columns.name AS names", "result.rows", f"{_PROBLEM} AS problem"
     )
 
 
@@ -35,11 +35,15 @@ def unusable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("problem")).select("response_id", "problem")
 
 
-def as_table(parsed: DataFrame, names: list[str]) -> DataFrame:
-    """The rows of all result sets that have as many columns as ``names``, matched to them by position."""
+def as_table(parsed: DataFrame, names: list[str], origin: bool = False) -> DataFrame:
+    """The rows of all result sets that have as many columns as ``names``, matched to them by position.
+
+    With ``origin``, each row also has its ``response_id``, ``fetched_at`` and ``row_no``.
+    """
     fitting = parsed.where(F.isnull("problem") & (F.size("names") == len(names)))
-    rows = fitting.select(F.explode("rows").alias("row"))
-    return rows.select(*(F.get("row", position).alias(name) for position, name in enumerate(names)))
+    rows = fitting.select("response_id", "fetched_at", F.posexplode("rows").alias("row_offset", "row"))
+    origins = ["response_id", "fetched_at", (F.col("row_offset") + 1).alias("row_no")] if origin else []
+    return rows.select(*(F.get("row", position).alias(name) for position, name in enumerate(names)), *origins)
 
 
 def cells(parsed: DataFrame) -> DataFrame:

@@ -10,15 +10,20 @@ from pyspark.sql.types import StructType
 from natalens.sources import files
 
 _STALE = "_STALE"
+# Readers skip whole pages, so those of a sorted table are a twentieth of the usual size.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+def write_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True, sort_by: Sequence[str] = ()
+) -> None:
     """Overwrite the whole table.
 
     Rebalancing gathers a small partition into one file and still splits a large one over many tasks.
-    Its shuffle is not worth it for a table with only a few partitions.
+    Its shuffle is not worth it for a table with only a few partitions. With ``sort_by``, every file is sorted so
+    that a filter on these columns skips most of it.
     """
-    _write(rows, folder, partition_by, "static", rebalance)
+    _write(rows, folder, partition_by, "static", rebalance, sort_by)
 
 
 def write_records(spark: SparkSession, records: Sequence[tuple], schema: str, folder: str) -> None:
@@ -32,7 +37,12 @@ def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[st
 
 
 def replace_years(
-    rows: DataFrame, folder: str, years: Container[int], within: Sequence[str] = (), rebalance: bool = True
+    rows: DataFrame,
+    folder: str,
+    years: Container[int],
+    within: Sequence[str] = (),
+    rebalance: bool = True,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Make the rows the only content of these years, in a table partitioned by ``within`` and then ``ano``.
 
@@ -48,7 +58,7 @@ def replace_years(
 
     for partition in of_these_years():
         files.touch(spark, f"{partition}/{_STALE}")
-    overwrite_partitions(rows, folder, [*within, "ano"], rebalance)
+    _write(rows, folder, [*within, "ano"], "dynamic", rebalance, sort_by)
     for partition in of_these_years(f"/{_STALE}"):
         write_table(rows.drop(*within, "ano").limit(0), partition)
 
@@ -94,9 +104,12 @@ def overwrite(
     rows.write.save(folder, file_format, "overwrite", list(partition_by), **fixed, **options)
 
 
-def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str, rebalance: bool) -> None:
+def _write(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str, rebalance: bool, sort_by: Sequence[str] = ()
+) -> None:
     sized = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-    overwrite(sized, folder, "parquet", partition_by, mode)
+    ordered = sized.sortWithinPartitions(*partition_by, *sort_by) if sort_by else sized
+    overwrite(ordered, folder, "parquet", partition_by, mode, **(_SMALL_PAGES if sort_by else {}))
 
 
 def _fields(schema: StructType | str) -> StructType:
