@@ -1,4 +1,7 @@
-"""Publishing all that a front end shows as one dated edition of the stored facts."""
+"""Publishing from the facts: all that a front end shows as one dated edition, and sheets that hide small counts.
+
+Both are replaced by switching a pointer, and ``publications.current`` gives the folder that is in force.
+"""
 
 from datetime import date
 from functools import partial
@@ -6,11 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalens.operators import suppression
 from natalens.plans import choices, downloads, releases, reports, shares
+from natalens.plans.mart import Mart
 from natalens.plans.steps import side_by_side
+from natalens.sources.delimited import write_csv
+from natalens.sources.publications import publishing
 from natalens.sources.registry import stack
-from natalens.sources.scratch import output_folder
-from natalens.sources.tables import store_table, write_records
+from natalens.sources.scratch import materialize, output_folder
+from natalens.sources.tables import one_task_per_folder, store_table, write_records
 
 _TABLES = (
     choices.municipality_choices,
@@ -50,10 +57,41 @@ def publish_edition(
 ) -> DataFrame:
     """Replace the menus, reports, chart data and downloads in a folder, from stored facts and the state lookup alone.
 
-    ``control_totals`` has each product's rows, deaths and zero cells per year. ``status`` has the release date, and
-    says that the edition is ``complete`` only once everything is written; until then, run it again.
+    ``control_totals`` has each product's rows, deaths and zero cells per year. ``status`` has the release date.
+    The last edition stays in force, whole, until all of the new one is written; after a stop, run it again.
     """
+    with publishing(spark, folder) as edition:
+        return _write_edition(spark, facts_dir, lookup_dir, edition, released_on)
+
 
+def publish_protected_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    least_shown: int = 5,
+    facts_dir: str | None = None,
+) -> DataFrame:
+    """Publish ``protected_counts``: deaths by municipality and main cause with totals, from which no small one follows.
+
+    There is a sheet for each state, year and death type; a total has a null municipality or cause. Counts below
+    ``least_shown`` are ``small``. They are ``hidden``, and so are just enough others that subtraction cannot recover
+    them. The files are semicolon-separated, in folders by state and year, with NA for a hidden count. The returned
+    rows hold the true counts and are not for publication.
+    """
+    deaths = Mart(spark, data_dir, facts_dir=facts_dir).placed_deaths()
+    cells = materialize(suppression.protect(suppression.sheet_cells(deaths, least_shown)))
+    shown = cells.withColumn("obitos", F.when(~F.col("hidden"), F.col("obitos"))).drop("small")
+    # The rows come ordered by their counts, which would itself tell of the hidden ones.
+    folders, labels = ["uf", "ano"], ["tipo_do_obito", "municipio", "grupo_principais"]
+    by_label = one_task_per_folder(shown, folders).sortWithinPartitions(*folders, *labels)
+    with publishing(spark, f"{output_folder(spark, output_dir)}/protected_counts") as sheets:
+        write_csv(by_label, sheets, sep=";", partition_by=folders)
+    return cells
+
+
+def _write_edition(
+    spark: SparkSession, facts_dir: str, lookup_dir: str, folder: str, released_on: date | None
+) -> DataFrame:
     def publish(product: partial) -> DataFrame:
         name, rows = product.func.__name__, product(spark, lookup_dir, facts_dir=facts_dir)
         is_stored = product.func is reports.icd_reports_all_states

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from natalens import catalog
+from natalens import catalog, expected_sql
 from natalens.plans import downloads, editions, preparation, releases, reports
+from natalens.sources import publications
 from natalens.sources.headers import MissingColumnsError
-from tests.support import add_file, assert_matches_sql, plan_of, rows_of, write_registry
+from tests.support import add_file, assert_matches_sql, file_stamps, plan_of, rows_of, write_registry
 
 SERVED = {
     name: job
@@ -34,8 +35,12 @@ def copy_of_tables(source: str, target: Path, *names: str) -> str:
 
 @pytest.mark.parametrize("name", SERVED)
 def test_stored_facts_give_what_the_raw_tables_give(spark, odd_dir, facts_dir, tmp_path, name):
-    lookups = copy_of_tables(odd_dir, tmp_path, "state_lookup", "icd_categories")
-    assert_matches_sql(SERVED[name](spark, lookups, facts_dir=facts_dir), name, odd_dir)
+    lookups = copy_of_tables(odd_dir, tmp_path, "state_lookup", "icd_categories", "place_responses")
+    served = SERVED[name](spark, lookups, facts_dir=facts_dir)
+    if expected_sql.has_statement(name):
+        assert_matches_sql(served, name, odd_dir)
+    else:
+        assert rows_of(served) == rows_of(SERVED[name](spark, odd_dir))
 
 
 def test_a_years_export_reads_only_that_years_folder(spark, facts_dir, tmp_path, monkeypatch):
@@ -50,7 +55,7 @@ def test_a_table_that_holds_no_facts_is_refused(spark, odd_dir):
         reports.icd_report_national(spark, odd_dir, facts_dir=f"{odd_dir}/births.parquet")
 
 
-def test_a_new_edition_shows_the_refresh_and_leaves_nothing_of_the_last(spark, tmp_path):
+def test_an_edition_stays_whole_until_a_new_one_replaces_all_of_it(spark, tmp_path, monkeypatch):
     place = {"res_sigla_uf": "ST", "res_regiao": "Sul"}
     died = [(1, "A", "01012025"), (2, "B", "01012025"), (3, "B", "01012024")]
     raw = write_registry(
@@ -59,15 +64,25 @@ def test_a_new_edition_shows_the_refresh_and_leaves_nothing_of_the_last(spark, t
         fetal_deaths=[{"numerodo": n, "codmunres": code, "dtobito": day, "peso": "900"} for n, code, day in died],
         state_lookup=[{"uf": "São Tervino", "sigla_uf": "ST"}],
     )
-    out, edition, released = str(tmp_path), tmp_path / "edition", date(2026, 2, 27)
+    out, released = str(tmp_path), date(2026, 2, 27)
+
+    def edition() -> Path:
+        return Path(publications.current(spark, f"{out}/edition"))
 
     def folders(pattern: str) -> list[str]:
-        return sorted("/".join(path.parts[-2:]) for path in edition.glob(pattern))
+        return sorted("/".join(path.parts[-2:]) for path in edition().glob(pattern))
 
     editions.publish_refreshed_outputs(spark, raw, out)
     assert folders("icd_reports/*/tipo*") == ["ano=2024/tipo_do_obito=Fetais", "ano=2025/tipo_do_obito=Fetais"]
     assert len(folders("municipal_extracts/*/file*")) == 2
 
+    first, stamps = edition(), file_stamps(edition())
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(editions, "_control_totals", lambda *_: 1 / 0)
+        editions.publish_refreshed_outputs(spark, raw, out, refresh=False)
+    assert (edition(), file_stamps(first)) == (first, stamps)
+    assert rows_of(spark.read.parquet(str(first / "status"))) == [(None, True)]
+
     exclusion = {"sistema": "SIM-DOFET", "acao": "E", "changed_at": datetime(2026, 1, 1, tzinfo=UTC)}
     changes = [{"update_id": n, "numerodo": n, "released_on": released, **exclusion} for n in (2, 3)]
     add_file(raw, "death_updates", changes)
@@ -77,7 +92,7 @@ def test_a_new_edition_shows_the_refresh_and_leaves_nothing_of_the_last(spark, t
 
     assert folders("icd_reports/*/tipo*") == ["ano=2025/tipo_do_obito=Fetais"]
     assert folders("municipal_extracts/*/file*") == ["sigla_uf=ST/file_name=obitos_fetais_a2025"]
-    assert rows_of(spark.read.parquet(str(edition / "status"))) == [(released, True)]
+    assert rows_of(spark.read.parquet(str(edition() / "status"))) == [(released, True)]
     assert ("export_municipal_files", None, 1, 1, 0, released) in totals
     assert ("selection_availability", None, 5, 1, 4, released) in totals
     assert ("icd_report_national", None, 6, 6, 0, released) in totals
