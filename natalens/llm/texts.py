@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from natalens.llm.arrays import expand, offsets_of, part_sums, ranges, runs, scramble
 
 # Byte tables that say what belongs to a word: all but ASCII white space, or letters, digits and all non-ASCII.
+# The latter is for ``Texts.plain``, which leaves no other characters beyond ASCII.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
@@ -60,6 +61,11 @@ class Texts:
     def lower(self) -> "Texts":
         return Texts.of(pc.utf8_lower(self.to_arrow().view(pa.large_string())))
 
+    def plain(self) -> "Texts":
+        """In lower case, with a space for all beyond ASCII that is no letter, accent or digit, such as curly quotes."""
+        lowered = pc.utf8_lower(self.to_arrow().view(pa.large_string()))
+        return Texts.of(pc.replace_substring_regex(lowered, r"[^\x00-\x7f\pL\pM\pN]+", " "))
+
     def lower_ascii(self) -> "Texts":
         return Texts(self.raw.lower(), self.bounds)
 

@@ -4,22 +4,23 @@ A word's vector is the sum of the vectors of its character n-grams, a text's the
 linear softmax turns that into a probability. Vectors and softmax are trained together. A misspelling that training
 never saw still shares most of its n-grams, and so of its vector, with the word that it disguises.
 
-A toxic text differs from a clean one in a few words out of hundreds, and a model free to use every n-gram would
-rather learn the others by heart. So Spark first counts how each n-gram divides between the classes. That sets how
-fast its vector learns, and the vector of one that divides as chance would have it stays zero.
+Every n-gram is hashed to a row of one table of fixed size, so the model has no vocabulary to cut off. A toxic text
+differs from a clean one in a few words out of hundreds, and a model that moved all rows alike would rather learn the
+other words by heart. So Spark first counts how each row divides between the classes, which sets how fast it learns.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalens.llm.arrays import expand, list_array, offsets_of, part_sums, ranges, scramble
+from natalens.llm.arrays import expand, offsets_of, part_sums, ranges, runs, scramble
 from natalens.llm.texts import ALPHANUMERIC, Texts, octets, portions
 from natalens.sources.scratch import temporary_table
 
@@ -27,11 +28,14 @@ THRESHOLD = 0.3
 
 _GRAM_BYTES = np.arange(3, 9)
 _HASH_BITS = 22
-_SCORED_BYTES, _COUNTED_BYTES = 2 * 2**20, 2**19
+_SCORED_BYTES, _COUNTED_BYTES, _MINIBATCH_BYTES = 2 * 2**20, 2**19, 2**20
+_STEPS_PER_VISIT = 4
 # Averages are per 50 words and count 20 blank words more, so that one word does not decide a very short text.
 _PER_WORDS, _BLANK_WORDS = 50, 20
-# An n-gram learns if its G statistic exceeds the first, and it moves the toxic share by more than the second.
-_LEAST_EVIDENCE, _LEAST_SHIFT = 8.0, 0.1
+# A row learns at half its rate if its G statistic is this, and hardly at all if it divides as chance would have it.
+_DOUBTFUL_EVIDENCE = 12.0
+_LEAST_RATE, _TABLE_RATE, _SOFTMAX_RATE = 4e-8, 0.4, 0.5
+_SIGNS = np.array([-1, 1], np.float32)
 
 
 class Subwords(NamedTuple):
@@ -45,7 +49,7 @@ class Subwords(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of the hashed n-grams ``grams``, and the softmax over clean and toxic."""
+    """The ``embeddings`` of all rows of the table that training met, ``grams``, and the softmax over both classes."""
 
     grams: np.ndarray
     embeddings: np.ndarray
@@ -54,47 +58,43 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and wordless texts get the score of the zero vector."""
+        # Averaging and the softmax's weights are both linear, so tasks need only one number per row of the table.
+        pulls, bias = np.zeros(2**_HASH_BITS, np.float32), float(self.biases @ _SIGNS)
+        pulls[self.grams] = self.embeddings @ (self.weights @ _SIGNS)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self._scores(texts[part]) for part in portions(texts, _SCORED_BYTES)]))
+            margins = [_averages(subwords(texts[part]), pulls) for part in portions(texts, _SCORED_BYTES)]
+            return pa.array(_toxic_share(np.concatenate(margins) + bias))
 
         return toxicity(text)
 
-    def _scores(self, texts: pa.Array) -> np.ndarray:
-        """Averaging and the softmax's weights are both linear, so the weights are applied first."""
-        pulls = np.zeros(2**_HASH_BITS)
-        pulls[self.grams] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        parts = subwords(texts)
-        sums = part_sums(part_sums(pulls[parts.grams], parts.word_lengths)[parts.words], parts.text_lengths)
-        return _toxic_share(sums * _word_weight(parts.text_lengths) + self.biases[1] - self.biases[0])
-
 
 def fit(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 16_000,
-    most_grams: int = 32_768,
-    dimensions: int = 16,
-    steps: int = 150,
+    sample_bytes: int = 64 * 2**20,
+    dimensions: int = 4,
+    least_steps: int = 100,
 ) -> ToxicityModel:
-    """Train on the whole texts of a fixed pseudo-random sample of at most ``sample_rows`` labelled documents.
+    """Train on the whole texts of a fixed pseudo-random sample of the labelled documents.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``most_grams`` n-grams get a vector, and only their
-    counts in the sample are collected. Null labels and ids are ignored, a document with both labels is toxic, and
-    copies of a text count once. Without examples of both classes, all texts get one score: near 0 if none was toxic.
+    The sample ends at ``sample_rows`` documents, or with the one that passes ``sample_bytes``. Together with the fixed
+    table, that bounds the memory of training. ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels and ids are
+    ignored, a document with both labels is toxic, and copies of a text count once. Without examples of both classes,
+    all texts get one score: near 1 if all were toxic, else near 0.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    with temporary_table(examples.distinct()) as sample:
-        grams, rates = _telling_grams(sample, most_grams)
-        bags = sample.mapInArrow(
-            lambda batches: (_bags(part, grams) for part in _small_batches(batches)),
-            "key long, toxic int, grams array<int>, shares array<float>",
-        )
-        collected = bags.toArrow().sort_by([("key", "ascending"), ("toxic", "ascending")])
-    return ToxicityModel(grams, *_train(collected, rates, dimensions, steps))
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    with temporary_table(examples.withColumns({"key": F.xxhash64("text", "toxic"), "size": size})) as keyed:
+        earlier = F.sum("size").over(Window.orderBy("key")) - F.col("size")
+        last = keyed.select("key", earlier.alias("earlier")).where(F.col("earlier") < sample_bytes).agg(F.max("key"))
+        sample = keyed.where(F.col("key") <= last.first()[0])
+        grams, rates = _learning_rates(sample)
+        return _train(sample.toArrow(), grams, rates, dimensions, least_steps)
 
 
 def classify(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -113,7 +113,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def subwords(column: pa.Array) -> Subwords:
     """Lower-cased words, and the hashed runs of three to eight bytes of each between the marks < and >."""
-    texts = Texts.of(column).lower()
+    texts = Texts.of(column).plain()
     words = texts.words(ALPHANUMERIC)
     encoded = texts.excerpts(words.starts, words.ends).to_arrow().dictionary_encode()
     marked = Texts.of(pc.binary_join_element_wise(b"<", encoded.dictionary.cast(pa.binary()), b">", b""))
@@ -133,88 +133,99 @@ def _gram_counts(parts: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.divmod(cells, 2**_HASH_BITS), counts
 
 
-def _telling_grams(sample: DataFrame, most_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that divide unevenly between toxic and clean texts, ascending, with their learning rates."""
+def _learning_rates(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All rows of the table that the sample uses, ascending, each with a rate that grows with how much it tells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros((2, 2**_HASH_BITS), np.int32)
         for part in _small_batches(batches):
             rows, grams, _ = _gram_counts(subwords(part["text"]))
             np.add.at(holders.reshape(-1), part["toxic"].to_numpy()[rows] << _HASH_BITS | grams, np.int32(1))
-        seen = np.flatnonzero(holders.any(axis=0))
+        seen = np.flatnonzero(holders.any(axis=0)).astype(np.int32)
         yield pa.record_batch({"gram": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
 
-    counts = sample.mapInArrow(count, "gram long, clean int, toxic int").groupBy("gram")
-    with temporary_table(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))) as totals:
-        clean, toxic = F.col("clean"), F.col("toxic")
-        usual = totals.agg(F.try_divide(F.sum(toxic), F.sum(clean + toxic))).first()[0] or 0.0
-
-        def surprise(observed: Column, share: float) -> Column:
-            return F.when(observed > 0, 2 * observed * F.log(observed / (clean + toxic) / share)).otherwise(0.0)
-
-        evidence = surprise(toxic, usual) + surprise(clean, 1 - usual)
-        shift = F.abs((toxic + 2 * usual) / (clean + toxic + 2) - usual)
-        telling = totals.where((evidence > _LEAST_EVIDENCE) & (shift > _LEAST_SHIFT))
-        best = telling.orderBy(evidence.desc(), "gram").limit(most_grams).select("gram", (shift**2).alias("rate"))
-        table = best.toArrow().sort_by("gram")
-    return table["gram"].to_numpy(), table["rate"].to_numpy()
-
-
-def _bags(batch: pa.RecordBatch, grams: np.ndarray) -> pa.RecordBatch:
-    """Each example as the numbers of the ``grams`` that it has, and their shares in its average."""
-    parts = subwords(batch["text"])
-    numbers = pc.index_in(parts.grams, pa.array(grams)).fill_null(-1).to_numpy()
-    known = part_sums((numbers >= 0).astype(np.int64), parts.word_lengths)
-    rows, numbers, counts = _gram_counts(parts._replace(grams=numbers[numbers >= 0], word_lengths=known))
-    lengths, texts = np.bincount(rows, minlength=len(batch)), Texts.of(batch["text"])
-    return pa.record_batch(
-        {
-            "key": texts.hashes(texts.bounds[:-1], texts.bounds[1:]).view(np.int64),
-            "toxic": batch["toxic"].cast(pa.int32()),
-            "grams": list_array(numbers.astype(np.int32), lengths),
-            "shares": list_array((counts * _word_weight(parts.text_lengths)[rows]).astype(np.float32), lengths),
-        }
-    )
-
-
-def _train(bags: pa.Table, rates: np.ndarray, dimensions: int, steps: int) -> tuple[np.ndarray, ...]:
-    """Minimise the cross-entropy over embeddings, weights and biases at once, by full-batch Adam."""
-    toxic = bags["toxic"].to_numpy()
-    lengths = pc.list_value_length(bags["grams"]).to_numpy()
-    grams = pc.list_flatten(bags["grams"]).to_numpy().astype(np.int64)
-    shares = pc.list_flatten(bags["shares"]).to_numpy() * rates[grams]
-
-    embeddings = np.zeros((len(rates), dimensions))
-    weights = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
-    biases = np.log(np.bincount(toxic, minlength=2) + [1, 0.01])
-    optimizer = _Adam([embeddings, weights, biases])
-    signs = np.array([-1, 1])
-    for _ in range(steps if len(grams) else 0):
-        direction = weights @ signs
-        margins = part_sums((embeddings @ direction)[grams] * shares, lengths) + biases @ signs
-        errors = (_toxic_share(margins) - toxic) / len(toxic)
-        by_gram = np.bincount(grams, np.repeat(errors, lengths) * shares, len(rates))
-        optimizer.step([np.outer(by_gram, direction), np.outer(by_gram @ embeddings, signs), errors.sum() * signs])
-    return embeddings * rates[:, None], weights, biases
-
-
-class _Adam:
-    """Updates its parameters in place (Kingma and Ba, 2015), with a small ridge penalty."""
-
-    RATE, RIDGE, MEAN_DECAY, SQUARE_DECAY = 0.07, 1e-5, 0.9, 0.99
-
-    def __init__(self, parameters: list[np.ndarray]):
-        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        self._steps = 0
-
-    def step(self, gradients: list[np.ndarray]) -> None:
-        self._steps += 1
-        for (values, mean, square), gradient in zip(self._state, gradients):
-            gradient = gradient + self.RIDGE * values
-            mean += (1 - self.MEAN_DECAY) * (gradient - mean)
-            square += (1 - self.SQUARE_DECAY) * (gradient**2 - square)
-            spread = np.sqrt(square / (1 - self.SQUARE_DECAY**self._steps)) + 1e-9
-            values -= self.RATE * mean / (1 - self.MEAN_DECAY**self._steps) / spread
+    counts = sample.select("text", "toxic").mapInArrow(count, "gram int, clean int, toxic int").groupBy("gram")
+    totals = counts.agg(F.sum("clean").cast("float"), F.sum("toxic").cast("float")).toArrow().sort_by("gram")
+    grams, clean, toxic = (column.to_numpy() for column in totals.columns)
+    return grams, _rates(clean, toxic)
+
+
+def _rates(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """From the clean and toxic holders of each row: how far it moves the toxic share, damped where that may be luck."""
+    holders = clean + toxic
+    usual = float(toxic.sum(dtype=float) / max(holders.sum(dtype=float), 1))
+    if not 0 < usual < 1:
+        return np.zeros_like(holders)
+
+    def surprise(observed: np.ndarray, share: float) -> np.ndarray:
+        return 2 * observed * np.log(np.maximum(observed, 1) / holders / share)
+
+    odds = ((surprise(toxic, usual) + surprise(clean, 1 - usual)) / _DOUBTFUL_EVIDENCE) ** 6
+    shift = (toxic + 2 * usual) / (holders + 2) - usual
+    return _LEAST_RATE + _TABLE_RATE * shift**2 * odds / (1 + odds)
+
+
+def _train(sample: pa.Table, grams: np.ndarray, rates: np.ndarray, dimensions: int, least_steps: int) -> ToxicityModel:
+    """Minimise the cross-entropy over embeddings, weights and biases at once, in whole passes over the sample.
+
+    A minibatch touches only the rows of the table that it uses.
+    """
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    order = np.argsort(sample["key"].to_numpy())
+    starts, _ = runs(offsets_of(sample["size"].to_numpy()[order])[:-1] // _MINIBATCH_BYTES)
+    minibatches = np.split(order, starts[1:])
+    passes = math.ceil(least_steps / _STEPS_PER_VISIT / len(minibatches)) if rates.any() else 0
+    numbers = np.zeros(2**_HASH_BITS, np.int32)
+    numbers[grams] = np.arange(len(grams))
+
+    table = _AdaGrad.of(np.zeros((len(grams), dimensions), np.float32), rates)
+    weights = _AdaGrad.of(np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2)), _SOFTMAX_RATE)
+    biases = _AdaGrad.of(np.log([np.bincount(toxic if len(toxic) else [0], minlength=2) + 0.01]), _SOFTMAX_RATE)
+    for examples in minibatches * passes:
+        parts = subwords(texts.take(examples))
+        used = pa.array(numbers[parts.grams]).dictionary_encode()
+        rows, parts = used.dictionary.to_numpy(), parts._replace(grams=used.indices.to_numpy())
+        own = _AdaGrad(*(state[rows] for state in table))
+        for _ in range(_STEPS_PER_VISIT):
+            slopes = gradients(parts, toxic[examples], own.values, weights.values, biases.values)
+            for parameters, slope in zip((own, weights, biases), slopes):
+                parameters.step(slope)
+        table.values[rows], table.squares[rows] = own.values, own.squares
+    return ToxicityModel(grams, table.values, weights.values, biases.values[0])
+
+
+def gradients(
+    parts: Subwords, toxic: np.ndarray, embeddings: np.ndarray, weights: np.ndarray, biases: np.ndarray
+) -> list[np.ndarray]:
+    """The slopes of the texts' summed cross-entropy by the embeddings, the weights and the row of biases."""
+    direction = weights @ _SIGNS
+    errors = _toxic_share(_averages(parts, embeddings @ direction) + biases @ _SIGNS) - toxic
+    by_use = np.repeat(errors * _word_weight(parts.text_lengths), parts.text_lengths)
+    by_word = np.bincount(parts.words, by_use, len(parts.word_lengths))
+    by_gram = np.bincount(parts.grams, np.repeat(by_word, parts.word_lengths), len(embeddings)).astype(embeddings.dtype)
+    return [np.outer(by_gram, direction), np.outer(by_gram @ embeddings, _SIGNS), np.outer(errors.sum(), _SIGNS)]
+
+
+class _AdaGrad(NamedTuple):
+    """A matrix of ``values`` that learns in place (Duchi et al., 2011), with one sum of squares and one rate per row."""
+
+    values: np.ndarray
+    squares: np.ndarray
+    rates: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, rates: np.ndarray | float) -> Self:
+        return cls(np.asarray(values, np.float32), np.zeros(len(values), np.float32), np.asarray(rates))
+
+    def step(self, slope: np.ndarray) -> None:
+        self.squares[:] += np.einsum("ij,ij->i", slope, slope)
+        self.values[:] -= slope * (self.rates / (np.sqrt(self.squares) + 1e-9))[:, None]
+
+
+def _averages(parts: Subwords, by_gram: np.ndarray) -> np.ndarray:
+    """Add up a number over each word's n-grams, and average it over each text's words."""
+    by_word = part_sums(by_gram[parts.grams], parts.word_lengths).astype(float)
+    return part_sums(by_word[parts.words], parts.text_lengths) * _word_weight(parts.text_lengths)
 
 
 def _toxic_share(margins: np.ndarray) -> np.ndarray:

@@ -1,9 +1,13 @@
+import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from natalens.llm import queries, toxicity
+from natalens.llm.arrays import scramble
 from tests.llm.corpora import documents, prose
 from tests.support import arrow_table, frame, rows_of
 
@@ -28,6 +32,66 @@ def test_unseen_misspellings_are_caught_and_unseen_clean_words_are_not(spark, mo
     assert rows_of(toxicity.classify(docs, model).drop("score")) == [(0, 1), (1, 1), (2, 0)]
 
 
+def plain_grams(text: str) -> tuple[list[int], int]:
+    """The table rows of all n-grams of a text, and its number of words."""
+    words = [f"<{word}>".encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    grams = [word[at : at + n] for word in words for n in range(3, 9) for at in range(len(word) - n + 1)]
+    packed = np.array([int.from_bytes(gram.rjust(8, b"\0"), "little") for gram in grams], np.uint64)
+    return (scramble(packed) >> 42).tolist(), len(words)
+
+
+def plain_forward_pass(text: str, vectors: dict, weights: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    grams, n_words = plain_grams(text)
+    total = sum((vectors[gram] for gram in grams if gram in vectors), np.zeros(len(weights)))
+    odds = np.exp(total * 50 / (n_words + 20) @ weights + biases)
+    return odds / odds.sum()
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    texts = [TEXTS[0][1], TEXTS[1][1], "“Blorgwit”—w17, été…", "snarfh3ad " + " ".join(prose(7, 90)), ""]
+    vectors = dict(zip(model.grams.tolist(), model.embeddings))
+    scores = [score for _, score, _ in rows_of(toxicity.classify(documents(spark, enumerate(texts)), model))]
+    expected = [plain_forward_pass(text, vectors, model.weights, model.biases)[1] for text in texts]
+    assert scores == pytest.approx(expected, rel=1e-4)
+
+
+def test_gradients_equal_the_slopes_of_a_plain_loss():
+    texts, toxic, draw = ["you blorg blorg", "a blob", "", "you"], np.array([1, 0, 0, 1]), np.random.default_rng(0)
+    parts = toxicity.subwords(pa.array(texts))
+    grams, numbers = np.unique(parts.grams, return_inverse=True)
+    parameters = [draw.normal(0, 0.1, shape) for shape in [(len(grams), 3), (3, 2), (1, 2)]]
+
+    def loss(values: np.ndarray, at: tuple, step: float) -> float:
+        values[at] += step
+        vectors = dict(zip(grams.tolist(), parameters[0]))
+        shares = [plain_forward_pass(text, vectors, parameters[1], parameters[2][0]) for text in texts]
+        values[at] -= step
+        return -sum(np.log(share[label]) for share, label in zip(shares, toxic))
+
+    for values, slopes in zip(parameters, toxicity.gradients(parts._replace(grams=numbers), toxic, *parameters)):
+        measured = [(loss(values, at, 1e-6) - loss(values, at, -1e-6)) / 2e-6 for at in np.ndindex(values.shape)]
+        assert slopes.ravel() == pytest.approx(measured, abs=1e-6)
+
+
+def test_every_n_gram_of_the_sample_learns_a_vector(spark):
+    texts = [(n, f"{text} rare{n**3}word") for n, text in TEXTS]
+    model = toxicity.fit(documents(spark, texts), labels(spark, LABELS))
+    seen = {gram for _, text in texts for gram in plain_grams(text)[0]}
+    assert len(seen) > 2**15
+    assert set(model.grams[model.embeddings.any(axis=1)].tolist()) == seen
+
+
+@pytest.mark.parametrize("bound", [{"sample_rows": 3}, {"sample_bytes": 25}])
+def test_the_sample_ends_at_its_bound(spark, bound):
+    docs = documents(spark, enumerate(letter * 10 for letter in "abcdefgh"))
+    assert len(toxicity.fit(docs, labels(spark, LABELS[:8]), **bound).grams) == 3 * len(set(plain_grams("a" * 10)[0]))
+
+
+def test_with_toxic_examples_only_everything_is_toxic(spark):
+    docs = documents(spark, TEXTS[:10])
+    assert toxicity.drop_toxic(docs, toxicity.fit(docs, labels(spark, [(0, 1), (5, 1)]))).isEmpty()
+
+
 def test_odd_rows(spark, model):
     toxic_at_the_end = " ".join(prose(1, 300_000) + ["blorgwit snarfhead"] * 10_000)
     docs = documents(spark, [(1, None), (2, ""), (3, "😀"), (3, "😀"), (None, "blorgwit"), (4, toxic_at_the_end)])
