@@ -1,10 +1,10 @@
 """Mixing sources to target weights, and dealing the mix out to shards without a global shuffle order.
 
-Each source's documents, in a seeded random order and repeated as often as needed, form a stream of words that
-ends at the source's target. The stream is cut into blocks, which gives the source an exact quota of blocks. A
+Each source is packed into blocks of whole documents. Every pass over a source permutes all its blocks afresh, and the
+passes in a row are the source's deck. Its quota is the number of blocks that must be drawn to reach its target. A
 binary tree over the shards splits all quotas at each node by a multivariate hypergeometric draw, so a shard is
-composed as if all blocks had been shuffled. Each shard then takes its own range of every source's permuted blocks
-and shuffles their documents locally. Only narrow rows move until the texts are fetched.
+composed as if all drawn blocks had been shuffled. Each shard then draws its own range of every deck, which decides
+what the mix takes, and shuffles the documents locally. Only narrow rows move until the texts are fetched.
 """
 
 import math
@@ -25,19 +25,15 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BITS = 12
 _LEVELS_PER_STEP = 8
-# NumPy draws from fewer than a billion items, so blocks grow beyond the asked size once there would be this many.
-_MOST_BLOCKS = 500_000_000
-# A prime above any quota: multiplying by it permutes the numbers below the quota.
-_STRIDE = 2_654_435_761
 
 
 @dataclass(frozen=True)
 class Mix:
     """What a mix takes.
 
-    ``documents`` has for every input row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and
-    ``source``, all amounts in words. ``placements`` has one row per use of a document: ``doc_id``,
-    ``content_hash``, ``source``, ``repeat`` (from 0), ``shard`` and ``shuffle_key``, its order within the shard.
+    ``documents`` has for every input row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, all in words,
+    its ``source``, and the ``shards`` that drew it, ascending. ``placements`` has one row per use of a document:
+    ``doc_id``, ``content_hash``, ``source``, ``repeat`` (from 0), ``shard`` and ``shuffle_key``, its order there.
     """
 
     documents: DataFrame
@@ -57,8 +53,9 @@ def plan_mix(
 
     ``weights`` maps a ``source`` to its weight (0 if it is not named), or is a sequence that repeats over the
     sources in code point order, null last. The sources divide ``share`` of all words by weight. No target exceeds
-    ``max_repeats`` times its source; the excess goes to the others by weight. Documents are taken whole, so a
-    source misses its target by at most half its longest document. The result depends on the rows and ``seed`` only.
+    ``max_repeats`` times its source; the excess goes to the others by weight. A block holds about ``block_words``
+    words, and the last one drawn ends at the document nearest the target, so a source misses that by at most half its
+    longest document. The result depends on the rows and ``seed`` only.
 
     A null source is a source of its own. Null and empty texts have size 0 and are never placed. Rows with null or
     repeated ids count as documents like any other. Other columns are ignored, and no rows give no rows.
@@ -66,33 +63,50 @@ def plan_mix(
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = materialize(docs.select("doc_id", content_hash("source"), "source", size.alias("size")))
     sources = materialize(_targets(sized, weights, share, max_repeats))
-    streams = materialize(_in_streams(lookup_join(sized, sources, ["source"], nulls_match=True), seed))
-
-    words = sources.agg(F.sum("target")).first()[0] or 0
-    block_words = max(block_words, math.ceil(words / _MOST_BLOCKS))
-    quotas = sources.select("source_no", F.ceil(F.col("target") / block_words).alias("quota")).where("quota > 0")
-    blocks = _deal_blocks(quotas, max(1, math.ceil(words / block_words / shard_blocks)), seed)
-
-    middle = F.col("repeat") * F.col("source_size") + F.col("offset") + F.col("size") / 2
-    uses = streams.where("size > 0").withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-    uses = uses.where(middle < F.col("target")).withColumn("block", F.floor(middle / block_words))
-    placed = uses.join(blocks.hint("shuffle_hash"), ["source_no", "block"])
+    packed = materialize(_in_blocks(lookup_join(sized, sources, ["source"], nulls_match=True), block_words, seed))
+    decks = materialize(_decks(packed, seed))
+
+    quotas = decks.where("drawn_before < target").groupBy("source_no").agg(F.count("*").alias("quota"))
+    n_shards = max(1, math.ceil((quotas.agg(F.sum("quota")).first()[0] or 0) / shard_blocks))
+    drawn = decks.drop("target").join(_deal_draws(quotas, n_shards, seed).hint("shuffle_hash"), ["source_no", "draw"])
+    placed = packed.join(drawn.hint("shuffle_hash"), ["source_no", "block"]).where(
+        "size > 0 AND drawn_before + offset - block_offset + size / 2 < target"
+    )
 
-    taken = placed.groupBy("source_no", "offset", "size").agg(F.sum("size").alias("taken"))
-    documents = streams.join(taken, ["source_no", "offset", "size"], "left").fillna({"taken": 0})
+    place = ["source_no", "offset", "size"]
+    uses = placed.groupBy(place).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    documents = packed.join(uses, place, "left").withColumn("shards", F.coalesce("shards", F.array()))
+    taken = (F.col("size") * F.size("shards")).alias("taken")
     shuffle_key = F.xxhash64(F.lit(seed), "shard", "source_no", "offset", "repeat").alias("shuffle_key")
     return Mix(
-        documents.select("doc_id", "size", "source_size", "target", "taken", "source"),
+        documents.select("doc_id", "size", "source_size", "target", taken, "source", "shards"),
         placed.select("doc_id", "content_hash", "source", "repeat", "shard", shuffle_key),
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs`` as often as the mix uses them, with each shard in one partition in its shuffled order."""
+    """The rows of ``docs`` as often as the mix uses them, with each shard in one partition in its shuffled order.
+
+    All columns pass through. Null and empty texts never come. Of rows that agree in id, text and source, one stands in
+    for the uses of all. No rows give no rows.
+    """
     placed = with_documents(mix.placements, docs, "source")
     return placed.repartition("shard").sortWithinPartitions("shard", "shuffle_key").select("document.*")
 
 
+def draw_hypergeometric(random: np.random.Generator, counts: np.ndarray, size: int) -> np.ndarray:
+    """How many items of each kind are in a uniformly random subset of ``size``, exactly, for any 64-bit counts.
+
+    Every item is taken with the same chance, and the surplus or shortfall is evened out in the same way. No step
+    favours any item, so all subsets are equally likely, and the error shrinks to its square root each time.
+    """
+    drawn = np.zeros_like(counts)
+    while lacking := size - drawn.sum():
+        pool = counts - drawn if lacking > 0 else drawn
+        drawn += np.sign(lacking) * random.binomial(pool, abs(lacking) / pool.sum())
+    return drawn
+
+
 def split_quotas(
     low: int, high: int, firsts: np.ndarray, counts: np.ndarray, seed: int, levels: int
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -105,7 +119,7 @@ def split_quotas(
         return
     middle = (low + high) // 2
     room = int(counts.sum()) * (middle - low) // (high - low)
-    left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, room)
+    left = draw_hypergeometric(np.random.default_rng([seed, low, high]), counts, room)
     yield from split_quotas(low, middle, firsts, left, seed, levels - 1)
     yield from split_quotas(middle, high, firsts + left, counts - left, seed, levels - 1)
 
@@ -139,24 +153,41 @@ def _weight(weights: Weights) -> Column:
     return F.coalesce(*named, F.lit(0.0))
 
 
-def _in_streams(sized: DataFrame, seed: int) -> DataFrame:
-    """Add the ``offset`` of each document in its source's random order, summed in slices so that no source is hot."""
-    ranked = sized.withColumn("rank", F.xxhash64(F.lit(seed), "doc_id", "content_hash"))
-    sliced = ranked.withColumn("slice", F.shiftright("rank", 64 - _SLICE_BITS))
+def _in_blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Lay each source's documents end to end, at their ``offset``; a document's middle decides its ``block``."""
+    laid = _permuted(sized, ["source_no"], ["doc_id", "content_hash"], seed, offset=F.col("size"))
+    return laid.withColumn("block", F.expr(f"(2 * offset + size) div {2 * block_words}"))
+
+
+def _decks(packed: DataFrame, seed: int) -> DataFrame:
+    """All blocks of every pass that a source needs, numbered by ``draw``, with the words ``drawn_before`` each."""
+    blocks = packed.where("size > 0 AND target > 0").groupBy("source_no", "source_size", "target", "block")
+    measured = blocks.agg(F.min("offset").alias("block_offset"), F.sum("size").alias("words"))
+    passes = measured.withColumn("repeat", F.expr("explode(sequence(0, int(ceil(target / source_size)) - 1))"))
+    decks = _permuted(passes, ["source_no", "repeat"], ["block"], seed, draw=F.lit(1), drawn_before=F.col("words"))
+    return decks.drop("source_size", "words")
+
+
+def _permuted(rows: DataFrame, within: list[str], identity: list[str], seed: int, **amounts: Column) -> DataFrame:
+    """Order each source's rows by ``within`` and then at random, and add the sum of each amount over earlier rows.
+
+    The sums run in slices of that order, so that no source is hot.
+    """
+    ranked = rows.withColumn("rank", F.xxhash64(F.lit(seed), *within, *identity))
+    sliced, keys = ranked.withColumn("slice", F.shiftright("rank", 64 - _SLICE_BITS)), [*within, "slice"]
 
-    def words_before(keys: list[str], *order: str) -> Column:
-        window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(window) - F.col("size")
+    def before(amount: Column, group: list[str], order: list[str]) -> Column:
+        window = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(window) - amount
 
-    keys = ["source_no", "slice"]
-    totals = sliced.groupBy(*keys).agg(F.sum("size").alias("size"))
-    starts = totals.select(*keys, words_before(["source_no"], "slice").alias("start"))
-    offset = F.col("start") + words_before(keys, "rank", "doc_id", "content_hash")
-    return sliced.join(starts, keys).withColumn("offset", offset).drop("rank", "slice", "start")
+    totals = sliced.groupBy(keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    starts = totals.withColumns({name: before(F.col(name), ["source_no"], keys) for name in amounts})
+    sums = {name: F.col(name) + before(amount, keys, ["rank", *identity]) for name, amount in amounts.items()}
+    return sliced.join(starts, keys).withColumns(sums).drop("rank", "slice")
 
 
-def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block`` of every source. Each step splits the nodes reached so far, in parallel."""
+def _deal_draws(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The ``shard`` that makes each ``draw`` from each deck. A step splits the nodes reached so far, in parallel."""
 
     def descend(node: pd.DataFrame) -> pd.DataFrame:
         node = node.sort_values("source_no")
@@ -167,9 +198,7 @@ def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         )
         return below[below["count"] > 0]
 
-    nodes = quotas.selectExpr("source_no", "quota", "0L AS low", f"{shards}L AS high", "0L AS first", "quota AS count")
+    nodes = quotas.selectExpr("source_no", "0L AS low", f"{shards}L AS high", "0L AS first", "quota AS count")
     for _ in range(0, (shards - 1).bit_length(), _LEVELS_PER_STEP):
         nodes = nodes.groupBy("low", "high").applyInPandas(descend, nodes.schema)
-    draws = nodes.withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
-    block = F.pmod(F.col("draw") * _STRIDE + F.hash(F.lit(seed), "source_no"), F.col("quota"))
-    return draws.select("source_no", block.alias("block"), F.col("low").alias("shard"))
+    return nodes.selectExpr("source_no", "explode(sequence(first, first + count - 1)) AS draw", "low AS shard")

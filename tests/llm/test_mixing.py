@@ -1,11 +1,13 @@
+import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from natalens.llm import mixing, queries
 from tests.llm.corpora import documents
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def sourced(spark, rows):
@@ -76,7 +78,7 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark, nothing_is_small):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_no_words_give_an_empty_mix(spark, rows):
     mix = mixing.plan_mix(sourced(spark, rows), [1])
-    assert rows_of(mix.documents) == [(1, 0, 0, 0.0, 0, None)] * len(rows)
+    assert rows_of(mix.documents) == [(1, 0, 0, 0.0, 0, None, [])] * len(rows)
     assert mix.placements.isEmpty()
 
 
@@ -86,3 +88,56 @@ def test_sample_sources_miss_their_targets_by_at_most_half_a_document(spark, dat
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources.longest / 2).all()
     assert (mix.taken <= 3 * mix["size"]).all()
+    assert (mix.taken == mix.shards.str.count("[0-9]+") * mix["size"]).all()
+
+
+def test_draws_follow_the_hypergeometric_law():
+    random, counts = np.random.default_rng(0), [3, 2, 4]
+    seen = Counter(tuple(mixing.draw_hypergeometric(random, np.array(counts), 4).tolist()) for _ in range(10_000))
+    for drawn in (drawn for drawn in product(range(5), repeat=3) if sum(drawn) == 4):
+        chance = math.prod(map(math.comb, counts, drawn)) / math.comb(9, 4)
+        assert seen[drawn] / 10_000 == pytest.approx(chance, abs=4 * math.sqrt(chance / 10_000))
+
+
+def test_the_tree_splits_quotas_of_trillions():
+    quotas = np.array([6 * 10**12, 4 * 10**12, 3])
+    counts = np.array([leaf[3] for leaf in mixing.split_quotas(0, 1_000, 0 * quotas, quotas, seed=0, levels=10)])
+    assert (counts.sum(axis=0) == quotas).all()
+    assert set(counts.sum(axis=1)) == {10**10, 10**10 + 1}
+    assert counts[:, 0].var() == pytest.approx(10**10 * 0.6 * 0.4, rel=0.2)
+
+
+def test_the_leaves_draws_from_the_permuted_blocks_decide_what_is_taken(spark, monkeypatch):
+    docs, seen = sourced(spark, [(n, "two words", "a") for n in range(1_000)]), {}
+    for step in ("_in_blocks", "_decks"):
+        monkeypatch.setattr(mixing, step, lambda *given, run=getattr(mixing, step): seen.setdefault(run, run(*given)))
+    # In place of the tree, two leaves draw 20 blocks from the first pass and 10 from the second.
+    leaves = [(0, draw, 4) for draw in range(30, 50)] + [(0, draw, 9) for draw in range(100, 110)]
+    monkeypatch.setattr(mixing, "_deal_draws", lambda *_: frame(spark, "source_no int, draw bigint, shard int", leaves))
+
+    mix = mixing.plan_mix(docs, [1], share=1.5, block_words=20)
+
+    packed, decks = seen.values()
+    deck = [block for _, block in rows_of(decks.select("draw", "block"))]
+    assert sorted(deck[:100]) == sorted(deck[100:]) == list(range(100))
+    assert np.abs(np.corrcoef([range(100), deck[:100], deck[100:]]) - np.eye(3)).max() < 0.35
+    shards = [[shard for _, draw, shard in leaves if deck[draw] == block] for block in range(100)]
+    blocks = rows_of(packed.select("doc_id", "block"))
+    expected = [(doc_id, 2 * len(shards[block]), shards[block]) for doc_id, block in blocks]
+    assert rows_of(mix.documents.select("doc_id", "taken", "shards")) == expected
+
+
+@pytest.mark.parametrize("share", [1.0, 2.6])
+def test_targets_equal_a_plain_resharing_loop(spark, share):
+    sizes = (2 ** np.random.default_rng(1).uniform(0, 11, 40)).astype(int)
+    weights, is_held = np.resize([5, 2, 1], 40), np.zeros(40, bool)
+    while True:
+        left = share * sizes.sum() - 3 * sizes[is_held].sum()
+        targets = np.where(is_held, 3 * sizes, left * weights / weights[~is_held].sum())
+        if (targets <= 3 * sizes).all():
+            break
+        is_held |= targets > 3 * sizes
+
+    docs = sourced(spark, [(n, "w " * size, f"s{n:02d}") for n, size in enumerate(sizes.tolist())])
+    planned = mixing.plan_mix(docs, (5, 2, 1), share).documents
+    assert [target for _, target in rows_of(planned.select("doc_id", "target"))] == pytest.approx(targets)
