@@ -32,8 +32,6 @@ from natalens.sources.scratch import temporary_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
-# Unrelated texts share up to about this much through stock phrases.
-_CHANCE_LIKENESS = 0.02
 _TOXICITY_TEST_FOLD = (2, 4)
 _LANGUAGE_TEST_FOLD = (1, 3)
 _IDS_PER_RUN = 4096
@@ -90,8 +88,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    return mixing.plan_mix(read_table(spark, data_dir), SOURCE_WEIGHTS).documents
+    """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn, and its shards."""
+    planned = mixing.plan_mix(read_table(spark, data_dir), SOURCE_WEIGHTS).documents
+    return planned.withColumn("shards", F.concat_ws(",", F.col("shards").cast("array<string>")))
 
 
 def edit_likeness(versions: DataFrame) -> DataFrame:
@@ -104,7 +103,13 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
         "edited",
         F.col("next_text").alias("next"),
     )
-    return spotsigs.SpotSigs().compare(described, ["edited", "next"], _CHANCE_LIKENESS).drop("next_fingerprint")
+    return spotsigs.SpotSigs().compare(described, ["edited", "next"]).drop("next_fingerprint")
+
+
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class among those whose spot signatures agree to 0.8, and its number of matches."""
+    classes = spotsigs.matching_classes(read_table(spark, data_dir))
+    return classes.select("doc_id", F.col("set_size").alias("n_signatures"), "component_id", "n_links")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,13 +40,16 @@ _SIGNATURE = np.dtype(">u8")
 class SpotSigs:
     """How signatures are made: an anchor and the next ``chain_length`` content words, fewer at the end of a text.
 
-    Case and punctuation do not matter. In a text without any anchor, every word is one, and a text without words
-    is a single signature; so only null and empty texts have the empty fingerprint.
+    Case and punctuation, of any script, do not matter. An anchor that no content word follows is none. A word more
+    than ``anchor_reach`` words from every anchor stands in for one, so lists and other languages have signatures too,
+    and an edit changes only the signatures near it. A text without words is a single signature; only null and empty
+    texts have the empty fingerprint.
     """
 
     anchors: tuple[str, ...] = ANCHORS
     stop_words: tuple[str, ...] = STOP_WORDS
     chain_length: int = 2
+    anchor_reach: int = 8
 
     def fingerprint(self, text: Column | str) -> Column:
         """A text's distinct signatures in ascending order, as sixteen hexadecimal digits each."""
@@ -78,17 +81,21 @@ class SpotSigs:
         return rows.drop(*added).mapInArrow(compare_batches, schema)
 
     def signatures(self, texts: Texts) -> Tokens:
-        lowered = texts.lower()
+        lowered = texts.plain()
         words = lowered.words(ALPHANUMERIC)
         hashes = lowered.hashes(words.starts, words.ends)
         rows, _ = expand(words.counts)
         is_anchor = _among(hashes, self.anchors)
         content = np.flatnonzero(~is_anchor & ~_among(hashes, self.stop_words))
-        unanchored = np.bincount(rows[is_anchor], minlength=len(texts)) == 0
-        spots = np.flatnonzero(is_anchor | unanchored[rows])
+        text_ends = content.searchsorted(offsets_of(words.counts)[1:])
+        anchors = np.flatnonzero(is_anchor)
+        anchors = anchors[content.searchsorted(anchors) < text_ends[rows[anchors]]]
+        is_spot = _out_of_reach(anchors, rows, words.counts, self.anchor_reach)
+        is_spot[anchors] = True
+        spots = np.flatnonzero(is_spot)
 
         firsts = content.searchsorted(spots, "right")
-        left = content.searchsorted(offsets_of(words.counts)[1:])[rows[spots]] - firsts
+        left = text_ends[rows[spots]] - firsts
         chains = chain_hashes(hashes[content], firsts, np.minimum(left, self.chain_length))
         keys, rows = scramble(hashes[spots] * GOLDEN + chains), rows[spots]
 
@@ -129,6 +136,14 @@ def matching_classes(docs: DataFrame, method: SpotSigs = SpotSigs(), percent: in
     return similarity_classes(docs, method.signatures, percent)
 
 
+def _out_of_reach(anchors: np.ndarray, rows: np.ndarray, word_counts: np.ndarray, reach: int) -> np.ndarray:
+    """For each word of a batch, whether it is more than ``reach`` words from all anchors of its text."""
+    bounds, size = offsets_of(word_counts), len(rows) + 1
+    begins = np.maximum(anchors - reach, bounds[rows[anchors]])
+    ends = np.minimum(anchors + reach + 1, bounds[rows[anchors] + 1])
+    return (np.bincount(begins, minlength=size) - np.bincount(ends, minlength=size)).cumsum()[:-1] == 0
+
+
 def _pruned_jaccard(ones: pa.Array, others: pa.Array, floor: float) -> pa.Array:
     def jaccard(shorter: str, longer: str) -> float:
         if shorter == longer:

@@ -1,15 +1,25 @@
 import re
+from functools import cache
 from itertools import combinations
 
+import pyarrow as pa
+
 from natalens.llm import queries, spotsigs
+from natalens.llm.texts import Texts
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support import frame, plan_of, rows_of
 
 
+def signatures(text: str) -> set:
+    return set(spotsigs.SpotSigs().signatures(Texts.of(pa.array([text]))).keys.tolist())
+
+
+@cache
 def plain_signatures(text: str | None) -> set:
-    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
-    spots = [at for at, word in enumerate(words) if word in spotsigs.ANCHORS] or range(len(words))
+    words = re.findall(r"[^\W_]+", (text or "").lower())
     skipped = {*spotsigs.ANCHORS, *spotsigs.STOP_WORDS}
+    anchors = [at for at, word in enumerate(words) if word in spotsigs.ANCHORS and set(words[at:]) - skipped]
+    spots = anchors + [at for at in range(len(words)) if all(abs(at - anchor) > 8 for anchor in anchors)]
     chains = {(words[at], *[word for word in words[at + 1 :] if word not in skipped][:2]) for at in spots}
     return chains or ({text} if text else set())
 
@@ -21,7 +31,7 @@ def plain_likeness(one: str | None, other: str | None) -> float:
 
 def test_likeness_is_the_jaccard_similarity_of_plainly_made_signatures(spark):
     texts = [None, "", "?!", "...", "the", "of the", "no anchor here", "No anchor there"]
-    texts += ["L'ÉTÉ est là", "l'été est là"]
+    texts += ["L'ÉTÉ est là", "l'été est là", "«L’été» est là…", "Это витамин A", "“…”"]
     texts += [" ".join(edited(prose(1, 150), seed, 8 * seed))[: 900 - 60 * seed] for seed in range(8)]
     pairs = list(combinations(texts, 2))
     fingerprints = [spotsigs.SpotSigs().fingerprint(name) for name in ("one", "other")]
@@ -72,3 +82,33 @@ def test_matching_finds_every_pair_that_brute_force_finds(spark):
     classes = spotsigs.matching_classes(documents(spark, enumerate([*texts, None])))
     assert rows_of(classes.select("doc_id", "n_links")) == list(enumerate([*links, 0]))
     assert sum(links) > 50
+
+
+def test_an_anchor_added_in_one_half_leaves_the_other_halfs_signatures_alone():
+    words = [f"w{n}" for n in range(100)]
+    before, after = (signatures(" ".join(text)) for text in (words, [*words[:75], "the", *words[75:]]))
+    assert len(before & after) == 100 - 2 * 8
+    assert before & signatures(" ".join(words[:50])) <= after
+
+
+def test_a_stray_anchor_does_not_make_foreign_texts_alike():
+    one, other = signatures("Морковь содержит витамин A"), signatures("Автомобиль получил класс A")
+    assert (len(one), len(other), one & other) == (4, 4, signatures("A"))
+
+
+def test_typographic_punctuation_does_not_change_a_fingerprint():
+    assert signatures("The “new bridge”—a mayor’s pride…") == signatures("The \"new bridge\" - a mayor's pride...")
+
+
+def test_a_slight_likeness_is_reported_as_it_is(spark):
+    text, other = (" ".join([*prose(seed, 2_000), "the very end"]) for seed in (1, 2))
+    versions = frame(spark, "doc_id bigint, text string, edited string, next_text string", [(1, text, text, other)])
+    assert 0 < queries.edit_likeness(versions).first().near_next == plain_likeness(text, other) < 0.01
+
+
+def test_matches_among_sample_documents_equal_brute_force(spark, data_dir):
+    docs = rows_of(queries.read_table(spark, data_dir).select("doc_id", "text"))
+    sets = [signatures(text) for _, text in docs]
+    links = [sum(9 * len(one & other) >= 4 * (len(one) + len(other)) for other in sets) - 1 for one in sets]
+    found = queries.fingerprint_matches(spark, data_dir).drop("component_id")
+    assert rows_of(found) == [(doc[0], len(one), n if one else 0) for doc, one, n in zip(docs, sets, links)]
