@@ -4,10 +4,16 @@ A large family of near copies gets a pivot. The members close enough to it form
 the pivot without any comparison among them. What is still to be compared in a large group is cut into slices of
 bounded size, and two slices make the tile of one task; tiles inside a bundle are left out.
 
+A loose family, such as the fillings of a template, has no useful pivot. Where only its classes are wanted, its groups
+are first split into clubs of a few slices, which costs linear work. Sets that these trials connect form a bundle, and
+the trials are repeated with larger clubs until few sets are left outside. Those few are then compared with all others.
+
 Sets have ``tokens``, ``set_size``, the ``owners`` of their prefix, a ``family`` label that near copies tend to
 share, a ``node`` that names them and their number of ``copies``.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +24,13 @@ from natalens.sources.scratch import materialize
 _LEAST_LOAD = 512
 
 
+class Groups(NamedTuple):
+    """The ``visits`` of sets to groups, with each group's numbers of slices, and the most loose slices of any group."""
+
+    visits: DataFrame
+    most_loose_slices: int
+
+
 def with_bundles(sets: DataFrame, percent: int, slice_tokens: int, all_linked: bool) -> DataFrame:
     """Add ``bundle``, null for most sets. The sets of a bundle are connected; with ``all_linked``, pairwise linked.
 
@@ -53,31 +66,53 @@ def bundle_links(sets: DataFrame) -> DataFrame:
     return lookup_join(bundled, totals, ["bundle"], "inner").selectExpr("node", "root", "total - copies AS links")
 
 
-def in_tiles(sets: DataFrame, percent: int, slice_tokens: int) -> DataFrame:
-    """Send each set to the tiles, named by ``owner`` and the slices ``low`` and ``high``, that hold its ``slice``.
+def rebundled(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Make a bundle of the nodes of each ``component``."""
+    bundles = components.select("node", F.xxhash64("component").alias("bundle"))
+    return materialize(sets.drop("bundle").join(bundles, "node", "left").select(sets.columns))
 
-    A small group is one tile. A set stays away from a large one if it has too few tokens left, from the group's
-    first one on, even for the group's smallest set.
+
+def in_groups(sets: DataFrame, percent: int, slice_tokens: int) -> Groups:
+    """Send each set to the group of every ``owner`` of its prefix, and work out how the large groups are sliced.
+
+    A set stays away from a large group if it has too few tokens left, from the group's first one on, even for the
+    group's smallest set.
     """
+    one_slice = {"loose_slices": 1, "bundled_slices": 0}
     visits = sets.withColumn("owner", F.explode(F.array_distinct("owners")))
     groups = visits.groupBy("owner").agg(_load(slice_tokens).alias("load"), F.min("set_size").alias("smallest"))
     large = materialize(groups.where(F.col("load") > 2 * slice_tokens).drop("load"))
     if large.isEmpty():
-        return visits.withColumns(dict.fromkeys(("slice", "low", "high"), F.lit(0)))
+        layout = {name: F.lit(value).cast("long") for name, value in (one_slice | {"main_bundle": None}).items()}
+        return Groups(visits.withColumns(layout), 1)
 
     tokens_left = F.size("tokens") - F.array_position("owners", F.col("owner")) + 1
     can_link = F.isnull("smallest") | _suffices(tokens_left, F.col("smallest"), percent)
     visits = lookup_join(visits, large, ["owner"]).where(can_link)
     layouts = materialize(_layouts(visits.where("smallest IS NOT NULL"), slice_tokens))
+    most = layouts.agg(F.max("loose_slices")).first()[0] or 1
+    return Groups(lookup_join(visits, layouts, ["owner"]).fillna(one_slice).where("loose_slices > 0"), most)
+
 
-    draw, loose, bundled = F.xxhash64("node"), F.col("loose_slices"), F.col("bundled_slices")
+def in_tiles(groups: Groups, club_slices: int | None = None) -> DataFrame:
+    """Send each set to the tiles that hold its ``slice``, named by ``owner``, ``club`` and slices ``low`` and ``high``.
+
+    By default a group is one club, and all its sets meet that are not bundled together. A trial takes only the groups
+    with over twice ``club_slices`` loose slices, in random clubs of that many, each with at most as many bundled ones.
+    """
+    loose, bundled = F.col("loose_slices"), F.col("bundled_slices")
     is_bundled = F.col("bundle") == F.col("main_bundle")
-    partners = F.when(is_bundled, loose).otherwise(loose + bundled)
+    visits = groups.visits.withColumn("club", F.lit(0))
+    if club_slices:
+        clubs = F.ceil(loose / club_slices)
+        lots = F.when(is_bundled, F.greatest(clubs, F.ceil(bundled / club_slices))).otherwise(clubs)
+        club = F.pmod(F.xxhash64("node", "owner", F.lit(club_slices)), lots)
+        smaller = {"loose_slices": F.lit(club_slices), "bundled_slices": F.least(bundled, F.lit(club_slices))}
+        visits = visits.where((loose > 2 * club_slices) & (club < clubs)).withColumns({"club": club, **smaller})
+
+    draw, partners = F.xxhash64("node"), F.when(is_bundled, loose).otherwise(loose + bundled)
     return (
-        lookup_join(visits, layouts, ["owner"])
-        .fillna({"loose_slices": 1, "bundled_slices": 0})
-        .where(loose > 0)
-        .withColumn("slice", F.when(is_bundled, loose + F.pmod(draw, bundled)).otherwise(F.pmod(draw, loose)))
+        visits.withColumn("slice", F.when(is_bundled, loose + F.pmod(draw, bundled)).otherwise(F.pmod(draw, loose)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
     )

@@ -76,10 +76,12 @@ def similarity_classes(
     )
 
     sets = crowds.with_bundles(sets, percent, slice_tokens, all_linked=count_links)
-    tile = ["owner", "low", "high"]
-    tiles = crowds.in_tiles(sets, percent, slice_tokens).select(*tile, "slice", *sets.columns).groupBy(tile)
-    bundled = crowds.bundle_links(sets)
-    found = materialize(tiles.applyInArrow(lambda rows: _join_tile(rows, percent), bundled.schema).union(bundled))
+    groups, club_slices = crowds.in_groups(sets, percent, slice_tokens), 1
+    while not count_links and groups.most_loose_slices > 2 * club_slices:
+        tried = _links(sets, crowds.in_tiles(groups, club_slices), percent)
+        sets = crowds.rebundled(sets, connected_components(tried.select("node", "root")))
+        groups, club_slices = crowds.in_groups(sets, percent, slice_tokens), 2 * club_slices
+    found = _links(sets, crowds.in_tiles(groups), percent)
     classes = materialize(
         sets.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found.select("node", "root")), "node", "left")
@@ -95,6 +97,13 @@ def similarity_classes(
     return result if count_links else result.drop("n_links")
 
 
+def _links(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` with a ``root`` and its number of ``links``, once for every tile and bundle where it has any."""
+    tile, bundled = ["owner", "club", "low", "high"], crowds.bundle_links(sets)
+    tiles = visits.select(*tile, "slice", *sets.columns).groupBy(tile)
+    return materialize(tiles.applyInArrow(lambda rows: _join_tile(rows, percent), bundled.schema).union(bundled))
+
+
 def _profiles(block: pa.Table, texts: Texts, found: Tokens, tally: Tally, percent: int) -> pa.Table:
     """Each row's set size; if it can have partners, also its shared tokens in order and the owners of its prefix.
 

@@ -91,3 +91,27 @@ def test_odd_rows(spark, nothing_is_small):
         *[(9, 5, 9, 1, True), (10, 4, 9, 1, False), (11, 3, 11, 0, True)],
         *[(None, 1, 4, 2, False), (None, 1, None, 0, True)],
     ]
+
+
+def test_the_fillings_of_a_template_cost_linear_work_and_give_the_classes_of_brute_force(spark, monkeypatch):
+    in_tiles, visits = crowds.in_tiles, []
+    monkeypatch.setattr(crowds, "in_tiles", lambda *given: visits.append(in_tiles(*given)) or visits[-1])
+
+    def tile_rows(count: int) -> int:
+        # Each of 20 slots, in 5 shingles of 196, holds one of two words. Texts link if they differ in 4 slots at most.
+        fillings = np.random.default_rng(count).integers(2**20, size=count)
+        words = [[f"w{at}_{bits >> at // 10 & (at % 10 == 5)}" for at in range(200)] for bits in fillings.tolist()]
+        visits.clear()
+        classes = jaccard.near_duplicate_classes(documents(spark, enumerate(map(" ".join, words))), count_links=False)
+
+        labels, before = np.arange(count), None
+        while not np.array_equal(labels, before):
+            before, labels = labels, np.array([labels[np.bitwise_count(fillings ^ x) <= 4].min() for x in fillings])
+        assert rows_of(classes.select("doc_id", "component_id")) == list(enumerate(labels.tolist()))
+        return sum(rows.count() for rows in visits)
+
+    assert tile_rows(12_000) <= 6 * tile_rows(3_000)
+
+
+def test_no_rows_give_no_classes(spark):
+    assert jaccard.near_duplicate_classes(documents(spark, [])).collect() == []
