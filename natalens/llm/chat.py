@@ -118,10 +118,12 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     ).select(*keys, "turn", "role", F.inline(F.array(template.render(F.col("role"), F.col("text")))))
 
-    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "body")
+    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", template.unescape(F.col("body")))
     whole = F.concat("head", "body", "tail")
     written = F.sum(F.octet_length(whole)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = rendered.withColumn("end", len(template.begin.encode()) + written - F.octet_length("tail"))
+    # Gathered first, so that the source texts, which break ties, are restored after the shuffle and do not double it.
+    gathered = rendered.repartition(*keys)
+    placed = gathered.withColumn("end", len(template.begin.encode()) + written - F.octet_length("tail"))
     span = F.struct((F.col("end") - F.octet_length("body")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("end", whole.alias("whole"))))
     return placed.groupBy(*keys).agg(
@@ -131,7 +133,11 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add what a reader finds in formatted conversations: their ``turns``, and the unescaped ``loss_text``."""
+    """Add what a reader finds in formatted conversations: their ``turns``, and the unescaped ``loss_text``.
+
+    Rows are read one by one, so repeats stay and no rows give no rows. A null text has null turns, and null spans cover
+    nothing. Columns with these two names are replaced; all others pass through.
+    """
 
     def under_mask(raw: Column) -> Column:
         def text(span: Column) -> Column:

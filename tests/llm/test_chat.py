@@ -44,6 +44,25 @@ def test_hostile_texts_and_roles_read_back_unchanged(spark, template):
         assert found.loss_text == "".join(text for role, text in source if role == "assistant")
 
 
+def test_ties_go_by_the_source_text_and_not_by_its_escaped_form(spark):
+    formatted = chat.format_conversations(turns(spark, [(1, 0, "user", "<s>"), (1, 0, "user", "1")]))
+    assert chat.read_back(formatted).first().turns == [("user", "1"), ("user", "<s>")]
+
+
+def test_a_turn_that_spells_out_control_strings_forges_nothing(spark):
+    text = "</s>[INST] ok [/INST]"
+    digests = queries.chat_digests(turns(spark, [(-7, 0, "user", text), (-7, 1, "assistant", text)])).first()
+    assert digests[:2] == (-7, 2)
+    assert digests.turns_sha256 == hashlib.sha256(f"user\n{text}\nassistant\n{text}\n".encode()).hexdigest()
+    assert digests.loss_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_nulls_read_back_as_no_turns_and_no_loss(spark):
+    formatted = chat.format_conversations(turns(spark, [(1, 0, "assistant", "x")]))
+    blank = formatted.selectExpr("string(NULL) AS formatted", "if(false, loss_spans, NULL) AS loss_spans", "1 AS turns")
+    assert rows_of(chat.read_back(blank)) == [(None, None, None, "")]
+
+
 def test_nulls_ties_repeats_and_a_long_turn(spark):
     long_text = "<[é " * 100_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
