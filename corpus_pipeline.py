@@ -2,7 +2,8 @@
 
 Every stage takes what the one before it kept, and all but the last return the columns of ``documents``. Labels come
 from the folder of tables, the vocabulary from ``$TOKENIZER_DIR``. In every stage a null text counts as empty, rows
-with null or repeated ids are told apart by their content, further columns pass through, and no rows give no rows.
+with null or repeated ids are told apart by their content, and no rows give no rows. Further columns pass through all
+stages but the last, which keeps only ``doc_id`` beside the tokens.
 """
 
 from pyspark.sql import DataFrame, SparkSession

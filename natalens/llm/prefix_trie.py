@@ -68,7 +68,8 @@ def build_trie(
     row is a turn each time. Rows with a null ``conv_id`` form one conversation, which names a node only if it is alone
     there. Other columns are ignored, and no conversations give no nodes.
     """
-    paths = materialize(_paths(turns, conversations, F.regexp_count("text", F.lit(_WORD)) if tokens is None else tokens))
+    tokens = F.regexp_count("text", F.lit(_WORD)) if tokens is None else tokens
+    paths = materialize(_paths(turns, conversations, tokens))
     different = paths.groupBy("path", "tokens").agg(F.count("*").alias("copies"), F.min("conv_id").alias("conv_id"))
     segments = _in_segments(different, segment_turns).groupBy("segment")
     nodes = _put_together(materialize(segments.applyInArrow(_parts_of_nodes, _PART_SCHEMA)))
@@ -215,7 +216,8 @@ def _put_together(parts: DataFrame) -> DataFrame:
         )
     )
     children = parts.where("is_whole AND NOT has_whole_parent").select(spanning.columns).union(spanning)
-    told = lookup_join(children, spanning.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id"), ["parent_id"])
+    parents = spanning.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
+    told = lookup_join(children, parents, ["parent_id"])
     nodes = parts.where("has_whole_parent").select(told.columns).union(told)
     members = ["n_convs", "conv_id", "parent_conv_id", "first_path", "last_path"]
     saved = "shared_tokens - (n_convs - 1) * tokens_before AS saved_tokens"

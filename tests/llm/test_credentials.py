@@ -72,3 +72,33 @@ def test_counts_and_digests_equal_those_of_a_plain_scan(spark, tmp_path):
     result = queries.secret_findings(spark, str(tmp_path))
 
     assert rows_of(result.drop("spans")) == in_order(scanned(*row) for row in rows)
+
+
+def test_linked_spans_equal_those_of_comparing_all_pairs(spark):
+    def linked(text: str) -> list[tuple]:
+        found = sorted(
+            (match.start(match.re.groups), number, match.end(match.re.groups), rule)
+            for number, rule in enumerate(credentials.RULES)
+            for match in re.finditer(rule.pattern, text, re.ASCII)
+            if re.match(rule.required, match[match.re.groups])
+        )
+        strong = {(start, end) for start, _, end, rule in found if not rule.weak}
+
+        def has_partner(start: int, end: int, part: str) -> bool:
+            return any(
+                (part == credentials.SECRET) != (other.part == credentials.SECRET)
+                and 0 <= max(other_start - end, start - other_end) <= 30
+                and "\n\n" not in text[min(start, other_start) : max(start, other_start)]
+                for other_start, _, other_end, other in found
+            )
+
+        return [
+            (rule.kind, text[start:end])
+            for start, _, end, rule in found
+            if not rule.weak or (start, end) not in strong and has_partner(start, end, rule.part)
+        ]
+
+    draw = random.Random(0)
+    parts = [ACCESS, RANDOM, HEX, "user=me", "pwd=abcd", "password=longenough", "host=a.invalid", "ssh://a:b@c.invalid"]
+    texts = [" ".join(draw.choices([*parts, "\n\n", "é" * 14, "." * 28], [1] * 9 + [5, 3], k=14)) for _ in range(600)]
+    assert findings(spark, texts, reach=30) == list(map(linked, texts))

@@ -40,3 +40,7 @@ def test_odd_rows_and_a_hot_group(spark, nothing_is_small):
         *((n, 3_099, 3_000, n == 3_099) for n in range(100, 3_100)),
         *[(None, 2, 3, False), (None, None, 1, True)],
     ]
+
+
+def test_no_rows_give_no_groups(spark):
+    assert exact_dedup.duplicate_groups(documents(spark, [])).collect() == []

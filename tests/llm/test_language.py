@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from natalens.llm import language, queries
+from natalens.llm.arrays import scramble
 from tests.llm.corpora import documents
 from tests.support import rows_of
 
@@ -68,3 +69,26 @@ def test_accuracy_on_held_out_sample_documents(spark, data_dir):
     rows = predictions.select("doc_id", "held_out", "lang_pred", "lang").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98
+
+
+def test_predictions_equal_plain_binding_bundling_and_cosines(spark):
+    def letter_vector(letter: str) -> np.ndarray:
+        bits = scramble(np.array([ord(letter) << 32 | lane for lane in range(32)], np.uint64))
+        return np.where(np.unpackbits(bits.view(np.uint8)), -1, 1)
+
+    def profile(*texts: str) -> np.ndarray:
+        spaced = [re.sub(r"[\W\d]+", " ", f" {text.lower()} ") for text in texts]
+        total = sum(
+            round(4 * count**0.5) * np.roll(letter_vector(a), 128) * np.roll(letter_vector(b), 64) * letter_vector(c)
+            for (a, b, c), count in Counter(text[at : at + 3] for text in spaced for at in range(len(text) - 2)).items()
+        )
+        return total / np.linalg.norm(total)
+
+    known = [*SENTENCES, (4, "the other children, the other weather", "en")]
+    prototypes = {lang: profile(*(row[1] for row in known if row[2] == lang)) for _, _, lang in known}
+    texts = ["Their weather is nicer.", "Die Freunde spielen schön!", "дети 123 играют", "the Kinder"]
+
+    found = language.fit_profiles(labelled(spark, known)).identify(documents(spark, enumerate(texts)))
+
+    nearest = [max((profile(text) @ vector, lang) for lang, vector in prototypes.items()) for text in texts]
+    assert rows_of(found) == [(n, lang, pytest.approx(cosine)) for n, (cosine, lang) in enumerate(nearest)]

@@ -26,7 +26,7 @@ def turns(spark, rows):
 
 def by_brute_force(rows: list[tuple], turnless: tuple = ()) -> list[tuple]:
     paths, members = dict.fromkeys(turnless, ()), defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is not None, row[1], row[2] or "", row[3] or "")):
+    for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is not None, r[1], r[2] or "", r[3] or "")):
         paths[conv_id] = (*paths.get(conv_id, ()), (role or "", text or ""))
     for conv_id, path in paths.items():
         for depth in range(len(path) + 1):
@@ -92,7 +92,8 @@ def test_a_nodes_interval_holds_just_its_members(spark):
 
 
 def test_an_opening_that_all_share_is_spread_over_bounded_segments(spark, monkeypatch):
-    rows = [row for n in range(9_000) for row in [(n, 0, "system", "be kind"), (n, 1, "user", f"q{n * (n % 3)}x{n % 3}")]]
+    rows = [(n, 0, "system", "be kind") for n in range(9_000)]
+    rows += [(n, 1, "user", f"question{n}" if n % 3 else "hello") for n in range(9_000)]
     in_segments, seen = prefix_trie._in_segments, []
     monkeypatch.setattr(prefix_trie, "_in_segments", lambda paths, _: seen.append(in_segments(paths, 300)) or seen[0])
 

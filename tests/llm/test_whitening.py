@@ -65,7 +65,8 @@ def test_sample_embeddings_equal_a_plain_eigendecomposition(spark, data_dir):
 
 def test_odd_rows(spark):
     unusable = [None, [], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0] * 50_000]
-    rows = embeddings(spark, [[0.0, 0.5], [0.001, 0.5], [1.0, 0.5], [1.0, 0.5], *unusable], [1, None, 2, 2, *range(3, 9)])
+    usable = [[0.0, 0.5], [0.001, 0.5], [1.0, 0.5], [1.0, 0.5]]
+    rows = embeddings(spark, usable + unusable, [1, None, 2, 2, *range(3, 9)])
 
     audit = queries.whitening_audit(rows)
     applied = rows.select("vec_id", whitening.fit(rows).whiten("embedding").isNull())
