@@ -26,7 +26,7 @@ from natalens.sources.scratch import materialize, temporary_table
 BLOCK_BYTES = 4 * 2**20
 
 # ``key`` is the key's low bits on the way to a bucket, and its number within the block on the way back.
-_ENTRY = np.dtype([("key", "<u4"), ("holders", "<u4"), ("first", "<i8")])
+_ENTRY = np.dtype([("key", "<u4"), ("holders", "<u4"), ("first", "<i8"), ("part", "<u2")])
 
 
 class Occurrences(Protocol):
@@ -37,10 +37,14 @@ class Occurrences(Protocol):
 
 
 class Tally(NamedTuple):
-    """For each occurrence: how many rows hold its key, their least ``doc_id``, and if its own row had it before."""
+    """For each occurrence: how many rows hold its key, their least ``doc_id``, and if its own row had it before.
+
+    Where the rows are numbered pieces of documents, ``part`` is the least number among that first document's holders.
+    """
 
     holders: np.ndarray
     first: np.ndarray
+    part: np.ndarray
     repeated: np.ndarray
 
 
@@ -79,10 +83,8 @@ def take_census[Found: Occurrences](
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Count the keys of every ``text`` over all rows, and write down what ``respond`` makes of each block's tally."""
-    n_blocks = group_count(docs, docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0, block_bytes)
-
-    def blocks() -> GroupedData:
-        return dealt_by(docs.withColumn("block", F.pmod(F.hash(*docs.columns), F.lit(n_blocks))), "block", n_blocks)
+    blocks = in_blocks(docs, block_bytes)
+    n_blocks = blocks.count
 
     def send(block: pa.Table) -> pa.Table:
         keys, entries, _, _ = _own_tally(block, find_keys(Texts.of(block["text"])))
@@ -97,12 +99,13 @@ def take_census[Found: Occurrences](
         _, entries, numbers, repeated = _own_tally(block, found)
         shared, _ = _unpack(answers["parcel"])
         entries[shared["key"]] = shared
-        return respond(block, texts, found, Tally(entries["holders"][numbers], entries["first"][numbers], repeated))
+        told = (entries[field][numbers] for field in ("holders", "first", "part"))
+        return respond(block, texts, found, Tally(*told, repeated))
 
-    parcels = blocks().applyInArrow(send, "bucket int, block int, start long, parcel binary")
+    parcels = blocks.grouped().applyInArrow(send, "bucket int, block int, start long, parcel binary")
     totals = dealt_by(parcels, "bucket", n_blocks).applyInArrow(_answer, "block int, parcel binary")
     with temporary_table(totals) as answers:
-        return materialize(blocks().cogroup(dealt_by(answers, "block", n_blocks)).applyInArrow(receive, schema))
+        return materialize(blocks.grouped().cogroup(dealt_by(answers, "block", n_blocks)).applyInArrow(receive, schema))
 
 
 def group_count(rows: DataFrame, total_bytes: int, group_bytes: int) -> int:
@@ -127,12 +130,21 @@ def _own_tally(block: pa.Table, found: Occurrences) -> tuple[np.ndarray, np.ndar
     entries = np.empty(len(starts), _ENTRY)
     entries["key"] = keys[starts]
     entries["holders"] = np.add.reduceat(is_new, starts, dtype=np.uint32)
-    entries["first"] = np.minimum.reduceat(block["doc_id"].fill_null(0).to_numpy()[rows], starts)
+    parts = block["part"].to_numpy().astype(np.uint16)[rows] if "part" in block.column_names else np.uint16(0)
+    entries["first"], entries["part"] = _least(block["doc_id"].fill_null(0).to_numpy()[rows], parts, starts, lengths)
     numbers, repeated = np.empty_like(order), np.empty_like(is_new)
     numbers[order], repeated[order] = np.repeat(np.arange(len(starts)), lengths), ~is_new
     return keys[starts], entries, numbers, repeated
 
 
+def _least(ids: np.ndarray, parts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The least id of each run, and the least part that comes with it."""
+    least = np.minimum.reduceat(ids, starts)
+    if not parts.any():
+        return least, np.zeros(len(least), parts.dtype)
+    return least, np.minimum.reduceat(np.where(ids == np.repeat(least, lengths), parts, parts.max()), starts)
+
+
 def _answer(parcels: pa.Table) -> pa.Table:
     """Add up the parcels of a bucket, and tell each sender the totals of its keys that other blocks sent too."""
     entries, sizes = _unpack(parcels["parcel"])
@@ -140,7 +152,8 @@ def _answer(parcels: pa.Table) -> pa.Table:
     starts, lengths = runs(entries["key"][order])
     holders = np.add.reduceat(entries["holders"][order], starts, dtype=np.int64)
     entries["holders"][order] = np.repeat(np.minimum(holders, np.iinfo(np.uint32).max), lengths)
-    entries["first"][order] = np.repeat(np.minimum.reduceat(entries["first"][order], starts), lengths)
+    firsts, parts = _least(entries["first"][order], entries["part"][order], starts, lengths)
+    entries["first"][order], entries["part"][order] = np.repeat(firsts, lengths), np.repeat(parts, lengths)
     shared = np.empty(len(entries), bool)
     shared[order] = np.repeat(lengths > 1, lengths)
 

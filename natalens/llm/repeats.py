@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from natalens.llm.arrays import GOLDEN, expand, list_array, offsets_of, ranges, runs, scramble
+from natalens.llm.arrays import GOLDEN, expand, list_array, offsets_of, runs, scramble
 from natalens.llm.census import BLOCK_BYTES, Tally, dealt_by, group_count, take_census
 from natalens.llm.rows import content_hash
 from natalens.llm.run_index import RunLengthIndex
@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 2 * 2**
     Returns for every row ``doc_id``, ``n_bytes``, ``spans`` (``start`` and exclusive ``end`` of each maximal removed
     run, in UTF-8 bytes) and ``kept``, the remaining bytes, which may begin or end inside a character. Strings are
     judged on the input, and repeats within one document stay. A task works on about ``shard_bytes`` of passages at
-    a time, or on one document if that is longer.
+    a time; longer documents are matched in overlapping pieces.
 
     A null text is empty. Rows with the same id do not affect each other. A row without an id is neither before nor
     after any other, so it stays whole. Other columns are ignored, and no rows give no rows.
@@ -61,14 +61,18 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 2 * 2**
         raise ValueError("a window has at least 8 bytes")
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), content_hash(), text)
-    pieces = texts.where(F.col("doc_id").isNotNull()).withColumn("start", F.lit(0).cast("long"))
+    piece_bytes = max(window, shard_bytes // 2)
+    starts = F.expr(f"explode(sequence(0L, greatest(octet_length(text) - {window}L, 0L), {piece_bytes}L))")
+    piece = F.expr(f"substr(text, int(start) + 1, {piece_bytes + window - 1})")
+    pieces = texts.where(F.col("doc_id").isNotNull()).withColumn("start", starts).withColumn("text", piece)
 
     verdicts = []
     for attempt in count():
         anchor, block_bytes = (window, BLOCK_BYTES // 2) if attempt else (max(8, window * 3 // 5), BLOCK_BYTES)
         find_anchors = partial(_anchors, window=window, anchor=anchor, seed=attempt)
         cut = partial(_passages, window=window)
-        passages = take_census(pieces, find_anchors, cut, f"{_PIECE}, owner long", block_bytes)
+        numbered = pieces.withColumn("part", F.expr(f"start div {piece_bytes}"))
+        passages = take_census(numbered, find_anchors, cut, f"{_PIECE}, owner long, part int", block_bytes)
         shards = _in_shards(passages, shard_bytes)
         verdicts.append(materialize(shards.applyInArrow(lambda shard: _match(shard, window), f"{_PIECE}, end long")))
         pieces = verdicts[-1].where("text IS NOT NULL").drop("end")
@@ -131,26 +135,27 @@ def _pieces(table: pa.Table, texts: Texts, rows: np.ndarray, starts: np.ndarray,
 
 
 def _passages(block: pa.Table, texts: Texts, anchors: Anchors, tally: Tally, window: int) -> pa.Table:
-    """Join neighbouring windows whose anchors are shared and have one ``owner``."""
+    """Join neighbouring windows whose anchors are shared and have one ``owner``, in one ``part`` of it."""
     shared = tally.holders > 1
-    firsts, lengths = runs(anchors.rows, shared, tally.first)
+    firsts, lengths = runs(anchors.rows, shared, tally.first, tally.part)
     firsts, lasts = firsts[shared[firsts]], (firsts + lengths - 1)[shared[firsts]]
     ends = anchors.starts[lasts] + anchors.counts[lasts] + window - 1
     passages = _pieces(block, texts, anchors.rows[firsts], anchors.starts[firsts], ends)
-    return passages.append_column("owner", [tally.first[firsts]])
+    owned = passages.append_column("owner", [tally.first[firsts]])
+    return owned.append_column("part", [tally.part[firsts].astype(np.int32)])
 
 
 def _in_shards(passages: DataFrame, shard_bytes: int) -> GroupedData:
-    """Group passages by the shard of their owner. A much-copied owner gets several, each with its own passages."""
+    """Group passages by the shard of their owner's part. A much-copied part gets several, each with its own passages."""
     size, is_own = F.octet_length("text"), F.col("doc_id") == F.col("owner")
     n_shards = group_count(passages, passages.agg(F.sum(size)).first()[0] or 0, shard_bytes)
     room = F.greatest(F.sum(F.when(is_own, size)), F.lit(shard_bytes // 4))
-    loads = passages.groupBy("owner").agg(F.ceil(F.sum(F.when(~is_own, size)) / room).alias("splits"))
-    salted = lookup_join(passages, materialize(loads.where("splits > 1")), ["owner"]).fillna({"splits": 1})
+    loads = passages.groupBy("owner", "part").agg(F.ceil(F.sum(F.when(~is_own, size)) / room).alias("splits"))
+    salted = lookup_join(passages, materialize(loads.where("splits > 1")), ["owner", "part"]).fillna({"splits": 1})
     every_split = F.sequence(F.lit(0), F.col("splits") - 1)
     one_split = F.array(F.pmod(F.xxhash64("doc_id", "start"), F.col("splits")))
     spread = salted.withColumn("split", F.explode(F.when(is_own, every_split).otherwise(one_split)))
-    shard = F.pmod(F.hash("owner") + F.col("split"), F.lit(n_shards)).cast("int")
+    shard = F.pmod(F.hash("owner", "part") + F.col("split"), F.lit(n_shards)).cast("int")
     return dealt_by(spread.withColumn("shard", shard).drop("splits", "split"), "shard", n_shards)
 
 
@@ -162,7 +167,7 @@ def _match(shard: pa.Table, window: int) -> pa.Table:
     is_own = pc.equal(shard["doc_id"], shard["owner"])
     others = shard.filter(pc.invert(is_own))
     queries = Texts.of(others["text"])
-    index = RunLengthIndex(Texts.of(shard["text"].filter(is_own)))
+    index = RunLengthIndex(Texts.of(shard["text"].filter(is_own).unique()))
     found = index.matching_statistics(queries.data, window) == window
     _, rows, starts, counts = _within_texts(runs(found)[0], queries, window)
     lengths = counts + window - 1
@@ -182,7 +187,9 @@ def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
 
     counts = np.bincount(rows, minlength=len(texts))
     removed_before = offsets_of(ends - starts)[offsets_of(counts)]
-    kept = Texts(np.delete(texts.data, ranges(starts, ends - starts)).tobytes(), texts.bounds - removed_before)
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.raw))
+    is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    kept = Texts(texts.data[is_kept].tobytes(), texts.bounds - removed_before)
     merged = pa.StructArray.from_arrays([starts - texts.bounds[rows], ends - texts.bounds[rows]], ["start", "end"])
     columns = [batch["doc_id"], pa.array(texts.lengths), list_array(merged, counts), kept.to_arrow().cast(pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "spans", "kept"])

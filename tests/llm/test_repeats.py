@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from natalens.llm import repeats
 from natalens.llm.repeats import remove_repeats
 from natalens.llm.run_index import RunLengthIndex, suffix_array
 from natalens.llm.texts import Texts
@@ -76,3 +78,17 @@ def test_odd_rows(spark, nothing_is_small):
 
 def test_no_rows_give_no_rows(spark):
     assert removed(spark, []) == []
+
+
+def test_a_long_text_and_its_copies_are_matched_in_bounded_shards(spark, monkeypatch):
+    words, in_shards, sizes = prose(0, 60_000), repeats._in_shards, []
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (0, " ".join(edited(words, 1, 50)[20_000:40_000]))]
+
+    def measured(*given):
+        shards = in_shards(*given)
+        sizes.extend(size for _, size in shards.agg(F.sum(F.octet_length("text"))).collect())
+        return shards
+
+    monkeypatch.setattr(repeats, "_in_shards", measured)
+    assert removed(spark, rows, shard_bytes=10_000) == by_brute_force(rows, 50)
+    assert max(sizes) < 8 * 10_000 < len(rows[0][1]) / 3
