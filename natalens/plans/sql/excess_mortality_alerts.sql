@@ -2,13 +2,16 @@
 WITH
     events AS (
         SELECT * FROM (
-            SELECT res_codigo_adotado AS codmunres, ${day_of_birth} AS day, ${weight_band} AS band, 1 AS born FROM births
+            SELECT res_codigo_adotado AS codmunres, ${day_of_birth} AS day, ${weight_band} AS band, 1 AS born
+            FROM births
             UNION ALL
             SELECT codmunres, ${day_of_death}, ${weight_band}, 0 FROM infant_deaths
         )
         WHERE codmunres IS NOT NULL AND year(day) BETWEEN 2012 AND 2025
     ),
-    rates AS (SELECT band, sum(1 - born) / nullif(sum(born), 0) AS rate FROM events WHERE year(day) <= 2023 GROUP BY ALL),
+    rates AS (
+        SELECT band, sum(1 - born) / nullif(sum(born), 0) AS rate FROM events WHERE year(day) <= 2023 GROUP BY ALL
+    ),
     observed AS (
         SELECT codmunres, year(day) AS ano, month(day) AS mes, sum(1 - born) AS obitos, sum(born * rate) AS expected
         FROM events LEFT JOIN rates USING (band) GROUP BY ALL
@@ -29,5 +32,6 @@ WITH
     )
 SELECT
     codmunres, ano::INTEGER AS ano, mes::INTEGER AS mes, obitos, expected, score,
-    (month_no - max(if(score < 5, month_no, 0)) OVER (PARTITION BY codmunres ORDER BY month_no))::INTEGER AS alert_months
+    (month_no - max(if(score < 5, month_no, 0)) OVER (PARTITION BY codmunres ORDER BY month_no))::INTEGER
+        AS alert_months
 FROM scored
