@@ -20,7 +20,8 @@ def with_documents(decisions: DataFrame, docs: DataFrame, *content: str) -> Data
 
     Of rows that agree in id and content, the first by their other columns stands for all.
     """
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "content_hash").alias("identity")
+    # Both sides need the very same type, nullability included, or a cast between them costs another shuffle.
+    identity = F.struct("doc_id", "content_hash").cast("struct<doc_id: long, content_hash: long>").alias("identity")
     fields = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns]
     others = F.struct(*(field for name, field in zip(docs.columns, fields) if name != "text"))
     packed = docs.select("doc_id", content_hash(*content), F.struct("*").alias("document"), others.alias("others"))
