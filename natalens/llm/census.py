@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from natalens.llm.arrays import expand, offsets_of, runs
 from natalens.llm.texts import Texts
-from natalens.sources.scratch import materialize, temporary_table
+from natalens.sources.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -82,7 +82,10 @@ def take_census[Found: Occurrences](
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Count the keys of every ``text`` over all rows, and write down what ``respond`` makes of each block's tally."""
+    """Count the keys of every ``text`` over all rows, and write down what ``respond`` makes of each block's tally.
+
+    Both passes are in one plan, so they read the same shuffle of the texts.
+    """
     blocks = in_blocks(docs, block_bytes)
     n_blocks = blocks.count
 
@@ -103,9 +106,8 @@ def take_census[Found: Occurrences](
         return respond(block, texts, found, Tally(*told, repeated))
 
     parcels = blocks.grouped().applyInArrow(send, "bucket int, block int, start long, parcel binary")
-    totals = dealt_by(parcels, "bucket", n_blocks).applyInArrow(_answer, "block int, parcel binary")
-    with temporary_table(totals) as answers:
-        return materialize(blocks.grouped().cogroup(dealt_by(answers, "block", n_blocks)).applyInArrow(receive, schema))
+    answers = dealt_by(parcels, "bucket", n_blocks).applyInArrow(_answer, "block int, parcel binary")
+    return materialize(blocks.grouped().cogroup(dealt_by(answers, "block", n_blocks)).applyInArrow(receive, schema))
 
 
 def group_count(rows: DataFrame, total_bytes: int, group_bytes: int) -> int:
