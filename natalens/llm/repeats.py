@@ -146,7 +146,7 @@ def _passages(block: pa.Table, texts: Texts, anchors: Anchors, tally: Tally, win
 
 
 def _in_shards(passages: DataFrame, shard_bytes: int) -> GroupedData:
-    """Group passages by the shard of their owner's part. A much-copied part gets several, each with its own passages."""
+    """Group passages by the shard of their owner's part. A much-copied part gets several, each with all of its own."""
     size, is_own = F.octet_length("text"), F.col("doc_id") == F.col("owner")
     n_shards = group_count(passages, passages.agg(F.sum(size)).first()[0] or 0, shard_bytes)
     room = F.greatest(F.sum(F.when(is_own, size)), F.lit(shard_bytes // 4))
