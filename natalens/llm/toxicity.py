@@ -7,10 +7,11 @@ never saw still shares most of its n-grams, and so of its vector, with the word
 Every n-gram is hashed to a row of one table of fixed size, so the model has no vocabulary to cut off. A toxic text
 differs from a clean one in a few words out of hundreds, and a model that moved all rows alike would rather learn the
 other words by heart. So Spark first counts how each row divides between the classes, which sets how fast it learns.
+Then a few tasks train on a shard of the sample each, from the same start, and their parameters are averaged.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -20,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalens.llm.arrays import expand, offsets_of, part_sums, ranges, runs, scramble
+from natalens.llm.arrays import expand, offsets_of, part_sums, ranges, scramble
+from natalens.llm.census import dealt_by
 from natalens.llm.texts import ALPHANUMERIC, Texts, octets, portions
 from natalens.sources.scratch import temporary_table
 
@@ -28,13 +30,17 @@ THRESHOLD = 0.3
 
 _GRAM_BYTES = np.arange(3, 9)
 _HASH_BITS = 22
-_SCORED_BYTES, _COUNTED_BYTES, _MINIBATCH_BYTES = 2 * 2**20, 2**19, 2**20
+_SCORED_BYTES, _COUNTED_BYTES, _MINIBATCH_BYTES = 2 * 2**20, 2**19, 2**19
 _STEPS_PER_VISIT = 4
+_SHARDS_OF_FULL_SAMPLE = 8
 # Averages are per 50 words and count 20 blank words more, so that one word does not decide a very short text.
 _PER_WORDS, _BLANK_WORDS = 50, 20
 # A row learns at half its rate if its G statistic is this, and hardly at all if it divides as chance would have it.
 _DOUBTFUL_EVIDENCE = 12.0
 _LEAST_RATE, _TABLE_RATE, _SOFTMAX_RATE = 4e-8, 0.4, 0.5
+# A class without examples starts as if it had this many.
+_UNSEEN_EXAMPLES = 0.01
+_PARAMETERS = "shard int, n_examples long, grams binary, embeddings binary, weights binary, biases binary"
 _SIGNS = np.array([-1, 1], np.float32)
 
 
@@ -91,10 +97,17 @@ def fit(
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     with temporary_table(examples.withColumns({"key": F.xxhash64("text", "toxic"), "size": size})) as keyed:
         earlier = F.sum("size").over(Window.orderBy("key")) - F.col("size")
-        last = keyed.select("key", earlier.alias("earlier")).where(F.col("earlier") < sample_bytes).agg(F.max("key"))
-        sample = keyed.where(F.col("key") <= last.first()[0])
-        grams, rates = _learning_rates(sample)
-        return _train(sample.toArrow(), grams, rates, dimensions, least_steps)
+        within = keyed.select("key", "size", earlier.alias("earlier")).where(F.col("earlier") < sample_bytes)
+        last_key, total = within.agg(F.max("key"), F.sum("size")).first()
+        sample = keyed.where(F.col("key") <= last_key)
+        rates = _learning_rates(sample)
+        pa.default_memory_pool().release_unused()
+        n_shards = math.ceil(_SHARDS_OF_FULL_SAMPLE * min(1, (total or 1) / sample_bytes))
+        shards = dealt_by(sample.withColumn("shard", F.expr(f"int(pmod(key, {n_shards}))")), "shard", n_shards)
+        trained = shards.applyInArrow(lambda shard: _train(shard, rates, dimensions, least_steps), _PARAMETERS)
+        with temporary_table(trained) as parameters:
+            in_turn = (row for n in range(n_shards) for row in parameters.where(f"shard = {n}").drop("shard").collect())
+            return _averaged(in_turn, np.flatnonzero(rates).astype(np.int32), dimensions)
 
 
 def classify(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -133,8 +146,8 @@ def _gram_counts(parts: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.divmod(cells, 2**_HASH_BITS), counts
 
 
-def _learning_rates(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All rows of the table that the sample uses, ascending, each with a rate that grows with how much it tells."""
+def _learning_rates(sample: DataFrame) -> np.ndarray:
+    """For each row of the table, a rate that grows with how much it tells; zero only if the sample never uses it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros((2, 2**_HASH_BITS), np.int32)
@@ -145,45 +158,43 @@ def _learning_rates(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.record_batch({"gram": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
 
     counts = sample.select("text", "toxic").mapInArrow(count, "gram int, clean int, toxic int").groupBy("gram")
-    totals = counts.agg(F.sum("clean").cast("float"), F.sum("toxic").cast("float")).toArrow().sort_by("gram")
-    grams, clean, toxic = (column.to_numpy() for column in totals.columns)
-    return grams, _rates(clean, toxic)
+    totals = counts.agg(F.sum("clean").cast("float"), F.sum("toxic").cast("float")).toArrow()
+    clean, toxic = (pc.sum(column, min_count=0).as_py() for column in totals.columns[1:])
+    rates = np.zeros(2**_HASH_BITS, np.float32)
+    for batch in totals.to_batches():
+        grams, *holders = (column.to_numpy() for column in batch.columns)
+        rates[grams] = _LEAST_RATE + (_telling(*holders, toxic / (clean + toxic)) if clean and toxic else 0)
+    return rates
 
 
-def _rates(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _telling(clean: np.ndarray, toxic: np.ndarray, usual: float) -> np.ndarray:
     """From the clean and toxic holders of each row: how far it moves the toxic share, damped where that may be luck."""
     holders = clean + toxic
-    usual = float(toxic.sum(dtype=float) / max(holders.sum(dtype=float), 1))
-    if not 0 < usual < 1:
-        return np.zeros_like(holders)
 
     def surprise(observed: np.ndarray, share: float) -> np.ndarray:
         return 2 * observed * np.log(np.maximum(observed, 1) / holders / share)
 
     odds = ((surprise(toxic, usual) + surprise(clean, 1 - usual)) / _DOUBTFUL_EVIDENCE) ** 6
     shift = (toxic + 2 * usual) / (holders + 2) - usual
-    return _LEAST_RATE + _TABLE_RATE * shift**2 * odds / (1 + odds)
+    return _TABLE_RATE * shift**2 * odds / (1 + odds)
 
 
-def _train(sample: pa.Table, grams: np.ndarray, rates: np.ndarray, dimensions: int, least_steps: int) -> ToxicityModel:
-    """Minimise the cross-entropy over embeddings, weights and biases at once, in whole passes over the sample.
+def _train(shard: pa.Table, rates: np.ndarray, dimensions: int, least_steps: int) -> pa.Table:
+    """Minimise the cross-entropy over embeddings, weights and biases at once, in whole passes over one shard.
 
     A minibatch touches only the rows of the table that it uses.
     """
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    order = np.argsort(sample["key"].to_numpy())
-    starts, _ = runs(offsets_of(sample["size"].to_numpy()[order])[:-1] // _MINIBATCH_BYTES)
-    minibatches = np.split(order, starts[1:])
-    passes = math.ceil(least_steps / _STEPS_PER_VISIT / len(minibatches)) if rates.any() else 0
-    numbers = np.zeros(2**_HASH_BITS, np.int32)
-    numbers[grams] = np.arange(len(grams))
-
-    table = _AdaGrad.of(np.zeros((len(grams), dimensions), np.float32), rates)
+    texts, toxic = shard["text"].combine_chunks(), shard["toxic"].to_numpy()
+    order = np.argsort(shard["key"].to_numpy())
+    minibatches = np.array_split(order, min(len(order), pc.sum(shard["size"]).as_py() // _MINIBATCH_BYTES + 1))
+    passes = math.ceil(least_steps / _STEPS_PER_VISIT / len(minibatches))
+
+    table = _AdaGrad.of(np.zeros((len(rates), dimensions), np.float32), rates)
     weights = _AdaGrad.of(np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2)), _SOFTMAX_RATE)
-    biases = _AdaGrad.of(np.log([np.bincount(toxic if len(toxic) else [0], minlength=2) + 0.01]), _SOFTMAX_RATE)
+    biases = _AdaGrad.of(np.log([np.bincount(toxic, minlength=2) + _UNSEEN_EXAMPLES]), _SOFTMAX_RATE)
     for examples in minibatches * passes:
         parts = subwords(texts.take(examples))
-        used = pa.array(numbers[parts.grams]).dictionary_encode()
+        used = pa.array(parts.grams).dictionary_encode()
         rows, parts = used.dictionary.to_numpy(), parts._replace(grams=used.indices.to_numpy())
         own = _AdaGrad(*(state[rows] for state in table))
         for _ in range(_STEPS_PER_VISIT):
@@ -191,7 +202,24 @@ def _train(sample: pa.Table, grams: np.ndarray, rates: np.ndarray, dimensions: i
             for parameters, slope in zip((own, weights, biases), slopes):
                 parameters.step(slope)
         table.values[rows], table.squares[rows] = own.values, own.squares
-    return ToxicityModel(grams, table.values, weights.values, biases.values[0])
+    grams = np.flatnonzero(table.values.any(axis=1)).astype(np.int32)
+    learned = {"grams": grams, "embeddings": table.values[grams], "weights": weights.values, "biases": biases.values}
+    packed = {name: [values.tobytes()] for name, values in learned.items()}
+    return pa.table({"shard": shard["shard"][:1], "n_examples": [len(shard)], **packed})
+
+
+def _averaged(shards: Iterable[tuple], grams: np.ndarray, dimensions: int) -> ToxicityModel:
+    """The mean of the shards' parameters, weighted by their examples. Only one shard is held at a time."""
+    embeddings, weights = np.zeros((len(grams), dimensions), np.float32), np.zeros((dimensions, 2), np.float32)
+    biases, total = np.zeros(2), 0
+    for n_examples, own_grams, *packed in shards:
+        own_embeddings, own_weights, own_biases = (n_examples * np.frombuffer(raw, np.float32) for raw in packed)
+        embeddings[grams.searchsorted(np.frombuffer(own_grams, np.int32))] += own_embeddings.reshape(-1, dimensions)
+        weights, biases, total = weights + own_weights.reshape(-1, 2), biases + own_biases, total + n_examples
+    if not total:
+        return ToxicityModel(grams, embeddings, weights, np.log([1, _UNSEEN_EXAMPLES]))
+    embeddings /= total
+    return ToxicityModel(grams, embeddings, weights / total, biases / total)
 
 
 def gradients(
@@ -207,7 +235,7 @@ def gradients(
 
 
 class _AdaGrad(NamedTuple):
-    """A matrix of ``values`` that learns in place (Duchi et al., 2011), with one sum of squares and one rate per row."""
+    """A matrix of ``values`` that learns in place (Duchi et al., 2011), with a sum of squares and a rate per row."""
 
     values: np.ndarray
     squares: np.ndarray
