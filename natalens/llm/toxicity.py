@@ -7,24 +7,25 @@ never saw still shares most of its n-grams, and so of its vector, with the word
 Every n-gram is hashed to a row of one table of fixed size, so the model has no vocabulary to cut off. A toxic text
 differs from a clean one in a few words out of hundreds, and a model that moved all rows alike would rather learn the
 other words by heart. So Spark first counts how each row divides between the classes, which sets how fast it learns.
-Then a few tasks train on a shard of the sample each, from the same start, and their parameters are averaged.
+Then a few tasks train on a shard of the sample each, from the same start, and Spark averages their parameters.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalens.llm.arrays import expand, offsets_of, part_sums, ranges, scramble
+from natalens.llm.arrays import expand, list_array, offsets_of, part_sums, ranges, scramble
 from natalens.llm.census import dealt_by
 from natalens.llm.texts import ALPHANUMERIC, Texts, octets, portions
-from natalens.sources.scratch import temporary_table
+from natalens.sources.scratch import materialize, temporary_table
 
 THRESHOLD = 0.3
 
@@ -40,7 +41,6 @@ _DOUBTFUL_EVIDENCE = 12.0
 _LEAST_RATE, _TABLE_RATE, _SOFTMAX_RATE = 4e-8, 0.4, 0.5
 # A class without examples starts as if it had this many.
 _UNSEEN_EXAMPLES = 0.01
-_PARAMETERS = "shard int, n_examples long, grams binary, embeddings binary, weights binary, biases binary"
 _SIGNS = np.array([-1, 1], np.float32)
 
 
@@ -55,22 +55,21 @@ class Subwords(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of all rows of the table that training met, ``grams``, and the softmax over both classes."""
+    """The ``vector`` of every hashed ``gram`` that training met, and the softmax over clean and toxic."""
 
-    grams: np.ndarray
-    embeddings: np.ndarray
+    table: DataFrame
     weights: np.ndarray
     biases: np.ndarray
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and wordless texts get the score of the zero vector."""
         # Averaging and the softmax's weights are both linear, so tasks need only one number per row of the table.
-        pulls, bias = np.zeros(2**_HASH_BITS, np.float32), float(self.biases @ _SIGNS)
-        pulls[self.grams] = self.embeddings @ (self.weights @ _SIGNS)
+        pull = sum(F.col("vector")[axis] * weight for axis, weight in enumerate((self.weights @ _SIGNS).tolist()))
+        pulls, bias = _broadcast(self.table, pull), float(self.biases @ _SIGNS)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = [_averages(subwords(texts[part]), pulls) for part in portions(texts, _SCORED_BYTES)]
+            margins = [_averages(subwords(texts[part]), pulls.value) for part in portions(texts, _SCORED_BYTES)]
             return pa.array(_toxic_share(np.concatenate(margins) + bias))
 
         return toxicity(text)
@@ -98,16 +97,24 @@ def fit(
     with temporary_table(examples.withColumns({"key": F.xxhash64("text", "toxic"), "size": size})) as keyed:
         earlier = F.sum("size").over(Window.orderBy("key")) - F.col("size")
         within = keyed.select("key", "size", earlier.alias("earlier")).where(F.col("earlier") < sample_bytes)
-        last_key, total = within.agg(F.max("key"), F.sum("size")).first()
+        last_key, n_examples, total = within.agg(F.max("key"), F.count("*"), F.sum("size")).first()
         sample = keyed.where(F.col("key") <= last_key)
         rates = _learning_rates(sample)
-        pa.default_memory_pool().release_unused()
         n_shards = math.ceil(_SHARDS_OF_FULL_SAMPLE * min(1, (total or 1) / sample_bytes))
         shards = dealt_by(sample.withColumn("shard", F.expr(f"int(pmod(key, {n_shards}))")), "shard", n_shards)
-        trained = shards.applyInArrow(lambda shard: _train(shard, rates, dimensions, least_steps), _PARAMETERS)
-        with temporary_table(trained) as parameters:
-            in_turn = (row for n in range(n_shards) for row in parameters.where(f"shard = {n}").drop("shard").collect())
-            return _averaged(in_turn, np.flatnonzero(rates).astype(np.int32), dimensions)
+
+        def weighed_parameters(shard: pa.Table) -> pa.Table:
+            grams, vectors = _train(shard, rates.value, dimensions, least_steps)
+            weighed = vectors.ravel() * (len(shard) / n_examples)
+            return pa.table({"gram": grams, "vector": list_array(weighed, np.full(len(grams), dimensions))})
+
+        trained = shards.applyInArrow(weighed_parameters, "gram long, vector array<float>").groupBy("gram")
+        sums = (F.sum(F.col("vector")[axis]).cast("float") for axis in range(dimensions))
+        averaged = materialize(trained.agg(F.array(*sums).alias("vector")))
+    if not n_examples:
+        return ToxicityModel(averaged, np.zeros((dimensions, 2)), np.log([1, _UNSEEN_EXAMPLES]))
+    softmax = np.array([vector for _, vector in sorted(averaged.where("gram < 0").collect())])
+    return ToxicityModel(averaged.where("gram >= 0"), softmax[:2].T, softmax[2:, 0])
 
 
 def classify(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -146,7 +153,7 @@ def _gram_counts(parts: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.divmod(cells, 2**_HASH_BITS), counts
 
 
-def _learning_rates(sample: DataFrame) -> np.ndarray:
+def _learning_rates(sample: DataFrame) -> Broadcast:
     """For each row of the table, a rate that grows with how much it tells; zero only if the sample never uses it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,31 +165,31 @@ def _learning_rates(sample: DataFrame) -> np.ndarray:
         yield pa.record_batch({"gram": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
 
     counts = sample.select("text", "toxic").mapInArrow(count, "gram int, clean int, toxic int").groupBy("gram")
-    totals = counts.agg(F.sum("clean").cast("float"), F.sum("toxic").cast("float")).toArrow()
-    clean, toxic = (pc.sum(column, min_count=0).as_py() for column in totals.columns[1:])
-    rates = np.zeros(2**_HASH_BITS, np.float32)
-    for batch in totals.to_batches():
-        grams, *holders = (column.to_numpy() for column in batch.columns)
-        rates[grams] = _LEAST_RATE + (_telling(*holders, toxic / (clean + toxic)) if clean and toxic else 0)
-    return rates
+    with temporary_table(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))) as totals:
+        clean, toxic = F.col("clean"), F.col("toxic")
+        usual = totals.agg(F.try_divide(F.sum(toxic), F.sum(clean + toxic))).first()[0] or 0.0
 
+        def surprise(observed: Column, share: float) -> Column:
+            return F.when(observed > 0, 2 * observed * F.log(observed / (clean + toxic) / share)).otherwise(0.0)
 
-def _telling(clean: np.ndarray, toxic: np.ndarray, usual: float) -> np.ndarray:
-    """From the clean and toxic holders of each row: how far it moves the toxic share, damped where that may be luck."""
-    holders = clean + toxic
+        odds = ((surprise(toxic, usual) + surprise(clean, 1 - usual)) / _DOUBTFUL_EVIDENCE) ** 6
+        shift = (toxic + 2 * usual) / (clean + toxic + 2) - usual
+        return _broadcast(totals, _LEAST_RATE + _TABLE_RATE * shift**2 * odds / (1 + odds))
 
-    def surprise(observed: np.ndarray, share: float) -> np.ndarray:
-        return 2 * observed * np.log(np.maximum(observed, 1) / holders / share)
 
-    odds = ((surprise(toxic, usual) + surprise(clean, 1 - usual)) / _DOUBTFUL_EVIDENCE) ** 6
-    shift = (toxic + 2 * usual) / (holders + 2) - usual
-    return _TABLE_RATE * shift**2 * odds / (1 + odds)
+def _broadcast(rows: DataFrame, number: Column) -> Broadcast:
+    """One number for each ``gram``, and zero for all others, as an array of the table's fixed size: 16 MB."""
+    numbers = np.zeros(2**_HASH_BITS, np.float32)
+    for batch in rows.select(F.col("gram").cast("int"), number.cast("float").alias("number")).toArrow().to_batches():
+        numbers[batch["gram"].to_numpy()] = batch["number"].to_numpy()
+    return rows.sparkSession.sparkContext.broadcast(numbers)
 
 
-def _train(shard: pa.Table, rates: np.ndarray, dimensions: int, least_steps: int) -> pa.Table:
+def _train(shard: pa.Table, rates: np.ndarray, dimensions: int, least_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the cross-entropy over embeddings, weights and biases at once, in whole passes over one shard.
 
-    A minibatch touches only the rows of the table that it uses.
+    Returns the rows of the table that have moved and their vectors, after rows -4 to -1 with each class's weights and
+    then each class's bias. A minibatch touches only the rows that it uses.
     """
     texts, toxic = shard["text"].combine_chunks(), shard["toxic"].to_numpy()
     order = np.argsort(shard["key"].to_numpy())
@@ -202,24 +209,9 @@ def _train(shard: pa.Table, rates: np.ndarray, dimensions: int, least_steps: int
             for parameters, slope in zip((own, weights, biases), slopes):
                 parameters.step(slope)
         table.values[rows], table.squares[rows] = own.values, own.squares
-    grams = np.flatnonzero(table.values.any(axis=1)).astype(np.int32)
-    learned = {"grams": grams, "embeddings": table.values[grams], "weights": weights.values, "biases": biases.values}
-    packed = {name: [values.tobytes()] for name, values in learned.items()}
-    return pa.table({"shard": shard["shard"][:1], "n_examples": [len(shard)], **packed})
-
-
-def _averaged(shards: Iterable[tuple], grams: np.ndarray, dimensions: int) -> ToxicityModel:
-    """The mean of the shards' parameters, weighted by their examples. Only one shard is held at a time."""
-    embeddings, weights = np.zeros((len(grams), dimensions), np.float32), np.zeros((dimensions, 2), np.float32)
-    biases, total = np.zeros(2), 0
-    for n_examples, own_grams, *packed in shards:
-        own_embeddings, own_weights, own_biases = (n_examples * np.frombuffer(raw, np.float32) for raw in packed)
-        embeddings[grams.searchsorted(np.frombuffer(own_grams, np.int32))] += own_embeddings.reshape(-1, dimensions)
-        weights, biases, total = weights + own_weights.reshape(-1, 2), biases + own_biases, total + n_examples
-    if not total:
-        return ToxicityModel(grams, embeddings, weights, np.log([1, _UNSEEN_EXAMPLES]))
-    embeddings /= total
-    return ToxicityModel(grams, embeddings, weights / total, biases / total)
+    grams = np.flatnonzero(table.values.any(axis=1))
+    vectors = np.vstack([weights.values.T, biases.values.T.repeat(dimensions, axis=1), table.values[grams]])
+    return np.append(np.arange(-4, 0), grams), vectors
 
 
 def gradients(

@@ -49,7 +49,7 @@ def plain_forward_pass(text: str, vectors: dict, weights: np.ndarray, biases: np
 
 def test_scores_equal_a_plain_forward_pass(spark, model):
     texts = [TEXTS[0][1], TEXTS[1][1], "“Blorgwit”—w17, été…", "snarfh3ad " + " ".join(prose(7, 90)), ""]
-    vectors = dict(zip(model.grams.tolist(), model.embeddings))
+    vectors = dict(rows_of(model.table))
     scores = [score for _, score, _ in rows_of(toxicity.classify(documents(spark, enumerate(texts)), model))]
     expected = [plain_forward_pass(text, vectors, model.weights, model.biases)[1] for text in texts]
     assert scores == pytest.approx(expected, rel=1e-4)
@@ -78,13 +78,20 @@ def test_every_n_gram_of_the_sample_learns_a_vector(spark):
     model = toxicity.fit(documents(spark, texts), labels(spark, LABELS))
     seen = {gram for _, text in texts for gram in plain_grams(text)[0]}
     assert len(seen) > 2**15
-    assert set(model.grams[model.embeddings.any(axis=1)].tolist()) == seen
+    assert {gram for gram, vector in rows_of(model.table) if any(vector)} == seen
 
 
 @pytest.mark.parametrize("bound", [{"sample_rows": 3}, {"sample_bytes": 25}])
 def test_the_sample_ends_at_its_bound(spark, bound):
     docs = documents(spark, enumerate(letter * 10 for letter in "abcdefgh"))
-    assert len(toxicity.fit(docs, labels(spark, LABELS[:8]), **bound).grams) == 3 * len(set(plain_grams("a" * 10)[0]))
+    model = toxicity.fit(docs, labels(spark, LABELS[:8]), **bound)
+    assert model.table.count() == 3 * len(set(plain_grams("a" * 10)[0]))
+
+
+def test_the_average_of_many_shards_models_tells_the_classes_apart(spark):
+    docs = documents(spark, TEXTS)
+    model = toxicity.fit(docs, labels(spark, LABELS), sample_bytes=100_000)
+    assert rows_of(toxicity.classify(docs, model).drop("score")) == LABELS
 
 
 def test_with_toxic_examples_only_everything_is_toxic(spark):
@@ -115,7 +122,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, known):
 def test_held_out_labels_do_not_enter_the_model(spark, tmp_path):
     def embeddings(rows: list[tuple]) -> list:
         pq.write_table(arrow_table("doc_id bigint, toxic int", rows), tmp_path / "labels.parquet")
-        return queries.toxicity_model(spark, str(tmp_path)).embeddings.tolist()
+        return rows_of(queries.toxicity_model(spark, str(tmp_path)).table)
 
     pq.write_table(arrow_table("doc_id bigint, text string", TEXTS), tmp_path / "documents.parquet")
     flipped = [(n, 1 - label if zlib.crc32(str(n).encode()) % 4 == 2 else label) for n, label in LABELS]
