@@ -77,8 +77,8 @@ def test_a_refresh_stopped_between_two_years_can_be_rerun(spark, odd_dir, tmp_pa
     releases.monthly_refresh(spark, odd_dir, str(tmp_path), FEBRUARY)
     replace_years = releases.replace_years
 
-    def replace_one_year_and_stop(rows, folder, years):
-        replace_years(rows.where("ano = 2024"), folder, years)
+    def replace_one_year_and_stop(rows, folder, years, **layout):
+        replace_years(rows.where("ano = 2024"), folder, years, **layout)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
