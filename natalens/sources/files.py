@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_STAMP = "xxhash64(path, length, modificationTime)"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
@@ -27,19 +29,33 @@ def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"{folder} holds {name}, which is no part of a dataset; it will not be overwritten")
 
 
-def summary(spark: SparkSession, path: str) -> tuple[int, ...]:
-    """The number and total size of the files at or under a path and its time of change; nothing if it is absent."""
+def bytes_read(rows: DataFrame) -> int:
+    """The size of all that a frame reads, from the listings that Spark made for it."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
+
+
+def summary(table: DataFrame, path: str) -> tuple[int, int, int]:
+    """The number and total size of the files that Spark listed for a table, and when its path last changed."""
+    file_system, location = locate(table.sparkSession, path)
+    return len(table._jdf.inputFiles()), bytes_read(table), file_system.getFileStatus(location).getModificationTime()
+
+
+def total_size(spark: SparkSession, path: str) -> int:
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return ()
-    content = file_system.getContentSummary(location)
-    return content.getFileCount(), content.getLength(), file_system.getFileStatus(location).getModificationTime()
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def stamps(spark: SparkSession, path: str) -> dict[int, str]:
+    """The data files under a path, each by a number that changes when it is rewritten. None of them is opened."""
+    listing = spark.read.load(path, "binaryFile").coalesce(spark.sparkContext.defaultParallelism)
+    return dict(listing.selectExpr(_STAMP, "path").collect())
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short text that changes when a file at or under these paths is added, removed or rewritten."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    combined = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    combined = listing.agg(F.bit_xor(F.expr(_STAMP))).first()[0]
     return f"{(combined or 0) % 2**64:016x}"
 
 

@@ -6,12 +6,12 @@ searched for it. The statistics in their footers rule out the files that do have
 is judged by its own header.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StringType, StructField, StructType
 
@@ -20,12 +20,25 @@ _UNHEARD_OF = {StringType: "\U0010fffd", NumericType: "-9", DatetimeType: "9999-
 
 
 def column_gaps(
-    spark: SparkSession, path: str, schema: StructType, spellings: Mapping[str, Sequence[str]]
+    spark: SparkSession, table: str, paths: Sequence[str], schema: StructType, spellings: Mapping[str, Sequence[str]]
 ) -> dict[str, str]:
-    """For each column that some file with rows has under none of its ``spellings``, the first such file by name.
+    """For each column that some file with rows has under none of its ``spellings``, one such file.
 
-    ``schema`` holds the headers of all files.
+    ``paths`` lie in the folder ``table`` or are that folder, and ``schema`` holds the headers of all their files.
     """
+
+    def read(fields: StructType) -> DataFrame:
+        return spark.read.schema(fields).option("basePath", table).parquet(*paths)
+
+    nowhere = [column for column, headers in spellings.items() if not headers]
+    with_rows = read(schema).select("_metadata.file_path").take(1) if nowhere else []
+    return {column: unquote(file) for column in nowhere for (file,) in with_rows} | _in_some(read, schema, spellings)
+
+
+def _in_some(
+    read: Callable[[StructType], DataFrame], schema: StructType, spellings: Mapping[str, Sequence[str]]
+) -> dict[str, str]:
+    """For each column that some files have and others lack, the first of the latter by name."""
     defaults = {field.name: default for field in schema if (default := _default(field))}
     absent = {
         column: reduce(and_, (_named(header) == F.expr(defaults[header]) for header in headers))
@@ -35,12 +48,12 @@ def column_gaps(
     if not absent:
         return {}
     fields = [StructField(name, schema[name].dataType, True, {"EXISTS_DEFAULT": sql}) for name, sql in defaults.items()]
-    suspects = spark.read.schema(StructType(fields)).parquet(path).where(reduce(or_, absent.values()))
+    suspects = read(StructType(fields)).where(reduce(or_, absent.values()))
     lacking = F.array_compact(F.array(*(F.when(is_absent, column) for column, is_absent in absent.items())))
     found = suspects.select(F.explode(lacking).alias("column"), F.col("_metadata.file_path").alias("file")).distinct()
     gaps = {}
     for column, file in found.orderBy("file", "column").toLocalIterator():
-        if column not in gaps and _lacks(spark, unquote(file), spellings[column]):
+        if column not in gaps and _lacks(found.sparkSession, unquote(file), spellings[column]):
             gaps[column] = unquote(file)
     return gaps
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +13,8 @@ from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
 from natalens.functions.text import snake_case_name
 from natalens.sources import files
 from natalens.sources.delimited import read_code_list, read_padded_csv
-from natalens.sources.footers import column_gaps
 from natalens.sources.headers import MissingColumnsError, clean_names, require_columns
+from natalens.sources.layouts import table_layout
 
 # The fields that decide how a death is counted. Only fetal certificates have `gestacao`, only infant `idade`.
 COMMON_FIELDS = ("dtobito", "codmunres", "causabas", "peso", "racacor")
@@ -102,8 +102,7 @@ class Registry:
         path = self.path(name)
         if path.endswith(".csv"):
             return _CSV_READERS[name](self.spark, path)
-        schema = _written_schema(self.spark, name, path, files.summary(self.spark, path))
-        return self.spark.read.schema(schema or SCHEMAS[name]).parquet(path)
+        return _read_checked(self.spark, name, path)
 
     def _conformed(self, raw: DataFrame, name: str) -> DataFrame:
         """The declared columns under their declared names and types. Files may spell one header in several ways."""
@@ -137,21 +136,34 @@ def _declared(name: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[name].split(","))
 
 
-@lru_cache(maxsize=64)
-def _written_schema(spark: SparkSession, name: str, path: str, summary: tuple) -> StructType | None:
-    """The checked columns of a table's files, if any has landed. It takes jobs, so it is kept until they change."""
+def _read_checked(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A Parquet table. The listing that Spark makes for the read itself tells whether the last check still holds."""
+    seen = _schemas_seen(spark, path)
     try:
-        merged = spark.read.parquet(path, mergeSchema=True).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        table = spark.read.schema(next(reversed(seen.values()), SCHEMAS[name])).parquet(path)
+    except SparkRuntimeException as error:
+        # A new folder's name may not fit the type that those before it had.
+        if error.getCondition() != "INVALID_PARTITION_VALUE":
             raise
-        return None
-    n_files, *_ = summary
-    if n_files == 1:
-        return merged
-    columns = {header: snake_case_name(header) for header in merged.names}
-    spellings = {column: [header for header in columns if columns[header] == column] for column in _declared(name)}
-    gaps, needed = column_gaps(spark, path, merged, spellings), _NEEDED_COLUMNS.get(name, spellings)
+        table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    summary = files.summary(table, path)
+    if summary not in seen:
+        seen[summary] = _written_schema(spark, name, path, n_files=summary[0])
+    return table if table.schema == seen[summary] else spark.read.schema(seen[summary]).parquet(path)
+
+
+@lru_cache(maxsize=64)
+def _schemas_seen(_spark: SparkSession, _path: str) -> dict[tuple, StructType | str]:
+    """A table's checked schema for each ``files.summary`` that it has had in this session, the latest last."""
+    return {}
+
+
+def _written_schema(spark: SparkSession, name: str, path: str, n_files: int) -> StructType | str:
+    """The checked columns of a table's files, or the declared ones if no file has landed."""
+    if n_files <= 1:
+        return spark.read.parquet(path).schema if n_files else SCHEMAS[name]
+    headers, gaps = table_layout(spark, name, path, list(_declared(name)))
+    needed = _NEEDED_COLUMNS.get(name, _declared(name))
     if refusals := [f"{column} in {file}" for column, file in gaps.items() if column in needed]:
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(refusals)}")
-    return StructType([field for field in merged if columns[field.name] not in gaps])
+    return StructType([header for header in headers if snake_case_name(header.name) not in gaps])

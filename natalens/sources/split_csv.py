@@ -25,7 +25,7 @@ _INFLATION = 8
 def is_lopsided(spark: SparkSession, path: str) -> bool:
     """Whether one file at this path is too large for a task, and holds more than twice a core's share of them all."""
     enough = spark._jconf.filesMaxPartitionBytes() // _INFLATION
-    _, total, _ = files.summary(spark, path) or (0, 0, 0)
+    total = files.total_size(spark, path)
     if total <= enough:
         return False
     largest = spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0] or 0
