@@ -1,6 +1,8 @@
 """Jobs that write the rows behind the reports as semicolon-separated extracts.
 
-Given ``facts_dir``, a job reads that stored fact table instead of the certificates and births.
+Given ``facts_dir``, a job reads that stored fact table instead of the certificates and births. With ``publish``, an
+export replaces its extracts by switching a pointer, so the last ones can all be served meanwhile and after a stop.
+Later runs on that folder then do so too.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,7 @@ from natalens.plans.featured import FEATURED_MUNICIPALITY, FEATURED_STATE
 from natalens.plans.mart import Mart
 from natalens.selection import Selection
 from natalens.sources.delimited import store_csv, write_csv
+from natalens.sources.publications import replacing
 from natalens.sources.scratch import materialize, output_folder
 from natalens.sources.tables import one_task_per_folder
 
@@ -68,10 +71,11 @@ def export_national_files(
     death_type: str = POST_NEONATAL,
     by_main_cause: bool = True,
     facts_dir: str | None = None,
+    publish: bool = False,
 ) -> DataFrame:
     """Replace ``national_extracts`` with the country's download of every year, and list the extracts."""
     rows = _extract_rows(Mart(spark, data_dir, facts_dir=facts_dir), NATIONAL, death_type, by_main_cause)
-    _write_extracts(rows, f"{output_folder(spark, output_dir)}/national_extracts", ["file_name"])
+    _write_extracts(rows, f"{output_folder(spark, output_dir)}/national_extracts", ["file_name"], publish)
     return _listing(rows, "ano")
 
 
@@ -82,10 +86,11 @@ def export_state_files(
     death_type: str = NEONATAL,
     by_main_cause: bool = False,
     facts_dir: str | None = None,
+    publish: bool = False,
 ) -> DataFrame:
     """Replace ``state_extracts`` with the download of every state and year, and list the extracts."""
     rows = _extract_rows(Mart(spark, data_dir, facts_dir=facts_dir), STATE, death_type, by_main_cause)
-    _write_extracts(rows, f"{output_folder(spark, output_dir)}/state_extracts", ["estado", "file_name"])
+    _write_extracts(rows, f"{output_folder(spark, output_dir)}/state_extracts", ["estado", "file_name"], publish)
     return _listing(rows, "estado", "ano")
 
 
@@ -97,6 +102,7 @@ def export_municipal_files(
     by_main_cause: bool = True,
     year: int = 2025,
     facts_dir: str | None = None,
+    publish: bool = False,
 ) -> DataFrame:
     """Replace ``municipal_extracts`` with one year's download of every municipality, and list the extracts.
 
@@ -104,7 +110,7 @@ def export_municipal_files(
     """
     rows = _extract_rows(Mart(spark, data_dir, facts_dir=facts_dir), MUNICIPAL, death_type, by_main_cause, year)
     folder = f"{output_folder(spark, output_dir)}/municipal_extracts"
-    _write_extracts(rows.withColumn("sigla_uf", F.col("uf")), folder, ["sigla_uf", "file_name"])
+    _write_extracts(rows.withColumn("sigla_uf", F.col("uf")), folder, ["sigla_uf", "file_name"], publish)
     return _listing(rows, "uf")
 
 
@@ -117,8 +123,9 @@ def _extract_rows(mart: Mart, level: str, death_type: str, by_main_cause: bool,
     return materialize(all_download_rows(wanted, death_type, level, hierarchy, states))
 
 
-def _write_extracts(rows: DataFrame, folder: str, extract_keys: Sequence[str]) -> None:
-    write_csv(one_task_per_folder(rows, extract_keys), folder, sep=";", partition_by=extract_keys)
+def _write_extracts(rows: DataFrame, folder: str, extract_keys: Sequence[str], publish: bool) -> None:
+    with replacing(rows.sparkSession, folder, publish) as extracts:
+        write_csv(one_task_per_folder(rows, extract_keys), extracts, sep=";", partition_by=extract_keys)
 
 
 def _listing(rows: DataFrame, *keys: str) -> DataFrame:

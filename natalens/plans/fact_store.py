@@ -24,10 +24,11 @@ FACT_FILES = {FETAL_SYSTEM: "fetal_facts", INFANT_SYSTEM: "infant_facts"}
 PLACE_ORDER = ("uf", "municipio", "tipo_do_obito")
 
 
-def store_facts(facts: DataFrame, folder: str) -> DataFrame:
-    """Overwrite a fact table, and return its rows as they read back."""
-    write_table(facts, folder, ["ano"], sort_by=PLACE_ORDER)
-    return read_table(facts.sparkSession, folder, facts.schema)
+def store_facts(facts: DataFrame, folder: str, publish: bool = False) -> DataFrame:
+    """Replace a fact table, in place or by switching a pointer, and return its rows as they read back."""
+    with publications.replacing(facts.sparkSession, folder, publish) as table:
+        write_table(facts, table, ["ano"], sort_by=PLACE_ORDER)
+    return read_table(facts.sparkSession, table, facts.schema)
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class FactStore:
 
     @cached_property
     def _root(self) -> str:
-        return publications.current(self.spark, self.folder) or self.folder
+        return publications.in_force(self.spark, self.folder)
 
     @cached_property
     def _year_folders(self) -> dict[int, str]:
@@ -81,7 +82,7 @@ class FactStore:
     def _fact_files(self) -> list[str]:
         found = files.matching_paths(self.spark, self._root, f"{{*.csv.gz,{','.join(FACT_FILES.values())}}}")
         is_one_dataset = any(path.rpartition("/")[2].startswith("part-") for path in found)
-        return [self._root] if is_one_dataset else found
+        return [self._root] if is_one_dataset else [publications.in_force(self.spark, path) for path in found]
 
     def _read_file(self, path: str) -> DataFrame:
         fields, escape = StructType.fromDDL(fact_schema()), "\\" if self.backslash_quotes else '"'

@@ -1,6 +1,8 @@
 """Jobs that turn the raw tables into stored dimensions and facts.
 
 With ``places_dir``, a job labels its facts from that stored municipality dimension and does not read the births.
+With ``publish``, it replaces each dataset by switching a pointer, so the last one reads whole meanwhile and after a
+stop. Later runs on these datasets then do so too.
 """
 
 from collections.abc import Callable
@@ -16,6 +18,7 @@ from natalens.plans.mart import Mart
 from natalens.plans.steps import side_by_side
 from natalens.sources import files
 from natalens.sources.delimited import read_csv, store_csv, write_csv
+from natalens.sources.publications import in_force, replacing
 from natalens.sources.registry import DEATH_TABLES, stack
 from natalens.sources.scratch import output_folder
 
@@ -64,7 +67,11 @@ def classify_infant_certificates(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def build_fetal_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, places_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    places_dir: str | None = None,
+    publish: bool = False,
 ) -> DataFrame:
     """Count fetal deaths into facts and store them as the gzipped CSV dataset ``fetal_facts``.
 
@@ -72,19 +79,23 @@ def build_fetal_facts(
     places and causes stay, with null labels.
     """
     folder = output_folder(spark, output_dir)
-    _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, FETAL_SYSTEM)
+    _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, FETAL_SYSTEM, publish=publish)
     return read_fact_file(spark, folder, FETAL_SYSTEM)
 
 
 def build_infant_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, places_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    places_dir: str | None = None,
+    publish: bool = False,
 ) -> DataFrame:
     """Count infant deaths into facts and store them as the gzipped CSV dataset ``infant_facts``.
 
     The rows are like those of the fetal facts, split into early, late and post-neonatal deaths.
     """
     folder = output_folder(spark, output_dir)
-    _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, INFANT_SYSTEM)
+    _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, INFANT_SYSTEM, publish=publish)
     return read_fact_file(spark, folder, INFANT_SYSTEM)
 
 
@@ -96,6 +107,7 @@ def mortality_facts(
     rebuild: bool = True,
     fact_files_dir: str | None = None,
     backslash_quotes: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Build both fact files and load them into ``mortality_facts``, the one table that serves all reports.
 
@@ -106,21 +118,22 @@ def mortality_facts(
     """
     folder = output_folder(spark, output_dir)
     if fact_files_dir:
-        published = FactStore(spark, fact_files_dir, backslash_quotes).all_years
-        return store_facts(facts.combine_facts(published), f"{folder}/mortality_facts")
+        delivered = FactStore(spark, fact_files_dir, backslash_quotes).all_years
+        return store_facts(facts.combine_facts(delivered), f"{folder}/mortality_facts", publish)
     if rebuild:
-        _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, *SYSTEMS)
-    return load_fact_files(spark, folder)
+        _write_fact_files(Mart(spark, data_dir, places_dir=places_dir), folder, *SYSTEMS, publish=publish)
+    return load_fact_files(spark, folder, publish)
 
 
-def load_fact_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_files(spark: SparkSession, folder: str, publish: bool = False) -> DataFrame:
     """Combine the folder's two fact files into its Parquet table ``mortality_facts``, partitioned by year."""
     combined = facts.combine_facts(*(read_fact_file(spark, folder, system) for system in SYSTEMS))
-    return store_facts(combined, f"{folder}/mortality_facts")
+    return store_facts(combined, f"{folder}/mortality_facts", publish)
 
 
 def read_fact_file(spark: SparkSession, folder: str, system: str) -> DataFrame:
-    return read_csv(spark, f"{folder}/{FACT_FILES[system]}", facts.fact_schema(facts.FILE_KEYS[system]))
+    dataset = in_force(spark, f"{folder}/{FACT_FILES[system]}")
+    return read_csv(spark, dataset, facts.fact_schema(facts.FILE_KEYS[system]))
 
 
 def rebuild_all_outputs(
@@ -129,7 +142,7 @@ def rebuild_all_outputs(
     """Store the three dimensions and then the two fact files, and return control totals of what is stored.
 
     All inputs are checked before anything is written. With ``resume``, a dataset is kept if an earlier run
-    finished it from the same input files.
+    finished it from the same input files; a published fact file is always published anew.
     """
     mart = Mart(spark, data_dir)
     folder = output_folder(spark, output_dir)
@@ -158,15 +171,18 @@ def rebuild_all_outputs(
     return stack(_control_totals(dataset, rows) for dataset, rows in stored.items())
 
 
-def _write_fact_files(mart: Mart, folder: str, *systems: str) -> None:
+def _write_fact_files(mart: Mart, folder: str, *systems: str, publish: bool) -> None:
     deaths = {system: mart.deaths(system) for system in systems}
     labels = mart.municipalities, mart.icd
-    side_by_side(mart.spark, lambda system: _write_fact_file(deaths[system], *labels, folder, system), systems)
+    side_by_side(mart.spark, lambda system: _write_fact_file(deaths[system], *labels, folder, system, publish), systems)
 
 
-def _write_fact_file(deaths: DataFrame, municipalities: DataFrame, icd: DataFrame, folder: str, system: str) -> None:
+def _write_fact_file(
+    deaths: DataFrame, municipalities: DataFrame, icd: DataFrame, folder: str, system: str, publish: bool = False
+) -> None:
     rows = facts.build_facts(deaths, municipalities, icd).select(*facts.FILE_KEYS[system], "obitos")
-    write_csv(rows, f"{folder}/{FACT_FILES[system]}", gzip=True)
+    with replacing(rows.sparkSession, f"{folder}/{FACT_FILES[system]}", publish) as dataset:
+        write_csv(rows, dataset, gzip=True)
 
 
 def _control_totals(dataset: str, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from natalens.operators import restatement
 from natalens.operators.facts import build_facts
 from natalens.plans.fact_store import FactStore, store_facts
 from natalens.plans.mart import Mart
-from natalens.sources.publications import publishing
 from natalens.sources.scratch import materialize, output_folder
 
 
@@ -36,5 +35,4 @@ def restate_fact_places(
 
 def publish_restated(facts: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
     """Restate the facts and publish them in folders by year. Until that is done, the folder's last facts read whole."""
-    with publishing(facts.sparkSession, folder) as table:
-        return store_facts(restatement.restate(facts, restatement.current_places(responses)), table)
+    return store_facts(restatement.restate(facts, restatement.current_places(responses)), folder, publish=True)

@@ -7,7 +7,7 @@ its slot, where readers who had already begun can finish, until the next one ove
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,24 @@ def current(spark: SparkSession, folder: str) -> str | None:
     return slot and f"{folder}/{slot}"
 
 
+def in_force(spark: SparkSession, folder: str) -> str:
+    """Where to read a dataset, whether it is published or overwritten in place."""
+    return current(spark, folder) or folder
+
+
+def replacing(spark: SparkSession, folder: str, publish: bool = False) -> AbstractContextManager[str]:
+    """Give the block the folder to overwrite a dataset in: by ``publishing`` if asked to, and else in place.
+
+    A dataset that was once published stays so. One that lies in place is not published there, since its files would
+    stay behind and other tools would go on reading them.
+    """
+    if not (publish or current(spark, folder)):
+        return nullcontext(folder)
+    if files.matching_paths(spark, folder, "{part-*,*=*}"):
+        raise FileExistsError(f"{folder} holds a dataset that was written in place; publish to another folder")
+    return publishing(spark, folder)
+
+
 @contextmanager
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Give the block a subfolder to overwrite its datasets in, and put them in force if the block runs to its end.
