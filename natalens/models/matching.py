@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalens.functions.fields import known_weight, repaired_day, whole_number
-from natalens.operators.joins import computed_once, lookup_join
+from natalens.operators.joins import computed_once, lookup_join, sparse_semi_join
 from natalens.sources.registry import stack
 from natalens.sources.scratch import materialize
 from natalens.sources.tables import local_frame
@@ -70,8 +70,7 @@ def comparable_deaths(infant: DataFrame) -> DataFrame:
 def fit(deaths: DataFrame, births: DataFrame) -> MatchModel:
     """Learn from comparable deaths and births. Counts are smoothed, so no agreement is certain or impossible."""
     numbered = deaths.dropna(subset="numerodn")
-    numbers = computed_once(numbered.select("numerodn").distinct())
-    named = lookup_join(births, numbers, ["numerodn"], "left_semi").groupBy("numerodn")
+    named = sparse_semi_join(births, numbered, ["numerodn"]).groupBy("numerodn")
     described = named.agg(F.count("*").alias("profiles"), *(F.min(field).alias(f"birth_{field}") for field in FIELDS))
     pairs = lookup_join(numbered, computed_once(described.where("profiles = 1")), ["numerodn"], "inner")
     tallies = pairs.selectExpr(
@@ -118,15 +117,13 @@ def _weigh_candidates(deaths: DataFrame, births: DataFrame, model: MatchModel, k
     """Per death ``profile``: the best weight, the birth that alone has it, and the ``evidence`` of all candidates.
 
     All records try the minimal keys. They go on to a longer key only if every minimal key within it has met a
-    record of the other side, which for most births is never.
+    record of the other side, which for most births is never. Keys that meet nothing are dropped before any shuffle.
     """
     minimal = [key for key in keys if not any(other != key and other & key == other for other in keys)]
     tried = F.posexplode(F.expr(f"array({', '.join(map(_hashed, minimal))})")).alias("bit", "key")
 
     def meeting(records: DataFrame, others: DataFrame) -> DataFrame:
-        # The hint stops a broadcast: Spark does not see that explode adds rows.
-        sought = others.select("key").distinct().hint("merge")
-        return materialize(records.select("profile", tried).join(sought, "key", "left_semi"))
+        return materialize(sparse_semi_join(records.select("profile", tried), others, ["key"]))
 
     def refined(records: DataFrame, hits: DataFrame) -> DataFrame:
         met = hits.groupBy("profile").agg(F.expr("bit_or(shiftleft(1L, bit)) AS met"))

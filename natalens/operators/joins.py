@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalens.operators.bloom import possible_matches
+from natalens.sources.files import bytes_read
 from natalens.sources.scratch import materialize
 
 _HOT_KEY_SAMPLE = 0.02
@@ -19,7 +21,7 @@ def reads_little(rows: DataFrame) -> bool:
 
     This bounds the frame itself as long as it only filters, labels or aggregates what it reads.
     """
-    return _bytes_read(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return bytes_read(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -58,12 +60,28 @@ def split_join(
 
     lookup = materialize(lookup) if _shuffles(lookup) else lookup
     hot_lookup = materialize(part(lookup, hot=True))
-    if _bytes_read(hot_lookup) <= _MAX_HOT_LOOKUP_BYTES:
+    if bytes_read(hot_lookup) <= _MAX_HOT_LOOKUP_BYTES:
         hot_lookup = F.broadcast(hot_lookup)
     shuffled = _join(part(rows, hot=False), lookup, keys, how, nulls_match)
     return shuffled.unionByName(_join(part(rows, hot=True), hot_lookup, keys, how, nulls_match))
 
 
+def sparse_semi_join(rows: DataFrame, sought: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among those ``sought``, where most are not. A null matches nothing.
+
+    The keys are broadcast if their size allows. Beyond that a Bloom filter of them is, so that little more than the
+    result is shuffled. Beyond the filter's bound, this is a ``split_join``.
+    """
+    lookup = materialize(sought.select(*keys).dropna().distinct())
+    passed = rows if reads_little(lookup) else possible_matches(rows, lookup, keys)
+    return lookup_join(rows if passed is rows else materialize(passed), lookup, keys, "left_semi")
+
+
+def thinned(rows: DataFrame, sought: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a shuffle, rid a large table of most rows whose key is not ``sought``. A small one stays as it is."""
+    return rows if reads_little(rows) else possible_matches(rows, sought, keys)
+
+
 def range_join(codes: DataFrame, ranges: DataFrame, code: str, how: str = "inner") -> DataFrame:
     """Pair each code with every closed range ``catinic`` to ``catfim`` that holds it.
 
@@ -79,11 +97,6 @@ def by_initial(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("initial", F.explode(F.sequence(F.ascii("catinic"), F.ascii("catfim"))))
 
 
-def _bytes_read(rows: DataFrame) -> int:
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-
-
 def _shuffles(rows: DataFrame) -> bool:
     return bool(re.search(r"\b(Aggregate|Join|Window) ", rows._jdf.queryExecution().optimizedPlan().toString()))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalens.operators.graphs import connected_components
-from natalens.operators.joins import computed_once, lookup_join
+from natalens.operators.joins import computed_once, lookup_join, thinned
 from natalens.sources.registry import stack
 
 _BIRTH_ATTRIBUTES = ("dtnasc", "sexo", "peso", "idademae", "codmunres")
@@ -19,17 +19,18 @@ _SAME_DEATH_KEYS = (("numerodn",), ("dtobito", *_BIRTH_ATTRIBUTES))
 def link_to_births(infant: DataFrame, births: DataFrame, keep: Sequence[str] = ("numerodo",)) -> DataFrame:
     """Each death's ``keep`` columns, its birth number, and the ``link``: 'number', 'attributes', 'ambiguous' or 'none'.
 
-    Births are read twice, for their numbers and for their attributes. Only deaths with a number enter the first
-    join, and only those that it leaves unlinked the second.
+    Births are read twice, for their numbers and for their attributes, and few are shuffled that no death could
+    match. Only deaths with a number enter the first join, and only those that it leaves unlinked the second.
     """
     deaths = infant.select(*keep, "numerodn", *_BIRTH_ATTRIBUTES)
-    registered = births.selectExpr("numerodn", "true AS registered").distinct()
+    named = thinned(births, deaths, ["numerodn"])
+    registered = computed_once(named.selectExpr("numerodn", "true AS registered").distinct())
     numbered = computed_once(lookup_join(deaths.where("numerodn IS NOT NULL"), registered, ["numerodn"]))
     by_number = numbered.where("registered").selectExpr(*keep, "numerodn AS birth_numerodn", "'number' AS link")
 
     unlinked = stack([deaths.where("numerodn IS NULL"), numbered.where("registered IS NULL")])
-    described = births.withColumnRenamed("res_codigo_adotado", "codmunres")
-    lookalikes = _number_span(described, _BIRTH_ATTRIBUTES, "numerodn")
+    described = thinned(births.withColumnRenamed("res_codigo_adotado", "codmunres"), unlinked, _BIRTH_ATTRIBUTES)
+    lookalikes = computed_once(_number_span(described, _BIRTH_ATTRIBUTES, "numerodn"))
     by_attributes = lookup_join(unlinked, lookalikes, _BIRTH_ATTRIBUTES).selectExpr(
         *keep,
         "CASE WHEN first = last THEN first END AS birth_numerodn",
