@@ -54,13 +54,13 @@ class Mart(Registry):
 
     @cached_property
     def states(self) -> DataFrame:
-        return computed_once(dimensions.state_dimension(self.table("state_lookup")))
+        return computed_once(dimensions.state_dimension(self._code_list("state_lookup")))
 
     def icd_with(self, labels: Collection[str]) -> DataFrame:
         """The ICD dimension with the category's label and, if they are among these, the chapter's and the group's."""
         chapters = self.table("icd_chapters") if "capitulo_cid10" in labels else None
         groups = self.table("icd_groups") if "grupo_cid10" in labels else None
-        return computed_once(dimensions.icd_dimension(self.table("icd_categories"), chapters, groups))
+        return computed_once(dimensions.icd_dimension(self._code_list("icd_categories"), chapters, groups))
 
     def certificates_of(self, years: Column) -> DataFrame:
         """The certificates of both systems whose year of death, added as ``ano``, meets a condition."""
@@ -121,6 +121,11 @@ class Mart(Registry):
     def _store(self) -> FactStore:
         return FactStore(self.spark, self.facts_dir)
 
+    def _code_list(self, name: str) -> DataFrame:
+        """A list whose size allows it is read by one task, so that grouping it takes no shuffle."""
+        rows = self.table(name)
+        return rows.coalesce(1) if reads_little(rows) else rows
+
     def _stored(self, folder: str, schema: str) -> DataFrame:
         table = self.spark.read.schema(schema).parquet(folder)
         if table.inputFiles():
