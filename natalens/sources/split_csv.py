@@ -1,8 +1,8 @@
 """Parsing one large CSV file in many tasks, even if it is gzipped and its quoted fields hold line breaks.
 
-Spark gives such a file to a single task. Here that task only inflates it and deals out stretches of its lines. A line
-with an odd number of quotes opens or closes a record of several lines, so a count of these lines, first within each
-stretch and then over a file's stretches, tells every line which record it belongs to.
+Spark gives such a file to a single task. Here that task only inflates it and deals out stretches of its lines. A count
+of the quotes in the stretches before it tells whether one begins inside a quoted field, and each is then cut into
+records on its own. Only the fragments of records that span stretches are shuffled again.
 """
 
 import csv
@@ -14,12 +14,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from natalens.sources import files
 from natalens.sources.scratch import materialize
+from natalens.sources.settings import session_setting
 
-LINES_PER_STRETCH = 20_000
+LINES_PER_STRETCH = 2_000
 
 _STRETCH = ["file", "split", "stretch"]
 # Text takes about this many times the room of its gzipped form.
 _INFLATION = 8
+# A Parquet reader may hold all rows of a file at once, however long they are.
+_STRETCHES_PER_FILE = 128
+# A record, by the character that escapes a quote. A quoted field may be cut off by the end of the stretch.
+_RECORD = {
+    '"': r'(?:[^"\n]++|"[^"]*+"?)++',
+    "\\": r'(?:[^"\\\n]++|\\[\\"]?|"(?:[^"\\]++|\\[\\"]?)*+"?)++',
+}
 
 
 def is_lopsided(spark: SparkSession, path: str) -> bool:
@@ -37,46 +45,53 @@ def read_in_stretches(spark: SparkSession, path: str, schema: StructType | None,
 
     ``dialect`` holds Spark's CSV options, among them ``sep`` and ``escape``. A malformed record is an error.
     """
-    lines = materialize(_numbered_lines(spark, path, dialect["escape"]))
-    placed = lines.join(_stretches(lines), _STRETCH)
-    is_header = F.col("is_first") & (F.col("place") == 1)
-    names = _header(placed.where("place = 1").where(is_header), dialect["sep"], path)
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", str(_STRETCHES_PER_FILE)):
+        stretches = materialize(_stretches(spark, path, dialect["escape"]))
+    places = materialize(_places(stretches))
+    if unclosed := places.where("is_last AND ends_open").first():
+        raise ValueError(f"{unclosed.file} ends inside a quoted field")
+    names = _header(places.where("is_first"), dialect["sep"], path)
     if schema is not None and [name.lower() for name in names] != [name.lower() for name in schema.names]:
         raise ValueError(f"the header of {path} is {', '.join(names)} instead of {', '.join(schema.names)}")
 
     fields = schema or StructType([StructField(f"field_{number}", StringType()) for number in range(len(names))])
     options = {key: str(value) for key, value in dialect.items()} | {"mode": "FAILFAST"}
+    records = _records(stretches.select(*_STRETCH, "text").join(places, _STRETCH), dialect["escape"])
     # Unpacked by a generator, so that later filters cannot be pushed down and parse each record again.
-    rows = _records(placed.where(~is_header)).select(F.inline(F.array(F.from_csv("record", fields.toDDL(), options))))
+    rows = records.select(F.inline(F.array(F.from_csv("record", fields.toDDL(), options))))
     return rows if schema else rows.toDF(*names)
 
 
-def _numbered_lines(spark: SparkSession, path: str, escape: str) -> DataFrame:
-    """Each ``line`` with its ``place`` in its stretch, whether it is ``odd``, and how many before it there are."""
+def _stretches(spark: SparkSession, path: str, escape: str) -> DataFrame:
+    """The ``text`` of each stretch, its first ``line`` and its number of ``quotes``."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+        "value",
     )
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = lines.withColumn("stretch", F.expr(f"serial div {LINES_PER_STRETCH}")).repartition(n_tasks, *_STRETCH)
+    in_order = F.sort_array(F.collect_list(F.struct("serial", "value")))["value"]
+    texts = dealt.groupBy(_STRETCH).agg(F.concat_ws("\n", in_order, F.lit("")).alias("text"))
 
-    bare = F.col("line") if escape == '"' else F.regexp_replace("line", r'\\[\\"]', "")
+    bare = F.col("text") if escape == '"' else F.regexp_replace("text", r'\\[\\"]', "")
     quotes = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit('"')))
-    so_far = Window.partitionBy(_STRETCH).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = {"place": F.count("*").over(so_far), "odd_before": F.sum("odd").over(so_far) - F.col("odd")}
-    return dealt.withColumn("odd", quotes % 2).withColumns(counts).drop("serial")
+    return texts.withColumns({"line": F.substring_index("text", "\n", 1), "quotes": quotes})
 
 
-def _stretches(lines: DataFrame) -> DataFrame:
-    """For each stretch, whether it ``is_first`` in its file and how many odd lines the earlier ones have."""
+def _places(stretches: DataFrame) -> DataFrame:
+    """For each stretch, whether it is the first or last of its file, and whether it starts or ends inside quotes."""
     in_file = Window.partitionBy("file").orderBy("split", "stretch")
-    earlier = {"is_first": F.row_number().over(in_file) == 1, "odd_earlier": F.sum("n").over(in_file) - F.col("n")}
-    stretches = materialize(lines.groupBy(_STRETCH).agg(F.sum("odd").alias("n")).withColumns(earlier))
-    if unclosed := stretches.groupBy("file").agg(F.sum("n").alias("n")).where("n % 2 = 1").first():
-        raise ValueError(f"{unclosed.file} ends inside a quoted field")
-    return stretches.drop("n")
+    so_far = F.sum("quotes").over(in_file)
+    return stretches.drop("text").withColumns(
+        {
+            "is_first": F.lag("stretch").over(in_file).isNull(),
+            "is_last": F.lead("stretch").over(in_file).isNull(),
+            "starts_open": (so_far - F.col("quotes")) % 2 == 1,
+            "ends_open": so_far % 2 == 1,
+        }
+    )
 
 
 def _header(first_lines: DataFrame, sep: str, path: str) -> list[str]:
@@ -86,15 +101,29 @@ def _header(first_lines: DataFrame, sep: str, path: str) -> list[str]:
     return next(csv.reader([headers[0][0].removeprefix("\ufeff")], delimiter=sep))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The non-empty records. Only the lines of those that span several are shuffled."""
-    counted = lines.withColumn("odd_before", F.col("odd_earlier") + F.col("odd_before"))
-    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "stretch", "place", "line")))
-    spanning = counted.where(~is_whole).groupBy("file", F.expr("odd_before div 2"))
-    joined = spanning.agg(F.concat_ws("\n", in_order["line"]).alias("line"))
-    records = counted.where(is_whole).select("line").union(joined.select("line")).where(~F.col("line").isin("", "\r"))
-    return records.select(_without_return(F.col("line")).alias("record"))
+def _records(stretches: DataFrame, escape: str) -> DataFrame:
+    """The non-empty records after the header."""
+    whole = _parts(stretches, escape).where("NOT continues AND NOT is_continued")
+    fragments = _parts(stretches.where("starts_open OR ends_open"), escape).where("continues OR is_continued")
+    begun = F.count_if(~F.col("continues")).over(Window.partitionBy("file").orderBy("split", "stretch", "place"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "stretch", "part")))["part"]
+    joined = fragments.withColumn("begun", begun).groupBy("file", "begun").agg(F.concat_ws("", in_order).alias("part"))
+    records = whole.select("part").union(joined.select("part")).where(F.col("part") != "\r")
+    return records.select(_without_return(F.col("part")).alias("record"))
+
+
+def _parts(stretches: DataFrame, escape: str) -> DataFrame:
+    """Cut stretches where records end. The first ``part`` may continue a record, and the last be continued."""
+    reopened = F.when(F.col("starts_open"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
+    cut = F.regexp_extract_all(reopened, F.lit(_RECORD[escape]), 0)
+    parts = stretches.select("*", F.posexplode(cut).alias("place", "part"))
+    return parts.where("place > 0 OR NOT is_first").selectExpr(
+        *_STRETCH,
+        "place",
+        "starts_open AND place = 0 AS continues",
+        r"endswith(part, '\n') AS is_continued",
+        "if(continues, substr(part, 2), part) AS part",
+    )
 
 
 def _without_return(line: Column) -> Column:

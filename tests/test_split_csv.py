@@ -49,6 +49,17 @@ def test_several_tasks_parse_one_file_with_quoted_line_breaks(spark, small_tasks
     assert max(count for _, count in tasks) < len(rows) / 2
 
 
+@pytest.mark.parametrize("lines_per_stretch", [1, 3])
+def test_records_are_joined_wherever_the_stretches_end(spark, tmp_path, monkeypatch, lines_per_stretch):
+    monkeypatch.setattr(split_csv, "LINES_PER_STRETCH", lines_per_stretch)
+    draw = random.Random(1)
+    rows = [(n, *("".join(draw.choices('ab,"\n\n', k=draw.randrange(1, 6))) for _ in "xy")) for n in range(300)]
+    lines = (",".join([str(n), *(f'"{text.replace('"', '""')}"' for text in texts)]) for n, *texts in rows)
+    path = write(tmp_path / "t.csv.gz", "\n".join(["n,x,y", *lines]))
+    monkeypatch.setattr(split_csv, "is_lopsided", lambda *_: True)
+    assert rows_of(read_csv(spark, path, "n int, x string, y string")) == rows
+
+
 def test_without_a_schema_headers_are_cleaned_and_values_stay_text(spark, small_tasks, tmp_path):
     path = write(tmp_path / "t.csv.gz", '\ufeff"CÓDIGO","a,b"\n007,\\NA\nNA, x \n,""\n' + filler())
     in_stretches = read_csv(spark, path)
