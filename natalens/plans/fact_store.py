@@ -4,9 +4,10 @@ The table is Parquet in folders by year. Within a year, rows are sorted by state
 pages, whose statistics let a reader skip all other places. The folders' names say which years there are.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pyspark.sql.types import StructType
 from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM
 from natalens.operators.facts import FACT_KEYS, combine_facts, fact_schema
 from natalens.operators.slices import year_bounds
-from natalens.sources import files, publications
+from natalens.sources import files, publications, published_years
 from natalens.sources.delimited import read_csv
 from natalens.sources.headers import require_columns
+from natalens.sources.registry import stack
 from natalens.sources.tables import no_rows, read_table, write_table
 
 FACT_FILES = {FETAL_SYSTEM: "fetal_facts", INFANT_SYSTEM: "infant_facts"}
@@ -35,6 +37,7 @@ def store_facts(facts: DataFrame, folder: str, publish: bool = False) -> DataFra
 class FactStore:
     """The facts in a folder, or in its current publication: a Parquet table, or else each system's gzipped CSV.
 
+    The table may be in the two parts of ``published_years``; one store keeps to the publication that it first found.
     The CSV is either the two datasets that the library writes, or ``*.csv.gz`` files with their columns in any order.
     With ``backslash_quotes`` a quote within their text is written ``\\"``, as R's ``write.table`` does by default.
     """
@@ -47,15 +50,33 @@ class FactStore:
     def all_years(self) -> DataFrame:
         if fact_files := self._fact_files():
             return combine_facts(*map(self._read_file, fact_files)).select(*FACT_KEYS, "obitos")
+        if self._is_in_parts:
+            return self.read_folders(self.folders.values())
         return self._read_table(self._root)
 
+    @cached_property
+    def folders(self) -> dict[int | None, str]:
+        """The folder in force for each year, the null one included; none unless the facts are in folders by year."""
+        if self._is_in_parts:
+            found = published_years.year_folders(self.spark, self.folder)
+        else:
+            found = files.matching_paths(self.spark, self._root, "ano=*")
+        return {published_years.folder_year(path): path for path in found}
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The facts in some of the ``folders``."""
+        if not folders:
+            return no_rows(self.spark, fact_schema())
+        parts = groupby(sorted(folders), lambda folder: folder.rpartition("/")[0])
+        return stack(self._read_table(*years, basePath=part) for part, years in parts)
+
     def of_year(self, year: int | None) -> DataFrame:
         """One year's facts. The other years' folders are not even listed."""
         if not self._year_folders:
             return self.all_years.where(F.col("ano") == year)
         if year not in self._year_folders:
             return no_rows(self.spark, fact_schema())
-        return self._read_table(self._year_folders[year]).where(F.col("ano") == year)
+        return self.read_folders([self._year_folders[year]]).where(F.col("ano") == year)
 
     def first_year(self) -> int | None:
         return self._first_with_rows(sorted(self._year_folders), "first_year")
@@ -67,10 +88,13 @@ class FactStore:
     def _root(self) -> str:
         return publications.in_force(self.spark, self.folder)
 
+    @cached_property
+    def _is_in_parts(self) -> bool:
+        return published_years.is_begun(self.spark, self.folder)
+
     @cached_property
     def _year_folders(self) -> dict[int, str]:
-        found = files.matching_paths(self.spark, self._root, "ano=[-0-9]*")
-        return {int(path.rpartition("=")[2]): path for path in found}
+        return {year: folder for year, folder in self.folders.items() if year is not None}
 
     def _first_with_rows(self, years: Iterable[int], bound: str) -> int | None:
         """A refresh can leave a year's folder without rows, which its files' footers tell."""
@@ -91,9 +115,8 @@ class FactStore:
         numbers = {name: F.col(name).cast("decimal(20)").cast(fields[name].dataType) for name in ("ano", "obitos")}
         return rows.withColumns(numbers).select(fields.names)
 
-    def _read_table(self, path: str) -> DataFrame:
-        options = {"basePath": self._root} if self._year_folders else {}
-        table = self.spark.read.schema(fact_schema()).options(**options).parquet(path)
+    def _read_table(self, *paths: str, **options: str) -> DataFrame:
+        table = self.spark.read.schema(fact_schema()).options(**options).parquet(*paths)
         if table.inputFiles():
-            require_columns(self.spark.read.options(**options).parquet(path), table.columns, self.folder)
+            require_columns(self.spark.read.options(**options).parquet(*paths), table.columns, self.folder)
         return table.select(*FACT_KEYS, "obitos")

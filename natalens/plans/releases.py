@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from natalens.domain import CLOSED_YEARS, PRELIMINARY_YEARS
 from natalens.operators import facts, updates
 from natalens.operators.joins import computed_once
-from natalens.plans.fact_store import PLACE_ORDER
+from natalens.plans.fact_store import PLACE_ORDER, FactStore
 from natalens.plans.mart import Mart
-from natalens.sources import files
+from natalens.sources import files, published_years
 from natalens.sources.merged_table import MergedTable
 from natalens.sources.registry import CONTENT_FIELDS, DEATH_TABLES
 from natalens.sources.scratch import output_folder
@@ -57,6 +57,7 @@ def monthly_refresh(
     last_year: int = PRELIMINARY_YEARS[-1],
     places_dir: str | None = None,
     certificates_dir: str | None = None,
+    publish: bool = False,
 ) -> DataFrame:
     """Refresh the table ``current_facts`` with the releases, all or ``through`` a day, and return it.
 
@@ -66,12 +67,15 @@ def monthly_refresh(
     can be repeated after a stop; it never goes back behind ``last_release``. ``places_dir`` names a stored
     municipality dimension to use instead of the births. ``certificates_dir`` names the ``certificates/originals``
     of the latest ``merge_certificate_updates``; a refresh then reads no certificate of a closed year.
+
+    By default the years are replaced in place, one after the other. With ``publish`` they all change by one switch of
+    a pointer, so reports read the last release whole meanwhile and after a stop. Later runs on the table do so too.
     """
     mart = Mart(spark, data_dir, places_dir=places_dir, certificates_dir=certificates_dir)
     folder = output_folder(spark, output_dir)
     closing = last_closing(spark, folder)
     years = _years_after(closing.year) if closing else range(last_closed_year + 1, last_year + 1)
-    return _refresh(mart, folder, years, through)
+    return _refresh(mart, folder, years, through, publish)
 
 
 def close_preliminary_year(
@@ -82,12 +86,13 @@ def close_preliminary_year(
     closing_day: date = date(2026, 6, 26),
     last_closed_year: int = CLOSED_YEARS[-1],
     places_dir: str | None = None,
+    publish: bool = False,
 ) -> DataFrame:
     """Freeze the years up to ``year`` in ``current_facts`` as they stood on the closing day, and refresh all later.
 
     The closing is recorded, and later runs go by that record rather than by ``last_closed_year``. Returns the stored
     deaths per year, state, type and main cause with the year's ``status``; ``withheld`` is the net revision that a
-    closed year no longer takes.
+    closed year no longer takes. ``publish`` is as in ``monthly_refresh``.
     """
     mart = Mart(spark, data_dir, places_dir=places_dir)
     folder = output_folder(spark, output_dir)
@@ -96,9 +101,9 @@ def close_preliminary_year(
         years = range((previous.year if previous else last_closed_year) + 1, year + 1)
         if not years:
             raise ValueError(f"{year} is already closed")
-        _store_years(mart, folder, years, _released(mart, closing_day))
+        _store_years(mart, folder, years, _released(mart, closing_day), publish)
         local_frame(spark, [closing], "year int, closed_on date").write.mode("append").parquet(f"{folder}/closing_log")
-    stored = _refresh(mart, folder, _years_after(year), through=None)
+    stored = _refresh(mart, folder, _years_after(year), through=None, publish=publish)
 
     # Later years were just refreshed, so only closed ones need a recount to compare with.
     is_closed = ~_died_in(_years_after(year))
@@ -152,25 +157,33 @@ def _released(mart: Mart, through: date | None) -> DataFrame:
     return feed if through is None else feed.where(F.col("released_on") <= through)
 
 
-def _refresh(mart: Mart, folder: str, years: range, through: date | None) -> DataFrame:
+def _refresh(mart: Mart, folder: str, years: range, through: date | None, publish: bool) -> DataFrame:
     if through and (applied := last_release(mart.spark, folder)):
         through = max(through, applied)
     released = _released(mart, through)
-    _store_years(mart, folder, years, released)
+    _store_years(mart, folder, years, released, publish)
     entry = released.agg(F.max("released_on").alias("released_on"), F.current_timestamp().alias("refreshed_at"))
     entry.write.mode("append").parquet(f"{folder}/refresh_log")
-    return read_table(mart.spark, f"{folder}/current_facts", facts.fact_schema())
+    table = f"{folder}/current_facts"
+    if published_years.is_begun(mart.spark, table):
+        return FactStore(mart.spark, table).all_years
+    return read_table(mart.spark, table, facts.fact_schema())
 
 
-def _store_years(mart: Mart, folder: str, years: range, released: DataFrame) -> None:
+def _store_years(mart: Mart, folder: str, years: range, released: DataFrame, publish: bool) -> None:
     """Recount these years after the changes. A new table also gets all other years, without any change."""
     table, is_open = f"{folder}/current_facts", _died_in(years)
     deaths = _changed_deaths(mart, released, is_open)
-    if files.is_finished(mart.spark, table):
-        replace_years(facts.build_facts(deaths, mart.municipalities, mart.icd), table, years, sort_by=PLACE_ORDER)
+    counted = partial(facts.build_facts, municipalities=mart.municipalities, icd=mart.icd)
+    if publish or published_years.is_begun(mart.spark, table):
+        if not published_years.is_readable(mart.spark, table):
+            published_years.begin(counted(facts.classify(mart.certificates_of(~is_open))), table, PLACE_ORDER)
+        published_years.publish(counted(deaths), table, years, PLACE_ORDER)
+    elif files.is_finished(mart.spark, table):
+        replace_years(counted(deaths), table, years, sort_by=PLACE_ORDER)
     else:
         deaths = deaths.unionByName(facts.classify(mart.certificates_of(~is_open)), allowMissingColumns=True)
-        write_table(facts.build_facts(deaths, mart.municipalities, mart.icd), table, ["ano"], sort_by=PLACE_ORDER)
+        write_table(counted(deaths), table, ["ano"], sort_by=PLACE_ORDER)
 
 
 def _changed_deaths(mart: Mart, released: DataFrame, wanted: Column) -> DataFrame:

@@ -33,9 +33,13 @@ def replacing(spark: SparkSession, folder: str, publish: bool = False) -> Abstra
     """
     if not (publish or current(spark, folder)):
         return nullcontext(folder)
+    refuse_written_in_place(spark, folder)
+    return publishing(spark, folder)
+
+
+def refuse_written_in_place(spark: SparkSession, folder: str) -> None:
     if files.matching_paths(spark, folder, "{part-*,*=*}"):
         raise FileExistsError(f"{folder} holds a dataset that was written in place; publish to another folder")
-    return publishing(spark, folder)
 
 
 @contextmanager
