@@ -34,14 +34,21 @@ def yearly_cells(counts: DataFrame, *side: str) -> DataFrame:
     return cells.where("_in_any_year > 0").drop("_in_any_year")
 
 
-def compare_with_country(facts: DataFrame, selection: Selection, states: DataFrame | None = None) -> DataFrame:
+def compare_with_country(
+    facts: DataFrame, selection: Selection, states: DataFrame | None = None, country: DataFrame | None = None
+) -> DataFrame:
     """Yearly cause shares of the selected place (``porc_obitos``) and of the country (``br_porc_obitos``).
 
     The country includes deaths without a place. A local share is 0 if the place has the year and has the
-    cause in another year, and null if it lacks either altogether. Both sides come from one scan.
+    cause in another year, and null if it lacks either altogether. Both sides come from one scan, unless
+    ``country`` gives the same deaths in coarser sums; then only the place's rows of the facts are read.
     """
-    marked = _population(facts, selection).withColumn("in_place", in_place(selection, states))
-    sided = marked.selectExpr("*", "explode(if(in_place, array(true, false), array(false))) AS is_local")
+    if country is None:
+        marked = _population(facts, selection).withColumn("in_place", in_place(selection, states))
+        sided = marked.selectExpr("*", "explode(if(in_place, array(true, false), array(false))) AS is_local")
+    else:
+        local = facts.where(in_place(selection, states)).selectExpr(*country.columns, "true AS is_local")
+        sided = _population(local.unionByName(country.selectExpr("*", "false AS is_local")), selection)
     shares = yearly_cells(sided, "is_local").withColumn("share", rounded_percent("obitos", "obitos_totais"))
     aligned = shares.groupBy("ano", "grupo_principais").agg(
         F.expr("max(share) FILTER (WHERE is_local) AS porc_obitos"),

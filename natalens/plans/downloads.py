@@ -38,7 +38,7 @@ def download(
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
     hierarchy = hierarchy_of(by_main_cause)
-    rows = year_slice(mart.year_facts_for(selection, hierarchy), selection, hierarchy, mart.states_for(selection))
+    rows = year_slice(mart.report_facts_for(selection, hierarchy), selection, hierarchy, mart.states_for(selection))
     folder = f"{output_folder(spark, output_dir)}/{extract_path(selection, by_main_cause)}"
     return store_csv(download_rows(rows, selection.death_type), folder, sep=";")
 

@@ -15,6 +15,7 @@ from natalens.operators.facts import DEATH_KEYS, classify, sum_deaths, with_icd_
 from natalens.operators.joins import computed_once, reads_little
 from natalens.operators.slices import latest_year, year_bounds
 from natalens.plans.fact_store import FactStore
+from natalens.plans.region_sums import RegionSums
 from natalens.selection import Selection
 from natalens.sources import files
 from natalens.sources.delimited import read_csv
@@ -108,6 +109,16 @@ class Mart(Registry):
             return self._store.of_year(selection.year)
         return self.facts_for(selection, hierarchy).where(F.col("ano") == selection.year)
 
+    def report_facts_for(self, selection: Selection, hierarchy: Collection[str]) -> DataFrame:
+        """``year_facts_for``, or for a national selection the year's stored sums by region, if it has them."""
+        is_national = self.facts_dir and selection.level == NATIONAL
+        sums = RegionSums(self._store).of_year(selection.year) if is_national else None
+        return self.year_facts_for(selection, hierarchy) if sums is None else sums
+
+    def country_facts(self) -> DataFrame | None:
+        """The stored facts of all years without municipality and state; None unless some are summed by region."""
+        return RegionSums(self._store).all_years() if self.facts_dir else None
+
     def states_for(self, selection: Selection) -> DataFrame | None:
         return None if selection.level == NATIONAL else self.states
 

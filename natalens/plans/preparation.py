@@ -15,12 +15,14 @@ from natalens.domain import FETAL_SYSTEM, INFANT_SYSTEM, SYSTEMS
 from natalens.operators import dimensions, facts, place_history
 from natalens.plans.fact_store import FACT_FILES, FactStore, store_facts
 from natalens.plans.mart import Mart
+from natalens.plans.region_sums import REGION_KEYS, RegionSums
 from natalens.plans.steps import side_by_side
 from natalens.sources import files
 from natalens.sources.delimited import read_csv, store_csv, write_csv
 from natalens.sources.publications import in_force, replacing
 from natalens.sources.registry import DEATH_TABLES, stack
 from natalens.sources.scratch import output_folder
+from natalens.sources.tables import no_rows
 
 _INPUT_TABLES = ("births", *DEATH_TABLES.values(), "icd_chapters", "icd_groups", "icd_categories", "icd_subcategories")
 
@@ -125,6 +127,25 @@ def mortality_facts(
     return load_fact_files(spark, folder, publish)
 
 
+def sum_facts_by_region(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, facts_dir: str | None = None
+) -> DataFrame:
+    """Store each year's deaths by region inside a fact table, so that no national figure needs a scan of all places.
+
+    National reports and downloads, and the country's side of share comparisons, then read these sums, which are also
+    returned. Only years whose files have changed are summed again, so run it after every refresh; until then, such
+    years are read from their facts. Without ``facts_dir``, ``mortality_facts`` is first built in ``output_dir``.
+    """
+    if not facts_dir:
+        folder = output_folder(spark, output_dir)
+        mortality_facts(spark, data_dir, folder)
+        facts_dir = f"{folder}/mortality_facts"
+    sums = RegionSums(FactStore(spark, facts_dir))
+    sums.update()
+    stored = sums.all_years()
+    return no_rows(spark, facts.fact_schema(REGION_KEYS)) if stored is None else stored
+
+
 def load_fact_files(spark: SparkSession, folder: str, publish: bool = False) -> DataFrame:
     """Combine the folder's two fact files into its Parquet table ``mortality_facts``, partitioned by year."""
     combined = facts.combine_facts(*(read_fact_file(spark, folder, system) for system in SYSTEMS))

@@ -39,12 +39,13 @@ def report(
 
     ``terms`` searches the named columns. ``order`` numbers the rows by 'label' or 'count', with a leading '-'
     for descending. With ``require_rows``, an empty report raises ``NoRecordsError``. With ``facts_dir``,
-    only the selected year's folder of that stored table is opened, and other states' pages are skipped.
+    only the selected year's folder of that stored table is opened, and other states' pages are skipped. A national
+    report reads only the year's sums by region, if ``sum_facts_by_region`` has stored them.
     """
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
     selection = mart.with_default_year(selection)
     hierarchy = slices.hierarchy_of(by_main_cause)
-    facts = mart.year_facts_for(selection, hierarchy)
+    facts = mart.report_facts_for(selection, hierarchy)
     tree = trees.drill_down(facts, selection, hierarchy, mart.states_for(selection), terms)
     if require_rows:
         slices.require_rows(tree, selection)

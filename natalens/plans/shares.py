@@ -17,9 +17,15 @@ from natalens.selection import Selection
 def share_comparison(
     spark: SparkSession, data_dir: str, selection: Selection, facts_dir: str | None = None
 ) -> DataFrame:
-    """Set any selected place's cause shares of all years beside the country's."""
+    """Set any selected place's cause shares of all years beside the country's.
+
+    After ``sum_facts_by_region`` on ``facts_dir``, only the place's own facts are read, and the country's sums.
+    """
     mart = Mart(spark, data_dir, facts_dir=facts_dir)
-    return shares.compare_with_country(mart.facts_for(selection), selection, mart.states_for(selection))
+    country = mart.country_facts()
+    if country is not None and selection.level == domain.NATIONAL:
+        return shares.compare_with_country(country, selection)
+    return shares.compare_with_country(mart.facts_for(selection), selection, mart.states_for(selection), country)
 
 
 def share_comparison_state(

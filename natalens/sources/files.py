@@ -1,5 +1,6 @@
 """Paths and marker files, on the Hadoop file system that Spark itself reads and writes through."""
 
+import hashlib
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,13 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return f"{(combined or 0) % 2**64:016x}"
 
 
+def content_tag(spark: SparkSession, folder: str) -> str:
+    """Like ``fingerprint``, for one flat folder, from the names and sizes of its data files and without a job."""
+    file_system, location = locate(spark, f"{folder}/[^_.]*")
+    found = sorted((status.getPath().getName(), status.getLen()) for status in file_system.globStatus(location) or [])
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
+
+
 def write_unless_current(
     spark: SparkSession, folder: str, inputs: str, write: Callable[[], None], force: bool = False
 ) -> None:
