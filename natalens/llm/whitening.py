@@ -9,18 +9,20 @@ because whitening divides by them.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalens.llm.arrays import list_array
+from natalens.sources.tables import write_records
 
 _EPSILON = np.finfo(float).eps
 # Jacobi's method converges quadratically and takes about ten sweeps.
 _MOST_SWEEPS = 100
+_SCHEMA = "component int, vector array<double>, variance double, n long"
 
 
 class Moments(NamedTuple):
@@ -61,6 +63,23 @@ class Whitening:
 
         return whitened(vector)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Overwrite a table with the model, so that vectors which arrive later can be put into the same space.
+
+        Each ``component`` is a row with its eigenvalue as ``variance``; number 0 is the mean, with the total variance.
+        """
+        parts = zip([self.mean, *self.components], [self.total_variance, *self.eigenvalues], strict=True)
+        records = [(number, vector, variance, self.n) for number, (vector, variance) in enumerate(parts)]
+        write_records(spark, records, _SCHEMA, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        table = spark.read.schema(_SCHEMA).parquet(folder).toArrow().sort_by("component")
+        if not len(table):
+            raise FileNotFoundError(f"{folder} holds no saved whitening")
+        vectors, variances = np.stack(table["vector"].to_numpy()), table["variance"].to_numpy()
+        return cls(table["n"][0].as_py(), vectors[0], vectors[1:], variances[1:], float(variances[0]))
+
 
 def usable_rows(rows: DataFrame, column: str = "embedding") -> DataFrame:
     """The rows whose vector holds only finite numbers and has the commonest length, the greater of equally common ones.

@@ -76,6 +76,25 @@ def test_odd_rows(spark):
     assert [vec_id for vec_id, is_null in rows_of(applied) if is_null] == list(range(3, 9))
 
 
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_model_whitens_later_vectors_as_the_fitted_one_does(spark, tmp_path, count):
+    draw = np.random.default_rng(count)
+    fitted = whitening.fit(embeddings(spark, draw.normal(size=(count, 5)).tolist()), n_components=3)
+    later = embeddings(spark, [*draw.normal(size=(9, 5)).tolist(), None, [1.0]])
+
+    fitted.save(spark, str(tmp_path))
+    loaded = whitening.Whitening.load(spark, str(tmp_path))
+
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fitted).items())
+    for before, after in later.select(fitted.whiten("embedding"), loaded.whiten("embedding")).collect():
+        assert after == (before and pytest.approx(before, abs=1e-12))
+
+
+def test_a_folder_without_a_model_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no saved whitening"):
+        whitening.Whitening.load(spark, str(tmp_path))
+
+
 def test_a_deviation_beyond_64_bits_is_null(spark):
     audit = queries.whitening_audit(embeddings(spark, [[-1e12], [1e12]]))
     assert rows_of(audit.selectExpr("deviation", "round(whitened, 9)")) == [(None, -1.0), (None, 1.0)]
