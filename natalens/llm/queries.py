@@ -71,7 +71,18 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of those that stand alone, and all spans with linked parts."""
+    """Every document's secrets: counts and a digest of those that stand alone, and all spans with linked parts.
+
+    A secret that stands alone is listed as its whole match, so an assignment runs from its name to its value's end.
+    """
+    kinds = F.lit([rule.kind for rule in credentials.RULES])
+
+    def widened(span: Column) -> Column:
+        return F.struct(
+            F.when(span["weak"], span["start"]).otherwise(span["match_start"]).alias("start"),
+            F.array_position(kinds, span["kind"]).alias("rule"),
+            *(span[name].alias(name) for name in ("end", "kind", "weak")),
+        )
 
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
@@ -79,7 +90,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return credentials.find_secrets(read_table(spark, data_dir)).select(
+    found = credentials.find_secrets(read_table(spark, data_dir))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", widened))).select(
         "doc_id",
         *(count(rule.kind) for rule in credentials.RULES if not rule.weak),
         F.sha2(listed(F.filter("spans", lambda span: ~span["weak"])), 256).alias("base_sha256"),

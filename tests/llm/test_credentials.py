@@ -56,7 +56,7 @@ def test_counts_and_digests_equal_those_of_a_plain_scan(spark, tmp_path):
         assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
         kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
         spans = [
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
@@ -74,6 +74,27 @@ def test_counts_and_digests_equal_those_of_a_plain_scan(spark, tmp_path):
     assert rows_of(result.drop("spans")) == in_order(scanned(*row) for row in rows)
 
 
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # Made-up credentials, each with the spans that stand alone and then all spans.
+    cases = [
+        ("😀 Api_Key' : 'abcdefgh'", "assign:2:22", "assign:2:22"),
+        ("password = abcdefg", "", ""),
+        (f"token={HEX}", "assign:0:38,hex:6:38", "assign:0:38,hex:6:38"),
+        (f"{ACCESS}TOKEN=abcdefgh", "access:0:25,assign:20:34", "access:0:25,assign:20:34"),
+        ("host=db.invalid password=longenough", "assign:16:35", "host:5:15,assign:16:35"),
+        ("user=token=abcdefgh", "assign:5:19", "assign:5:19,login:5:10"),
+        (None, "", ""),
+    ]
+    rows = [(n, text) for n, (text, _, _) in enumerate(cases)]
+    pq.write_table(arrow_table("doc_id bigint, text string", rows), tmp_path / "documents.parquet")
+
+    result = queries.secret_findings(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+
+    assert rows_of(result) == [
+        (n, hashlib.sha256(alone.encode()).hexdigest(), spans) for n, (_, alone, spans) in enumerate(cases)
+    ]
+
+
 def test_linked_spans_equal_those_of_comparing_all_pairs(spark):
     def linked(text: str) -> list[tuple]:
         found = sorted(
